@@ -1,5 +1,7 @@
 """Repeatable draws. Each depends only on a row's key, so retries and repartitioning change nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ def seeded_uniform(purpose: str, *keys: Column, seed: int = SEED) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *keys), 11) / float(2**53)
 
 
-def fingerprint(*columns: str) -> Column:
-    """A 32-byte SHA-256 that stands for the values of the columns."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def fingerprint(values: Sequence[Column | str], name: str = "_fingerprint") -> dict[str, Column]:
+    """Two named 64-bit hashes that stand for a row of values. A null is skipped, so flag any that may occur.
+
+    Among a trillion different rows, the chance that any two share both is about 1 in 10**15.
+    """
+    return {f"{name}_{half}": F.xxhash64(F.lit(half), *values) for half in (1, 2)}

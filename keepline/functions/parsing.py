@@ -31,7 +31,9 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """A decimal number as billing systems write it, with white space anywhere ('1 204.15')."""
-    return parse_decimal(F.regexp_replace(text, r"\s+", ""))
+    compact = F.regexp_substr(F.regexp_replace(text, r"\s+", ""), F.lit(_DECIMAL))
+    number = F.when(text.rlike(_DECIMAL), text).otherwise(compact).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def is_blank(text: Column) -> Column:

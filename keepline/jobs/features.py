@@ -6,11 +6,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.jobs.preprocess import read_cleaned
-from keepline.operators.features import FeatureColumns, with_derived_features
+from keepline.operators.features import NOT_FEATURES, feature_columns, with_derived_features
 from keepline.operators.preparation import Preparation
 from keepline.operators.splitting import TEST, TRAIN, labelled, side, split_summary, with_split
 from keepline.schema import ddl
 from keepline.session import side_by_side
+from keepline.settings import DEFAULT_SETTINGS, RunSettings
 from keepline.sources import storage
 from keepline.sources.tables import write_table
 
@@ -26,28 +27,30 @@ SET_TYPES = {
 }
 
 
-def split_features(cleaned: DataFrame) -> DataFrame:
-    """The labelled rows with their derived features and their side of the split."""
-    return with_split(labelled(with_derived_features(cleaned)))
+def split_features(cleaned: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The labelled rows with their side of the split and their derived features."""
+    split = with_stratified_split if settings.stratify else with_split
+    return with_derived_features(split(labelled(cleaned), settings.train_percent, settings.split_seed), settings.rules)
 
 
-def run(spark: SparkSession, folder: str, columns: FeatureColumns | None = None) -> dict[str, Any]:
+def run(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> dict[str, Any]:
     """Write both sets and the preparation fitted on train, which names every slot; write and return the report."""
     cleaned = read_cleaned(spark, folder)
-    rows = split_features(cleaned)
+    rows = split_features(cleaned, settings)
+    if unknown := set(settings.ignored_columns) - set(rows.columns):
+        raise ValueError(f"Cannot ignore columns that do not exist: {', '.join(sorted(unknown))}")
+    columns = feature_columns(rows, (*NOT_FEATURES, *settings.ignored_columns))
     preparation, cleaned_records, splits = side_by_side(
         spark,
-        lambda: Preparation.fit(side(rows, TRAIN), columns),
+        lambda: Preparation.fit(side(rows, TRAIN), columns, settings.rules),
         cleaned.count,
         split_summary(rows).drop("customer_count").collect,
     )
-    vectors = preparation.with_vectors(rows).select(*SET_TYPES)
-    side_by_side(
-        spark,
-        lambda: preparation.save(folder),
-        lambda: write_table(side(vectors, TRAIN), folder, TRAIN),
-        lambda: write_table(side(vectors, TEST), folder, TEST),
-    )
+
+    def write_set(name: str) -> None:
+        write_table(preparation.with_vectors(side(rows, name)).select(*SET_TYPES), folder, name)
+
+    side_by_side(spark, lambda: preparation.save(folder), lambda: write_set(TRAIN), lambda: write_set(TEST))
     sizes = {split.split_name: split.row_count for split in splits}
     report = {
         "train_records": sizes.get(TRAIN, 0),

@@ -2,7 +2,6 @@
 
 import logging
 import time
-from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.ml import Model
@@ -19,7 +18,7 @@ from keepline.operators.curves import roc_points, score_points, summarize_points
 from keepline.operators.evaluation import metric_suite
 from keepline.operators.preparation import Preparation
 from keepline.session import in_parallel
-from keepline.settings import LOGISTIC, MODEL_NAMES
+from keepline.settings import DEFAULT_SETTINGS, LOGISTIC, RunSettings
 from keepline.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
@@ -42,12 +41,11 @@ def run(
     train_path: str,
     test_path: str,
     store: ModelStore,
-    names: Sequence[str] = MODEL_NAMES,
-    tune: bool = False,
+    settings: RunSettings = DEFAULT_SETTINGS,
     preparation: Preparation | None = None,
     slots: DataFrame | None = None,
 ) -> list[dict[str, Any]]:
-    """Train and save the named models, and return their metadata.
+    """Train and save the configured models, and return their metadata.
 
     A `preparation` is saved with each model so that it can score raw customers. It, or else the
     table `slots`, names the important slots in the metadata.
@@ -57,23 +55,26 @@ def run(
     training = TrainingSet.of(train)
 
     def train_model(name: str) -> dict[str, Any]:
-        return train_and_save(name, training, store, test, tune, preparation, slots).metadata
+        return train_and_save(name, training, store, settings, test, preparation, slots).metadata
 
-    return in_parallel(spark, train_model, names)
+    return in_parallel(spark, train_model, settings.models)
 
 
 def train_and_save(
     name: str,
     training: TrainingSet,
     store: ModelStore,
+    settings: RunSettings = DEFAULT_SETTINGS,
     test: DataFrame | None = None,
-    tune: bool = False,
     preparation: Preparation | None = None,
     slots: DataFrame | None = None,
 ) -> Trained:
     """Fit one model, measure it on the test rows if there are any, and make it the store's current one."""
-    started = time.monotonic()
-    classifier, trials = tuning.tune(name, training) if tune else (fit_classifier(name, training), [])
+    started, params = time.monotonic(), settings.model_params.get(name, {})
+    if settings.tune:
+        classifier, trials = tuning.tune(name, training, settings.tuning_grids.get(name), **params)
+    else:
+        classifier, trials = fit_classifier(name, training, **params), []
     metadata = {
         "model_name": name,
         "training_time_sec": round(time.monotonic() - started, 2),

@@ -40,7 +40,7 @@ class SavedModel:
     def score(self, raw: DataFrame) -> DataFrame:
         """Clean, prepare and score raw customers, in a batch or a stream. Nothing is fitted on them."""
         preparation = Preparation.load(raw.sparkSession, self.folder)
-        return with_scores(self.classifier, preparation.with_vectors(scoring_features(raw)))
+        return with_scores(self.classifier, preparation.with_vectors(scoring_features(raw, preparation.rules)))
 
 
 class ModelStore:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keepline.functions.metrics import ratio
 from keepline.functions.scores import decision, risk_level
 from keepline.operators.features import scoring_features
+from keepline.operators.layout import fenced
 from keepline.operators.slots import INLINE_SLOTS, SlotTable
 
 INTERCEPT_SLOT = -1
@@ -20,6 +21,7 @@ class StoredLogistic:
         named = {
             "source_column": F.when(is_intercept, _INTERCEPT).otherwise(F.col("source_column")),
             "category": F.when(~is_intercept, F.col("category")),
+            "unit_term": ratio(F.col("weight"), F.col("divisor")),
         }
         self._table = SlotTable(slots.withColumns(named), inline)
         self._numeric = dict(self._table.numeric)
@@ -38,7 +40,7 @@ class StoredLogistic:
     def top_contributions(self, raw: DataFrame, key: str = "row_id", shown: int = 3) -> DataFrame:
         """Per customer, the columns that raise their log odds most above the average of all these customers."""
         rows, terms = self._terms(raw)
-        rows = rows.select(key, *(term.alias(column) for column, term in terms.items()))
+        rows = fenced(rows.select(key, *(term.alias(column) for column, term in terms.items())))
         # Clamping makes the mean of a constant column exact, so that its contribution is 0 and not noise.
         means = rows.agg(*(F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in terms)).first()
         candidates = [
@@ -55,12 +57,11 @@ class StoredLogistic:
 
     def _terms(self, raw: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """The customers' features, and each source column's part of their log odds."""
-        rows, slots = self._table.match(scoring_features(raw), ["weight", "divisor"])
-        terms = {
-            column: ratio(slot.weight * F.col(column).try_cast("double"), F.lit(slot.divisor))
-            for column, slot in self._numeric.items()
-        }
-        for column, slot in slots.items():
-            term = ratio(slot["weight"], slot["divisor"])
-            terms[column] = terms[column] + term if column in terms else term
+        rows, found = self._table.match(fenced(scoring_features(raw)), "unit_term", self._table.category_counts)
+        terms = {}
+        for column, slot in self._numeric.items():
+            number = F.coalesce(F.col(column).try_cast("double"), F.lit(0.0))
+            terms[column] = slot.weight * number / slot.divisor if slot.divisor else F.lit(0.0)
+        for column, term in found.items():
+            terms[column] = terms.get(column, 0.0) + F.coalesce(term, F.lit(0.0))
         return rows, terms

@@ -21,6 +21,8 @@ from keepline.operators.balancing import ClassCounts
 from keepline.session import in_parallel
 from keepline.settings import BOOSTED, FOREST, LOGISTIC, TUNING_GRIDS
 
+Grid = Mapping[str, Sequence]
+
 _SIZE_PARAM = {FOREST: "numTrees", BOOSTED: "maxIter"}
 _FITS_AT_ONCE = {LOGISTIC: 8, FOREST: 4, BOOSTED: 12}
 
@@ -32,7 +34,7 @@ class Trial(NamedTuple):
     mean_auc: float | None
 
 
-def cross_validate(name: str, training: TrainingSet, grid: Mapping[str, Sequence] | None = None) -> list[Trial]:
+def cross_validate(name: str, training: TrainingSet, grid: Grid | None = None, **fixed: Any) -> list[Trial]:
     """Try every point of the grid, by default the classifier's usual one, and return them in its order."""
     grid = grid or TUNING_GRIDS[name]
     spark = training.rows.sparkSession
@@ -46,7 +48,7 @@ def cross_validate(name: str, training: TrainingSet, grid: Mapping[str, Sequence
 
     def fit_and_measure(task: tuple[int, int]) -> dict[int, float]:
         fitted, fold = task
-        model = fit_classifier(name, folds[fold], 2 / _FITS_AT_ONCE[name], **points[fitted])
+        model = fit_classifier(name, folds[fold], 2 / _FITS_AT_ONCE[name], **(fixed | points[fitted]))
         held_out = training.rows.where(F.col("fold") == fold).coalesce(training.tasks_for(LOGISTIC))
         evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
         areas = {}
@@ -69,11 +71,11 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
     return max(measured, key=lambda trial: trial.mean_auc, default=None)
 
 
-def tune(name: str, training: TrainingSet, grid: Mapping[str, Sequence] | None = None) -> tuple[Model, list[Trial]]:
-    """Cross-validate, then fit the best grid point on all the rows."""
-    trials = cross_validate(name, training, grid)
+def tune(name: str, training: TrainingSet, grid: Grid | None = None, **fixed: Any) -> tuple[Model, list[Trial]]:
+    """Cross-validate, then fit the best grid point on all the rows. `fixed` overrides parameters outside the grid."""
+    trials = cross_validate(name, training, grid, **fixed)
     best = best_trial(trials)
-    return fit_classifier(name, training, **(best.params if best else {})), trials
+    return fit_classifier(name, training, **(fixed | (best.params if best else {}))), trials
 
 
 def _training_folds(training: TrainingSet) -> dict[int, TrainingSet]:

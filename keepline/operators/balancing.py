@@ -84,7 +84,7 @@ def with_copies(rows: DataFrame, counts: ClassCounts, seed: int = SEED) -> DataF
 
 def expand_copies(rows: DataFrame, counts: ClassCounts) -> DataFrame:
     """One row per copy, numbered in `copy_no`."""
-    return repeat_rows(rows, max(counts) // min(counts) + 1 if counts.has_both else 1).drop("copies")
+    return repeat_rows(rows, max(counts) // min(counts) + 1 if counts.has_both else 1)
 
 
 def synthetic_rows(rows: DataFrame, counts: ClassCounts, neighbours: int = 5, seed: int = SEED) -> DataFrame:

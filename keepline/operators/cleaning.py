@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
+from keepline.functions.hashing import fingerprint
 from keepline.functions.parsing import parse_amount
 from keepline.operators.quantiles import exact_medians
 from keepline.schema import RAW_TYPES
@@ -75,6 +76,12 @@ def clean_export(rows: DataFrame, trim_first: bool = False) -> DataFrame:
     return clean_records(rows).distinct() if trim_first else trim_text(fill_missing(rows).distinct())
 
 
+def clean_export_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A few columns of `clean_export`. Only they and a fingerprint of the whole record are shuffled."""
+    identity = fingerprint(rows.columns)
+    return trim_text(fill_missing(rows).withColumns(identity).select(*columns, *identity).distinct().select(*columns))
+
+
 def impute_medians(rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
     """Fill missing numbers with their column's exact median, and count them per row in `imputed_count`."""
     rows = parse_total_charges(rows)

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
+from keepline.functions.constants import constant_array
+from keepline.operators.layout import shuffle_partitions
 from keepline.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.keepline.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
-KEY_BUCKETS = 4096
+MIN_KEY_BUCKETS = 1024
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,14 +48,15 @@ def _payload_bytes(field: StructField) -> Column:
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Count rows per hash bucket of the key, and cut each overfull bucket into as many salts as it needs.
 
-    The counts have a fixed size however many keys there are. A lookup row is copied once per salt
-    of its bucket, which adds at most half to a lookup whose keys are spread evenly.
+    There is one count per shuffle partition however many keys there are, and no salt gets more than
+    twice a partition's fair share. A lookup row is copied once per salt of its bucket, which adds at
+    most half to a lookup whose keys are spread evenly.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    buckets = max(MIN_KEY_BUCKETS, shuffle_partitions(rows))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
-    rows_per_salt = 2 * sum(sizes.values()) // KEY_BUCKETS + 2
-    per_bucket = ", ".join(str(sizes.get(number, 0) // rows_per_salt + 1) for number in range(KEY_BUCKETS))
-    salts = F.expr(f"array({per_bucket})")[bucket]
+    rows_per_salt = 2 * sum(sizes.values()) // buckets + 2
+    salts = constant_array([sizes.get(number, 0) // rows_per_salt + 1 for number in range(buckets)], "int")[bucket]
     # The partition number tells copies of a row apart and, unlike a random draw, survives a retry.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts).cast("int")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

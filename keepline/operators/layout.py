@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 COPIES_PER_RUN = 4096
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan before costly per-row work. A large input is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -23,6 +28,15 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, with their columns computed in a generated method of their own.
+
+    Spark fuses a chain of projections into one Java method, and the JVM interprets a method over 8 KB
+    instead of compiling it, which is several times slower. A generator over all columns ends the method.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def repeat_rows(rows: DataFrame, most_copies: int) -> DataFrame:
     """Repeat each row as often as its column `copies` says, numbering the copies in `copy_no` from 1.
 
@@ -33,5 +47,5 @@ def repeat_rows(rows: DataFrame, most_copies: int) -> DataFrame:
         return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
     runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_RUN))))
     last = F.least("copies", F.col("_first") + (COPIES_PER_RUN - 1))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return runs.repartition(tasks).withColumn("copy_no", F.explode(F.sequence("_first", last))).drop("_first")
+    runs = runs.repartition(shuffle_partitions(rows))
+    return runs.withColumn("copy_no", F.explode(F.sequence("_first", last))).drop("_first")

@@ -38,6 +38,10 @@ def running_totals(
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1, without gaps."""
-    counted = running_totals(rows, groups, order, {"_rows": F.lit(1)})
-    return counted.withColumnRenamed("_rows_so_far", name).drop("_rows_total")
+    """Number the rows of each group from 1, without gaps.
+
+    Rows that tie are ordered by the partition they came from, so that a flood of them spans several ranges.
+    """
+    placed = rows.withColumn("_origin", F.spark_partition_id())
+    counted = running_totals(placed, groups, [*order, "_origin"], {"_rows": F.lit(1)})
+    return counted.withColumnRenamed("_rows_so_far", name).drop("_rows_total", "_origin")

@@ -5,14 +5,19 @@ every slot for importance reports, and its size is not limited by the memory of
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import asdict
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.metrics import ratio
 from keepline.operators.features import FeatureColumns, feature_columns
+from keepline.operators.layout import fenced
 from keepline.operators.ordering import running_totals
 from keepline.operators.slots import INLINE_SLOTS, SlotTable
+from keepline.settings import DEFAULT_FEATURE_RULES, FeatureRules
 from keepline.sources import storage
 from keepline.sources.scratch import materialize
 from keepline.sources.tables import write_table
@@ -22,7 +27,8 @@ log = logging.getLogger(__name__)
 SLOT_SCHEMA = (
     "slot int, source_column string, category string, category_index int, category_rows bigint, divisor double"
 )
-FOLDER_NAME = "preparation"
+_SLOTS = "preparation/slots"
+_RULES = "preparation/feature_rules.json"
 
 
 def fit_slots(train: DataFrame, columns: FeatureColumns | None = None) -> DataFrame:
@@ -34,15 +40,8 @@ def fit_slots(train: DataFrame, columns: FeatureColumns | None = None) -> DataFr
     columns = columns or feature_columns(train)
     if columns.unusable:
         log.warning("Columns that are neither numbers nor text are not features: %s", ", ".join(columns.unusable))
-    parts = []
-    if columns.numeric:
-        spreads = [F.struct(F.lit(name).alias("source_column"), spread_of(name).alias("spread")) for name in columns.numeric]
-        numbers = train.agg(F.array(*spreads).alias("spreads")).select(F.inline("spreads"))
-        parts.append(numbers.withColumns({"category": F.lit(None).cast("string"), "rows": F.lit(None).cast("bigint")}))
-    if columns.categorical:
-        parts.append(category_counts(train, columns.categorical).withColumn("spread", F.lit(None).cast("double")))
     measured = running_totals(
-        parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0],
+        _measure_slots(train, columns),
         ["source_column"],
         [F.col("rows").desc(), "category"],
         {"slots": F.lit(1), "rows": F.col("rows")},
@@ -65,6 +64,18 @@ def fit_slots(train: DataFrame, columns: FeatureColumns | None = None) -> DataFr
     )
 
 
+def _measure_slots(train: DataFrame, columns: FeatureColumns) -> DataFrame:
+    """The `spread` of each numeric column and the `rows` of each category."""
+    parts = []
+    if columns.numeric:
+        spreads = train.agg(*(spread_of(name).alias(name) for name in columns.numeric))
+        absent = {"category": F.lit(None).cast("string"), "rows": F.lit(None).cast("bigint")}
+        parts.append(spreads.unpivot([], list(columns.numeric), "source_column", "spread").withColumns(absent))
+    if columns.categorical:
+        parts.append(category_counts(train, columns.categorical).withColumn("spread", F.lit(None).cast("double")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _number(column: str) -> Column:
     return F.coalesce(F.col(column).cast("double"), F.lit(0.0))
 
@@ -75,7 +86,7 @@ def spread_of(column: str) -> Column:
     return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).otherwise(0.0)
 
 
-def category_counts(rows: DataFrame, columns: list[str], groups: tuple[str, ...] = ()) -> DataFrame:
+def category_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """`rows` per group, `source_column` and `category`, for all the columns in one aggregation."""
     text = rows.select(*groups, *(F.col(column).cast("string") for column in columns))
     return (
@@ -87,31 +98,40 @@ def category_counts(rows: DataFrame, columns: list[str], groups: tuple[str, ...]
 
 
 class Preparation:
-    """Fitted slots that turn any rows with the same feature columns into the same kind of vector."""
+    """Fitted slots that turn any rows with the same feature columns into the same kind of vector.
+
+    The `rules` by which the features were derived are kept with them, so that scoring derives them alike.
+    """
 
-    def __init__(self, slots: DataFrame, inline: int = INLINE_SLOTS) -> None:
+    def __init__(self, slots: DataFrame, rules: FeatureRules = DEFAULT_FEATURE_RULES, inline: int = INLINE_SLOTS):
         self.slots = slots
-        self._table = SlotTable(slots, inline)
+        self.rules = rules
+        entry = F.struct(F.col("category_index").alias("index"), ratio(F.lit(1.0), F.col("divisor")).alias("value"))
+        self._table = SlotTable(slots.withColumn("entry", entry), inline)
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: FeatureColumns | None = None) -> "Preparation":
+    def fit(
+        cls, train: DataFrame, columns: FeatureColumns | None = None, rules: FeatureRules = DEFAULT_FEATURE_RULES
+    ) -> "Preparation":
         """Fit on training rows only, so that nothing leaks from the rows that test the model."""
-        return cls(materialize(fit_slots(train, columns)))
+        return cls(materialize(fit_slots(train, columns)), rules)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         """Read the preparation that was saved in a folder."""
-        path = storage.require(spark, storage.join(folder, FOLDER_NAME), "the fitted preparation")
-        return cls(spark.read.schema(SLOT_SCHEMA).parquet(path))
+        rules_path = storage.require(spark, storage.join(folder, _RULES), "the fitted preparation")
+        slots = spark.read.schema(SLOT_SCHEMA).parquet(storage.join(folder, _SLOTS))
+        return cls(slots, FeatureRules(**storage.read_json(spark, rules_path)))
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> "Preparation | None":
         """The preparation saved in a folder, if there is one."""
-        return cls.load(spark, folder) if storage.exists(spark, storage.join(folder, FOLDER_NAME)) else None
+        return cls.load(spark, folder) if storage.exists(spark, storage.join(folder, _RULES)) else None
 
     def save(self, folder: str) -> None:
-        """Write the slots to a folder, replacing an earlier preparation there."""
-        write_table(self.slots, folder, FOLDER_NAME)
+        """Write the slots and rules to a folder, replacing an earlier preparation there."""
+        write_table(self.slots, folder, _SLOTS)
+        storage.write_json(self.slots.sparkSession, storage.join(folder, _RULES), asdict(self.rules))
 
     @property
     def source_columns(self) -> list[str]:
@@ -125,23 +145,34 @@ class Preparation:
 
     def with_indexes(self, rows: DataFrame) -> DataFrame:
         """Add `<column>_idx` for each category column; all unseen values share the first unused index."""
-        matched, slots = self._table.match(rows, ["category_index"])
-        indexes = [self._index(column, slot).alias(f"{column}_idx") for column, slot in slots.items()]
+        counts = self._table.category_counts
+        matched, found = self._table.match(rows, "category_index", counts)
+        indexes = [F.coalesce(index, F.lit(counts[column])).alias(f"{column}_idx") for column, index in found.items()]
         return matched.select(*rows.columns, *indexes)
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the scaled vector as the array `features`. An unseen category sets no slot."""
-        matched, slots = self._table.match(rows, ["category_index", "divisor"])
-        numbers = [ratio(_number(column), F.lit(slot.divisor)) for column, slot in self._table.numeric.items()]
-        pieces = [F.array(*numbers).cast("array<double>")]
-        for column, slot in slots.items():
-            index = self._index(column, slot)
-            pieces += [
-                F.array_repeat(F.lit(0.0), index),
-                F.array_repeat(ratio(F.lit(1.0), slot["divisor"]), slot.isNotNull().cast("int")),
-                F.array_repeat(F.lit(0.0), self._table.category_counts[column] - 1 - index),
-            ]
-        return matched.select(*rows.columns, F.concat(*pieces).alias("features"))
-
-    def _index(self, column: str, slot: Column) -> Column:
-        return F.coalesce(slot["category_index"], F.lit(self._table.category_counts[column]))
+        matched, entries = self._table.match(fenced(rows), "entry", self._table.long_columns)
+        numeric = self._table.numeric.items()
+        numbers = F.array(*(_number(column) / slot.divisor if slot.divisor else F.lit(0.0) for column, slot in numeric))
+        pieces = [
+            _built_piece(entries[column], width) if column in entries else _ready_piece(self._table.commonest[column])
+            for column, width in self._table.category_counts.items()
+        ]
+        return matched.select(*rows.columns, F.concat(numbers.cast("array<double>"), *pieces).alias("features"))
+
+
+def _zeros(count: Column | int) -> Column:
+    return F.array_repeat(F.lit(0.0), count)
+
+
+def _ready_piece(slots: Sequence[Row]) -> Column:
+    """The part of the vector for a column with few categories, looked up whole."""
+    pieces = {slot.category: [slot.entry.value if other is slot else 0.0 for other in slots] for slot in slots}
+    return F.coalesce(look_up(F.col(slots[0].source_column), pieces, "array<double>"), _zeros(len(slots)))
+
+
+def _built_piece(entry: Column, width: int) -> Column:
+    """The part of the vector for a column with many categories, built around its one entry."""
+    around = F.concat(_zeros(entry["index"]), F.array(entry["value"]), _zeros(width - 1 - entry["index"]))
+    return F.coalesce(around, _zeros(width))

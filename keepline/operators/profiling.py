@@ -1,16 +1,21 @@
-"""Data-quality reports. Each reads its input once, however many columns it checks."""
+"""Data-quality reports. Each checks all its columns in the same pass."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from keepline.functions.hashing import fingerprint
 from keepline.functions.parsing import is_blank, parse_amount
-from keepline.operators.cleaning import UNKNOWN, fill_missing, is_missing, trim_text
+from keepline.operators.cleaning import UNKNOWN, clean_export, fill_missing, is_missing, trim_text
+from keepline.operators.joins import attach
+from keepline.operators.layout import fenced
 from keepline.schema import ID, TARGET
 
 # The reciprocal of the rank error of approximate quantiles, ten times finer than the 0.001 promised.
 QUANTILE_ACCURACY = 10_000
 
+VALIDATED_COLUMNS = (TARGET, "monthly_charges", "tenure")
+
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """Null or NaN values and blank text, for every column that has any."""
@@ -63,38 +68,46 @@ def validate(cleaned: DataFrame) -> DataFrame:
 def duplicate_counts(raw: DataFrame) -> DataFrame:
     """How many rows are distinct as delivered, after filling, and after trimming too.
 
-    Each step groups the groups of the step before and carries their counts along.
+    Only fingerprints are shuffled. Each step groups the groups of the step before and carries their counts along.
     """
     columns = raw.columns
-    delivered = raw.groupBy(*columns).agg(F.count("*").alias("_raw"))
-    filled = fill_missing(delivered).groupBy(*columns).agg(F.sum("_raw").alias("_raw"), F.count("*").alias("_distinct"))
-    trimmed = (
-        trim_text(filled)
-        .groupBy(*columns)
-        .agg(F.sum("_raw").alias("_raw"), F.sum("_distinct").alias("_distinct"), F.count("*").alias("_cleaned"))
+    delivered = fingerprint([*columns, *map(F.isnull, columns)], "_delivered")
+    filled, trimmed = fingerprint(columns, "_filled"), fingerprint(columns, "_trimmed")
+    groups = (
+        trim_text(fill_missing(fenced(raw.withColumns(delivered))).withColumns(filled))
+        .withColumns(trimmed)
+        .groupBy(*trimmed, *filled, *delivered)
+        .agg(F.count("*").alias("raw"))
+        .groupBy(*trimmed, *filled)
+        .agg(F.sum("raw").alias("raw"), F.count("*").alias("distinct"))
+        .groupBy(*trimmed)
+        .agg(F.sum("raw").alias("raw"), F.sum("distinct").alias("distinct"), F.count("*").alias("cleaned"))
     )
 
     def total(column: str) -> Column:
         return F.coalesce(F.sum(column), F.lit(0))
 
-    return trimmed.agg(
-        total("_raw").alias("raw_rows"),
-        total("_distinct").alias("distinct_raw_rows"),
-        total("_cleaned").alias("cleaned_rows"),
-        (total("_raw") - total("_cleaned")).alias("removed_rows"),
+    return groups.agg(
+        total("raw").alias("raw_rows"),
+        total("distinct").alias("distinct_raw_rows"),
+        total("cleaned").alias("cleaned_rows"),
+        (total("raw") - total("cleaned")).alias("removed_rows"),
         F.count("*").alias("distinct_trimmed_rows"),
     )
 
 
-def conflicting_records(cleaned: DataFrame) -> DataFrame:
-    """Identified customers with several different records, and the columns in which these disagree.
+def conflicting_records(raw: DataFrame) -> DataFrame:
+    """Identified customers with several different records after cleaning, and the columns in which these disagree.
 
-    A column differs where its minimum is not its maximum, so no customer's values are ever gathered.
+    Most customers occur once, so a count of the ids alone picks the rows worth cleaning. A column
+    differs where its minimum is not its maximum, so no customer's values are ever gathered.
     """
-    differing = [F.when(F.min(column) != F.max(column), column) for column in sorted(set(cleaned.columns) - {ID})]
+    identified = raw.withColumn("_id", F.trim(ID)).where(F.col("_id") != UNKNOWN)
+    repeated = identified.groupBy("_id").count().where(F.col("count") > 1).select("_id")
+    differing = [F.when(F.min(column) != F.max(column), column) for column in sorted(set(raw.columns) - {ID})]
     return (
-        cleaned.where(F.col(ID) != UNKNOWN)
-        .groupBy(*cleaned.columns)
+        clean_export(attach(identified, repeated, ["_id"], "left_semi").select(*raw.columns))
+        .groupBy(*raw.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(ID)
         .agg(

@@ -50,10 +50,19 @@ def _typed(value: Column, sql_type: str) -> Column:
 
 def complete_requests(requests: DataFrame) -> DataFrame:
     """Each request as a full record, with an `error` message that is null for a valid one."""
-    given = _with_object(requests).select(
-        "request_id",
-        F.when(F.col("given").isNull(), "the body is not one JSON object").alias("error"),
-        *(_typed(F.col("given")[SOURCE_NAMES[name]], CLEAN_TYPES[name]).alias(name) for name in REQUEST_COLUMNS),
+    values = {name: F.col("given")[SOURCE_NAMES[name]] for name in REQUEST_COLUMNS}
+    # One loop over the text fields instead of one expression for each keeps the generated code small.
+    text_names = [name for name in REQUEST_COLUMNS if CLEAN_TYPES[name] == "string"]
+    texts = F.transform(F.array(*map(values.get, text_names)), lambda value: _typed(value, "string"))
+
+    def field(name: str) -> Column:
+        return F.get("_texts", text_names.index(name)) if name in text_names else _typed(values[name], CLEAN_TYPES[name])
+
+    unreadable = F.when(F.col("given").isNull(), "the body is not one JSON object").alias("error")
+    given = (
+        _with_object(requests)
+        .withColumn("_texts", texts)
+        .select("request_id", unreadable, *(field(name).alias(name) for name in REQUEST_COLUMNS))
     )
     lacking = [F.when(F.col(name).isNull(), f"{SOURCE_NAMES[name]} is missing or invalid") for name in REQUIRED_COLUMNS]
     fallbacks = {name: F.lit(DEFAULTS.get(name, "No")) for name in REQUEST_COLUMNS if name not in REQUIRED_COLUMNS}

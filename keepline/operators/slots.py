@@ -1,11 +1,13 @@
 """Looking up rows' categories in a table of vector slots."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from keepline.functions.constants import look_up
+
 INLINE_SLOTS = 64
 
 
@@ -14,7 +16,7 @@ class SlotTable:
 
     Free text pasted into a category column gives it any number of slots. Only the first few of each
     column, which are its commonest values, are fetched and written into the plan as constants. The
-    others are found by a join, which a column with few categories never needs.
+    others are found by a join, which only the `long_columns` need.
     """
 
     def __init__(self, slots: DataFrame, inline: int = INLINE_SLOTS) -> None:
@@ -22,41 +24,33 @@ class SlotTable:
         order = Window.partitionBy("source_column").orderBy(F.col("category").isNotNull(), "slot")
         leading = slots.withColumn("place", F.row_number().over(order)).where(F.col("place") <= inline + 1)
         self.numeric: dict[str, Row] = {}
-        self._inline: dict[str, list[Row]] = defaultdict(list)
-        self._long: set[str] = set()
+        self.commonest: dict[str, list[Row]] = defaultdict(list)
+        self.long_columns: list[str] = []
         for slot in sorted(leading.collect(), key=lambda slot: slot.slot):
             if slot.category is None:
                 self.numeric[slot.source_column] = slot
             else:
-                self._inline[slot.source_column].append(slot)
+                self.commonest[slot.source_column].append(slot)
             if slot.place > inline:
-                self._long.add(slot.source_column)
-        self.category_counts = {column: len(found) for column, found in self._inline.items()}
-        if self._long:
-            long_columns = slots.where(F.col("source_column").isin(*self._long))
-            self.category_counts.update(long_columns.groupBy("source_column").agg(F.count("category")).collect())
-
-    def match(self, rows: DataFrame, values: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-        """The rows, and per category column a struct of the matching slot's `values`, null if none matches."""
-        own_columns = rows.columns
-        rows = rows.withColumns({f"_{column}_slot": self._inline_match(column, values) for column in self._inline})
-        for column in sorted(self._long):
-            found = F.col(f"_{column}_slot")
-            slots = self.rows.where(F.col("source_column") == column).select(
-                F.col("category").alias("_key"), F.struct(*values).alias("_joined")
-            )
-            # Rows that already have their slot hold the hot categories. They get a scattered key.
-            scattered = F.xxhash64(*own_columns).cast("string")
-            rows = (
-                rows.withColumn("_key", F.when(found.isNull(), F.col(column).cast("string")).otherwise(scattered))
-                .join(slots, "_key", "left")
-                .withColumn(f"_{column}_slot", F.coalesce(found, "_joined"))
-                .drop("_key", "_joined")
-            )
-        return rows, {column: F.col(f"_{column}_slot") for column in self._inline}
-
-    def _inline_match(self, column: str, values: Sequence[str]) -> Column:
-        entries = []
-        for slot in self._inline[column]:
-            entries += [F.lit(slot.category), F.struct(*(F.lit(slot[value]).alias(value) for value in values))]
-        return F.try_element_at(F.create_map(*entries), F.col(column).cast("string"))
+                self.long_columns.append(slot.source_column)
+        self.category_counts = {column: len(found) for column, found in self.commonest.items()}
+        if self.long_columns:
+            long_slots = slots.where(F.col("source_column").isin(self.long_columns))
+            self.category_counts.update(long_slots.groupBy("source_column").agg(F.count("category")).collect())
+
+    def match(self, rows: DataFrame, value: str, columns: Collection[str]) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows, and for each of these category columns the matching slot's `value`, null if none matches."""
+        own_columns, value_type = rows.columns, dict(self.rows.dtypes)[value]
+        found = {}
+        for column in columns:
+            known = {slot.category: slot.asDict(recursive=True)[value] for slot in self.commonest[column]}
+            found[column] = look_up(F.col(column), known, value_type)
+            if column in self.long_columns:
+                joined = f"_{column}_{value}"
+                slots = self.rows.where(F.col("source_column") == column).select("category", value).toDF("_key", joined)
+                # Rows that already have their slot hold the hot categories. They get a scattered key.
+                scattered = F.xxhash64(*own_columns, F.spark_partition_id()).cast("string")
+                key = F.when(found[column].isNull(), F.col(column).cast("string")).otherwise(scattered)
+                rows = rows.withColumn("_key", key).join(slots, "_key", "left").drop("_key")
+                found[column] = F.coalesce(found[column], joined)
+        return rows, found

@@ -1,14 +1,14 @@
 """Queries that judge models by their held-out scores, and churn by customer segment."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keepline.functions.metrics import quality_metrics
 from keepline.jobs.evaluate import export_metrics
 from keepline.operators import curves, evaluation, segments
 from keepline.operators.features import with_derived_features
 from keepline.operators.splitting import labelled
-from keepline.plans.inputs import cleaned_subscribers, holdout
+from keepline.plans.inputs import cleaned_columns, holdout
+from keepline.schema import TARGET
 from keepline.sources.scratch import new_folder
 from keepline.sources.tables import read_table
 
@@ -75,7 +75,8 @@ def roi_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and its lift by contract, tenure group, high value, internet service and payment method."""
-    return segments.churn_by_segment(labelled(with_derived_features(cleaned_subscribers(spark, data_dir))))
+    needed = (TARGET, "contract", "tenure", "monthly_charges", "internet_service", "payment_method")
+    return segments.churn_by_segment(labelled(with_derived_features(cleaned_columns(spark, data_dir, *needed))))
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

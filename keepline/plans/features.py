@@ -1,9 +1,8 @@
 """Queries that derive features, encode them, split the rows and balance the classes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keepline.jobs import features, preprocess
+from keepline.jobs import balance, features, preprocess
 from keepline.operators import balancing
 from keepline.operators.balancing import ClassCounts, usable_vectors
 from keepline.operators.drift import unseen_values
@@ -11,8 +10,14 @@ from keepline.operators.features import FeatureColumns, feature_columns, with_de
 from keepline.operators.ingest import clean_own_columns, parse_lines
 from keepline.operators.preparation import Preparation, fit_slots
 from keepline.operators.splitting import labelled, split_summary, with_split, with_stratified_split
-from keepline.plans.inputs import batch_features, cleaned_subscribers, subscriber_export, train_subscribers
-from keepline.schema import ID, SUBSCRIBER_COLUMNS
+from keepline.plans.inputs import (
+    batch_features,
+    cleaned_columns,
+    cleaned_subscribers,
+    subscriber_export,
+    train_subscribers,
+)
+from keepline.schema import ID, SUBSCRIBER_COLUMNS, TARGET
 from keepline.sources.scratch import new_folder
 from keepline.sources.tables import read_table, write_table
 
@@ -31,7 +36,7 @@ def derive_features_missing_columns(spark: SparkSession, data_dir: str) -> DataF
 def build_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled, encoded and scaled train and test sets that stage 2 builds from stage 1's saved rows."""
     folder = new_folder(spark, "features")
-    preprocess.run(subscriber_export(spark, data_dir), folder)
+    preprocess.save_cleaned(subscriber_export(spark, data_dir), folder)
     features.run(spark, folder)
     return features.read_sets(spark, folder)
 
@@ -65,7 +70,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, customers and churn rate on each side of the repeatable 80/20 split."""
-    return split_summary(with_split(labelled(cleaned_subscribers(spark, data_dir))))
+    return split_summary(with_split(labelled(cleaned_columns(spark, data_dir, ID, TARGET))))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +90,9 @@ def class_weighted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each training row occurs once the rarer class is repeated to balance; that set is written."""
-    rows = usable_vectors(read_table(spark, data_dir, "train_vectors")).select("row_id", "features", "label")
-    counts = ClassCounts.of(rows)
-    planned = balancing.with_copies(rows, counts)
-    write_table(balancing.expand_copies(planned, counts), new_folder(spark, "oversampled"), "balanced")
-    return planned.select("row_id", "label", "copies")
+    return balance.by_repeating(read_table(spark, data_dir, "train_vectors"), new_folder(spark, "oversampled"))
 
 
 def smote_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic rows between near neighbours of the rarer class, written with the real ones as a balanced set."""
-    rows = usable_vectors(read_table(spark, data_dir, "train_vectors")).select("row_id", "features", "label")
-    synthetic = balancing.synthetic_rows(rows, ClassCounts.of(rows))
-    balanced = write_table(rows.unionByName(synthetic, allowMissingColumns=True), new_folder(spark, "smote"), "balanced")
-    return balanced.where(F.col("base_row_id").isNotNull()).select(*synthetic.columns)
+    return balance.by_smote(read_table(spark, data_dir, "train_vectors"), new_folder(spark, "smote"))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.jobs import end_to_end
 from keepline.jobs.features import split_features
 from keepline.models.store import ModelStore
-from keepline.operators.cleaning import clean_export
+from keepline.operators.cleaning import clean_export, clean_export_columns
 from keepline.operators.evaluation import judgeable
 from keepline.operators.features import scoring_features
 from keepline.operators.splitting import TRAIN, side
+from keepline.settings import RunSettings
 from keepline.sources import storage
 from keepline.sources.scratch import application_folder, new_folder
 from keepline.sources.tables import read_stored_columns, read_table, table_path
@@ -27,6 +28,11 @@ def cleaned_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_export(read_table(spark, data_dir, "subscribers"))
 
 
+def cleaned_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """A few columns of the cleaned export, at a fraction of its shuffle."""
+    return clean_export_columns(read_table(spark, data_dir, "subscribers"), columns)
+
+
 def train_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled subscribers on the train side, with their derived features."""
     return side(split_features(cleaned_subscribers(spark, data_dir)), TRAIN)
@@ -54,5 +60,6 @@ def subscriber_models(spark: SparkSession, data_dir: str, names: Sequence[str])
     store = model_store(spark, data_dir, "subscribers")
     if lacking := [name for name in names if not store.has(name)]:
         stages = end_to_end.STAGES if len(lacking) > 1 else end_to_end.STAGES[:-1]
-        end_to_end.run(subscriber_export(spark, data_dir), new_folder(spark, "run"), store, lacking, stages=stages)
+        export = subscriber_export(spark, data_dir)
+        end_to_end.run(export, new_folder(spark, "run"), store, RunSettings(models=lacking), stages=stages)
     return store

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.jobs import ingest, preprocess
 from keepline.operators import profiling
-from keepline.operators.cleaning import NUMBER_COLUMNS, clean_export, impute_medians
+from keepline.operators.cleaning import NUMBER_COLUMNS, clean_export_columns, impute_medians
 from keepline.operators.ingest import infer_column_types
 from keepline.operators.quantiles import describe_numbers
-from keepline.plans.inputs import cleaned_subscribers, subscriber_export
+from keepline.plans.inputs import cleaned_columns, subscriber_export
 from keepline.schema import ID
 from keepline.sources.scratch import new_folder
 from keepline.sources.tables import read_table
@@ -47,14 +47,16 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the cleaned tenure and charges."""
-    return describe_numbers(cleaned_subscribers(spark, data_dir), ("tenure", "monthly_charges", "total_charges"))
+    numbers = cleaned_columns(spark, data_dir, "tenure", "monthly_charges", "total_charges")
+    return describe_numbers(numbers, numbers.columns)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of sanity checks on the cleaned export: churn values, negative charges and tenure range."""
     export = subscriber_export(spark, data_dir)
     profiling.require_target(export.columns)
-    return profiling.validate(clean_export(export))
+    present = [column for column in profiling.VALIDATED_COLUMNS if column in export.columns]
+    return profiling.validate(clean_export_columns(export, present))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who still have several different records after cleaning, and where these disagree."""
-    return profiling.conflicting_records(cleaned_subscribers(spark, data_dir))
+    return profiling.conflicting_records(read_table(spark, data_dir, "subscribers"))
 
 
 def median_charges_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from keepline.operators.preparation import Preparation
 from keepline.plans.inputs import cleaned_subscribers, holdout, model_store, subscriber_export, train_subscribers
 from keepline.schema import ID
 from keepline.session import in_parallel
-from keepline.settings import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, TREE_MODELS
+from keepline.settings import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, TREE_MODELS, RunSettings
 from keepline.sources import storage
 from keepline.sources.scratch import application_folder, new_folder
 from keepline.sources.tables import read_table, small_table, table_path, write_table
@@ -56,7 +56,8 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     test_path, slots = table_path(data_dir, "test_vectors"), _slot_names(spark, data_dir)
     results = evaluate.run(spark, test_path, store, new_folder(spark, "evaluation"), slots=slots)
     metrics = ", ".join(f"{name} double" for name in (*QUALITY_METRICS, "auc_roc", "auc_pr", *MONEY_METRICS))
-    return small_table(spark, results, f"model_name string, test_rows bigint, positives bigint, {_CELLS}, {metrics}, is_best boolean")
+    schema = f"model_name string, test_rows bigint, positives bigint, {_CELLS}, {metrics}, is_best boolean"
+    return small_table(spark, results, schema)
 
 
 def baseline_logistic_roc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def _slot_names(spark: SparkSession, data_dir: str) -> DataFrame | None:
 def _train_on_vectors(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[dict]:
     paths = table_path(data_dir, "train_vectors"), table_path(data_dir, "test_vectors")
     store = model_store(spark, data_dir, "train_vectors")
-    return train.run(spark, *paths, store, names, slots=_slot_names(spark, data_dir))
+    return train.run(spark, *paths, store, RunSettings(models=names), slots=_slot_names(spark, data_dir))
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -155,5 +156,5 @@ def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _tune(spark: SparkSession, data_dir: str, name: str, grid_schema: str) -> DataFrame:
-    trained = train.train_and_save(name, _training_set(spark, data_dir), _own_store(spark), tune=True)
+    trained = train.train_and_save(name, _training_set(spark, data_dir), _own_store(spark), RunSettings(tune=True))
     return small_table(spark, trained.metadata["tuning"], f"{grid_schema}, mean_auc double, is_best boolean")

@@ -1,6 +1,8 @@
 """Business rules and model settings, in one place."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 SEED = 42
 TRAIN_PERCENT = 80
@@ -54,10 +56,46 @@ class Economics:
 class FeatureRules:
     """Bounds behind the derived features. Each tenure group ends at, and includes, its month."""
 
-    tenure_groups: tuple[tuple[int, str], ...] = ((12, "0-1yr"), (24, "1-2yr"), (48, "2-4yr"), (72, "4-6yr"))
+    tenure_groups: Sequence[tuple[int, str]] = ((12, "0-1yr"), (24, "1-2yr"), (48, "2-4yr"), (72, "4-6yr"))
     longest_tenure_group: str = "6+yr"
     high_value_above: float = 70.0
 
 
 DEFAULT_ECONOMICS = Economics()
 DEFAULT_FEATURE_RULES = FeatureRules()
+
+
+@dataclass(frozen=True)
+class RunSettings:
+    """The choices of one run, from the raw export to evaluated models.
+
+    `trim_first` also merges rows that differ only in padding. `stratify` splits exactly within each class
+    instead of by customer. `model_params` overrides Spark ML parameters of `MODEL_PARAMS`, by model name.
+    """
+
+    trim_first: bool = False
+    rules: FeatureRules = DEFAULT_FEATURE_RULES
+    ignored_columns: Sequence[str] = ()
+    train_percent: int = TRAIN_PERCENT
+    split_seed: int = SEED
+    stratify: bool = False
+    models: Sequence[str] = MODEL_NAMES
+    model_params: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    tune: bool = False
+    tuning_grids: Mapping[str, Mapping[str, Sequence]] = field(default_factory=dict)
+    economics: Economics = DEFAULT_ECONOMICS
+
+    def __post_init__(self) -> None:
+        if unknown := {*self.models, *self.model_params, *self.tuning_grids} - set(MODEL_NAMES):
+            raise ValueError(f"Unknown model {', '.join(sorted(unknown))}; choose from {', '.join(MODEL_NAMES)}")
+        if not 0 < self.train_percent < 100:
+            raise ValueError(f"train_percent must lie between 0 and 100, not at {self.train_percent}")
+
+    @classmethod
+    def from_mapping(cls, given: Mapping[str, Any]) -> "RunSettings":
+        """From a parsed TOML or JSON document; what it leaves out keeps its default."""
+        tables = {"rules": FeatureRules(**given.get("rules", {})), "economics": Economics(**given.get("economics", {}))}
+        return cls(**{**given, **tables})
+
+
+DEFAULT_SETTINGS = RunSettings()

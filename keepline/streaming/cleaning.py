@@ -12,9 +12,9 @@ CLEANED = "cleaned_subscribers"
 
 
 def start_cleaning(records: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append each record once. The state holds a 32-byte fingerprint per record instead of the record."""
-    filled = fill_missing(records).withColumn("fingerprint", fingerprint(*SUBSCRIBER_COLUMNS))
-    cleaned = trim_text(drop_repeats(filled, "fingerprint").drop("fingerprint"))
+    """Append each record once. The state holds a 16-byte fingerprint per record instead of the record."""
+    identity = fingerprint(SUBSCRIBER_COLUMNS)
+    cleaned = trim_text(drop_repeats(fill_missing(records).withColumns(identity), *identity).drop(*identity))
     return start_appending(cleaned, folder, CLEANED, interval)
 
 

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,11 +15,12 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Keep the first row of each non-null key, however far apart its copies arrive.
+def drop_repeats(stream: DataFrame, *key: str) -> DataFrame:
+    """Keep the first row of each key, however far apart its copies arrive.
 
     A stream's `dropDuplicates` has no map-side step, so a flood of copies would all be shuffled to
     one task. They are therefore thinned out within each Arrow batch first.
@@ -27,9 +28,11 @@ def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+            numbered = pa.table(batch.select(key)).append_column("at", [np.arange(len(batch))])
+            firsts = numbered.group_by(list(key), use_threads=False).aggregate([("at", "min")])
+            yield batch.take(firsts["at_min"].to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
 def start_appending(stream: DataFrame, folder: str, name: str, interval: str | None) -> StreamingQuery:
