@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.jobs.preprocess import read_cleaned
 from keepline.operators.features import NOT_FEATURES, feature_columns, with_derived_features
 from keepline.operators.preparation import Preparation
-from keepline.operators.splitting import TEST, TRAIN, labelled, side, split_summary, with_split
+from keepline.operators.splitting import TEST, TRAIN, labelled, side, split_summary, with_split, with_stratified_split
 from keepline.schema import ddl
 from keepline.session import side_by_side
 from keepline.settings import DEFAULT_SETTINGS, RunSettings

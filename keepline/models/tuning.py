@@ -91,8 +91,8 @@ def _training_folds(training: TrainingSet) -> dict[int, TrainingSet]:
 def first_trees(spark: SparkSession, name: str, model: Model, count: int) -> Model:
     """The ensemble of a model's first trees. Only Spark ML's Java classes have a constructor for this."""
     java, whole = spark._jvm, model._java_obj
-    parts = [java.java.util.Arrays.copyOf(whole.trees(), count)]
+    parts = [whole.trees()[:count]]
     if name == BOOSTED:
-        parts.append(java.java.util.Arrays.copyOf(whole.treeWeights(), count))
+        parts.append(whole.treeWeights()[:count])
     constructor = getattr(java.org.apache.spark.ml.classification, type(model).__name__)
     return type(model)(constructor(model.uid, *parts, model.numFeatures, model.numClasses))
