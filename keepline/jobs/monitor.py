@@ -19,7 +19,9 @@ METRICS_LOG = "metrics_log"
 ALERTS = "alerts"
 _KEY = ["model_name", "score_month"]
 _SCHEMAS = {
-    METRICS_LOG: "model_name string, score_month date, num_predictions bigint, accuracy double, checked_at timestamp_ntz",
+    METRICS_LOG: (
+        "model_name string, score_month date, num_predictions bigint, accuracy double, checked_at timestamp_ntz"
+    ),
     ALERTS: "model_name string, score_month date, message string, checked_at timestamp_ntz",
 }
 
@@ -42,7 +44,8 @@ def run(
     checked = accuracy.withColumn("checked_at", moment(checked_at or utc_now()))
 
     figures = ["num_predictions", "accuracy"]
-    logged = read_log(spark, folder, METRICS_LOG).groupBy(*_KEY).agg(*(F.max_by(name, "checked_at").alias(name) for name in figures))
+    last_figures = [F.max_by(name, "checked_at").alias(name) for name in figures]
+    logged = read_log(spark, folder, METRICS_LOG).groupBy(*_KEY).agg(*last_figures)
     _append(checked.join(logged, [*_KEY, *figures], "left_anti"), folder, METRICS_LOG)
 
     message = F.format_string(

@@ -1,4 +1,4 @@
-"""The daily retraining check: if any model is too old or too weak, train all three anew and register them."""
+"""The daily retraining check: if any model is too old or too weak, train them all anew and register them."""
 
 import logging
 from datetime import datetime
@@ -11,7 +11,7 @@ from keepline.jobs import end_to_end
 from keepline.models.store import ModelStore
 from keepline.operators.registry import retraining_gate
 from keepline.schema import TABLE_SCHEMAS
-from keepline.settings import MODEL_NAMES
+from keepline.settings import DEFAULT_SETTINGS, RunSettings
 from keepline.sources import storage
 from keepline.sources.tables import small_table
 from keepline.sources.versions import Versions
@@ -30,6 +30,7 @@ def run(
     folder: str,
     store: ModelStore,
     checked_at: datetime,
+    settings: RunSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Retrain on the export if it is due, and return the registry as it is afterwards.
 
@@ -38,14 +39,17 @@ def run(
     """
     spark = runs.sparkSession
     registry = read_registry(runs, folder)
-    trained_now = F.col("model_name").isin(*MODEL_NAMES) & (F.col("trained_at") == moment(checked_at))
+    trained_now = F.col("model_name").isin(*settings.models) & (F.col("trained_at") == moment(checked_at))
     last_id, fresh = registry.agg(F.max("run_id"), F.count_distinct(F.when(trained_now, F.col("model_name")))).first()
-    if fresh == len(MODEL_NAMES) or retraining_gate(registry, predictions, reports, checked_at).where("is_due").isEmpty():
+    if fresh == len(settings.models):
+        log.info("The models have already been retrained at %s", checked_at)
+        return registry
+    if retraining_gate(registry, predictions, reports, checked_at).where("is_due").isEmpty():
         log.info("No model is due for retraining at %s", checked_at)
         return registry
 
     work_folder = storage.join(folder, f"training-{checked_at:%Y%m%dT%H%M%S}")
-    summary = end_to_end.run(export, work_folder, store, resume=True)
+    summary = end_to_end.run(export, work_folder, store, settings, resume=True)
     new_runs = [
         {**metadata, "run_id": last_id + number, "train_records": metadata["train_rows"]}
         for number, metadata in enumerate(end_to_end.stage_result(summary, "train"), start=1)

@@ -52,7 +52,9 @@ def run(
     """
     train = read_vectors(spark, train_path, "the training set")
     test = usable_vectors(read_vectors(spark, test_path, "the test set"))
-    training = TrainingSet.of(train)
+    training = TrainingSet.of(train, settings.folds)
+    if preparation and training.counts.total and preparation.width != training.width:
+        raise ValueError(f"The preparation has {preparation.width} slots, but the vectors have {training.width}")
 
     def train_model(name: str) -> dict[str, Any]:
         return train_and_save(name, training, store, settings, test, preparation, slots).metadata
@@ -82,20 +84,23 @@ def train_and_save(
         **(_quick_test(classifier, test) if test is not None else {}),
     }
     if name == LOGISTIC:
-        metadata |= {"iterations": classifier.summary.totalIterations, "train_accuracy": _accuracy(classifier, training)}
+        metadata["iterations"] = classifier.summary.totalIterations
+        metadata["train_accuracy"] = _accuracy(classifier, training)
     log.info("Trained %s", metadata)
     if name != LOGISTIC:
         names = preparation.slots if preparation else slots
         metadata["top_slots"] = describe_top_slots(training.rows.sparkSession, name, classifier, names, TOP_SLOTS)
     if trials:
         best = tuning.best_trial(trials)
-        metadata["tuning"] = [{**trial.params, "mean_auc": trial.mean_auc, "is_best": trial is best} for trial in trials]
+        metadata["tuning"] = [
+            {**trial.params, "mean_auc": trial.mean_auc, "is_best": trial is best} for trial in trials
+        ]
     store.save(name, classifier, metadata, preparation)
     return Trained(classifier, metadata)
 
 
 def _quick_test(classifier: Model, test: DataFrame) -> dict[str, Any]:
-    found = metric_suite(with_scores(classifier, test), ()).select("positives", "negatives", "accuracy", "auc_roc").first()
+    found = metric_suite(with_scores(classifier, test), ()).first()
     rows = (found.positives or 0) + (found.negatives or 0)
     return {"test_rows": rows, "accuracy": found.accuracy if rows else None, "auc": found.auc_roc}
 

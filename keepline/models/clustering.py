@@ -34,7 +34,8 @@ def with_segments(
     def fit(start: int) -> KMeansModel:
         # One start draws distinct points at random, which gives all the centres even where points are few.
         mode = "k-means||" if start else "random"
-        return KMeans(k=segments, initMode=mode, seed=seed + start, maxIter=100, tol=1e-3, weightCol="weight").fit(points)
+        k_means = KMeans(k=segments, initMode=mode, seed=seed + start, maxIter=100, tol=1e-3, weightCol="weight")
+        return k_means.fit(points)
 
     tightest = min(in_parallel(rows.sparkSession, fit, range(starts), starts), key=lambda fit: fit.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in tightest.clusterCenters())

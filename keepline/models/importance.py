@@ -26,9 +26,9 @@ def slot_importances(spark: SparkSession, classifiers: Mapping[str, Model], slot
 def top_slots(importances: DataFrame, shown: int) -> DataFrame:
     """Each model's most important slots, with their percentage of the importance shown."""
     model = Window.partitionBy("model_name")
-    rank = F.row_number().over(model.orderBy(F.col("importance").desc(), "slot"))
+    rank = F.row_number().over(model.orderBy(F.col("importance").desc(), "slot")).alias("importance_rank")
     return (
-        importances.select("model_name", rank.alias("importance_rank"), "slot", "source_column", "category", "importance")
+        importances.select("model_name", rank, "slot", "source_column", "category", "importance")
         .where(F.col("importance_rank") <= shown)
         .withColumn("shown_pct", F.try_divide(100 * F.col("importance"), F.sum("importance").over(model)))
     )

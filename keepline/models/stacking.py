@@ -17,10 +17,11 @@ _LEAST_DOUBT = 0.005
 def scores_per_customer(scored: DataFrame) -> DataFrame:
     """The customers that every model scored, with one mean score per model and their highest label."""
     name = F.col("model_name")
+    means = [F.avg(F.when(name == own, F.col("score"))).alias(own) for own in MODEL_NAMES]
     return (
         scored.where(F.col(ID).isNotNull() & name.isin(*MODEL_NAMES))
         .groupBy(ID)
-        .agg(F.max("label").alias("label"), *(F.avg(F.when(name == own, F.col("score"))).alias(own) for own in MODEL_NAMES))
+        .agg(F.max("label").alias("label"), *means)
         .dropna()
     )
 

@@ -5,14 +5,15 @@ counts are summed with distributed running totals, so the results are exact at a
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepline.functions.metrics import CELLS, cell_counts, ratio
+from keepline.functions.metrics import CELLS, campaign_metrics, cell_counts, ratio
 from keepline.operators.joins import attach
 from keepline.operators.ordering import running_totals
-from keepline.settings import DECISION_THRESHOLD
+from keepline.settings import DECISION_THRESHOLD, DEFAULT_ECONOMICS, Economics
 from keepline.sources.scratch import materialize
 
 BY_MODEL = ("model_name",)
@@ -111,7 +112,8 @@ def roc_points(points: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame
 
     origin = point(F.lit(0).cast("bigint"), F.lit(None).cast("double"), F.lit(0.0), F.lit(0.0))
     own = point(F.col("points_so_far"), F.col("score"), _share_flagged("stayers"), _share_flagged("leavers"))
-    return points.select(*groups, F.inline(F.when(F.col("points_so_far") == 1, F.array(origin, own)).otherwise(F.array(own))))
+    with_origin = F.when(F.col("points_so_far") == 1, F.array(origin, own)).otherwise(F.array(own))
+    return points.select(*groups, F.inline(with_origin))
 
 
 def precision_recall_points(points: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -154,3 +156,62 @@ def best_f1_points(points: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataF
         .agg(F.max(candidate).alias("best"), default_f1.alias("default_f1"))
         .select(*groups, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1", "default_f1")
     )
+
+
+def area_intervals(points: DataFrame, groups: Sequence[str] = BY_MODEL, confidence: float = 0.95) -> DataFrame:
+    """The area under the ROC curve with its standard error and confidence interval (DeLong et al., 1988).
+
+    The error follows from how much the rows of each class differ in the share of the other class that
+    scores above them. It is null unless both classes have two rows.
+    """
+
+    def share_above(kind: str) -> Column:
+        return F.try_divide(F.col(f"{kind}_so_far") - F.col(kind) / 2, F.col(f"{kind}_total"))
+
+    def mean(kind: str, value: Column) -> Column:
+        return F.try_divide(F.sum(F.col(kind) * value), F.sum(kind))
+
+    def variance_of_mean(kind: str, value: Column) -> Column:
+        spread = F.abs(mean(kind, value * value) - mean(kind, value) ** 2)
+        return F.try_divide(spread, F.sum(kind) - 1)
+
+    variance = variance_of_mean("leavers", share_above("stayers")) + variance_of_mean("stayers", share_above("leavers"))
+    areas = points.groupBy(*groups).agg(
+        mean("stayers", share_above("leavers")).alias("auc_roc"), F.sqrt(variance).alias("std_error")
+    )
+    area, margin = F.col("auc_roc"), NormalDist().inv_cdf((1 + confidence) / 2) * F.col("std_error")
+    bounds = {"auc_low": F.greatest(area - margin, F.lit(0.0)), "auc_high": F.least(area + margin, F.lit(1.0))}
+    return areas.withColumns({name: F.when(margin.isNotNull(), bound) for name, bound in bounds.items()})
+
+
+def cumulative_gains(
+    points: DataFrame, groups: Sequence[str] = BY_MODEL, economics: Economics = DEFAULT_ECONOMICS
+) -> DataFrame:
+    """What contacting the riskiest tenth, two tenths and so on of the customers reaches and earns.
+
+    Where the cut falls among equal scores, these count pro rata: the expected result of a random pick.
+    """
+    tied = F.col("leavers") + F.col("stayers")
+    above = F.col("leavers_so_far") + F.col("stayers_so_far") - tied
+    everyone = F.col("leavers_total") + F.col("stayers_total")
+
+    def cut(decile: int) -> Column:
+        share = F.least(F.greatest((everyone * decile / 10 - above) / tied, F.lit(0.0)), F.lit(1.0))
+        tp, fp = (F.sum(share * F.col(kind)) for kind in ("leavers", "stayers"))
+        return F.struct(F.lit(decile).alias("decile"), tp.alias("tp"), fp.alias("fp"))
+
+    gain = F.try_divide("tp", "positives")
+    return (
+        points.groupBy(*groups)
+        .agg(F.sum("leavers").alias("positives"), F.array(*map(cut, range(1, 11))).alias("cuts"))
+        .select(*groups, "positives", F.inline("cuts"))
+        .select(
+            *groups,
+            "decile",
+            (F.col("tp") + F.col("fp")).alias("contacted"),
+            F.col("tp").alias("leavers_reached"),
+            gain.alias("gain"),
+            (10 * gain / F.col("decile")).alias("lift"),
+            campaign_metrics(economics)["net_benefit"].alias("net_benefit"),
+        )
+    )

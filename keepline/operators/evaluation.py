@@ -27,6 +27,9 @@ MONEY_METRICS = ("revenue_saved", "campaign_cost", "revenue_lost", "net_benefit"
 ALL_METRICS = (*CELLS, *QUALITY_METRICS, "auc_roc", "auc_pr", *MONEY_METRICS)
 HEADLINE_METRICS = ("accuracy", "weighted_f1", "auc_roc", "auc_pr", "mcc", "roi_percentage")
 
+# A certain answer that is wrong would otherwise have an infinite log loss.
+_LEAST_PROBABILITY = 1e-15
+
 
 def judgeable(scores: DataFrame) -> DataFrame:
     """The rows with a 0/1 label, a 0/1 prediction and a score that is a probability."""
@@ -40,12 +43,12 @@ def confusion_counts(scored: DataFrame, groups: Sequence[str] = BY_MODEL) -> Dat
 
 def class_report(scored: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
     """Precision, recall and F1 of stayers and of leavers, one row each."""
-    names = ("support", "predicted_count", "class_precision", "class_recall", "class_f1")
-    classes = [
-        F.struct(F.lit(label).alias("class_label"), *(value.alias(name) for name, value in zip(names, class_scores(label))))
-        for label in (0, 1)
-    ]
-    return confusion_counts(scored, groups).select(*groups, F.inline(F.array(*classes)))
+    names = ("class_label", "support", "predicted_count", "class_precision", "class_recall", "class_f1")
+
+    def scores(label: int) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(names, (F.lit(label), *class_scores(label)))))
+
+    return confusion_counts(scored, groups).select(*groups, F.inline(F.array(scores(0), scores(1))))
 
 
 def campaign_returns(
@@ -91,12 +94,34 @@ def returns_by_threshold(
 
 def calibration(scored: DataFrame, groups: Sequence[str] = BY_MODEL, bins: int = 10) -> DataFrame:
     """Mean score against observed churn in bands of equal width."""
-    bin_no = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
-    return scored.groupBy(*groups, bin_no.alias("bin_no")).agg(
+    return scored.groupBy(*groups, _band(bins)).agg(
         F.count("*").alias("row_count"), F.avg("score").alias("mean_score"), F.avg("label").alias("churn_rate")
     )
 
 
+def probability_errors(scored: DataFrame, groups: Sequence[str] = BY_MODEL, bins: int = 10) -> DataFrame:
+    """How far scores can be taken as probabilities: Brier score, log loss, and the gaps of `calibration`.
+
+    `bias` is positive where a model overstates churn, as one trained with class weights does.
+    """
+    gap = F.col("score") - F.col("label")
+    chance_given = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
+    surprise = -F.log(F.greatest(chance_given, F.lit(_LEAST_PROBABILITY)))
+    bands = scored.groupBy(*groups, _band(bins)).agg(
+        F.count("*").alias("rows"),
+        F.sum(gap).alias("gap"),
+        F.sum(gap * gap).alias("squared_gap"),
+        F.sum(surprise).alias("surprise"),
+    )
+    sums = {"brier_score": "squared_gap", "log_loss": "surprise", "bias": "gap", "calibration_error": F.abs("gap")}
+    means = [(F.sum(amount) / F.sum("rows")).alias(name) for name, amount in sums.items()]
+    return bands.groupBy(*groups).agg(F.sum("rows").alias("row_count"), *means)
+
+
+def _band(bins: int) -> Column:
+    return F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("bin_no")
+
+
 def metric_suite(
     scored: DataFrame, groups: Sequence[str] = BY_MODEL, economics: Economics = DEFAULT_ECONOMICS
 ) -> DataFrame:

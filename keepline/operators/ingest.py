@@ -74,9 +74,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for column, kind in RAW_TYPES.items()
         if kind != "string"
     }
-    unreadable = [
-        F.when(F.col(column).isNotNull() & number.isNull(), f"unreadable_{column}") for column, number in numbers.items()
-    ]
+    unreadable = [F.when(F.col(name).isNotNull() & numbers[name].isNull(), f"unreadable_{name}") for name in numbers]
     reason = F.col("reason")
     status = (
         F.when(reason.isNull(), "accepted")
@@ -96,9 +94,11 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "accepted").select(*LINE_KEY, *SUBSCRIBER_COLUMNS)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that someone has to look at, with the reason."""
-    return parsed.where(F.col("status") == "rejected").select(*LINE_KEY, "reason", "line_text")
+def line_audit(parsed: DataFrame) -> DataFrame:
+    """What became of the lines of each file: how many had each status and reason, and the first that did."""
+    return parsed.groupBy("file_name", "status", "reason").agg(
+        F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
+    )
 
 
 def clean_own_columns(parsed: DataFrame) -> DataFrame:

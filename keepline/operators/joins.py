@@ -13,19 +13,24 @@ from keepline.sources.scratch import materialize
 BROADCAST_SETTING = "spark.keepline.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 MIN_KEY_BUCKETS = 1024
+STREAM_SALTS = 32
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key; `how` is 'left', 'inner' or 'left_semi'.
 
     The lookup is measured and broadcast only if it is small. Otherwise both sides are shuffled,
-    with the hot keys of `rows` salted.
+    with the hot keys of `rows` salted. A stream cannot be counted beforehand, so all its keys are salted.
     """
     lookup = materialize(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if _measured_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
+    salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts_needed(rows, keys)
+    # The partition number tells copies of a row apart and, unlike a random draw, survives a retry.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts).cast("int")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _measured_bytes(table: DataFrame) -> int:
@@ -45,7 +50,7 @@ def _payload_bytes(field: StructField) -> Column:
     return F.coalesce(size, F.lit(0)).cast("bigint")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Count rows per hash bucket of the key, and cut each overfull bucket into as many salts as it needs.
 
     There is one count per shuffle partition however many keys there are, and no salt gets more than
@@ -56,8 +61,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
     rows_per_salt = 2 * sum(sizes.values()) // buckets + 2
-    salts = constant_array([sizes.get(number, 0) // rows_per_salt + 1 for number in range(buckets)], "int")[bucket]
-    # The partition number tells copies of a row apart and, unlike a random draw, survives a retry.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts).cast("int")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return constant_array([sizes.get(number, 0) // rows_per_salt + 1 for number in range(buckets)], "int")[bucket]

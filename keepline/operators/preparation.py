@@ -144,9 +144,9 @@ class Preparation:
         """The length of a vector."""
         return len(self._table.numeric) + sum(self._table.category_counts.values())
 
-    def with_indexes(self, rows: DataFrame) -> DataFrame:
-        """Add `<column>_idx` for each category column; all unseen values share the first unused index."""
-        counts = self._table.category_counts
+    def with_indexes(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add `<column>_idx` for these category columns; all unseen values share the first unused index."""
+        counts = {column: self._table.category_counts.get(column, 0) for column in columns}
         matched, found = self._table.match(rows, "category_index", counts)
         indexes = [F.coalesce(index, F.lit(counts[column])).alias(f"{column}_idx") for column, index in found.items()]
         return matched.select(*rows.columns, *indexes)

@@ -84,7 +84,8 @@ def usage_of_best(periods: DataFrame, log: DataFrame) -> DataFrame:
     last_day = F.lit(periods.agg(F.max(day_of("valid_from"))).first()[0]).cast("date")
     days = F.sequence(day_of("valid_from"), F.coalesce(day_of("valid_to"), last_day))
     calendar = periods.select("valid_from", "valid_to", "best_run_id", F.explode(days).alias("day"))
-    predictions = log.select("prediction_id", "run_id", "scored_at", F.least(day_of("scored_at"), last_day).alias("day"))
+    day = F.least(day_of("scored_at"), last_day)
+    predictions = log.select("prediction_id", "run_id", "scored_at", day.alias("day"))
     at = F.col("scored_at")
     usage = (
         attach(predictions, calendar, ["day"], "inner")

@@ -1,9 +1,12 @@
 """Turning JSON scoring requests, which may be partial or broken, into full subscriber records."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.parsing import finite
+from keepline.functions.times import day_of
 from keepline.operators.layout import computed_once
 from keepline.schema import CLEAN_TYPES, SOURCE_NAMES, SUBSCRIBER_COLUMNS, TARGET
 
@@ -48,7 +51,7 @@ def _typed(value: Column, sql_type: str) -> Column:
     return F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), finite(value.try_cast("double")))
 
 
-def complete_requests(requests: DataFrame) -> DataFrame:
+def complete_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """Each request as a full record, with an `error` message that is null for a valid one."""
     values = {name: F.col("given")[SOURCE_NAMES[name]] for name in REQUEST_COLUMNS}
     # One loop over the text fields instead of one expression for each keeps the generated code small.
@@ -56,16 +59,30 @@ def complete_requests(requests: DataFrame) -> DataFrame:
     texts = F.transform(F.array(*map(values.get, text_names)), lambda value: _typed(value, "string"))
 
     def field(name: str) -> Column:
-        return F.get("_texts", text_names.index(name)) if name in text_names else _typed(values[name], CLEAN_TYPES[name])
+        if name in text_names:
+            return F.get("_texts", text_names.index(name))
+        return _typed(values[name], CLEAN_TYPES[name])
 
     unreadable = F.when(F.col("given").isNull(), "the body is not one JSON object").alias("error")
     given = (
         _with_object(requests)
         .withColumn("_texts", texts)
-        .select("request_id", unreadable, *(field(name).alias(name) for name in REQUEST_COLUMNS))
+        .select(*keep, unreadable, *(field(name).alias(name) for name in REQUEST_COLUMNS))
     )
     lacking = [F.when(F.col(name).isNull(), f"{SOURCE_NAMES[name]} is missing or invalid") for name in REQUIRED_COLUMNS]
     fallbacks = {name: F.lit(DEFAULTS.get(name, "No")) for name in REQUEST_COLUMNS if name not in REQUIRED_COLUMNS}
     fallbacks["total_charges"] = F.col("tenure") * F.col("monthly_charges")
     completed = given.withColumns({name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()})
     return completed.withColumn("error", F.coalesce("error", *lacking))
+
+
+def daily_results(requests: DataFrame) -> DataFrame:
+    """Requests per day by their `error`, null for the valid ones, with their share of the day. Repeats count once."""
+    day_total = F.sum(F.count("*")).over(Window.partitionBy("request_date"))
+    return (
+        complete_requests(requests, ("request_id", "received_at"))
+        .select("request_id", day_of("received_at").alias("request_date"), "error")
+        .distinct()
+        .groupBy("request_date", "error")
+        .agg(F.count("*").alias("request_count"), (F.count("*") / day_total).alias("day_share"))
+    )

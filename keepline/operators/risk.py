@@ -87,29 +87,49 @@ def needs_retention() -> Column:
     return F.col("churn_probability") >= DECISION_THRESHOLD
 
 
-def call_list(log: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Customers whose latest score calls for action, riskiest first, with the monthly revenue at stake."""
-    at_risk = (
-        customer_scores(log)
-        .groupBy(ID)
+def latest_scores(scores: DataFrame) -> DataFrame:
+    """Each customer's latest prediction and its risk level."""
+    return (
+        scores.groupBy(ID)
         .agg(latest_prediction("churn_probability").alias("latest"))
-        .select(ID, "latest.scored_at", "latest.churn_probability")
-        .where(needs_retention())
+        .select(ID, "latest.prediction_id", "latest.scored_at", "latest.churn_probability")
+        .withColumn("risk_level", risk_level(F.col("churn_probability")))
     )
-    charges = (
-        subscribers.where(~F.isnan("monthly_charges"))
-        .groupBy(F.trim(ID).alias(ID))
-        .agg(F.max("monthly_charges").alias("monthly_charges"))
+
+
+def _highest_charges(subscribers: DataFrame) -> DataFrame:
+    known = subscribers.where(~F.isnan("monthly_charges"))
+    return known.groupBy(F.trim(ID).alias(ID)).agg(F.max("monthly_charges").alias("monthly_charges"))
+
+
+def revenue_by_level(log: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per current risk level: the customers, what they pay a month, and how much of that is expected to go."""
+    charges = F.coalesce("monthly_charges", F.lit(0.0))
+    return (
+        latest_scores(customer_scores(log))
+        .join(_highest_charges(subscribers), ID, "left")
+        .groupBy("risk_level")
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.count("monthly_charges").alias("billed_count"),
+            F.sum(charges).alias("monthly_revenue"),
+            F.sum(charges * F.col("churn_probability")).alias("expected_monthly_loss"),
+        )
     )
+
+
+def call_list(log: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Customers whose latest score calls for action, riskiest first, with the monthly revenue at stake."""
+    at_risk = latest_scores(customer_scores(log)).where(needs_retention())
     return (
         with_rank(at_risk, "call_rank", [F.col("churn_probability").desc(), ID])
-        .join(charges, ID, "left")
+        .join(_highest_charges(subscribers), ID, "left")
         .select(
             ID,
             "call_rank",
             "scored_at",
             "churn_probability",
-            risk_level(F.col("churn_probability")).alias("risk_level"),
+            "risk_level",
             "monthly_charges",
             F.lit(list(RETENTION_ACTIONS)).alias("recommended_actions"),
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keepline.operators.cleaning import UNKNOWN, clean_records
 from keepline.operators.evaluation import metric_suite
 from keepline.operators.joins import attach
+from keepline.operators.ordering import running_totals
 from keepline.schema import ID
 from keepline.sources.scratch import materialize
 
@@ -50,3 +51,28 @@ def quality_by_segment(scored: DataFrame, subscribers: DataFrame, column: str) -
         "auc_roc",
         "net_benefit",
     )
+
+
+def survival(labelled: DataFrame, column: str) -> DataFrame:
+    """Per value of a column and month of tenure: the share of customers who stay longer (Kaplan and Meier, 1958).
+
+    A customer who has not left counts as at risk up to their present tenure and no further, so
+    young customers do not flatter the curve. Rows with a negative tenure cannot be placed on it.
+    """
+    months = (
+        labelled.where(F.col("tenure") >= 0)
+        .groupBy(column, "tenure")
+        .agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("leavers"))
+    )
+    exposed = running_totals(months, [column], [F.col("tenure").desc()], {"rows": F.col("rows")})
+    hazard = F.col("leavers") / F.col("rows_so_far")
+    # The product of the monthly chances to stay is a sum of logarithms. Only the last chance can be 0.
+    stays = {"log_stays": F.coalesce(F.log1p(-hazard), F.lit(0.0))}
+    return running_totals(exposed, [column], ["tenure"], stays).select(
+        column,
+        "tenure",
+        F.col("rows_so_far").alias("at_risk"),
+        "leavers",
+        hazard.alias("hazard"),
+        F.when(hazard < 1, F.exp("log_stays_so_far")).otherwise(0.0).alias("survival"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.constants import look_up
+from keepline.operators.joins import attach
 
 INLINE_SLOTS = 64
 
@@ -14,9 +15,9 @@ INLINE_SLOTS = 64
 class SlotTable:
     """A table with a row per slot: `slot`, `source_column`, `category` (null if numeric) and its values.
 
-    Free text pasted into a category column gives it any number of slots. Only the first few of each
-    column, which are its commonest values, are fetched and written into the plan as constants. The
-    others are found by a join, which only the `long_columns` need.
+    Free text pasted into a category column gives it any number of slots, so only the first few of each
+    column are fetched. Where these are all, they are written into the plan as constants. The
+    `long_columns` that have more are matched by a join.
     """
 
     def __init__(self, slots: DataFrame, inline: int = INLINE_SLOTS) -> None:
@@ -40,17 +41,14 @@ class SlotTable:
 
     def match(self, rows: DataFrame, value: str, columns: Collection[str]) -> tuple[DataFrame, dict[str, Column]]:
         """The rows, and for each of these category columns the matching slot's `value`, null if none matches."""
-        own_columns, value_type = rows.columns, dict(self.rows.dtypes)[value]
         found = {}
         for column in columns:
-            known = {slot.category: slot.asDict(recursive=True)[value] for slot in self.commonest[column]}
-            found[column] = look_up(F.col(column), known, value_type)
             if column in self.long_columns:
                 joined = f"_{column}_{value}"
                 slots = self.rows.where(F.col("source_column") == column).select("category", value).toDF("_key", joined)
-                # Rows that already have their slot hold the hot categories. They get a scattered key.
-                scattered = F.xxhash64(*own_columns, F.spark_partition_id()).cast("string")
-                key = F.when(found[column].isNull(), F.col(column).cast("string")).otherwise(scattered)
-                rows = rows.withColumn("_key", key).join(slots, "_key", "left").drop("_key")
-                found[column] = F.coalesce(found[column], joined)
+                rows = attach(rows.withColumn("_key", F.col(column).cast("string")), slots, ["_key"]).drop("_key")
+                found[column] = F.col(joined)
+            else:
+                known = {slot.category: slot.asDict(recursive=True)[value] for slot in self.commonest[column]}
+                found[column] = look_up(F.col(column), known, dict(self.rows.dtypes)[value])
         return rows, found

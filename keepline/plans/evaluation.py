@@ -33,6 +33,11 @@ def curve_areas_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.approximate_areas(holdout(spark, data_dir))
 
 
+def auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's AUC with its 95 % confidence interval, which shows how much of a lead may be chance."""
+    return curves.area_intervals(curves.score_points(holdout(spark, data_dir)))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's ROC curve."""
     return curves.roc_points(curves.score_points(holdout(spark, data_dir)))
@@ -53,6 +58,11 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(holdout(spark, data_dir))
 
 
+def calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brier score, log loss, bias and calibration error per model: whether scores can be summed as probabilities."""
+    return evaluation.probability_errors(holdout(spark, data_dir))
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models side by side on six headline metrics, with the best by F1 and by AUC marked."""
     return evaluation.comparison(holdout(spark, data_dir))
@@ -73,12 +83,22 @@ def roi_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.returns_by_threshold(holdout(spark, data_dir))
 
 
+def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leavers reached, lift and net benefit of contacting the riskiest 10, 20, ... 100 %, to size a campaign."""
+    return curves.cumulative_gains(curves.score_points(holdout(spark, data_dir)))
+
+
 def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and its lift by contract, tenure group, high value, internet service and payment method."""
     needed = (TARGET, "contract", "tenure", "monthly_charges", "internet_service", "payment_method")
     return segments.churn_by_segment(labelled(with_derived_features(cleaned_columns(spark, data_dir, *needed))))
 
 
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract type, the share of customers still there after each month of tenure: when they leave."""
+    return segments.survival(labelled(cleaned_columns(spark, data_dir, TARGET, "contract", "tenure")), "contract")
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy, AUC and net benefit per contract type, to see for whom it works and pays."""
     return segments.quality_by_segment(holdout(spark, data_dir), read_table(spark, data_dir, "subscribers"), "contract")

@@ -31,6 +31,11 @@ confusion AS (
         FROM classes GROUP BY model_name) USING (model_name))"""
 
 
+def _mid_rank(group: str) -> str:
+    tied = f"count(*) OVER (PARTITION BY {group}, score)"
+    return f"(rank() OVER (PARTITION BY {group} ORDER BY score) + ({tied} - 1) / 2)"
+
+
 def _curves(source: str = "holdout", group: str = "model_name") -> str:
     """Curve points, and areas with the ROC area taken from rank sums rather than from the points."""
     return f"""points AS (
@@ -44,8 +49,7 @@ strips AS (
                     * (tp / (tp + fp) + lag(tp / (tp + fp), 1, tp / (tp + fp)) OVER w) / 2 AS area
     FROM points WINDOW w AS (PARTITION BY {group} ORDER BY point_no)),
 ranks AS (
-    SELECT {group}, label,
-           rank() OVER (PARTITION BY {group} ORDER BY score) + (count(*) OVER (PARTITION BY {group}, score) - 1) / 2 AS r
+    SELECT {group}, label, {_mid_rank(group)} AS r
     FROM {source}),
 areas AS (
     SELECT {group}, positives, negatives,
@@ -56,7 +60,8 @@ areas AS (
     JOIN (SELECT {group}, sum(area) AS auc_pr FROM strips GROUP BY {group}) USING ({group}))"""
 
 
-_SUITE = f"{HOLDOUT}, {_CONFUSION}, {_curves()}, suite AS (SELECT *, {MONEY} FROM confusion JOIN areas USING (model_name))"
+_SUITE = f"""{HOLDOUT}, {_CONFUSION}, {_curves()},
+suite AS (SELECT *, {MONEY} FROM confusion JOIN areas USING (model_name))"""
 
 CONFUSION_METRICS = f"WITH {HOLDOUT}, {_CONFUSION} SELECT * FROM confusion"
 
@@ -64,6 +69,21 @@ PER_CLASS_METRICS = f"WITH {HOLDOUT}, {_CLASSES} SELECT * FROM classes"
 
 CURVE_AREAS = f"WITH {HOLDOUT}, {_curves()} SELECT * FROM areas"
 
+AUC_INTERVALS = f"""
+WITH {HOLDOUT},
+placements AS (
+    SELECT model_name, label,
+           ({_mid_rank("model_name")} - {_mid_rank("model_name, label")})
+           / nullif(count(*) OVER (PARTITION BY model_name) - count(*) OVER (PARTITION BY model_name, label), 0)
+               AS share
+    FROM holdout)
+SELECT model_name, avg(share) FILTER (label = 1) AS auc_roc,
+       sqrt(var_samp(share) FILTER (label = 1) / sum(label) + var_samp(share) FILTER (label = 0) / sum(1 - label))
+           AS std_error,
+       if(std_error IS NULL, NULL, greatest(auc_roc - 1.959963984540054 * std_error, 0)) AS auc_low,
+       if(std_error IS NULL, NULL, least(auc_roc + 1.959963984540054 * std_error, 1)) AS auc_high
+FROM placements GROUP BY model_name"""
+
 ROC_CURVE = f"""
 WITH {HOLDOUT}, {_curves()}
 SELECT model_name, point_no, threshold, coalesce(fp / nullif(negatives, 0), 0) AS fpr,
@@ -92,6 +112,14 @@ SELECT model_name, least(floor(10 * score), 9)::INT AS bin_no, count(*) AS row_c
        avg(label) AS churn_rate
 FROM holdout GROUP BY model_name, bin_no"""
 
+CALIBRATION_SUMMARY = f"""
+WITH {HOLDOUT}
+SELECT model_name, count(*) AS row_count, avg((score - label) ^ 2) AS brier_score,
+       avg(-ln(greatest(if(label = 1, score, 1 - score), 1e-15))) AS log_loss, avg(score) - avg(label) AS bias,
+       avg(abs(band_gap)) AS calibration_error
+FROM (SELECT *, avg(score - label) OVER (PARTITION BY model_name, least(floor(10 * score), 9)) AS band_gap FROM holdout)
+GROUP BY model_name"""
+
 COMPARE_MODELS = f"""
 WITH {_SUITE}
 SELECT model_name, accuracy, weighted_f1, auc_roc, auc_pr, mcc, roi_percentage,
@@ -117,6 +145,29 @@ cells AS (
 SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY net_benefit DESC, threshold_pct DESC) = 1 AS is_best
 FROM (SELECT *, {MONEY} FROM cells)"""
 
+GAINS_BY_DECILE = f"""
+WITH {HOLDOUT},
+placed AS (
+    SELECT model_name, avg(label) OVER (PARTITION BY model_name, score) AS chance,
+           row_number() OVER (PARTITION BY model_name ORDER BY score DESC) - 1 AS above,
+           count(*) OVER (PARTITION BY model_name) AS everyone
+    FROM holdout)
+SELECT model_name, decile, count(*) * decile / 10 AS contacted,
+       sum(chance * least(greatest(everyone * decile / 10 - above, 0), 1)) AS leavers_reached,
+       leavers_reached / nullif(sum(chance), 0) AS gain, gain / (decile / 10) AS lift,
+       300 * leavers_reached - 100 * contacted AS net_benefit
+FROM (SELECT *, unnest(range(1, 11))::INT AS decile FROM placed) GROUP BY model_name, decile"""
+
+RETENTION_CURVE = f"""
+WITH {LABELLED},
+months AS (
+    SELECT contract, tenure, (sum(count(*)) OVER (PARTITION BY contract ORDER BY tenure DESC))::BIGINT AS at_risk,
+           sum(label)::BIGINT AS leavers
+    FROM labelled WHERE tenure >= 0 GROUP BY contract, tenure)
+SELECT *, leavers / at_risk AS hazard,
+       product(1 - leavers / at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS survival
+FROM months"""
+
 _SEGMENTS = ["contract", "tenure_group", "is_high_value", "internet_service", "payment_method"]
 
 CHURN_RATE_BY_SEGMENT = f"WITH {LABELLED} " + each(

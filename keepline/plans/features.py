@@ -50,7 +50,7 @@ def index_batch_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered customers' categories as the indexes learned in training; unseen values get the next index."""
     train = train_subscribers(spark, data_dir)
     columns = feature_columns(train).categorical
-    indexed = Preparation.fit(train, FeatureColumns((), columns)).with_indexes(batch_features(spark, data_dir))
+    indexed = Preparation.fit(train, FeatureColumns((), columns)).with_indexes(batch_features(spark, data_dir), columns)
     return indexed.select("row_id", *(f"{column}_idx" for column in columns))
 
 

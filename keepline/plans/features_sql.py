@@ -1,6 +1,17 @@
 """The feature, encoding and splitting queries in DuckDB SQL."""
 
-from keepline.plans.inputs_sql import ACCEPTED, BATCHES, CATEGORICAL, DERIVE, DERIVED, FILL, LABELLED, NUMERIC, TRIM, each
+from keepline.plans.inputs_sql import (
+    ACCEPTED,
+    BATCHES,
+    CATEGORICAL,
+    DERIVE,
+    DERIVED,
+    FILL,
+    LABELLED,
+    NUMERIC,
+    TRIM,
+    each,
+)
 from keepline.schema import SUBSCRIBER_COLUMNS
 
 DERIVE_FEATURES = f"WITH {DERIVED} SELECT * FROM derived"

@@ -77,7 +77,8 @@ train AS (SELECT * FROM labelled WHERE split_name = 'train')"""
 BATCHES = f"batches AS (SELECT *, {DERIVE} FROM (SELECT {TRIM} FROM (SELECT {FILL} FROM scoring_batches)))"
 
 HOLDOUT = """holdout AS (
-    SELECT * FROM holdout_scores WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score))"""
+    SELECT * FROM holdout_scores
+    WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score))"""
 
 SCORES = """scores AS (
     SELECT DISTINCT *, date_trunc('month', scored_at)::DATE AS score_month
@@ -93,7 +94,8 @@ MATCHED = f"""{SETTLED},
 decisions AS (
     SELECT DISTINCT *, date_trunc('month', scored_at)::DATE AS score_month
     FROM prediction_log WHERE prediction IN (0, 1) AND customer_id IS NOT NULL),
-matched AS (SELECT *, (prediction = actual)::INT AS correct FROM decisions JOIN settled USING (customer_id, score_month))"""
+matched AS (
+    SELECT *, (prediction = actual)::INT AS correct FROM decisions JOIN settled USING (customer_id, score_month))"""
 
 MONEY = """300 * tp::DOUBLE AS revenue_saved, 100 * (tp + fp)::DOUBLE AS campaign_cost,
     1000 * fn::DOUBLE AS revenue_lost, revenue_saved - campaign_cost AS net_benefit,
@@ -115,7 +117,7 @@ cells AS (
     FROM split JOIN headers USING (file_name)
     WHERE line_text NOT IN ('', header_text) AND is_closed AND len(fields) = len(names))"""
 
-_CSV_NUMBERS = {
+CSV_NUMBERS = {
     "senior_citizen": integer("trim(senior_citizen, ' ')"),
     "tenure": integer("trim(tenure, ' ')"),
     "monthly_charges": decimal("trim(monthly_charges, ' ')"),
@@ -127,6 +129,6 @@ records AS (
            list(name) AS names
     FROM cells GROUP BY file_name, line_no),
 accepted AS (
-    SELECT * REPLACE ({", ".join(f"{number} AS {column}" for column, number in _CSV_NUMBERS.items())})
+    SELECT * REPLACE ({", ".join(f"{number} AS {column}" for column, number in CSV_NUMBERS.items())})
     FROM records
-    WHERE {" AND ".join(f"({column} IS NULL OR {number} IS NOT NULL)" for column, number in _CSV_NUMBERS.items())})"""
+    WHERE {" AND ".join(f"({column} IS NULL OR {number} IS NOT NULL)" for column, number in CSV_NUMBERS.items())})"""

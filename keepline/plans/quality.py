@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.jobs import ingest, preprocess
 from keepline.operators import profiling
 from keepline.operators.cleaning import NUMBER_COLUMNS, clean_export_columns, impute_medians
-from keepline.operators.ingest import infer_column_types
+from keepline.operators.ingest import infer_column_types, line_audit, parse_lines
+from keepline.operators.layout import spread
 from keepline.operators.quantiles import describe_numbers
+from keepline.operators.requests import daily_results
 from keepline.plans.inputs import cleaned_columns, subscriber_export
 from keepline.schema import ID
 from keepline.sources.scratch import new_folder
@@ -18,6 +20,11 @@ def ingest_subscriber_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run(read_table(spark, data_dir, "export_lines"), new_folder(spark, "ingest"))
 
 
+def ingest_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every CSV export accounted for by status and reason, to find the exports that are broken."""
+    return line_audit(parse_lines(read_table(spark, data_dir, "export_lines")))
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every CSV export, judged by all its values, and its role in a model."""
     return infer_column_types(read_table(spark, data_dir, "export_lines"))
@@ -28,6 +35,11 @@ def fill_request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_requests(read_table(spark, data_dir, "score_requests"), new_folder(spark, "requests"))
 
 
+def request_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scoring requests are refused each day and why, which shows when a caller has broken."""
+    return daily_results(spread(read_table(spark, data_dir, "score_requests")))
+
+
 def preprocess_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber export with missing values filled, duplicates removed and text trimmed, as stage 1 saves it."""
     folder = new_folder(spark, "preprocess")

@@ -1,17 +1,37 @@
 """The loading, profiling and cleaning queries in DuckDB SQL."""
 
-from keepline.plans.inputs_sql import ACCEPTED, AMOUNT, CLEANED, CSV_CELLS, TEXT, decimal, each, integer
+from keepline.plans.inputs_sql import ACCEPTED, AMOUNT, CLEANED, CSV_CELLS, CSV_NUMBERS, TEXT, decimal, each, integer
 from keepline.schema import SOURCE_NAMES, SUBSCRIBER_COLUMNS
 
 INGEST_SUBSCRIBER_CSV = f"WITH {ACCEPTED} SELECT * EXCLUDE (names) FROM accepted"
 
+_UNREADABLE = " ".join(
+    f"WHEN {name} IS NOT NULL AND {number} IS NULL THEN 'unreadable_{name}'" for name, number in CSV_NUMBERS.items()
+)
+
+INGEST_LINE_AUDIT = f"""
+WITH {ACCEPTED},
+judged AS (
+    SELECT file_name, line_no,
+           CASE WHEN line_no = 1 THEN 'header' WHEN line_text = '' THEN 'empty_line'
+                WHEN line_text = header_text THEN 'repeated_header' WHEN header_text IS NULL THEN 'no_header'
+                WHEN NOT is_closed THEN 'open_quote' WHEN len(fields) <> len(headers.names) THEN 'wrong_field_count'
+                {_UNREADABLE} END AS reason
+    FROM split LEFT JOIN headers USING (file_name) LEFT JOIN records USING (file_name, line_no))
+SELECT file_name,
+       CASE WHEN reason IS NULL THEN 'accepted' WHEN reason = 'header' THEN 'header'
+            WHEN reason IN ('empty_line', 'repeated_header') THEN 'skipped' ELSE 'rejected' END AS status,
+       reason, count(*) AS line_count, min(line_no) AS first_line_no
+FROM judged GROUP BY file_name, reason"""
+
 _UNPADDED = "trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 INFER_CSV_SCHEMA = f"""
 WITH {CSV_CELLS},
 typed AS (
     SELECT file_name, column_position, count(*) AS filled_values,
-           CASE count(*) WHEN count({integer("value")}) THEN 'int' WHEN count({integer("value", "BIGINT")}) THEN 'bigint'
+           CASE count(*) WHEN count({integer("value")}) THEN 'int'
+                WHEN count({integer("value", "BIGINT")}) THEN 'bigint'
                 WHEN count({decimal(_UNPADDED)}) THEN 'double' END AS number_type
     FROM cells WHERE value IS NOT NULL GROUP BY file_name, column_position)
 SELECT file_name, column_position::INT AS column_position, column_name, coalesce(filled_values, 0) AS filled_values,
@@ -36,11 +56,13 @@ def _or_default(default: str, *columns: str) -> str:
     return ", ".join(f"coalesce({_json_text(column)}, '{default}') AS {column}" for column in columns)
 
 
-FILL_REQUEST_DEFAULTS = f"""
-WITH required AS (
+_REQUIRED = f"""required AS (
     SELECT *, {_json_text("customer_id")} AS customer_id, {_json_number("tenure", integer)} AS tenure,
            {_json_number("monthly_charges", decimal)} AS monthly_charges
-    FROM (SELECT DISTINCT request_id, TRY_CAST(body AS JSON) AS doc FROM score_requests))
+    FROM (SELECT DISTINCT request_id, received_at, TRY_CAST(body AS JSON) AS doc FROM score_requests))"""
+
+FILL_REQUEST_DEFAULTS = f"""
+WITH {_REQUIRED}
 SELECT request_id, customer_id, {_or_default("Male", "gender")},
        coalesce({_json_number("senior_citizen", integer)}, 0) AS senior_citizen,
        {_or_default("No", "partner", "dependents")}, tenure, {_or_default("Yes", "phone_service")},
@@ -50,6 +72,16 @@ SELECT request_id, customer_id, {_or_default("Male", "gender")},
        coalesce({_json_number("total_charges", decimal)}, tenure * monthly_charges) AS total_charges
 FROM required WHERE customer_id IS NOT NULL AND tenure IS NOT NULL AND monthly_charges IS NOT NULL"""
 
+REQUEST_ERROR_RATES = f"""
+WITH {_REQUIRED}
+SELECT received_at::DATE AS request_date,
+       CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'the body is not one JSON object'
+            WHEN customer_id IS NULL THEN 'customerID is missing or invalid'
+            WHEN tenure IS NULL THEN 'tenure is missing or invalid'
+            WHEN monthly_charges IS NULL THEN 'MonthlyCharges is missing or invalid' END AS error,
+       count(*) AS request_count, count(*) / sum(count(*)) OVER (PARTITION BY request_date) AS day_share
+FROM required GROUP BY 1, 2"""
+
 PREPROCESS_SUBSCRIBERS = f"WITH {CLEANED} SELECT * FROM cleaned"
 
 _TEXT_GAPS = r"""SELECT '@', count(*) - count(@), count(*) FILTER (regexp_full_match(@, '[ \t\n\x0B\f\r]*')), count(*)
@@ -100,6 +132,7 @@ SELECT customer_id, count(*) AS row_count, count(DISTINCT cleaned) AS version_co
 FROM cleaned WHERE customer_id <> 'Unknown' GROUP BY customer_id HAVING version_count > 1"""
 
 _NUMBERS = ["senior_citizen", "tenure", "monthly_charges", "total_charges"]
+_OR_MEDIAN = "coalesce(@, (SELECT list(@ ORDER BY @ NULLS LAST)[(count(@) + 1) // 2] FROM numbers), 0) AS @"
 
 IMPUTE_MEDIAN = f"""
 WITH numbers AS (
@@ -107,6 +140,6 @@ WITH numbers AS (
            {AMOUNT} AS total_charges
     FROM subscribers)
 SELECT customer_id,
-       {each("coalesce(@, (SELECT list(@ ORDER BY @ NULLS LAST)[(count(@) + 1) // 2] FROM numbers), 0) AS @", _NUMBERS)},
+       {each(_OR_MEDIAN, _NUMBERS)},
        {each("(numbers.@ IS NULL)::INT", _NUMBERS, " + ")} AS imputed_count
 FROM numbers"""

@@ -29,7 +29,8 @@ QUALIFY driver_rank <= 3"""
 _LEVELS = f"""{SCORES},
 levels AS (
     SELECT *, {level("churn_probability")} AS risk_level FROM scores WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id, score_month ORDER BY scored_at DESC, prediction_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY customer_id, score_month ORDER BY scored_at DESC, prediction_id DESC) = 1
+)"""
 
 RISK_TIER_SUMMARY = f"""
 WITH {_LEVELS}
@@ -53,11 +54,19 @@ SELECT customer_id, prediction_id, run_id, scored_at, churn_probability, {level(
 FROM scores WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY scored_at DESC, prediction_id DESC) = 1"""
 
+_CHARGES = """(
+    SELECT trim(customer_id, ' ') AS customer_id, max(monthly_charges) AS monthly_charges
+    FROM subscribers WHERE NOT isnan(monthly_charges) GROUP BY 1)"""
+
+REVENUE_AT_RISK = f"""
+SELECT risk_level, count(*) AS customer_count, count(monthly_charges) AS billed_count,
+       coalesce(sum(monthly_charges), 0) AS monthly_revenue,
+       coalesce(sum(monthly_charges * churn_probability), 0) AS expected_monthly_loss
+FROM ({UPSERT_CURRENT_SCORES}) LEFT JOIN {_CHARGES} USING (customer_id) GROUP BY risk_level"""
+
 RETENTION_TARGETS = f"""
 SELECT customer_id, row_number() OVER (ORDER BY churn_probability DESC, customer_id) AS call_rank, scored_at,
        churn_probability, risk_level, monthly_charges,
        ['offer_discount_or_upgrade', 'assign_success_manager', 'resolve_support_tickets'] AS recommended_actions
-FROM ({UPSERT_CURRENT_SCORES})
-LEFT JOIN (SELECT trim(customer_id, ' ') AS customer_id, max(monthly_charges) AS monthly_charges
-           FROM subscribers WHERE NOT isnan(monthly_charges) GROUP BY 1) USING (customer_id)
+FROM ({UPSERT_CURRENT_SCORES}) LEFT JOIN {_CHARGES} USING (customer_id)
 WHERE churn_probability >= 0.5"""

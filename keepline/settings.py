@@ -82,6 +82,7 @@ class RunSettings:
     models: Sequence[str] = MODEL_NAMES
     model_params: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     tune: bool = False
+    folds: int = FOLDS
     tuning_grids: Mapping[str, Mapping[str, Sequence]] = field(default_factory=dict)
     economics: Economics = DEFAULT_ECONOMICS
 
@@ -90,12 +91,17 @@ class RunSettings:
             raise ValueError(f"Unknown model {', '.join(sorted(unknown))}; choose from {', '.join(MODEL_NAMES)}")
         if not 0 < self.train_percent < 100:
             raise ValueError(f"train_percent must lie between 0 and 100, not at {self.train_percent}")
+        if self.folds < 2:
+            raise ValueError(f"Cross-validation needs at least 2 folds, not {self.folds}")
 
     @classmethod
     def from_mapping(cls, given: Mapping[str, Any]) -> "RunSettings":
         """From a parsed TOML or JSON document; what it leaves out keeps its default."""
-        tables = {"rules": FeatureRules(**given.get("rules", {})), "economics": Economics(**given.get("economics", {}))}
-        return cls(**{**given, **tables})
+        try:
+            rules, economics = FeatureRules(**given.get("rules", {})), Economics(**given.get("economics", {}))
+            return cls(**{**given, "rules": rules, "economics": economics})
+        except TypeError as error:
+            raise ValueError(f"Invalid settings: {error}") from error
 
 
 DEFAULT_SETTINGS = RunSettings()

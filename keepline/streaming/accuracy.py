@@ -38,7 +38,7 @@ def live_accuracy(spark: SparkSession, folder: str) -> KeyedTable:
 
 def start_live_accuracy(log: DataFrame, reports: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the stored accuracy current. Either stream may be ahead of the other by any amount."""
-    predictions = decisions(log).where(F.col("run_id").isNotNull()).select("prediction_id", *CASE, "run_id", "prediction")
+    predictions = decisions(log).dropna(subset="run_id").select("prediction_id", *CASE, "run_id", "prediction")
     said = F.col("prediction").cast("bigint")
     tallies = drop_repeats(predictions, "prediction_id").select(
         *CASE, "run_id", said.alias("said_leaves"), (1 - said).alias("said_stays")
@@ -48,7 +48,8 @@ def start_live_accuracy(log: DataFrame, reports: DataFrame, folder: str, interva
     def merge(entries: DataFrame, delivery: int) -> None:
         merge_delivery(entries, delivery, folder)
 
-    return start_merging(tallies.unionByName(outcomes, allowMissingColumns=True), merge, folder, LIVE_ACCURACY, interval)
+    both = tallies.unionByName(outcomes, allowMissingColumns=True)
+    return start_merging(both, merge, folder, LIVE_ACCURACY, interval)
 
 
 def merge_delivery(entries: DataFrame, delivery: int, folder: str) -> None:

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keepline.functions.scores import is_probability, risk_level
 from keepline.functions.times import day_of
-from keepline.operators.risk import customer_scores, latest_prediction, needs_retention
-from keepline.schema import ID
+from keepline.operators.risk import customer_scores, latest_scores, needs_retention
 from keepline.sources import storage
 from keepline.sources.keyed_table import KeyedTable
 from keepline.streaming.runner import drop_repeats, start_merging
@@ -49,18 +48,9 @@ def start_daily_counts(log: DataFrame, folder: str, interval: str | None = None)
     return start_merging(counts, merge, folder, DAILY_COUNTS, interval)
 
 
-def _latest_scores(scores: DataFrame) -> DataFrame:
-    return (
-        scores.groupBy(ID)
-        .agg(latest_prediction("churn_probability").alias("latest"))
-        .select(ID, "latest.prediction_id", "latest.scored_at", "latest.churn_probability")
-        .withColumn("risk_level", risk_level(F.col("churn_probability")))
-    )
-
-
 def retention_list(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored list of customers whose latest score calls for retention actions."""
-    return KeyedTable(spark, storage.join(folder, RETENTION_LIST), _LIST_SCHEMA, _latest_scores, needs_retention())
+    return KeyedTable(spark, storage.join(folder, RETENTION_LIST), _LIST_SCHEMA, latest_scores, needs_retention())
 
 
 def start_retention_list(log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -73,4 +63,4 @@ def start_retention_list(log: DataFrame, folder: str, interval: str | None = Non
     def merge(changed: DataFrame, _delivery: int) -> None:
         retention_list(changed.sparkSession, folder).merge(changed)
 
-    return start_merging(_latest_scores(customer_scores(log)), merge, folder, RETENTION_LIST, interval)
+    return start_merging(latest_scores(customer_scores(log)), merge, folder, RETENTION_LIST, interval)

@@ -54,7 +54,9 @@ def read_appended(spark: SparkSession, folder: str, name: str, schema: str) -> D
     return spark.read.schema(schema).parquet(storage.require(spark, storage.join(folder, name), f"the {name} table"))
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, interval: str | None
+) -> StreamingQuery:
     """Start with a trigger at every `interval`, or without one, work off what has arrived and stop."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     unset = [setting for setting in _STATE_DEFAULTS if spark.conf.get(setting, None) is None]

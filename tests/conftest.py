@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from keepline.operators.joins import BROADCAST_SETTING
-from tests.support import session_settings
+from keepline.schema import TABLE_SCHEMAS
+from tests.odd_tables import odd_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -35,6 +38,18 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows, beside a stored model."""
+    tables = {name: [] for name in TABLE_SCHEMAS} | {"model_slots": odd_tables()["model_slots"]}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small rows take the paths of large ones: many partitions, and no broadcast."""

@@ -7,10 +7,16 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keepline.plans import evaluation_sql, features_sql, monitoring_sql, quality_sql, scoring_sql, streams_sql
 from keepline.plans.catalog import QUERIES
+from keepline.schema import TABLE_SCHEMAS
 
 SQL = {
     name: getattr(module, name.upper())
@@ -44,6 +50,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def write_parquet(path: Path, table: str, records: list[dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    for table, records in tables.items():
+        write_parquet(folder / f"{table}.parquet", table, records)
+    return str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> list[tuple]:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -83,3 +100,9 @@ def pairwise_auc(labels, scores) -> float:
     """The share of leaver/stayer pairs in which the leaver scores higher, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float(np.mean((np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2))
+
+
+def complete_vectors(data_dir: str, table: str) -> pd.DataFrame:
+    """The rows of a vector table that have a 0/1 label and a number in every slot, indexed by row_id."""
+    rows = pd.read_parquet(Path(data_dir) / f"{table}.parquet").set_index("row_id")
+    return rows[rows.label.isin([0, 1]) & rows.features.map(lambda vector: not np.isnan(vector).any())]
