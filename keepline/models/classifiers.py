@@ -29,7 +29,7 @@ _EXECUTION_PARAMS = {LOGISTIC: {"family": "binomial"}, FOREST: {"cacheNodeIds":
 _MIN_ROWS_PER_TASK = {LOGISTIC: 10_000, FOREST: 400, BOOSTED: 10_000}
 _MAX_BYTES_PER_TASK = 128 * 2**20
 
-# Declaring both classes keeps the probability two-valued even where the rows hold only one of them.
+# Declaring both classes keeps the probability of trees two-valued even where the rows hold only one of them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -60,7 +60,7 @@ class TrainingSet:
             .sortWithinPartitions(F.xxhash64("features", "label", "fold"))
             .withColumn("features", array_to_vector("features"))
         )
-        return cls(materialize(placed).withMetadata("label", _TWO_CLASSES), unplaced.counts, unplaced.width)
+        return cls(materialize(placed), unplaced.counts, unplaced.width)
 
     def tasks_for(self, name: str, cluster_share: float = 1.0) -> int:
         """How many tasks one pass of a fit should have."""
@@ -88,7 +88,7 @@ def fit_classifier(name: str, training: TrainingSet, cluster_share: float = 1.0,
     if not training.counts.total:
         raise ValueError(f"Cannot fit {name}: no training row has a 0/1 label and a complete vector")
     params = {**MODEL_PARAMS[name], **_EXECUTION_PARAMS[name], **overrides}
-    rows = training.rows_without_constants if name == LOGISTIC else training.rows
+    rows = training.rows_without_constants if name == LOGISTIC else training.rows.withMetadata("label", _TWO_CLASSES)
     estimator = _ESTIMATORS[name](**{param: value for param, value in params.items() if value is not None})
     return estimator.fit(rows.coalesce(training.tasks_for(name, cluster_share)))
 

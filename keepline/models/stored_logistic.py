@@ -41,8 +41,7 @@ class StoredLogistic:
         """Per customer, the columns that raise their log odds most above the average of all these customers."""
         rows, terms = self._terms(raw)
         rows = fenced(rows.select(key, *(term.alias(column) for column, term in terms.items())))
-        # Clamping makes the mean of a constant column exact, so that its contribution is 0 and not noise.
-        means = rows.agg(*(F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in terms)).first()
+        means = rows.agg(*map(_mean, terms)).first()
         candidates = [
             F.struct(((mean or 0.0) - F.col(column)).alias("shortfall"), F.lit(column).alias("source_column"))
             for column, mean in zip(terms, means)
@@ -65,3 +64,8 @@ class StoredLogistic:
         for column, term in found.items():
             terms[column] = terms.get(column, 0.0) + F.coalesce(term, F.lit(0.0))
         return rows, terms
+
+
+def _mean(column: str) -> Column:
+    """Clamping makes the mean of a constant column exact, so that its contribution is 0 and not noise."""
+    return F.least(F.greatest(F.try_divide(F.sum(column), F.count("*")), F.min(column)), F.max(column))

@@ -13,6 +13,7 @@ from keepline.operators.layout import repeat_rows
 from keepline.operators.neighbours import nearest_neighbours
 from keepline.operators.splitting import draw_per_label
 from keepline.settings import SEED
+from keepline.sources.scratch import materialize
 from keepline.sources.tables import small_table
 
 SYNTHETIC_SCHEMA = (
@@ -96,7 +97,8 @@ def synthetic_rows(rows: DataFrame, counts: ClassCounts, neighbours: int = 5, se
         return small_table(rows.sparkSession, [], SYNTHETIC_SCHEMA)
     rare = rows.where(F.col("label") == counts.rarer_label).select("row_id", "label", "features")
     bases = with_copies(rare, counts, seed).withColumn("copies", F.col("copies") - 1)
-    draws = expand_copies(bases.join(nearest_neighbours(rare, min(counts), neighbours), "row_id"), counts)
+    nearest = materialize(nearest_neighbours(rare, min(counts), neighbours))
+    draws = expand_copies(bases.join(nearest, "row_id"), counts)
 
     draw_key = (F.col("row_id"), F.col("copy_no"))
     choice = F.floor(seeded_uniform("neighbour", *draw_key, seed=seed) * F.size("neighbours")).cast("int")

@@ -3,7 +3,7 @@
 Every step works on whichever columns are present, and leaves alone those that say where a row came from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,10 +76,16 @@ def clean_export(rows: DataFrame, trim_first: bool = False) -> DataFrame:
     return clean_records(rows).distinct() if trim_first else trim_text(fill_missing(rows).distinct())
 
 
-def clean_export_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A few columns of `clean_export`. Only they and a fingerprint of the whole record are shuffled."""
+def clean_export_columns(
+    rows: DataFrame, columns: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda cleaned: cleaned
+) -> DataFrame:
+    """A few columns of `clean_export`, or of what `derive` adds to it row by row.
+
+    Only these columns and a fingerprint of the whole record are shuffled.
+    """
     identity = fingerprint(rows.columns)
-    return trim_text(fill_missing(rows).withColumns(identity).select(*columns, *identity).distinct().select(*columns))
+    with_repeats = derive(trim_text(fill_missing(rows).withColumns(identity)))
+    return with_repeats.select(*identity, *columns).distinct().drop(*identity)
 
 
 def impute_medians(rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keepline.functions.parsing import ASCII_WHITE_SPACE, csv_fields, parse_decimal, parse_integer, quotes_are_closed
 from keepline.operators.cleaning import clean_records
 from keepline.operators.joins import attach
-from keepline.operators.layout import computed_once, spread
+from keepline.operators.layout import computed_once, fenced, spread
 from keepline.schema import ID, RAW_TYPES, SUBSCRIBER_COLUMNS, TARGET
 
 LINE_KEY = ("file_name", "line_no")
@@ -105,7 +105,7 @@ def clean_own_columns(parsed: DataFrame) -> DataFrame:
     """The accepted records, cleaned in the columns that their file has and null in the others."""
     records = parsed.where(F.col("status") == "accepted").select(*LINE_KEY, *SUBSCRIBER_COLUMNS, "positions")
     own = [F.when(_position(column) > 0, F.col(column)).alias(column) for column in SUBSCRIBER_COLUMNS]
-    return clean_records(records).select(*LINE_KEY, *own)
+    return fenced(clean_records(records).select(*LINE_KEY, *own))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

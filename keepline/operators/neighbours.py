@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from keepline.operators.joins import attach
+from keepline.operators.layout import shuffle_partitions
 from keepline.operators.ordering import with_rank
 from keepline.sources.scratch import materialize
 
@@ -58,7 +59,8 @@ def nearest_neighbours(
 
     place = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour"))
     nearest = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))["neighbour"]
-    return pairs.withColumn("place", place).where(F.col("place") <= k).groupBy("row_id").agg(nearest.alias("neighbours"))
+    closest = pairs.withColumn("place", place).where(F.col("place") <= k)
+    return closest.groupBy("row_id").agg(nearest.alias("neighbours"))
 
 
 def _cut_into_blocks(points: DataFrame, size: int, blocks: int) -> DataFrame:
@@ -92,7 +94,7 @@ def _parent(fan_out: int) -> Column:
 
 def _box_levels(placed: DataFrame, blocks: int, fan_out: int) -> list[DataFrame]:
     """Bounding boxes around runs of blocks, from the coarsest level down to one box per block."""
-    corners = placed.select(F.col("block").alias("box"), F.col("features").alias("low"), F.col("features").alias("high"))
+    corners = placed.selectExpr("block AS box", "features AS low", "features AS high")
     levels = []
     while True:
         levels.insert(0, materialize(corners.groupBy("box").applyInPandas(_enclose, _BOX_SCHEMA)))
@@ -101,9 +103,9 @@ def _box_levels(placed: DataFrame, blocks: int, fan_out: int) -> list[DataFrame]
         corners = levels[0].withColumn("box", _parent(fan_out))
 
 
-def _grouped(rows: DataFrame, *keys: str):
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
     """Group over all shuffle partitions. The work is in the arithmetic, so small ones must not be merged."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
 def _visit(searchers: DataFrame, visits: DataFrame, contents: DataFrame, meet: Callable, schema: str) -> DataFrame:
@@ -112,12 +114,14 @@ def _visit(searchers: DataFrame, visits: DataFrame, contents: DataFrame, meet: C
     party = F.pmod(F.xxhash64("row_id"), "parties")
     visitors = attach(visits, parties, ["box"], "inner").withColumn("party", party).join(searchers, "row_id")
     hosts = contents.join(parties, "box").withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+    # Both sides descend from the same rows, and a cogroup needs their columns to be distinct.
     hosts = hosts.toDF(*hosts.columns)
 
     def meet_if_visited(guests: pd.DataFrame, content: pd.DataFrame) -> pd.DataFrame:
         return meet(guests, content) if len(guests) else pd.DataFrame()
 
-    return _grouped(visitors, "box", "party").cogroup(_grouped(hosts, "box", "party")).applyInPandas(meet_if_visited, schema)
+    meetings = _grouped(visitors, "box", "party").cogroup(_grouped(hosts, "box", "party"))
+    return meetings.applyInPandas(meet_if_visited, schema)
 
 
 def _enclose(boxes: pd.DataFrame) -> pd.DataFrame:

@@ -7,12 +7,11 @@ every slot for importance reports, and its size is not limited by the memory of
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.functions.constants import look_up
+from keepline.functions.constants import constant_array, look_up
 from keepline.functions.metrics import ratio
 from keepline.operators.features import FeatureColumns, feature_columns
 from keepline.operators.layout import fenced
@@ -66,15 +65,31 @@ def fit_slots(train: DataFrame, columns: FeatureColumns | None = None) -> DataFr
 
 
 def _measure_slots(train: DataFrame, columns: FeatureColumns) -> DataFrame:
-    """The `spread` of each numeric column and the `rows` of each category."""
-    parts = []
-    if columns.numeric:
-        spreads = train.agg(*(spread_of(name).alias(name) for name in columns.numeric))
-        absent = {"category": F.lit(None).cast("string"), "rows": F.lit(None).cast("bigint")}
-        parts.append(spreads.unpivot([], list(columns.numeric), "source_column", "spread").withColumns(absent))
-    if columns.categorical:
-        parts.append(category_counts(train, columns.categorical).withColumn("spread", F.lit(None).cast("double")))
-    return reduce(DataFrame.unionByName, parts)
+    """The `spread` of each numeric column and the `rows` of each category, from one aggregation."""
+
+    def cell(category: Column, number: Column) -> Column:
+        return F.struct(category.cast("string").alias("category"), number.cast("double").alias("number"))
+
+    absent, is_numeric = F.lit(None), F.col("_at") < len(columns.numeric)
+    numbers = (cell(absent, F.col(name)) for name in columns.numeric)
+    categories = (cell(F.col(name), absent) for name in columns.categorical)
+    return (
+        train.select(F.posexplode(F.array(*numbers, *categories)).alias("_at", "cell"))
+        .groupBy("_at", "cell.category")
+        .agg(F.count("*").alias("rows"), spread_of("cell.number").alias("spread"))
+        .where(is_numeric | F.col("category").isNotNull())
+        .select(
+            _column_name([*columns.numeric, *columns.categorical]),
+            "category",
+            F.when(~is_numeric, F.col("rows")).alias("rows"),
+            F.when(is_numeric, F.col("spread")).alias("spread"),
+        )
+    )
+
+
+def _column_name(columns: Sequence[str]) -> Column:
+    """Cells are grouped by the position `_at` of their column, which is much cheaper to hash than its name."""
+    return constant_array(list(columns), "string")[F.col("_at")].alias("source_column")
 
 
 def _number(column: str) -> Column:
@@ -89,12 +104,13 @@ def spread_of(column: str) -> Column:
 
 def category_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """`rows` per group, `source_column` and `category`, for all the columns in one aggregation."""
-    text = rows.select(*groups, *(F.col(column).cast("string") for column in columns))
+    cells = F.posexplode(F.array(*(F.col(column).cast("string") for column in columns)))
     return (
-        text.unpivot(list(groups), list(columns), "source_column", "category")
+        rows.select(*groups, cells.alias("_at", "category"))
         .where(F.col("category").isNotNull())
-        .groupBy(*groups, "source_column", "category")
+        .groupBy(*groups, "_at", "category")
         .agg(F.count("*").alias("rows"))
+        .select(*groups, _column_name(columns), "category", "rows")
     )
 
 

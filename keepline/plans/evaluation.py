@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.functions.metrics import quality_metrics
 from keepline.jobs.evaluate import export_metrics
 from keepline.operators import curves, evaluation, segments
-from keepline.operators.features import with_derived_features
 from keepline.operators.splitting import labelled
 from keepline.plans.inputs import cleaned_columns, holdout
 from keepline.schema import TARGET
@@ -90,8 +89,7 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and its lift by contract, tenure group, high value, internet service and payment method."""
-    needed = (TARGET, "contract", "tenure", "monthly_charges", "internet_service", "payment_method")
-    return segments.churn_by_segment(labelled(with_derived_features(cleaned_columns(spark, data_dir, *needed))))
+    return segments.churn_by_segment(labelled(cleaned_columns(spark, data_dir, TARGET, *segments.KEY_ATTRIBUTES)))
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.jobs import balance, features, preprocess
 from keepline.operators import balancing
 from keepline.operators.balancing import ClassCounts, usable_vectors
+from keepline.operators.cleaning import clean_records
 from keepline.operators.drift import unseen_values
 from keepline.operators.features import FeatureColumns, feature_columns, with_derived_features
 from keepline.operators.ingest import clean_own_columns, parse_lines
 from keepline.operators.preparation import Preparation, fit_slots
-from keepline.operators.splitting import labelled, split_summary, with_split, with_stratified_split
+from keepline.operators.splitting import TRAIN, labelled, side, split_summary, with_split, with_stratified_split
 from keepline.plans.inputs import (
     batch_features,
     cleaned_columns,
@@ -64,7 +65,8 @@ def prepare_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values in each scoring batch that training never saw, and that the models therefore ignore."""
-    train = train_subscribers(spark, data_dir)
+    # Whether a value occurs does not depend on repeats, so the export need not be deduplicated.
+    train = side(features.split_features(clean_records(read_table(spark, data_dir, "subscribers"))), TRAIN)
     return unseen_values(batch_features(spark, data_dir), train, feature_columns(train).categorical)
 
 

@@ -10,7 +10,7 @@ from keepline.jobs.features import split_features
 from keepline.models.store import ModelStore
 from keepline.operators.cleaning import clean_export, clean_export_columns
 from keepline.operators.evaluation import judgeable
-from keepline.operators.features import scoring_features
+from keepline.operators.features import scoring_features, with_derived_features
 from keepline.operators.splitting import TRAIN, side
 from keepline.settings import RunSettings
 from keepline.sources import storage
@@ -29,8 +29,8 @@ def cleaned_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """A few columns of the cleaned export, at a fraction of its shuffle."""
-    return clean_export_columns(read_table(spark, data_dir, "subscribers"), columns)
+    """A few columns or derived features of the cleaned export, at a fraction of its shuffle."""
+    return clean_export_columns(read_table(spark, data_dir, "subscribers"), columns, with_derived_features)
 
 
 def train_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

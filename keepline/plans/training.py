@@ -13,9 +13,8 @@ from keepline.models.stacking import stack
 from keepline.models.store import ModelStore
 from keepline.operators.balancing import usable_vectors
 from keepline.operators.evaluation import MONEY_METRICS, QUALITY_METRICS
-from keepline.operators.features import with_derived_features
 from keepline.operators.preparation import Preparation
-from keepline.plans.inputs import cleaned_subscribers, holdout, model_store, subscriber_export, train_subscribers
+from keepline.plans.inputs import cleaned_columns, holdout, model_store, subscriber_export, train_subscribers
 from keepline.schema import ID
 from keepline.session import in_parallel
 from keepline.settings import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, TREE_MODELS, RunSettings
@@ -127,7 +126,7 @@ def stack_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's k-means segment by tenure, monthly charges and number of services."""
-    return with_segments(with_derived_features(cleaned_subscribers(spark, data_dir)).select(ID, *SEGMENT_COLUMNS))
+    return with_segments(cleaned_columns(spark, data_dir, ID, *SEGMENT_COLUMNS))
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:

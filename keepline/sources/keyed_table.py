@@ -37,8 +37,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        paths = self._current_paths()
-        return self._settle(self._scan(paths)) if len(paths) > 1 else self._scan(paths)
+        full, pending = self._current_paths()
+        return self._settle(self._scan(full + pending)) if pending else self._scan(full)
 
     def has_merged(self, delivery: int) -> bool:
         """Whether the delivery with this number is in the table."""
@@ -49,26 +49,27 @@ class KeyedTable:
         """Merge rows in, all or nothing. A numbered delivery is merged at most once."""
         if delivery is not None and self.has_merged(delivery):
             return
-        paths = self._current_paths()
-        if 0 < len(paths) <= self._max_pending:
+        full, pending = self._current_paths()
+        if len(pending) < self._max_pending:
             self._publish(changes, _CHANGES, delivery)
         else:
-            self._publish(self._settle(self._scan(paths).unionByName(changes)), FULL, delivery)
+            self._publish(self._settle(self._scan(full + pending).unionByName(changes)), FULL, delivery)
 
     def compact(self) -> None:
         """Write the table in full now, so that reading it needs no aggregation."""
-        if len(self._current_paths()) > 1:
+        _, pending = self._current_paths()
+        if pending:
             self._publish(self.read(), FULL, self._versions.latest().number)
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).where(self._keep)
 
-    def _current_paths(self) -> list[str]:
-        """The last full version and the changes after it."""
-        paths: list[str] = []
+    def _current_paths(self) -> tuple[list[str], list[str]]:
+        """The last full version, if there is one, and the changes after it."""
+        full, pending = [], []
         for version in sorted(self._versions.published(), key=lambda version: (version.number, version.kind == FULL)):
-            paths = [version.path] if version.kind == FULL else [*paths, version.path]
-        return paths
+            full, pending = ([version.path], []) if version.kind == FULL else (full, [*pending, version.path])
+        return full, pending
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

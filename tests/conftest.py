@@ -7,10 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from keepline.jobs import end_to_end
+from keepline.models.store import ModelStore
 from keepline.operators.joins import BROADCAST_SETTING
 from keepline.schema import TABLE_SCHEMAS
+from keepline.settings import MODEL_PARAMS
+from keepline.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import QUICK, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +54,26 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture(scope="session")
+def quick_run(spark: SparkSession, small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """The folder of a run of all four stages with small ensembles. Its models are in `models`."""
+    folder = tmp_path_factory.mktemp("run")
+    end_to_end.run(read_table(spark, small_dir, "subscribers"), folder, ModelStore(spark, folder / "models"), QUICK)
+    return folder
+
+
+@pytest.fixture
+def quick_store(spark: SparkSession, quick_run: Path) -> ModelStore:
+    return ModelStore(spark, quick_run / "models")
+
+
+@pytest.fixture
+def small_ensembles(monkeypatch: pytest.MonkeyPatch) -> None:
+    """For tests of what happens around a fit. Those marked slow judge the models with their full settings."""
+    for name, params in QUICK.model_params.items():
+        monkeypatch.setitem(MODEL_PARAMS, name, MODEL_PARAMS[name] | params)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small rows take the paths of large ones: many partitions, and no broadcast."""

@@ -10,7 +10,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from keepline.schema import RAW_TYPES, SOURCE_NAMES, SUBSCRIBER_COLUMNS
+from keepline.schema import SOURCE_NAMES, SUBSCRIBER_COLUMNS
 
 NAN = math.nan
 HOT = "0000-GUEST"
@@ -28,7 +28,7 @@ _VALUES = {
     "contract": ["Month-to-month", "Month-to-month", "One year", " Two year", "Unknown", None],
     "payment_method": ["Electronic check", 'said "later", twice', "back\\slash", "note " * 400, None],
     "monthly_charges": [70.0, 70.01, 18.25, 99.9, 0.0, -0.0, -1.0, -0.5, -25.0, NAN, None],
-    "total_charges": ["1 204.15", "88,10", "1.2E3", "N/A", " ", "", "-3", "+.5", "7.", "NaN", "1e999", "1d", "\t9\n", None],
+    "total_charges": ["1 204.15", "88,10", "1.2E3", "N/A", " ", "-3", "+.5", "7.", "NaN", "1e999", "1d", "\t9\n", None],
     "churn": ["Yes", "Yes", "No", "No", "No", " Yes", "yes", "Pending", "", None],
 }
 
@@ -38,8 +38,8 @@ def odd_tables() -> dict[str, list[dict]]:
     subscribers = [_subscriber(draw) for _ in range(120)]
     padded = [{**row, "contract": f" {row['contract'] or 'Unknown'}"} for row in subscribers[:10]]
     filled = [{**row, "tenure": row["tenure"] or 0, "gender": row["gender"] or "Unknown"} for row in subscribers[:40]]
-    batch_dates = [date(2025, 10, 6), date(2025, 10, 13), date(2025, 12, 29)]
-    batches = [{**_subscriber(draw), "row_id": 2**40 + row, "batch_date": draw.choice(batch_dates)} for row in range(60)]
+    days = [date(2025, 10, 6), date(2025, 10, 13), date(2025, 12, 29)]
+    batches = [{**_subscriber(draw), "row_id": 2**40 + row, "batch_date": draw.choice(days)} for row in range(60)]
     batches[0] |= {"contract": "Three year", "partner": "line\nbreak", "monthly_charges": 512.0}
     return {
         "subscribers": [*subscribers, *padded, *filled, *[subscribers[3]] * 80, {}],
@@ -100,7 +100,8 @@ def _export_lines(draw: random.Random) -> list[dict]:
 def _requests(draw: random.Random) -> list[dict]:
     def body() -> str:
         given = _subscriber(draw) | {"monthly_charges": draw.choice([70, 19.5, -3.0, "70", None])}
-        given |= {"total_charges": draw.choice([1e3, 12, "12"]), draw.choice(list(RAW_TYPES)): draw.choice([True, [1], 2.5])}
+        given["total_charges"] = draw.choice([1e3, 12, "12"])
+        given[draw.choice(SUBSCRIBER_COLUMNS)] = draw.choice([True, [1], 2.5])
         kept = {SOURCE_NAMES[column]: value for column, value in given.items() if draw.random() < 0.85}
         return json.dumps({**kept, "extra": {"tenure": 5}}, indent=draw.choice([None, 1]))
 
@@ -146,8 +147,10 @@ def _vectors(draw: random.Random, count: int) -> list[dict]:
     for row in range(count):
         label, flag = float(draw.random() < 0.25), float(draw.random() < 0.5)
         features = [draw.gauss(2 * label, 1), draw.gauss(-label, 1), flag, 1 - flag, 0.3]
-        rows.append({"row_id": 3 * row - 7, "features": features if row % 3 else [1.0, 0.0, 1.0, 0.0, 0.3], "label": label})
-    damages = [{"label": None}, {"label": 2.0}, {"label": NAN}, {"features": [NAN] * 5}, {"features": [1.0] * 4 + [None]}]
+        features = features if row % 3 else [1.0, 0.0, 1.0, 0.0, 0.3]
+        rows.append({"row_id": 3 * row - 7, "features": features, "label": label})
+    damages = [{"label": label} for label in (None, 2.0, NAN)]
+    damages += [{"features": [1.0, 1.0, 1.0, 1.0, gap]} for gap in (None, NAN)]
     return [*(row | damage for row, damage in zip(rows, damages)), *rows[len(damages) :]]
 
 

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from keepline.plans import evaluation_sql, features_sql, monitoring_sql, quality_sql, scoring_sql, streams_sql
 from keepline.plans.catalog import QUERIES
 from keepline.schema import TABLE_SCHEMAS
+from keepline.settings import BOOSTED, FOREST, RunSettings
+
+QUICK = RunSettings(model_params={FOREST: {"numTrees": 12, "maxDepth": 6}, BOOSTED: {"maxIter": 5, "maxDepth": 3}})
 
 SQL = {
     name: getattr(module, name.upper())
