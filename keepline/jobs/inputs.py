@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.jobs import ingest
-from keepline.operators.ingest import LINE_KEY, header_columns
+from keepline.operators.ingest import LINE_KEY, conform, header_columns
+from keepline.sources import storage
 from keepline.sources.csv_files import read_lines
-from keepline.sources.tables import read_stored_columns
 
 FORMATS = ("parquet", "csv")
 
@@ -18,6 +18,6 @@ def read_customers(spark: SparkSession, path: str, folder: str, file_format: str
     """
     file_format = file_format or ("csv" if ".csv" in str(path).rstrip("/").rpartition("/")[2].lower() else "parquet")
     if file_format == "parquet":
-        return read_stored_columns(spark, path, "scoring_batches")
+        return conform(spark.read.parquet(storage.require(spark, path, "the customers"), mergeSchema=True))
     lines = read_lines(spark, path)
     return ingest.run(lines, folder).select(*LINE_KEY, *header_columns(lines))

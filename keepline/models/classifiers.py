@@ -22,8 +22,13 @@ from keepline.sources.scratch import materialize
 
 _ESTIMATORS = {LOGISTIC: LogisticRegression, FOREST: RandomForestClassifier, BOOSTED: GBTClassifier}
 
-# Settings that change how a fit runs but not what it learns.
-_EXECUTION_PARAMS = {LOGISTIC: {"family": "binomial"}, FOREST: {"cacheNodeIds": True}, BOOSTED: {}}
+# Settings that change how a fit runs but not what it learns. Every task of a boosted fit carries all
+# the trees since the last checkpoint, so frequent checkpoints make it faster as well as safer.
+_EXECUTION_PARAMS = {
+    LOGISTIC: {"family": "binomial"},
+    FOREST: {"cacheNodeIds": True},
+    BOOSTED: {"checkpointInterval": 4},
+}
 
 # Below so many rows a task costs more to start than to run. A forest does far more work per row and pass.
 _MIN_ROWS_PER_TASK = {LOGISTIC: 10_000, FOREST: 400, BOOSTED: 10_000}

@@ -24,7 +24,10 @@ from keepline.settings import BOOSTED, FOREST, LOGISTIC, TUNING_GRIDS
 Grid = Mapping[str, Sequence]
 
 _SIZE_PARAM = {FOREST: "numTrees", BOOSTED: "maxIter"}
-_FITS_AT_ONCE = {LOGISTIC: 8, FOREST: 4, BOOSTED: 12}
+_FITS_AT_ONCE = {LOGISTIC: 8, FOREST: 5, BOOSTED: 12}
+
+# A trial needs only the order of the scores, which settles in under half the passes that the coefficients take.
+_TRIAL_PARAMS = {LOGISTIC: {"tol": 1e-4}}
 
 
 class Trial(NamedTuple):
@@ -48,7 +51,8 @@ def cross_validate(name: str, training: TrainingSet, grid: Grid | None = None, *
 
     def fit_and_measure(task: tuple[int, int]) -> dict[int, float]:
         fitted, fold = task
-        model = fit_classifier(name, folds[fold], 2 / _FITS_AT_ONCE[name], **(fixed | points[fitted]))
+        params = _TRIAL_PARAMS.get(name, {}) | fixed | points[fitted]
+        model = fit_classifier(name, folds[fold], 1 / _FITS_AT_ONCE[name], **params)
         held_out = training.rows.where(F.col("fold") == fold).coalesce(training.tasks_for(LOGISTIC))
         evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
         areas = {}

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType, StructField
 
 from keepline.functions.hashing import fingerprint
 from keepline.functions.parsing import parse_amount
@@ -47,23 +47,19 @@ def fill_missing(rows: DataFrame) -> DataFrame:
     rows = parse_total_charges(rows)
     if {"total_charges", "monthly_charges"} <= set(rows.columns):
         rows = rows.withColumn("total_charges", F.coalesce("total_charges", "monthly_charges"))
-    return rows.withColumns({field.name: _filled(field) for field in rows.schema if field.name not in ORIGIN_COLUMNS})
-
-
-def _filled(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(value, F.lit(UNKNOWN))
-    if isinstance(field.dataType, NumericType):
-        # The test for zero also catches -0.0, which would otherwise be written and hashed differently.
-        return F.when(is_missing(field) | (value == 0), F.lit(0).cast(field.dataType)).otherwise(value)
-    return value
+    filled = rows.fillna(UNKNOWN, _columns_of(rows, StringType)).fillna(0, _columns_of(rows, NumericType))
+    # Adding zero turns -0.0 into 0.0, which would otherwise be written and hashed differently.
+    return filled.withColumns({column: F.col(column) + 0.0 for column in _columns_of(rows, DoubleType)})
 
 
 def trim_text(rows: DataFrame) -> DataFrame:
     """Strip outer spaces from all text. Case, tabs and other white space stay."""
-    text = {column for column, kind in rows.dtypes if kind == "string" and column not in ORIGIN_COLUMNS}
-    return rows.select(*(F.trim(column).alias(column) if column in text else column for column in rows.columns))
+    return rows.withColumns({column: F.trim(column) for column in _columns_of(rows, StringType)})
+
+
+def _columns_of(rows: DataFrame, kind: type[DataType]) -> list[str]:
+    typed = (field.name for field in rows.schema if isinstance(field.dataType, kind))
+    return [column for column in typed if column not in ORIGIN_COLUMNS]
 
 
 def clean_records(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from keepline.functions.parsing import ASCII_WHITE_SPACE, csv_fields, parse_deci
 from keepline.operators.cleaning import clean_records
 from keepline.operators.joins import attach
 from keepline.operators.layout import computed_once, fenced, spread
-from keepline.schema import ID, RAW_TYPES, SUBSCRIBER_COLUMNS, TARGET
+from keepline.schema import BATCH_TYPES, ID, RAW_TYPES, SUBSCRIBER_COLUMNS, TARGET
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -24,6 +24,18 @@ def _header_key(name: Column) -> Column:
     return F.lower(F.replace(name, F.lit("_")))
 
 
+def conform(rows: DataFrame) -> DataFrame:
+    """The subscriber columns and row keys of a table from elsewhere, under their own names and types.
+
+    Names match as in CSV headers, ignoring case and underscores. A value that does not fit its type becomes null.
+    """
+    given = {column.replace("_", "").lower(): column for column in rows.columns}
+    sources = {column: given.get(column.replace("_", "")) for column in BATCH_TYPES}
+    return rows.select(
+        *(F.col(source).try_cast(BATCH_TYPES[column]).alias(column) for column, source in sources.items() if source)
+    )
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: its header line, the names in it, and where each subscriber column stands (from 1, or 0)."""
     headers = lines.where(F.col("line_no") == 1).select(

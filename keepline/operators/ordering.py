@@ -22,19 +22,28 @@ def running_totals(
             {"_group": F.struct(*groups) if groups else F.lit(0), "_range": F.spark_partition_id()}
         )
     )
+    own_range = Window.partitionBy("_group", "_range")
+    up_to_here = own_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = {f"{name}_so_far": F.sum(amount).over(up_to_here) for name, amount in amounts.items()}
+    if ranged.rdd.getNumPartitions() <= 1:
+        totals = {f"{name}_total": F.sum(amount).over(own_range) for name, amount in amounts.items()}
+        summed = ranged.withColumns(so_far | totals)
+    else:
+        shifted = {name: F.col(name) + within_range for name, within_range in so_far.items()}
+        summed = ranged.join(_offsets(ranged, amounts), ["_group", "_range"]).withColumns(shifted)
+    return summed.drop("_group", "_range")
+
+
+def _offsets(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Per group and range: each amount's sum over the earlier ranges, and over all."""
     subtotals = ranged.groupBy("_group", "_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     group = Window.partitionBy("_group")
-    offsets = subtotals.select(
+    return subtotals.select(
         "_group",
         "_range",
         *((F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"{name}_so_far") for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
-    within_range = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(within_range) for name, amount in amounts.items()
-    }
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(running).drop("_group", "_range")
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:

@@ -34,6 +34,7 @@ SUBSCRIBER_COLUMNS = tuple(column for column, _, _ in SUBSCRIBER_FIELDS)
 SOURCE_NAMES = {column: source for column, source, _ in SUBSCRIBER_FIELDS}
 RAW_TYPES = {column: sql_type for column, _, sql_type in SUBSCRIBER_FIELDS}
 CLEAN_TYPES = {**RAW_TYPES, "total_charges": "double"}
+BATCH_TYPES = {"row_id": "bigint", "batch_date": "date", **RAW_TYPES}
 
 
 def ddl(types: Mapping[str, str]) -> str:
@@ -46,7 +47,7 @@ VECTOR_SCHEMA = "row_id bigint, features array<double>, label double, churn stri
 TABLE_SCHEMAS = {
     "subscribers": ddl(RAW_TYPES),
     "export_lines": "file_name string, line_no bigint, line_text string",
-    "scoring_batches": f"row_id bigint, batch_date date, {ddl(RAW_TYPES)}",
+    "scoring_batches": ddl(BATCH_TYPES),
     "score_requests": "request_id bigint, received_at timestamp_ntz, body string",
     "prediction_log": (
         "prediction_id bigint, customer_id string, run_id bigint, scored_at timestamp_ntz, "

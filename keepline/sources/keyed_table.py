@@ -40,6 +40,11 @@ class KeyedTable:
         full, pending = self._current_paths()
         return self._settle(self._scan(full + pending)) if pending else self._scan(full)
 
+    def read_keys(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The part of the table that `choose` picks by key columns. Only that part is shuffled and combined."""
+        full, pending = self._current_paths()
+        return self._settle(choose(self._scan(full + pending))) if full or pending else self._scan([])
+
     def has_merged(self, delivery: int) -> bool:
         """Whether the delivery with this number is in the table."""
         latest = self._versions.latest()
@@ -66,10 +71,12 @@ class KeyedTable:
 
     def _current_paths(self) -> tuple[list[str], list[str]]:
         """The last full version, if there is one, and the changes after it."""
-        full, pending = [], []
-        for version in sorted(self._versions.published(), key=lambda version: (version.number, version.kind == FULL)):
-            full, pending = ([version.path], []) if version.kind == FULL else (full, [*pending, version.path])
-        return full, pending
+        pending = []
+        for version in self._versions.newest_first():
+            if version.kind == FULL:
+                return [version.path], pending
+            pending.append(version.path)
+        return [], pending
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

@@ -1,6 +1,7 @@
 """Paths and small files on any Hadoop file system: local, HDFS or an object store."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,12 +46,10 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder from last to first, fetched as they are needed; none if the folder does not exist."""
+    file_system, location = _locate(spark, join(folder, "*"))
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or []))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -64,8 +64,7 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Iterable[
 def write_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
     """Replace only those partitions of a table that the rows fall in, and return the whole table."""
     path = storage.join(folder, name)
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -32,17 +32,15 @@ class Versions:
         self._folder = folder
         self._markers = storage.join(folder, "_published")
 
-    def published(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        versions = []
-        for name in storage.list_names(self._spark, self._markers):
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions by falling number, and those of one number by kind in reverse alphabetical order."""
+        for name in storage.names_descending(self._spark, self._markers):
             number, kind, _ = name.split("-")
-            versions.append(Version(int(number), kind, storage.join(self._folder, name)))
-        return versions
+            yield Version(int(number), kind, storage.join(self._folder, name))
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        return max(self.published(), default=None)
+        return next(self.newest_first(), None)
 
     @contextmanager
     def publish(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:

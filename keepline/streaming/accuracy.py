@@ -63,7 +63,8 @@ def merge_delivery(entries: DataFrame, delivery: int, folder: str) -> None:
     ledger = KeyedTable(spark, storage.join(folder, LEDGER), _LEDGER_SCHEMA, _sum_entries)
     changes = materialize(_sum_entries(entries))
     if not metrics.has_merged(delivery):
-        before = materialize(attach(ledger.read(), changes.select(*CASE), CASE, "left_semi"))
+        cases = changes.select(*CASE)
+        before = materialize(ledger.read_keys(lambda booked: attach(booked, cases, CASE, "left_semi")))
         after = _sum_entries(before.unionByName(changes))
         metrics.merge(_sum_verdicts(_verdicts(after, +1).unionByName(_verdicts(before, -1))), delivery)
     ledger.merge(changes, delivery)

@@ -93,6 +93,13 @@ def test_customers_from_csv_have_the_columns_of_any_of_the_files(spark, tmp_path
     assert sorted(customers.collect()) == [("A", 1, None), ("B", None, "One year")]
 
 
+def test_customers_from_parquet_get_the_usual_names_and_types(spark, tmp_path):
+    schema = "Notes string, TotalCharges double, SeniorCitizen string, tenure bigint, customerID bigint"
+    spark.createDataFrame([("x", 0.1, "one", 3, 77)], schema).write.parquet(str(tmp_path / "export"))
+    found = read_customers(spark, tmp_path / "export", tmp_path).first().asDict()
+    assert found == {"customer_id": "77", "senior_citizen": None, "tenure": 3, "total_charges": "0.1"}
+
+
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     texts = ["", " ", "\tx ", 'a "b", c', "two\nlines", "a\r\nb", "\r", "back\\", '\\"', "#x", "null", "é" * 5000]
     rows = spark.createDataFrame([(text, 0.1 * at) for at, text in enumerate(texts)], "text string, number double")

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from keepline.operators.joins import attach
 from keepline.operators.ordering import running_totals, with_rank
 from keepline.plans.catalog import QUERIES
+from keepline.sources.scratch import materialize, new_folder, shared_folder
 from tests.support import session_settings
 
 
@@ -83,3 +86,12 @@ def test_row_wise_work_stays_in_the_jvm_and_adds_no_shuffle(spark, tiny_dir, pla
     plan = plan_of(QUERIES[name](spark, tiny_dir))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+
+
+def test_intermediate_results_are_kept_in_the_shared_folder(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
+    assert materialize(spark.range(3)).count() == 3
+    assert set(checkpoints.iterdir()) - before
+    assert checkpoints.is_relative_to(folder) and Path(urlparse(new_folder(spark, "test")).path).is_relative_to(folder)
