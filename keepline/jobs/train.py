@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keepline.jobs.features import read_vectors
 from keepline.models import tuning
-from keepline.models.classifiers import TrainingSet, fit_classifier, with_scores
+from keepline.models.classifiers import TrainingSet, fit_classifier, held_out_scores, with_scores
 from keepline.models.importance import describe_top_slots
 from keepline.models.store import ModelStore
 from keepline.operators.balancing import ClassCounts, usable_vectors
@@ -52,7 +52,7 @@ def run(
     """
     train = read_vectors(spark, train_path, "the training set")
     test = usable_vectors(read_vectors(spark, test_path, "the test set"))
-    training = TrainingSet.of(train, settings.folds)
+    training = TrainingSet.of(train, settings.folds).shared_by(len(settings.models))
     if preparation and training.counts.total and preparation.width != training.width:
         raise ValueError(f"The preparation has {preparation.width} slots, but the vectors have {training.width}")
 
@@ -81,7 +81,7 @@ def train_and_save(
         "model_name": name,
         "training_time_sec": round(time.monotonic() - started, 2),
         "train_rows": training.counts.total,
-        **(_quick_test(classifier, test) if test is not None else {}),
+        **(_quick_test(name, classifier, test) if test is not None else {}),
     }
     if name == LOGISTIC:
         metadata["iterations"] = classifier.summary.totalIterations
@@ -99,8 +99,8 @@ def train_and_save(
     return Trained(classifier, metadata)
 
 
-def _quick_test(classifier: Model, test: DataFrame) -> dict[str, Any]:
-    found = metric_suite(with_scores(classifier, test), ()).first()
+def _quick_test(name: str, classifier: Model, test: DataFrame) -> dict[str, Any]:
+    found = metric_suite(held_out_scores({name: classifier}, test), ()).first()
     rows = (found.positives or 0) + (found.negatives or 0)
     return {"test_rows": rows, "accuracy": found.accuracy if rows else None, "auc": found.auc_roc}
 

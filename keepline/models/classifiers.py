@@ -1,7 +1,8 @@
 """Fitting and applying the three Spark ML classifiers."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
@@ -31,7 +32,7 @@ _EXECUTION_PARAMS = {
 }
 
 # Below so many rows a task costs more to start than to run. A forest does far more work per row and pass.
-_MIN_ROWS_PER_TASK = {LOGISTIC: 10_000, FOREST: 400, BOOSTED: 10_000}
+_MIN_ROWS_PER_TASK = {LOGISTIC: 25_000, FOREST: 400, BOOSTED: 25_000}
 _MAX_BYTES_PER_TASK = 128 * 2**20
 
 # Declaring both classes keeps the probability of trees two-valued even where the rows hold only one of them.
@@ -49,6 +50,7 @@ class TrainingSet:
     rows: DataFrame
     counts: ClassCounts
     width: int
+    fits_at_once: int = 1
 
     @classmethod
     def of(cls, vectors: DataFrame, folds: int = FOLDS) -> "TrainingSet":
@@ -67,9 +69,13 @@ class TrainingSet:
         )
         return cls(materialize(placed), unplaced.counts, unplaced.width)
 
-    def tasks_for(self, name: str, cluster_share: float = 1.0) -> int:
+    def shared_by(self, fits: int) -> "TrainingSet":
+        """The same set for so many fits at a time. Each keeps to its share of the cores, so none has to queue."""
+        return replace(self, fits_at_once=fits)
+
+    def tasks_for(self, name: str) -> int:
         """How many tasks one pass of a fit should have."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism * cluster_share
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism / self.fits_at_once
         worthwhile = min(cores, self.counts.total / _MIN_ROWS_PER_TASK[name])
         return math.ceil(max(1, worthwhile, self.counts.total * self.width * 8 / _MAX_BYTES_PER_TASK))
 
@@ -88,14 +94,14 @@ class TrainingSet:
         return mask.transform(self.rows.withColumnRenamed("features", "unmasked"))
 
 
-def fit_classifier(name: str, training: TrainingSet, cluster_share: float = 1.0, **overrides: Any) -> Model:
+def fit_classifier(name: str, training: TrainingSet, **overrides: Any) -> Model:
     """Fit one of the named classifiers with its usual settings, except for the Spark ML parameters given."""
     if not training.counts.total:
         raise ValueError(f"Cannot fit {name}: no training row has a 0/1 label and a complete vector")
     params = {**MODEL_PARAMS[name], **_EXECUTION_PARAMS[name], **overrides}
     rows = training.rows_without_constants if name == LOGISTIC else training.rows.withMetadata("label", _TWO_CLASSES)
     estimator = _ESTIMATORS[name](**{param: value for param, value in params.items() if value is not None})
-    return estimator.fit(rows.coalesce(training.tasks_for(name, cluster_share)))
+    return estimator.fit(rows.coalesce(training.tasks_for(name)))
 
 
 def with_scores(classifier: Model, rows: DataFrame) -> DataFrame:
@@ -109,3 +115,15 @@ def with_scores(classifier: Model, rows: DataFrame) -> DataFrame:
     scored = classifier.transform(rows.withColumn("_vector", array_to_vector("features")), columns)
     scored = scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias("score"))
     return scored.withColumn("prediction", decision(F.col("score")))
+
+
+def held_out_scores(classifiers: Mapping[str, Model], test: DataFrame) -> DataFrame:
+    """The `label`, `score` and `prediction` of every test row under each `model_name`, from one pass.
+
+    They are stored, because every later stage of the same plan would carry the models in its tasks.
+    """
+    rows = test.select("label", "features")
+    for name, classifier in classifiers.items():
+        rows = with_scores(classifier, rows).withColumnRenamed("score", name).drop("prediction")
+    scores = materialize(rows.drop("features")).unpivot("label", list(classifiers), "model_name", "score")
+    return scores.withColumn("prediction", decision(F.col("score")))

@@ -9,6 +9,7 @@ import itertools
 import statistics
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.ml import Model
@@ -47,12 +48,12 @@ def cross_validate(name: str, training: TrainingSet, grid: Grid | None = None, *
     served_by = defaultdict(list)
     for index, point in enumerate(points):
         served_by[points.index({**point, **largest})].append(index)
-    folds = _training_folds(training)
+    folds = _training_folds(training.shared_by(_FITS_AT_ONCE[name]))
 
     def fit_and_measure(task: tuple[int, int]) -> dict[int, float]:
         fitted, fold = task
         params = _TRIAL_PARAMS.get(name, {}) | fixed | points[fitted]
-        model = fit_classifier(name, folds[fold], 1 / _FITS_AT_ONCE[name], **params)
+        model = fit_classifier(name, folds[fold], **params)
         held_out = training.rows.where(F.col("fold") == fold).coalesce(training.tasks_for(LOGISTIC))
         evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
         areas = {}
@@ -88,7 +89,7 @@ def _training_folds(training: TrainingSet) -> dict[int, TrainingSet]:
     for fold, stayers, leavers in sorted(training.rows.groupBy("fold").agg(*ClassCounts.aggregates()).collect()):
         others = ClassCounts(training.counts.stayers - stayers, training.counts.leavers - leavers)
         if stayers and leavers and others.total:
-            folds[fold] = TrainingSet(training.rows.where(F.col("fold") != fold), others, training.width)
+            folds[fold] = replace(training, rows=training.rows.where(F.col("fold") != fold), counts=others)
     return folds
 
 

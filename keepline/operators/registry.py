@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.scores import model_standing
-from keepline.functions.times import day_of, moment
+from keepline.functions.times import day_of, moment, month_of
 from keepline.operators.joins import attach
 from keepline.operators.monitoring import run_results
 from keepline.operators.ordering import with_rank
@@ -31,7 +31,7 @@ def retraining_gate(
         .select("model_name", "latest.*")
     )
     live = (
-        run_results(attach(log, current.select("run_id"), ["run_id"], "left_semi"), reports)
+        _results_of(current.select("run_id"), log, reports)
         .groupBy("run_id")
         .agg(
             F.sum("num_predictions").alias("num_predictions"),
@@ -52,6 +52,15 @@ def retraining_gate(
     )
 
 
+def _results_of(run_ids: DataFrame, log: DataFrame, reports: DataFrame) -> DataFrame:
+    """The `run_results` of a few recent runs. Bounds on id and month let both scans skip the older history."""
+    lowest, highest = run_ids.agg(F.min("run_id"), F.max("run_id")).first()
+    recent = log.where(F.col("run_id").between(F.lit(lowest), F.lit(highest)))
+    first_month = F.lit(recent.agg(F.min(month_of("scored_at"))).first()[0])
+    own = attach(recent, run_ids, ["run_id"], "left_semi")
+    return run_results(own, reports.where(F.col("outcome_month") >= first_month))
+
+
 def best_model_periods(runs: DataFrame) -> DataFrame:
     """The periods between training runs, each with the best by AUC of every model's then current run."""
     starts = materialize(with_rank(runs.select("trained_at").distinct(), "period", ["trained_at"]))

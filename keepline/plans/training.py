@@ -105,7 +105,8 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 slots that matter most to each tree model, by name."""
-    slots, training = read_table(spark, data_dir, "model_slots"), _training_set(spark, data_dir)
+    slots = read_table(spark, data_dir, "model_slots")
+    training = _training_set(spark, data_dir).shared_by(len(TREE_MODELS))
     models = dict(zip(TREE_MODELS, in_parallel(spark, lambda name: fit_classifier(name, training), TREE_MODELS)))
     return importance.top_slots(importance.slot_importances(spark, models, slots), evaluate.TOP_SLOTS)
 

@@ -36,17 +36,14 @@ def read_stored_columns(spark: SparkSession, path: str, table: str) -> DataFrame
     return rows.select(*(column for column in rows.columns if column in stored))
 
 
-def stream_as(spark: SparkSession, path: str, table: str, files_per_delivery: int | None = None) -> DataFrame:
+def stream_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet files as they land. A backlog is taken in deliveries of bounded size."""
     path = storage.require(spark, path, f"the {table} table")
     if storage.is_file(spark, path):
         # The file source accepts a folder or a glob, so a single file is named by a glob.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if files_per_delivery:
-        return reader.option("maxFilesPerTrigger", files_per_delivery).parquet(path)
-    return reader.option("maxBytesPerTrigger", MAX_DELIVERY_BYTES).parquet(path)
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", MAX_DELIVERY_BYTES).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

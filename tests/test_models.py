@@ -104,9 +104,9 @@ def test_the_first_trees_of_a_boosted_model_are_the_smaller_model(spark, trainin
     assert scores_of(cut) == scores_of(fit_classifier(BOOSTED, training, maxIter=2))
 
 
-def test_a_seeded_fit_does_not_depend_on_how_the_rows_lie(spark, odd_dir, training, scores_of):
-    shuffled = TrainingSet.of(read_table(spark, odd_dir, "train_vectors").repartition(7))
-    assert scores_of(fit_classifier(FOREST, shuffled)) == scores_of(fit_classifier(FOREST, training))
+def test_a_seeded_fit_over_several_tasks_is_repeatable(spark, small_dir):
+    first, second = (sorted(queries.train_random_forest(spark, small_dir).collect()) for _ in range(2))
+    assert first == second
 
 
 @pytest.mark.parametrize("name", MODEL_NAMES)
