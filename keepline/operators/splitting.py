@@ -10,6 +10,7 @@ from keepline.functions.hashing import seeded_bucket, seeded_digest
 from keepline.operators.ordering import with_rank
 from keepline.schema import ID, TARGET
 from keepline.settings import SEED, TRAIN_PERCENT
+from keepline.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
 _PREFIX_DIGITS = 3
@@ -59,7 +60,8 @@ def draw_per_label(rows: DataFrame, key: Column, quota: Callable[[float, int], i
 
     decided = rows.where(prefix != last_prefix).withColumn("drawn", prefix < last_prefix)
     contested = with_rank(rows.where(prefix == last_prefix), "_place", [digest, F.xxhash64(*rows.columns)], ["label"])
-    return decided.unionByName(contested.withColumn("drawn", F.col("_place") <= still_due).drop("_place"))
+    # Stored before the union, below which Catalyst would restate a hash of n columns in 2**n ways.
+    return decided.unionByName(materialize(contested.withColumn("drawn", F.col("_place") <= still_due).drop("_place")))
 
 
 def _where_quota_ends(sizes: list[tuple[str, int]], quota: int) -> tuple[str, int]:

@@ -1,5 +1,6 @@
 """The Spark session of the command line, and running independent Spark jobs side by side."""
 
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -12,7 +13,8 @@ Result = TypeVar("Result")
 
 
 def create_session(app_name: str = "keepline") -> SparkSession:
-    """Get or create a session. Master, memory and partition counts are left to spark-submit."""
+    """Get or create a session. Where memory and partitions are not configured, they suit a single machine."""
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -21,7 +23,10 @@ def create_session(app_name: str = "keepline") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
-    spark.sparkContext.setLogLevel("WARN")
+    context = spark.sparkContext
+    context.setLogLevel("WARN")
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
     return spark
 
 
