@@ -1,6 +1,6 @@
 """An exact k-nearest-neighbour self-join that does not compare every row with every other.
 
-1. Rows are sorted along a Z-order curve and cut into blocks of equal size, so near rows mostly
+1. Rows are sorted along a Z-order curve and cut into blocks of bounded size, so near rows mostly
    share a block and no block is large, even where a third of the rows are the same point.
 2. Each row finds its k nearest within its own block. The farthest of them sets its `reach`.
 3. A row then visits just those other blocks whose bounding box lies within its reach. Boxes are
@@ -44,7 +44,7 @@ def nearest_neighbours(
     """Per `row_id` of `size` points: the array `neighbours` of its k nearest other rows, nearest first."""
     points = points.select("row_id", "features")
     blocks = max(1, size // max(block_rows, k + 1))
-    placed = materialize(_cut_into_blocks(points, size, blocks))
+    placed = materialize(_cut_into_blocks(points, size, blocks, k + 1))
     pairs = _grouped(placed, "block").applyInPandas(lambda block: _closest(k, block, block), _PAIR_SCHEMA)
     if blocks > 1:
         pairs = materialize(pairs)
@@ -63,27 +63,40 @@ def nearest_neighbours(
     return closest.groupBy("row_id").agg(nearest.alias("neighbours"))
 
 
-def _cut_into_blocks(points: DataFrame, size: int, blocks: int) -> DataFrame:
+def _cut_into_blocks(points: DataFrame, size: int, blocks: int, least_rows: int) -> DataFrame:
+    """Divide the curve into equal stretches, and end a block at the widest jump in each but the last.
+
+    A block that spanned such a jump would have a loose box, and several times the visitors.
+    """
     if blocks == 1:
         return points.withColumn("block", F.lit(0).cast("bigint"))
-    ranked = with_rank(points.withColumn("curve", _curve_position(points)), "place", ["curve", "row_id"])
-    block = F.least(F.expr(f"(place - 1) div {size // blocks}"), F.lit(blocks - 1))
-    return ranked.select("row_id", "features", block.alias("block"))
+    length, stretch, place = size // blocks, F.col("stretch"), F.col("place")
+    own_stretch = Window.partitionBy("stretch")
+    jump = F.zip_with("curve", "previous", lambda word, previous: word.bitwiseXOR(previous))
+    may_cut = (place > stretch * length + least_rows) & (stretch < blocks - 1)
+    cut = F.max(F.when(may_cut, F.struct(jump, place))).over(own_stretch)["place"]
+    return (
+        with_rank(points.withColumn("curve", _curve_position(points)), "place", ["curve", "row_id"])
+        .withColumn("stretch", F.least(F.expr(f"(place - 1) div {length}"), F.lit(blocks - 1)))
+        .withColumn("previous", F.lag("curve").over(own_stretch.orderBy(place)))
+        .select("row_id", "features", F.when(place >= cut, stretch + 1).otherwise(stretch).alias("block"))
+    )
 
 
 def _curve_position(points: DataFrame) -> Column:
-    """A binary sort key that interleaves the bits of all slots, two-valued and evenly split slots first."""
+    """A sort key of 32-bit words that interleaves the bits of all slots, the most evenly split slots first."""
     summary = Summarizer.metrics("mean", "std", "min", "max").summary(array_to_vector("features"))
     mean, std, low, high = (vector.toArray() for vector in points.select(summary).first()[0])
     order = np.argsort(-np.round(std / np.where(high > low, high - low, 1.0), 6), kind="stable")
     scale = np.where(std > 0, std, 1.0)
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<bigint>")
     def position(features: pd.Series) -> pd.Series:
         share = (1 + np.tanh((np.stack(features) - mean) / scale)[:, order]) / 2
         level = np.minimum(share * 2**_CURVE_BITS, 2**_CURVE_BITS - 1).astype(np.uint8)
         bits = np.unpackbits(level[:, None, :], axis=1).reshape(len(level), -1)
-        return pd.Series([key.tobytes() for key in np.packbits(bits, axis=1)])
+        words = np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % 32)])).view(">u4")
+        return pd.Series(list(words.astype(np.int64).reshape(len(bits), -1)))
 
     return position("features")
 

@@ -59,6 +59,7 @@ def subscriber_models(spark: SparkSession, data_dir: str, names: Sequence[str])
     """The store of models trained on the export, after training those of the named ones that it lacks."""
     store = model_store(spark, data_dir, "subscribers")
     if lacking := [name for name in names if not store.has(name)]:
+        # A single model has nothing to be compared with, so it goes without the last stage.
         stages = end_to_end.STAGES if len(lacking) > 1 else end_to_end.STAGES[:-1]
         export = subscriber_export(spark, data_dir)
         end_to_end.run(export, new_folder(spark, "run"), store, RunSettings(models=lacking), stages=stages)

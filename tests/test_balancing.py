@@ -74,6 +74,14 @@ def test_the_neighbour_search_is_exact_across_blocks_and_among_equal_points(spar
     np.testing.assert_allclose(np.take_along_axis(distances(points), chosen, 1), np.sort(distances(points))[:, :5])
 
 
+def test_two_rare_rows_are_each_others_neighbour_and_one_has_none(spark, tmp_path):
+    rows = [(row, [float(row)], float(row >= 2)) for row in range(9)]
+    vectors = spark.createDataFrame(rows, "row_id bigint, features array<double>, label double").coalesce(1)
+    pair = balance.by_smote(vectors, tmp_path).collect()
+    assert [(row.label, row.base_row_id + row.neighbour_row_id) for row in pair] == [(0.0, 1)] * 5
+    assert balance.by_smote(vectors.where("row_id > 0"), tmp_path).isEmpty()
+
+
 def test_a_row_with_very_many_copies_gets_each_number_once(spark):
     most = 2 * COPIES_PER_RUN + 1
     rows = repeat_rows(spark.createDataFrame([(most,), (0,)], "copies bigint"), most)

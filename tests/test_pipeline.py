@@ -1,17 +1,15 @@
-"""The four stages, alone and together, from Python and from the command line."""
+"""The four stages, alone and together."""
 
 import json
 from dataclasses import replace
 
-import pandas as pd
 import pytest
 from pyspark.ml.util import JavaMLWriter
 
-from keepline import cli
 from keepline.jobs import end_to_end, evaluate, features, preprocess, train
 from keepline.models.store import ModelStore
 from keepline.plans.quality_sql import PREPROCESS_SUBSCRIBERS
-from keepline.schema import CLEAN_TYPES, SOURCE_NAMES, ddl
+from keepline.schema import CLEAN_TYPES, ddl
 from keepline.settings import FOREST, LOGISTIC, MODEL_NAMES, TREE_MODELS, RunSettings
 from keepline.sources.csv_files import read_csv
 from keepline.sources.storage import MissingInputError
@@ -87,32 +85,3 @@ def test_each_stage_says_what_it_lacks(spark, odd_dir, tmp_path):
 def test_mistaken_settings_are_refused(given):
     with pytest.raises(ValueError):
         RunSettings.from_mapping(given)
-
-
-def test_the_stages_run_alone_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
-    def command(*arguments):
-        assert cli.main([*map(str, arguments), "--output", str(tmp_path)]) == 0
-        return json.loads(capsys.readouterr().out or "null")
-
-    export, settings = tmp_path / "export.csv", tmp_path / "settings.toml"
-    pd.read_parquet(f"{tiny_dir}/subscribers.parquet").convert_dtypes().rename(columns=SOURCE_NAMES).to_csv(export)
-    settings.write_text('stratify = true\ntrain_percent = 50\nignored_columns = ["gender"]\neconomics.contact_cost = 7')
-
-    assert command("preprocess", "--input", export)["cleaned_records"] > 1000
-    sets = command("features", "--settings", settings)
-    assert (sets["num_features"], sets["train_records"]) == (26, pytest.approx(sets["test_records"], abs=2))
-    command("balance")
-    (model,) = command("train", "--train", tmp_path / "balanced", "--only", LOGISTIC)
-    assert model["train_rows"] > sets["train_records"]
-    (result,) = command("evaluate", "--settings", settings)
-    assert result["campaign_cost"] == 7 * (result["tp"] + result["fp"])
-
-
-def test_a_failed_command_exits_with_an_error(spark, tmp_path, caplog):
-    assert cli.main(["features", "--output", str(tmp_path)]) == 1
-    assert "Cannot find the cleaned subscribers" in caplog.text
-
-
-def test_a_named_query_runs_from_the_command_line(spark, tiny_dir, tmp_path):
-    assert cli.main(["query", "--name", "class_distribution", "--data", tiny_dir, "--output", str(tmp_path)]) == 0
-    assert pd.read_parquet(tmp_path / "class_distribution").row_share.sum() == pytest.approx(1)

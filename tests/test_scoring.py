@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepline import cli
-from keepline.jobs import predict
+from keepline.jobs import end_to_end, predict
 from keepline.models import shapley
 from keepline.models.store import ModelStore
 from keepline.operators.ingest import accepted_records, parse_lines
+from keepline.plans.catalog import QUERIES
 from keepline.settings import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, RETENTION_ACTIONS, TREE_MODELS
 from keepline.sources.storage import MissingInputError
 from keepline.sources.tables import read_table
+from tests.support import SQL, run_sql
 
 
 @pytest.fixture
@@ -35,6 +37,24 @@ def test_a_score_depends_only_on_the_customers_own_attributes(batches, quick_sto
     assert some.churn_probability.equals(everyone.churn_probability[some.index])
 
 
+def test_queries_score_every_row_with_the_models_of_the_whole_run(spark, odd_dir, small_ensembles, monkeypatch):
+    models = QUERIES["run_end_to_end"](spark, odd_dir).collect()
+    (_, test_rows, _, test_leavers, _), (_, train_rows, *_) = sorted(run_sql(odd_dir, SQL["split_rates"]))
+    counts = [(m.train_records, m.test_records, m.tn + m.fp + m.fn + m.tp, m.tp + m.fn) for m in models]
+    assert counts == [(train_rows, test_rows, test_rows, test_leavers)] * len(MODEL_NAMES)
+
+    monkeypatch.delattr(end_to_end, "run")
+    keys = {
+        "batch_predict_best_model": "SELECT row_id FROM scoring_batches",
+        "explain_tree_scores": "SELECT row_id FROM scoring_batches, range(27)",
+        "batch_predict_csv_forest": SQL["ingest_subscriber_csv"],
+        "stream_score_requests": "SELECT DISTINCT request_id FROM score_requests",
+    }
+    for name, sql in keys.items():
+        found = QUERIES[name](spark, odd_dir).collect()
+        assert sorted(row[0] for row in found) == sorted(row[0] for row in run_sql(odd_dir, sql)), name
+
+
 def test_csv_lines_get_the_scores_of_the_records_in_them(spark, odd_dir, quick_store, tmp_path):
     lines = read_table(spark, odd_dir, "export_lines")
     found = predict.from_csv(lines, quick_store, tmp_path).select("file_name", "line_no", "probability")

@@ -51,6 +51,23 @@ def test_deliveries_are_scored_once_across_restarts(spark, odd_dir, tmp_path, de
     assert_matches_sql(scoring.delivery_scores(spark, tmp_path), odd_dir, SQL["score_batch_stored_logistic"])
 
 
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, odd_dir, tmp_path):
+    batches, landing = odd_tables()["scoring_batches"], tmp_path / "scoring_batches.parquet"
+    write_parquet(landing / "early.parquet", "scoring_batches", batches[:10])
+    write_parquet(tmp_path / "late.parquet", "scoring_batches", batches[10:])
+    deliveries, slots = stream_table(spark, tmp_path, "scoring_batches"), read_table(spark, odd_dir, "model_slots")
+    query = scoring.start_scoring_deliveries(deliveries, slots, tmp_path, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "late.parquet").rename(landing / "late.parquet")
+        # The first wait can end on a listing that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert scoring.delivery_scores(spark, tmp_path).count() == len(batches)
+
+
 def test_a_stream_is_scored_by_a_model_that_is_too_large_to_broadcast(spark, odd_dir, tmp_path, as_if_large):
     model = StoredLogistic(read_table(spark, odd_dir, "model_slots"), inline=1)
     scores = model.score(stream_table(spark, odd_dir, "scoring_batches")).select(*BATCH_SCORE_TYPES)
