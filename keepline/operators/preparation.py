@@ -71,10 +71,13 @@ def _measure_slots(train: DataFrame, columns: FeatureColumns) -> DataFrame:
         return F.struct(category.cast("string").alias("category"), number.cast("double").alias("number"))
 
     absent, is_numeric = F.lit(None), F.col("_at") < len(columns.numeric)
-    numbers = (cell(absent, F.col(name)) for name in columns.numeric)
+    numbers = (cell(absent, _number(name)) for name in columns.numeric)
     categories = (cell(F.col(name), absent) for name in columns.categorical)
+    # One empty cell per numeric column gives it a slot even where there are no rows.
+    placeholders = train.sparkSession.range(len(columns.numeric), numPartitions=1)
     return (
         train.select(F.posexplode(F.array(*numbers, *categories)).alias("_at", "cell"))
+        .union(placeholders.select(F.col("id").cast("int"), cell(absent, absent)))
         .groupBy("_at", "cell.category")
         .agg(F.count("*").alias("rows"), spread_of("cell.number").alias("spread"))
         .where(is_numeric | F.col("category").isNotNull())
@@ -98,8 +101,7 @@ def _number(column: str) -> Column:
 
 def spread_of(column: str) -> Column:
     """Aggregate: the standard deviation, and exactly 0 rather than rounding noise for a constant column."""
-    value = _number(column)
-    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).otherwise(0.0)
+    return F.when(F.min(column) < F.max(column), F.stddev_samp(column)).otherwise(0.0)
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
