@@ -17,7 +17,7 @@ STREAM_SALTS = 32
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `lookup` that has few rows per key; `how` is 'left', 'inner' or 'left_semi'.
+    """Join `rows` to a `lookup` that has few rows per key; `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
     The lookup is measured and broadcast only if it is small. Otherwise both sides are shuffled,
     with the hot keys of `rows` salted. A stream cannot be counted beforehand, so all its keys are salted.
@@ -28,7 +28,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
         return rows.join(F.broadcast(lookup), list(keys), how)
     salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts_needed(rows, keys)
     # The partition number tells copies of a row apart and, unlike a random draw, survives a retry.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts).cast("int")
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), salts).cast("int")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
