@@ -9,20 +9,19 @@ length: longer than the number of shingles that its largest item may lack. A con
 always hits, and must hit often enough. The candidates are verified on the shingles themselves.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.llm.frames import keyed_texts, settle, text_or_empty, without_ids
+from keepline.llm.shingles import shingles
 from keepline.operators.joins import attach
 from keepline.operators.layout import spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
 _LEAST_HITS = 2
 # A bitmap of all sketched hashes stops most probes before the join. It has at most this many 64-bit words.
 _BITMAP_WORDS = 2**21
@@ -44,7 +43,7 @@ def contained_items(
     docs = keyed_texts(docs)
     items = benchmark.select("item_id", text_or_empty().alias("text")).dropna(subset="item_id")
     item_shingles = settle(
-        _shingles(items, "item_id", words, _joined)
+        _exploded(items, "item_id", shingles("text", words))
         .distinct()
         .withColumn("size", F.count("*").over(Window.partitionBy("item_id")))
     )
@@ -55,7 +54,7 @@ def contained_items(
     wanted = attach(candidates, sets, ["item_id"], "inner").select(
         "doc_id", "item_id", "size", F.explode("shingles").alias("shingle")
     )
-    found = wanted.join(_shingles(suspects, "doc_id", words, _joined), ["doc_id", "shingle"], "left_semi")
+    found = wanted.join(_exploded(suspects, "doc_id", shingles("text", words)), ["doc_id", "shingle"], "left_semi")
     shared = found.groupBy("doc_id", "item_id", "size").count().where(F.col("count") >= _needed(share, "size"))
     return shared.select("doc_id", "item_id", (F.col("count") / F.col("size")).alias("containment"))
 
@@ -81,21 +80,8 @@ def drop_contaminated(
     return without_ids(docs, contained_items(docs, benchmark, words, threshold))
 
 
-def _shingles(texts: DataFrame, key: str, width: int, represent: Callable[..., Column]) -> DataFrame:
-    """A row (`key`, `shingle`) for each distinct shingle of a text, as `represent` makes it from the words."""
-    words = F.col("words")
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-    shingles = F.transform(starts, lambda start: represent(*(F.get(words, start + step) for step in range(width))))
-    split = texts.select(key, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
-    return split.select(key, F.explode(F.when(F.size(words) > 0, F.array_distinct(shingles))).alias("shingle"))
-
-
-def _joined(*words: Column) -> Column:
-    return F.concat_ws(" ", *words)
-
-
-def _hashed(*words: Column) -> Column:
-    return F.xxhash64(_joined(*words))
+def _exploded(texts: DataFrame, key: str, values: Column) -> DataFrame:
+    return texts.select(key, F.explode(F.array_distinct(values)).alias("shingle"))
 
 
 def _needed(share: Fraction, size: str) -> Column:
@@ -126,8 +112,8 @@ def _candidates(docs: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     word = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)).alias("word")
     bit = F.expr("shiftleft(1L, int(hash & 63))")
     bitmap = sketches.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    probes = _shingles(spread(docs), "doc_id", width, _hashed).toDF("doc_id", "hash").select("*", word)
-    passed = probes.join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    probes = _exploded(spread(docs), "doc_id", shingles("text", width, F.xxhash64)).toDF("doc_id", "hash")
+    passed = probes.select("*", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
     hits = attach(settle(passed.select("doc_id", "hash")), sketches, ["hash"], "inner")
     counted = hits.groupBy("doc_id", "item_id", "least_hits").count()
     return counted.where("count >= least_hits").select("doc_id", "item_id")

@@ -25,6 +25,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute the value once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and a non-null `text`, of the rows that have a doc_id."""
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).dropna(subset="doc_id")

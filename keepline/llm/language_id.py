@@ -53,6 +53,9 @@ class ContextTree:
             chosen = chosen[np.argsort(ngrams[chosen])]
             self._levels.append(self._next_level(ngrams[chosen], counts[chosen].astype(float)))
 
+    def __len__(self) -> int:
+        return sum(len(level.ngrams) for level in self._levels)
+
     def bits(self, ngrams: np.ndarray) -> np.ndarray:
         """The code length of the last byte of each n-gram, given the bytes before it."""
         probability = np.ones(len(ngrams))

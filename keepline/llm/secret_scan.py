@@ -24,7 +24,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.frames import text_or_empty
+from keepline.llm.frames import let, text_or_empty
 from keepline.operators.layout import spread
 
 FALSE_DISCOVERY_RATE = 0.1
@@ -50,6 +50,8 @@ _HEX_RUN = "[0-9a-f]{24,}"
 _TOKEN = "[A-Za-z0-9+/_-]{20,}"
 _NOT_TESTED = f"^(?:[A-Za-z][a-z]*|[A-Z]*|{_ACCESS_KEY}|{_HEX_RUN})$"
 
+# The correlation of these two statistics in noise. What they have in common must count only once.
+_RUNS_WITH_SERIAL = -0.75
 # The deviation of an ordinary token, per root of its length: the mean, and how much tokens differ in it.
 _ORDINARY_DEVIATION = 0.8
 _ORDINARY_SPREAD = 0.12
@@ -89,9 +91,9 @@ def randomness_tests(token: Column) -> Column:
 
     def in_alphabet(alphabet: Column) -> Column:
         codes = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1)
-        return F.when(alphabet.isNotNull(), _let(codes, lambda known: _battery(token, alphabet, known)))
+        return F.when(alphabet.isNotNull(), let(codes, lambda known: _battery(token, alphabet, known)))
 
-    return _let(F.coalesce(*spelled_by), in_alphabet)
+    return let(F.coalesce(*spelled_by), in_alphabet)
 
 
 def _battery(token: Column, alphabet: Column, codes: Column) -> Column:
@@ -131,7 +133,8 @@ def _sum_of_squared_counts(codes: Column) -> Column:
 
 def _chance_of_ordinary(tests: Column, length: Column) -> Column:
     """The posterior of 'ordinary' against 'noise', at even prior odds."""
-    statistic = tests["classes"] + reduce(add, (tests[name] ** 2 for name in ("uniformity", "runs", "serial")))
+    beyond_runs = (tests["serial"] - _RUNS_WITH_SERIAL * tests["runs"]) ** 2 / (1 - _RUNS_WITH_SERIAL**2)
+    statistic = tests["classes"] + tests["uniformity"] ** 2 + tests["runs"] ** 2 + beyond_runs
     deviation = F.sqrt(2 * statistic) - F.sqrt(2 * (tests["class_freedom"] + 3) - 1)
     mean, variance = _ORDINARY_DEVIATION * F.sqrt(length), 1 + _ORDINARY_SPREAD**2 * length
     log_odds_of_noise = ((deviation - mean) ** 2 / variance - deviation**2 + F.log(variance)) / 2
@@ -143,7 +146,7 @@ def _discoveries(tokens: Column, rate: float) -> Column:
 
     def tested(token: Column) -> Column:
         length = token["end"] - token["start"]
-        chance = _let(randomness_tests(token["text"]), lambda tests: _chance_of_ordinary(tests, length))
+        chance = let(randomness_tests(token["text"]), lambda tests: _chance_of_ordinary(tests, length))
         return _record(chance=chance, start=token["start"], end=token["end"])
 
     def step(state: Column, token: Column) -> Column:
@@ -154,7 +157,7 @@ def _discoveries(tokens: Column, rate: float) -> Column:
         return F.slice(ranked, 1, F.aggregate(ranked, _record(taken=F.lit(0), ordinary=F.lit(0.0)), step)["taken"])
 
     results = F.transform(F.filter(tokens, lambda token: ~token["text"].rlike(_NOT_TESTED)), tested)
-    return _let(F.sort_array(F.filter(results, lambda token: token["chance"].isNotNull())), accepted)
+    return let(F.sort_array(F.filter(results, lambda token: token["chance"].isNotNull())), accepted)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -162,10 +165,10 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def placed(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.slice(F.split(text, pattern), 1, F.size(found))).otherwise(found)
-        ends = _let(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), _running_sums)
+        ends = let(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), _running_sums)
         return F.zip_with(found, ends, lambda match, end: _record(text=match, start=end - F.length(match), end=end))
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
 def _running_sums(numbers: Column) -> Column:
@@ -184,8 +187,3 @@ def _ranked(matches: Column, rank: int) -> Column:
 
 def _record(**fields: Column) -> Column:
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute the value once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]

@@ -1,14 +1,16 @@
 """Scoring toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-Terms are a text's words in lower case, and the stems of longer words. Only terms that the labels tie to
-toxicity are dimensions: over all terms, a text's neighbours share its topic or language, and a few insults
-do not move it. Their inverse frequencies come from the whole corpus.
+Terms are a text's words in lower case. Only those that the labels tie to toxicity are dimensions: over all
+words, a text's neighbours share its topic or language, and a few insults do not move it. The inverse
+frequencies come from the whole corpus.
 
 The nearest examples vote, each by the inverse of its distance. A logistic curve, fitted to the votes that
 the examples give one another, turns the share of toxic votes into a probability.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from keepline.llm.arrays import bounds_of, ranges, run_starts, slices, whole
 from keepline.llm.block_max import BlockMaxIndex
 from keepline.llm.frames import SLICE_BYTES, keyed_texts, map_column, settle, share
+from keepline.llm.shingles import shingles
 from keepline.operators.joins import attach
 from keepline.operators.layout import spread
 
@@ -26,11 +29,11 @@ NEIGHBOURS = 15
 MAX_EXAMPLES = 200_000
 MAX_POSTINGS = 2_000_000
 MAX_TERMS = 20_000
-STEM_LETTERS = 5
 
 _NOT_A_WORD = r"[^\pL\pM\pN]+"
 # Added to every distance, so that an identical example does not silence all others.
-_NEAREST_DISTANCE = 0.1
+_NEAREST_DISTANCE = 0.01
+_FAMILY_SHINGLE_WORDS = 4
 _VOTE_BINS = 100
 _EVIDENCE = "array<struct<example_id: bigint, toxic: int, similarity: double>>"
 
@@ -141,16 +144,11 @@ def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Arr
     split = pc.ascii_split_whitespace(texts.fill_null(""))
     chunks = split.flatten().dictionary_encode()
     parts = pc.split_pattern_regex(pc.utf8_lower(chunks.dictionary), _NOT_A_WORD)
-    words, owners = parts.flatten(), parts.value_parent_indices().to_numpy()
-    letters = pc.utf8_length(words).to_numpy()
-    stems = pc.utf8_slice_codeunits(words.filter(letters > STEM_LETTERS), 0, STEM_LETTERS)
-    found = pa.concat_arrays([words.filter(letters > 0), stems])
-    owners = np.append(owners[letters > 0], owners[letters > STEM_LETTERS])
-
-    known = found.unique() if known is None else known
-    terms = pc.index_in(found, known).fill_null(-1).to_numpy()
-    terms, owners = terms[terms >= 0], owners[terms >= 0]
-    terms, per_chunk = terms[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(parts))
+    words = parts.flatten()
+    known = words.filter(pc.not_equal(words, "")).unique() if known is None else known
+    terms = pc.index_in(words, known).fill_null(-1).to_numpy()
+    per_chunk = np.bincount(parts.value_parent_indices().to_numpy()[terms >= 0], minlength=len(parts))
+    terms = terms[terms >= 0]
     codes = chunks.indices.to_numpy()
     counting = np.flatnonzero(per_chunk[codes])
     codes, rows = codes[counting], split.value_parent_indices().to_numpy()[counting].astype(np.int64)
@@ -163,7 +161,7 @@ def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Arr
 def _document_counts(rows: DataFrame, known: pa.Array | None = None) -> DataFrame:
     """Per `term`: in how many `texts` it occurs, and the sum of their `toxic`."""
 
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, done = batch["toxic"].to_numpy(), 0
             for texts in slices(batch["text"], SLICE_BYTES):
@@ -178,7 +176,13 @@ def _document_counts(rows: DataFrame, known: pa.Array | None = None) -> DataFram
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that are more frequent in toxic examples, by a G-test at the level that one of all terms would pass."""
+    """The terms that are more frequent in toxic examples, by a G-test that one of all terms would pass by chance.
+
+    Near copies mostly share their smallest shingle hash, and then count once. Otherwise every rare word of
+    a much copied toxic text would seem telling.
+    """
+    family = F.array_min(shingles("text", _FAMILY_SHINGLE_WORDS, F.xxhash64)).alias("family")
+    examples = settle(examples.groupBy(family, "toxic").agg(F.max("text").alias("text")))
     size, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not n_toxic or n_toxic == size:
         return pa.array([], pa.string())
@@ -192,7 +196,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         return cell(toxic_texts, texts * rate) + cell(texts - toxic_texts, texts * (1 - rate))
 
     statistic = row(holders, toxic) + row(size - holders, n_toxic - toxic)
-    telling = counts.where((toxic > holders * rate) & (statistic > 2 * np.log(counts.count() + 1)))
+    by_chance = NormalDist().inv_cdf(1 / (counts.count() + 2)) ** 2
+    telling = counts.where((toxic > holders * rate) & (statistic > by_chance))
     chosen = telling.orderBy(statistic.desc(), "term").limit(max_terms).select("term").toArrow()
     return whole(chosen["term"]).sort()
 
