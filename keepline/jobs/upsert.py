@@ -23,7 +23,8 @@ def current_scores(spark: SparkSession, folder: str) -> KeyedTable:
 
 def settled_outcomes(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of each customer's outcome per month."""
-    return KeyedTable(spark, storage.join(folder, "settled_outcomes"), SETTLED_SCHEMA, combine_outcomes)
+    path = storage.join(folder, "settled_outcomes")
+    return KeyedTable(spark, path, SETTLED_SCHEMA, combine_outcomes, partition="outcome_month")
 
 
 def merge_scores(spark: SparkSession, deliveries: Iterable[DataFrame], folder: str) -> KeyedTable:

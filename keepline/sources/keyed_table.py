@@ -1,22 +1,37 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keepline.sources import storage
 from keepline.sources.tables import small_table
-from keepline.sources.versions import FULL, Versions
+from keepline.sources.versions import FULL, Version, Versions
 
 _CHANGES = "changes"
+_FOLDED = "folded"
+_MANIFEST = "manifest.json"
+_PARTITION = "partition"
+
+# A partition is rewritten only once its changes have this share of its size, so rewrites cost in proportion to them.
+_REWRITE_SHARE = 0.25
+
+# Per partition, the folders that hold its rows: perhaps a settled one first, and then the changes since.
+Manifest = dict[str, list[str]]
 
 
 class KeyedTable:
     """A stored table with one row per key, into which deliveries are merged.
 
-    `combine` is the merge rule: an aggregation that reduces any rows of the table's schema to one
-    per key. A merge stores only the delivery's own rows, so its cost does not grow with the table;
-    reading applies the rule. After `max_pending` such merges the table is written in full again.
-    A key whose combined row fails the condition `keep` is removed.
+    `combine` is the merge rule: an aggregation that reduces any rows of the table's schema to one per key.
+    A key whose combined row fails the condition `keep` is removed. `partition` is an expression of the key
+    with a bounded number of values, such as its month.
+
+    A merge stores only the delivery's own rows, and reading applies the rule. A partition with more than
+    `max_pending` such changes is compacted; no other is read or written. Readers can rely on the latest
+    `retained` versions. What this run wrote for earlier ones is deleted; `expired` lists what other runs left.
     """
 
     def __init__(
@@ -27,23 +42,27 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         keep: Column | str = "true",
         max_pending: int = 16,
+        partition: str = "'all'",
+        retained: int = 4,
     ) -> None:
         self._spark = spark
+        self._folder = storage.join(folder)
         self._versions = Versions(spark, folder)
         self._schema = schema
         self._combine = combine
         self._keep = keep
         self._max_pending = max_pending
+        self._partition = F.regexp_replace(F.concat_ws("", F.expr(partition)), r"[^\w-]|^$", "_").alias(_PARTITION)
+        self._retained = retained
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        full, pending = self._current_paths()
-        return self._settle(self._scan(full + pending)) if pending else self._scan(full)
+        return self._read(self._manifest().values(), lambda rows: rows)
 
-    def read_keys(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The part of the table that `choose` picks by key columns. Only that part is shuffled and combined."""
-        full, pending = self._current_paths()
-        return self._settle(choose(self._scan(full + pending))) if full or pending else self._scan([])
+    def read_keys(self, keys: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `choose` picks by key columns from the partitions of these keys. Only that is shuffled and combined."""
+        manifest, wanted = self._manifest(), keys.select(self._partition).distinct().collect()
+        return self._read((manifest[name] for (name,) in wanted if name in manifest), choose)
 
     def has_merged(self, delivery: int) -> bool:
         """Whether the delivery with this number is in the table."""
@@ -54,35 +73,79 @@ class KeyedTable:
         """Merge rows in, all or nothing. A numbered delivery is merged at most once."""
         if delivery is not None and self.has_merged(delivery):
             return
-        full, pending = self._current_paths()
-        if len(pending) < self._max_pending:
-            self._publish(changes, _CHANGES, delivery)
-        else:
-            self._publish(self._settle(self._scan(full + pending).unionByName(changes)), FULL, delivery)
+        manifest = self._manifest()
+        with self._versions.publish(_CHANGES, delivery) as path:
+            for name, written in self._write(changes, path, _CHANGES).items():
+                manifest[name] = [*manifest.get(name, []), *written]
+            due = [name for name, folders in manifest.items() if len(_pending(folders)) > self._max_pending]
+            heavy = [name for name in due if self._is_worth_rewriting(manifest[name])]
+            self._rewrite(manifest, heavy, path)
+            self._fold(manifest, [name for name in due if name not in heavy], path)
+            storage.write_json(self._spark, storage.join(path, _MANIFEST), manifest)
+        self._versions.discard_own(*self._in_use())
 
     def compact(self) -> None:
-        """Write the table in full now, so that reading it needs no aggregation."""
-        _, pending = self._current_paths()
-        if pending:
-            self._publish(self.read(), FULL, self._versions.latest().number)
-
-    def _settle(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows).where(self._keep)
-
-    def _current_paths(self) -> tuple[list[str], list[str]]:
-        """The last full version, if there is one, and the changes after it."""
-        pending = []
-        for version in self._versions.newest_first():
-            if version.kind == FULL:
-                return [version.path], pending
-            pending.append(version.path)
-        return [], pending
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _publish(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        with self._versions.publish(kind, number) as path:
-            rows.write.parquet(path)
+        """Rewrite every partition that has changes now, so that reading needs no aggregation."""
+        manifest = self._manifest()
+        if changed := [name for name, folders in manifest.items() if _pending(folders)]:
+            with self._versions.publish(FULL, self._versions.latest().number) as path:
+                self._rewrite(manifest, changed, path)
+                storage.write_json(self._spark, storage.join(path, _MANIFEST), manifest)
+            self._versions.discard_own(*self._in_use())
+
+    def expired(self) -> list[str]:
+        """The folders of versions that nothing refers to any more."""
+        needed = self._in_use()
+        paths = (version.path for version in self._versions.newest_first())
+        return [path for path in paths if not any(used.startswith(path) for used in needed)]
+
+    def _manifest(self, version: Version | None = None) -> Manifest:
+        version = version or self._versions.latest()
+        return storage.read_json(self._spark, storage.join(version.path, _MANIFEST)) if version else {}
+
+    def _in_use(self) -> set[str]:
+        versions = list(islice(self._versions.newest_first(), self._retained))
+        listed = (folder for version in versions for folders in self._manifest(version).values() for folder in folders)
+        return {storage.join(version.path, _MANIFEST) for version in versions} | set(self._paths(listed))
+
+    def _is_worth_rewriting(self, folders: list[str]) -> bool:
+        sizes = dict(zip(folders, (storage.size(self._spark, path) for path in self._paths(folders))))
+        return not self._max_pending or sum(map(sizes.get, _pending(folders))) >= _REWRITE_SHARE * sum(sizes.values())
+
+    def _rewrite(self, manifest: Manifest, names: list[str], path: str) -> None:
+        if names:
+            folders = [folder for name in names for folder in manifest.pop(name)]
+            manifest |= self._write(self._combine(self._scan(folders)).where(self._keep), path, FULL)
+
+    def _fold(self, manifest: Manifest, names: list[str], path: str) -> None:
+        """Combine the changes of these partitions with one another, and leave their settled rows alone."""
+        if names:
+            pending = {folder for name in names for folder in _pending(manifest[name])}
+            folded = self._write(self._combine(self._scan(pending)), path, _FOLDED)
+            for name in names:
+                manifest[name] = [*(folder for folder in manifest[name] if folder not in pending), *folded[name]]
+
+    def _read(self, partitions: Iterable[list[str]], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        settled, changed = [], []
+        for folders in partitions:
+            (changed if _pending(folders) else settled).extend(folders)
+        rows = choose(self._scan(settled)) if settled else self._scan([])
+        return self._combine(choose(self._scan(changed))).where(self._keep).unionByName(rows) if changed else rows
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if paths := self._paths(folders):
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        return small_table(self._spark, [], self._schema)
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [storage.join(self._folder, folder) for folder in folders]
+
+    def _write(self, rows: DataFrame, version_path: str, kind: str) -> Manifest:
+        path = storage.join(version_path, kind)
+        rows.select("*", self._partition).write.partitionBy(_PARTITION).parquet(path)
+        relative, names = path.removeprefix(f"{self._folder}/"), storage.names_descending(self._spark, path)
+        return {name.partition("=")[2]: [storage.join(relative, name)] for name in names if "=" in name}
+
+
+def _pending(folders: list[str]) -> list[str]:
+    return [folder for folder in folders if folder.split("/")[1] != FULL]

@@ -52,6 +52,18 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for paths that the caller has itself created in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder from last to first, fetched as they are needed; none if the folder does not exist."""
     file_system, location = _locate(spark, join(folder, "*"))

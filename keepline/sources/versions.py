@@ -1,6 +1,7 @@
 """Publishing an output all at once, so that a job that stops midway leaves the last one readable."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -11,6 +12,9 @@ from keepline.sources import storage
 
 FULL = "full"
 
+# Per folder, the names of the versions that this process has published there. No others are ever deleted.
+_OWN_VERSIONS: dict[str, set[str]] = defaultdict(set)
+
 
 class Version(NamedTuple):
     """One published folder."""
@@ -23,8 +27,8 @@ class Version(NamedTuple):
 class Versions:
     """Numbered folders of which readers see only those that have an empty marker file.
 
-    Nothing is renamed, overwritten or deleted, so this is safe on object stores and under readers
-    that are still running. It expects one writer at a time.
+    Nothing is renamed or overwritten, so this is safe on object stores and under readers that are still
+    running. It expects one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -51,3 +55,14 @@ class Versions:
         name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         yield storage.join(self._folder, name)
         storage.write_text(self._spark, storage.join(self._markers, name), "")
+        _OWN_VERSIONS[self._markers].add(name)
+
+    def discard_own(self, *needed: str) -> None:
+        """Delete the versions that this run published, except those that hold one of the needed paths."""
+        own = _OWN_VERSIONS[self._markers]
+        for name in sorted(own):
+            path = storage.join(self._folder, name)
+            if not any(used.startswith(path) for used in needed):
+                storage.remove(self._spark, path)
+                storage.remove(self._spark, storage.join(self._markers, name))
+                own.remove(name)

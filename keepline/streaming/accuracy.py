@@ -60,11 +60,11 @@ def merge_delivery(entries: DataFrame, delivery: int, folder: str) -> None:
     """
     spark = entries.sparkSession
     metrics = live_accuracy(spark, folder)
-    ledger = KeyedTable(spark, storage.join(folder, LEDGER), _LEDGER_SCHEMA, _sum_entries)
+    ledger = KeyedTable(spark, storage.join(folder, LEDGER), _LEDGER_SCHEMA, _sum_entries, partition="score_month")
     changes = materialize(_sum_entries(entries))
     if not metrics.has_merged(delivery):
         cases = changes.select(*CASE)
-        before = materialize(ledger.read_keys(lambda booked: attach(booked, cases, CASE, "left_semi")))
+        before = materialize(ledger.read_keys(cases, lambda booked: attach(booked, cases, CASE, "left_semi")))
         after = _sum_entries(before.unionByName(changes))
         metrics.merge(_sum_verdicts(_verdicts(after, +1).unionByName(_verdicts(before, -1))), delivery)
     ledger.merge(changes, delivery)

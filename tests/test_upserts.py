@@ -5,17 +5,23 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keepline.jobs import upsert
+from keepline.sources import versions
 from keepline.sources.keyed_table import KeyedTable
 from keepline.sources.tables import read_table
+from keepline.streaming import accuracy
 from tests.support import SQL, assert_matches_sql
 
 
-@pytest.fixture
-def totals(spark, tmp_path):
+def table_of_totals(spark, folder, **options):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
 
-    return KeyedTable(spark, str(tmp_path), "id bigint, amount bigint", add_up, keep="amount > 0", max_pending=2)
+    return KeyedTable(spark, str(folder), "id bigint, amount bigint", add_up, keep="amount > 0", **options)
+
+
+@pytest.fixture
+def totals(spark, tmp_path):
+    return table_of_totals(spark, tmp_path, max_pending=2)
 
 
 def amounts(spark, keys, amount):
@@ -52,3 +58,39 @@ def test_a_merge_that_fails_leaves_the_last_table_readable(spark, totals):
     assert totals.read().collect() == [(0, 5)]
     totals.merge(amounts(spark, 1, 1))
     assert totals.read().collect() == [(0, 6)]
+
+
+def test_deliveries_for_one_month_neither_read_nor_rewrite_the_others(spark, tmp_path):
+    def entries(*months):
+        tally = "'A' AS customer_id", "1L AS run_id", "1L AS said_leaves", "0L AS said_stays", "1 AS actual"
+        month = F.explode(F.lit([f"2025-0{number}-01" for number in months]).cast("array<date>")).alias("score_month")
+        rows = spark.range(1, numPartitions=1).select(month, *map(F.expr, tally))
+        return rows.withColumn("reported_at", F.col("score_month").cast("timestamp_ntz"))
+
+    accuracy.merge_delivery(entries(1, 2), 0, tmp_path)
+    (january,) = (tmp_path / accuracy.LEDGER).glob("*/*/*2025-01-01/*.parquet")
+    january.write_text("Damaged on purpose, so that reading it would fail.")
+    for delivery in range(1, 18):
+        accuracy.merge_delivery(entries(2), delivery, tmp_path)
+    assert [folder.name for folder in (tmp_path / accuracy.LEDGER).glob("*/full/*=*")] == ["partition=2025-02-01"]
+    assert sorted(row.num_predictions for row in accuracy.live_accuracy(spark, tmp_path).read().collect()) == [1, 18]
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, totals, tmp_path):
+    totals.merge(amounts(spark, 20_000, 1))
+    totals.compact()
+    for amount in (-1, -1, 1):
+        totals.merge(amounts(spark, 1, amount))
+    assert len(list(tmp_path.glob("*/full"))) == len(list(tmp_path.glob("*/folded"))) == 1
+    assert totals.read().count() == 19_999
+
+
+def test_old_versions_of_this_run_are_deleted_and_those_of_others_listed(spark, tmp_path):
+    table = table_of_totals(spark, tmp_path, max_pending=0, retained=2)
+    table.merge(amounts(spark, 1, 1))
+    (inherited,) = tmp_path.glob("0*")
+    versions._OWN_VERSIONS.clear()
+    for _ in range(4):
+        table.merge(amounts(spark, 1, 1))
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.glob("0*")) == [0, 3, 4]
+    assert table.expired() == [str(inherited)] and table.read().collect() == [(0, 5)]
