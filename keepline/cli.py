@@ -12,7 +12,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepline.jobs import balance, end_to_end, evaluate, features, ingest, monitor, predict, preprocess, retrain, train
+from keepline.jobs import (
+    balance,
+    campaign,
+    end_to_end,
+    evaluate,
+    features,
+    ingest,
+    monitor,
+    predict,
+    preprocess,
+    retrain,
+    train,
+)
 from keepline.jobs.inputs import FORMATS, read_customers
 from keepline.jobs.upsert import merge_outcomes, merge_scores
 from keepline.models import shapley
@@ -20,8 +32,9 @@ from keepline.models.store import ModelStore
 from keepline.operators.preparation import Preparation
 from keepline.operators.splitting import TEST, TRAIN
 from keepline.plans.catalog import QUERIES
+from keepline.plans.inputs import MODELS_SETTING
 from keepline.session import create_session
-from keepline.settings import DEFAULT_SETTINGS, FOREST, MODEL_NAMES, RunSettings
+from keepline.settings import CONTROL_PERCENT, DEFAULT_SETTINGS, FOREST, MODEL_NAMES, REST_DAYS, RunSettings
 from keepline.sources import storage
 from keepline.sources.csv_files import read_lines
 from keepline.sources.tables import read_as, stream_as, write_table
@@ -50,7 +63,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "outcomes": {"help": "the outcome reports"},
     "runs": {"help": "the table of past training runs"},
     "add": {"nargs": "+", "default": [], "help": "newer labelled customers to train on as well"},
-    "at": {"type": datetime.fromisoformat, "help": "time of the check, in UTC unless it names a zone"},
+    "at": {"type": datetime.fromisoformat, "help": "time of the check or start, in UTC unless it names a zone"},
+    "contacts": {"help": "the table of customers picked by earlier campaigns"},
+    "rest-days": {"type": int, "default": REST_DAYS, "help": "skip those picked this recently (default: %(default)s)"},
+    "control-percent": {"type": int, "default": CONTROL_PERCENT, "help": "share to hold out (default: %(default)s)"},
+    "threshold": {"type": float, "help": "the lowest probability at which a customer is predicted to leave"},
     "interval": {"help": "keep running and look for input this often, e.g. '1 minute' (default: catch up and stop)"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder of Parquet tables"},
@@ -183,6 +200,19 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
     predict.with_best_model(_customers(spark, args), _store(spark, args), args.output)
 
 
+@_command("tune-threshold", "input models output", "format")
+def _tune_threshold(spark: SparkSession, args: Namespace) -> dict:
+    """Save with the best model the threshold of highest F1 on labelled customers; scoring then decides by it."""
+    return {"threshold": predict.tune_threshold(_customers(spark, args), _store(spark, args))}
+
+
+@_command("set-threshold", "threshold models", "model")
+def _set_threshold(spark: SparkSession, args: Namespace) -> None:
+    """Save a threshold of your choice with a model, such as the most profitable one."""
+    store = _store(spark, args)
+    store.save_threshold(store.load(args.model), args.threshold)
+
+
 @_command("predict-csv", "input models output", "model")
 def _predict_csv(spark: SparkSession, args: Namespace) -> None:
     """Score CSV exports with one saved model."""
@@ -209,6 +239,15 @@ def _explain(spark: SparkSession, args: Namespace) -> None:
     write_table(shapley.explain(model, _customers(spark, args)), args.output, "explanations")
 
 
+@_command("campaign", "at predictions outcomes contacts output", "rest-days control-percent")
+def _campaign(spark: SparkSession, args: Namespace) -> dict:
+    """Plan and log a retention campaign with a control group."""
+    paths = {"prediction_log": args.predictions, "outcomes": args.outcomes, "retention_contacts": args.contacts}
+    tables = (read_as(spark, path, table) for table, path in paths.items())
+    plan = campaign.run(*tables, args.output, args.at, args.rest_days, args.control_percent)
+    return dict(plan.groupBy("decision").count().collect())
+
+
 @_command("monitor", "predictions outcomes runs output", "at")
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Log each model's monthly accuracy and raise alerts."""
@@ -280,9 +319,11 @@ def _stream_retention(spark: SparkSession, args: Namespace) -> None:
     risk.start_retention_list(predictions, args.output, args.interval).awaitTermination()
 
 
-@_command("query", "name data", "output")
+@_command("query", "name data", "output models")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query; show its first rows, or write all of them to OUTPUT/NAME."""
+    if args.models:
+        spark.conf.set(MODELS_SETTING, args.models)
     result = QUERIES[args.name](spark, args.data)
     if args.output:
         write_table(result, args.output, args.name)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from keepline.settings import SEED
 
 
-def seeded_digest(key: Column, seed: int = SEED) -> Column:
+def seeded_digest(key: Column, seed: int | str = SEED) -> Column:
     """The hex MD5 of '<seed>:<key>', which any SQL engine can reproduce."""
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
 
 
-def seeded_bucket(key: Column, buckets: int, seed: int = SEED) -> Column:
+def seeded_bucket(key: Column, buckets: int, seed: int | str = SEED) -> Column:
     """A number from 0 to `buckets` - 1, taken from the first 32 bits of the key's digest."""
     return (F.conv(F.substring(seeded_digest(key, seed), 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
 
@@ -29,3 +29,9 @@ def fingerprint(values: Sequence[Column | str], name: str = "_fingerprint") -> d
     Among a trillion different rows, the chance that any two share both is about 1 in 10**15.
     """
     return {f"{name}_{half}": F.xxhash64(F.lit(half), *values) for half in (1, 2)}
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a text that changes with the names of the columns and with any row, but not with their order."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.md5(F.concat_ws(",", F.lit(",".join(columns)), F.sum(row_hash.cast("decimal(28, 0)"))))

@@ -16,9 +16,9 @@ def is_binary(column: str) -> Column:
     return F.col(column).isin(0, 1)
 
 
-def decision(probability: Column) -> Column:
-    """1.0 where the customer is predicted to leave, else 0.0."""
-    return (probability > DECISION_THRESHOLD).cast("double")
+def decision(probability: Column, threshold: float | None = None) -> Column:
+    """1.0 where the customer is predicted to leave, else 0.0. A tuned threshold is the lowest score to flag."""
+    return (probability > DECISION_THRESHOLD if threshold is None else probability >= threshold).cast("double")
 
 
 def risk_level(probability: Column, include_bounds: bool = True) -> Column:

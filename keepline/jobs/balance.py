@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.vectors import with_dense_features
 from keepline.operators.balancing import ClassCounts, expand_copies, synthetic_rows, usable_vectors, with_copies
 from keepline.operators.ordering import with_rank
 from keepline.settings import SEED
@@ -33,7 +34,7 @@ def by_smote(vectors: DataFrame, folder: str, seed: int = SEED) -> DataFrame:
 
 def _identified(vectors: DataFrame) -> DataFrame:
     """The usable rows, each with its own row_id. A set without row ids, as stage 2 writes it, is numbered."""
-    rows = usable_vectors(vectors)
+    rows = with_dense_features(usable_vectors(vectors))
     if "row_id" not in rows.columns or not rows.where(F.col("row_id").isNull()).isEmpty():
         rows = materialize(with_rank(rows.select("features", "label"), "row_id", [F.xxhash64("features", "label")]))
     return rows.select("row_id", "features", "label")

@@ -4,12 +4,12 @@ import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepline.jobs.preprocess import read_cleaned
-from keepline.operators.features import NOT_FEATURES, feature_columns, with_derived_features
+from keepline.operators.features import chosen_columns, with_derived_features
 from keepline.operators.preparation import Preparation
-from keepline.operators.splitting import TEST, TRAIN, labelled, side, split_summary, with_split, with_stratified_split
-from keepline.schema import ddl
+from keepline.operators.splitting import TEST, TRAIN, labelled, side, with_split, with_stratified_split
 from keepline.session import side_by_side
 from keepline.settings import DEFAULT_SETTINGS, RunSettings
 from keepline.sources import storage
@@ -18,13 +18,7 @@ from keepline.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 REPORT = "features_report.json"
-SET_TYPES = {
-    "customer_id": "string",
-    "split_name": "string",
-    "features": "array<double>",
-    "label": "double",
-    "churn": "string",
-}
+SET_COLUMNS = ("customer_id", "split_name", "features", "label", "churn")
 
 
 def split_features(cleaned: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -37,40 +31,38 @@ def run(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTIN
     """Write both sets and the preparation fitted on train, which names every slot; write and return the report."""
     cleaned = read_cleaned(spark, folder)
     rows = split_features(cleaned, settings)
-    if unknown := set(settings.ignored_columns) - set(rows.columns):
-        raise ValueError(f"Cannot ignore columns that do not exist: {', '.join(sorted(unknown))}")
-    columns = feature_columns(rows, (*NOT_FEATURES, *settings.ignored_columns))
-    preparation, cleaned_records, splits = side_by_side(
-        spark,
-        lambda: Preparation.fit(side(rows, TRAIN), columns, settings.rules),
-        cleaned.count,
-        split_summary(rows).drop("customer_count").collect,
-    )
+    columns = chosen_columns(rows, settings)
+    preparation = Preparation.fit(side(rows, TRAIN), columns, settings.rules)
 
-    def write_set(name: str) -> None:
-        write_table(preparation.with_vectors(side(rows, name)).select(*SET_TYPES), folder, name)
+    def write_set(name: str) -> tuple[int, float | None]:
+        stored = write_table(preparation.with_vectors(side(rows, name)).select(*SET_COLUMNS), folder, name)
+        return stored.agg(F.count("*"), 100 * F.avg("label")).first()
 
-    side_by_side(spark, lambda: preparation.save(folder), lambda: write_set(TRAIN), lambda: write_set(TEST))
-    sizes = {split.split_name: split.row_count for split in splits}
+    (train_records, train_pct), (test_records, test_pct), cleaned_records, _ = side_by_side(
+        spark, lambda: write_set(TRAIN), lambda: write_set(TEST), cleaned.count, lambda: preparation.save(folder)
+    )
     report = {
-        "train_records": sizes.get(TRAIN, 0),
-        "test_records": sizes.get(TEST, 0),
-        "unlabelled_records": cleaned_records - sum(sizes.values()),
-        "churn_pct": {split.split_name: split.churn_pct for split in splits},
+        "train_records": train_records,
+        "test_records": test_records,
+        "unlabelled_records": cleaned_records - train_records - test_records,
+        "churn_pct": {TRAIN: train_pct, TEST: test_pct},
+        "numeric_features": columns.numeric,
+        "categorical_features": columns.categorical,
         "num_features": len(preparation.source_columns),
         "num_slots": preparation.width,
     }
+    log.info("Numeric features: %(numeric_features)s; categorical features: %(categorical_features)s", report)
     log.info("Prepared %(train_records)d train and %(test_records)d test rows; churn %(churn_pct)s", report)
     storage.write_json(spark, storage.join(folder, REPORT), report)
     return report
 
 
 def read_vectors(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """A set of vectors, whether this stage wrote it or it comes with row ids from elsewhere."""
-    return spark.read.schema(f"row_id bigint, {ddl(SET_TYPES)}").parquet(storage.require(spark, path, what))
+    """A set of vectors, whether this stage wrote it or it comes with row ids and dense arrays from elsewhere."""
+    return spark.read.parquet(storage.require(spark, path, what))
 
 
 def read_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Both sets that this stage left in the folder."""
     train, test = (read_vectors(spark, storage.join(folder, name), f"the {name} set") for name in (TRAIN, TEST))
-    return train.unionByName(test).select(*SET_TYPES)
+    return train.unionByName(test)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.jobs import ingest
-from keepline.operators.ingest import LINE_KEY, conform, header_columns
+from keepline.operators.ingest import LINE_KEY, conform, header_columns, with_further_columns
 from keepline.sources import storage
 from keepline.sources.csv_files import read_lines
 
@@ -11,7 +11,7 @@ FORMATS = ("parquet", "csv")
 
 
 def read_customers(spark: SparkSession, path: str, folder: str, file_format: str | None = None) -> DataFrame:
-    """The records at a path, with those subscriber columns and row keys that the files have.
+    """The records at a path, with the subscriber columns, row keys and further columns that the files have.
 
     Unless the format is given, a path whose last part contains '.csv' is CSV. Lines of CSV files
     that cannot be read are set aside in `folder`.
@@ -20,4 +20,4 @@ def read_customers(spark: SparkSession, path: str, folder: str, file_format: str
     if file_format == "parquet":
         return conform(spark.read.parquet(storage.require(spark, path, "the customers"), mergeSchema=True))
     lines = read_lines(spark, path)
-    return ingest.run(lines, folder).select(*LINE_KEY, *header_columns(lines))
+    return with_further_columns(ingest.run(lines, folder).select(*LINE_KEY, *header_columns(lines)), lines)

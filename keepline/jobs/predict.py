@@ -12,14 +12,18 @@ from keepline.functions.scores import risk_level
 from keepline.jobs import ingest
 from keepline.models.store import ModelStore
 from keepline.models.stored_logistic import StoredLogistic
-from keepline.operators.ingest import LINE_KEY
+from keepline.operators.curves import best_f1_points, score_points
+from keepline.operators.ingest import LINE_KEY, with_further_columns
 from keepline.operators.layout import spread
+from keepline.operators.preparation import Preparation
 from keepline.operators.requests import complete_requests
 from keepline.operators.risk import needs_retention
+from keepline.operators.splitting import labelled
 from keepline.schema import ID, TARGET
 from keepline.session import side_by_side
-from keepline.settings import FOREST, RETENTION_ACTIONS
+from keepline.settings import DECISION_THRESHOLD, FOREST, RETENTION_ACTIONS
 from keepline.sources.csv_files import write_csv
+from keepline.sources.scratch import materialize
 from keepline.sources.tables import small_table, write_partitions
 
 log = logging.getLogger(__name__)
@@ -51,9 +55,26 @@ def with_best_model(batch: DataFrame, store: ModelStore, folder: str) -> DataFra
     return write_csv(predictions, folder, PREDICTIONS)
 
 
+def tune_threshold(batch: DataFrame, store: ModelStore) -> float:
+    """Save with the best model the threshold that gives it the best F1 on the labelled customers, and return it.
+
+    Of equally good thresholds the highest wins. Without a leaver among the customers it is the default.
+    """
+    model = store.load(store.best_name())
+    # Choosing the rows first spares the others the scoring, and storing the scores keeps the model out of later tasks.
+    known = spread(batch.where(F.trim(TARGET).isin("Yes", "No")))
+    scored = materialize(labelled(model.score(known)).select("label", "score", "prediction"))
+    best = best_f1_points(score_points(scored, ()), ()).first()
+    threshold = best.threshold if best.tp else DECISION_THRESHOLD
+    log.info("Threshold %s gives %s an F1 of %s, against %s by default", threshold, model.name, best.f1, best.default_f1)
+    store.save_threshold(model, threshold)
+    return threshold
+
+
 def from_csv(lines: DataFrame, store: ModelStore, folder: str, name: str = FOREST) -> DataFrame:
     """Score the lines of CSV exports with one saved model; write the predictions as CSV and return them."""
     model, records = side_by_side(lines.sparkSession, lambda: store.load(name), lambda: ingest.run(lines, folder))
+    records = with_further_columns(records, lines, Preparation.load(lines.sparkSession, model.folder).source_columns)
     predictions = model.score(records).select(*LINE_KEY, ID, "prediction", F.col("score").alias("probability"))
     return write_csv(predictions, folder, PREDICTIONS)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from keepline.jobs.features import read_vectors
 from keepline.models import tuning
-from keepline.models.classifiers import TrainingSet, fit_classifier, held_out_scores, with_scores
+from keepline.models.classifiers import fit_classifier, held_out_scores, with_scores
 from keepline.models.importance import describe_top_slots
 from keepline.models.store import ModelStore
+from keepline.models.training_set import TrainingSet
 from keepline.operators.balancing import ClassCounts, usable_vectors
 from keepline.operators.curves import roc_points, score_points, summarize_points
 from keepline.operators.evaluation import metric_suite
@@ -52,7 +53,7 @@ def run(
     """
     train = read_vectors(spark, train_path, "the training set")
     test = usable_vectors(read_vectors(spark, test_path, "the test set"))
-    training = TrainingSet.of(train, settings.folds).shared_by(len(settings.models))
+    training = TrainingSet.of(train, settings.folds)
     if preparation and training.counts.total and preparation.width != training.width:
         raise ValueError(f"The preparation has {preparation.width} slots, but the vectors have {training.width}")
 

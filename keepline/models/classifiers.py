@@ -1,120 +1,47 @@
-"""Fitting and applying the three Spark ML classifiers."""
+"""Fitting and applying the three classifiers, which all end up as Spark ML models."""
 
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import Any
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.hashing import seeded_bucket
 from keepline.functions.scores import decision
-from keepline.operators.balancing import ClassCounts, usable_vectors, with_class_weights
-from keepline.schema import ID
-from keepline.settings import BOOSTED, FOLDS, FOREST, LOGISTIC, MODEL_PARAMS
+from keepline.functions.vectors import as_vector
+from keepline.models.training_set import TrainingSet
+from keepline.models.trees.export import to_spark_model
+from keepline.models.trees.growth import MAX_BINS, grow, recipe_for
+from keepline.settings import LOGISTIC, MODEL_PARAMS
 from keepline.sources.scratch import materialize
 
-_ESTIMATORS = {LOGISTIC: LogisticRegression, FOREST: RandomForestClassifier, BOOSTED: GBTClassifier}
-
-# Settings that change how a fit runs but not what it learns. Every task of a boosted fit carries all
-# the trees since the last checkpoint, so frequent checkpoints make it faster as well as safer.
-_EXECUTION_PARAMS = {
-    LOGISTIC: {"family": "binomial"},
-    FOREST: {"cacheNodeIds": True},
-    BOOSTED: {"checkpointInterval": 4},
-}
-
-# Below so many rows a task costs more to start than to run. A forest does far more work per row and pass.
-_MIN_ROWS_PER_TASK = {LOGISTIC: 25_000, FOREST: 400, BOOSTED: 25_000}
-_MAX_BYTES_PER_TASK = 128 * 2**20
-
-# Declaring both classes keeps the probability of trees two-valued even where the rows hold only one of them.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Usable vectors with `class_weight` and `fold`, stored once in a fixed order for any number of fits.
-
-    Forests and boosting draw rows by their position, so the fixed order is what makes a seeded fit
-    repeatable, also when a lost executor's share has to be read again.
-    """
-
-    rows: DataFrame
-    counts: ClassCounts
-    width: int
-    fits_at_once: int = 1
-
-    @classmethod
-    def of(cls, vectors: DataFrame, folds: int = FOLDS) -> "TrainingSet":
-        """From rows with a `features` array, a `label`, and a row_id or customer_id to draw folds by."""
-        usable = usable_vectors(vectors)
-        *sizes, width = usable.agg(*ClassCounts.aggregates(), F.max(F.size("features"))).first()
-        unplaced = cls(usable, ClassCounts(*sizes), width or 0)
-        keys = [F.col(key).cast("string") for key in ("row_id", ID) if key in vectors.columns]
-        fold = seeded_bucket(F.coalesce(*keys, F.xxhash64("features").cast("string")), folds)
-        placed = (
-            with_class_weights(usable, unplaced.counts)
-            .select("features", "label", "class_weight", fold.alias("fold"))
-            .repartition(unplaced.tasks_for(FOREST))
-            .sortWithinPartitions(F.xxhash64("features", "label", "fold"))
-            .withColumn("features", array_to_vector("features"))
-        )
-        return cls(materialize(placed), unplaced.counts, unplaced.width)
-
-    def shared_by(self, fits: int) -> "TrainingSet":
-        """The same set for so many fits at a time. Each keeps to its share of the cores, so none has to queue."""
-        return replace(self, fits_at_once=fits)
-
-    def tasks_for(self, name: str) -> int:
-        """How many tasks one pass of a fit should have."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism / self.fits_at_once
-        worthwhile = min(cores, self.counts.total / _MIN_ROWS_PER_TASK[name])
-        return math.ceil(max(1, worthwhile, self.counts.total * self.width * 8 / _MAX_BYTES_PER_TASK))
-
-    @cached_property
-    def rows_without_constants(self) -> DataFrame:
-        """The rows with constant slots set to 0.
-
-        With row weights, the variance of such a slot can come out as rounding noise rather than 0,
-        and a linear model that divides by it gets a meaningless coefficient.
-        """
-        low, high = self.rows.select(Summarizer.metrics("min", "max").summary(F.col("features"))).first()[0]
-        varies = low.toArray() < high.toArray()
-        if not low.toArray()[~varies].any():
-            return self.rows
-        mask = ElementwiseProduct(scalingVec=varies.astype(float), inputCol="unmasked", outputCol="features")
-        return mask.transform(self.rows.withColumnRenamed("features", "unmasked"))
-
 
 def fit_classifier(name: str, training: TrainingSet, **overrides: Any) -> Model:
     """Fit one of the named classifiers with its usual settings, except for the Spark ML parameters given."""
     if not training.counts.total:
         raise ValueError(f"Cannot fit {name}: no training row has a 0/1 label and a complete vector")
-    params = {**MODEL_PARAMS[name], **_EXECUTION_PARAMS[name], **overrides}
-    rows = training.rows_without_constants if name == LOGISTIC else training.rows.withMetadata("label", _TWO_CLASSES)
-    estimator = _ESTIMATORS[name](**{param: value for param, value in params.items() if value is not None})
-    return estimator.fit(rows.coalesce(training.tasks_for(name)))
+    params = {**MODEL_PARAMS[name], **overrides}
+    if name == LOGISTIC:
+        given = {param: value for param, value in params.items() if value is not None}
+        return LogisticRegression(family="binomial", **given).fit(training.rows_without_constants)
+    recipe = recipe_for(name, params, training.width)
+    (trees,) = grow(training, [recipe], params.get("maxBins", MAX_BINS))
+    return to_spark_model(training.rows.sparkSession, recipe, trees, training.width)
 
 
-def with_scores(classifier: Model, rows: DataFrame) -> DataFrame:
-    """Add `score`, the probability of leaving, and the 0/1 `prediction` to rows with a `features` array."""
+def with_scores(classifier: Model, rows: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Add `score`, the probability of leaving, and the 0/1 `prediction` to rows with `features`."""
     columns = {
         classifier.featuresCol: "_vector",
         classifier.probabilityCol: "_probabilities",
         classifier.rawPredictionCol: "",
         classifier.predictionCol: "",
     }
-    scored = classifier.transform(rows.withColumn("_vector", array_to_vector("features")), columns)
-    scored = scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias("score"))
-    return scored.withColumn("prediction", decision(F.col("score")))
+    scored = classifier.transform(rows.withColumn("_vector", as_vector(rows)), columns)
+    scored = scored.withColumn("score", vector_to_array("_probabilities")[1]).drop("_vector", "_probabilities")
+    return scored.withColumn("prediction", decision(F.col("score"), threshold))
 
 
 def held_out_scores(classifiers: Mapping[str, Model], test: DataFrame) -> DataFrame:

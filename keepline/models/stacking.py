@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions.scores import decision
-from keepline.models.classifiers import TrainingSet, fit_classifier, with_scores
+from keepline.models.classifiers import fit_classifier, with_scores
+from keepline.models.training_set import TrainingSet
 from keepline.operators.splitting import TEST, TRAIN, side, with_split
 from keepline.schema import ID
 from keepline.settings import LOGISTIC, MODEL_NAMES
 from keepline.sources.scratch import materialize
 
-# A forest can answer exactly 0 or 1, which has no finite log odds.
-_LEAST_DOUBT = 0.005
+# A forest can answer exactly 0 or 1, which has no finite log odds. So every score is moved this share of the
+# way to its model's mean. That keeps the order of the scores, at whatever scale they lie.
+_SHRINKAGE = 0.01
 
 
 def scores_per_customer(scored: DataFrame) -> DataFrame:
@@ -32,7 +34,8 @@ def stack(scored: DataFrame) -> DataFrame:
     Without both classes to learn from, the blend is the plain mean.
     """
     customers = materialize(with_split(scores_per_customer(scored)))
-    customers = customers.withColumn("features", F.array(*(_log_odds(F.col(name)) for name in MODEL_NAMES)))
+    means = side(customers, TRAIN).agg(*map(F.avg, MODEL_NAMES)).first()
+    customers = customers.withColumn("features", F.array(*map(_log_odds, MODEL_NAMES, means)))
     training, held_out = TrainingSet.of(side(customers, TRAIN)), side(customers, TEST)
     if training.counts.has_both:
         blended = with_scores(fit_classifier(LOGISTIC, training, weightCol=None), held_out)
@@ -42,6 +45,6 @@ def stack(scored: DataFrame) -> DataFrame:
     return blended.select(ID, "label", score.alias("stacked_score"), decision(score).alias("prediction"))
 
 
-def _log_odds(probability: Column) -> Column:
-    bounded = F.least(F.greatest(probability, F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
-    return F.log(bounded / (1 - bounded))
+def _log_odds(score: str, mean: float | None) -> Column:
+    centre = mean if mean and mean < 1 else 0.5
+    return F.log(F.col(score) + _SHRINKAGE * centre) - F.log(1 - F.col(score) + _SHRINKAGE * (1 - centre))

@@ -9,7 +9,6 @@ from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.models.classifiers import with_scores
-from keepline.operators.features import scoring_features
 from keepline.operators.preparation import Preparation
 from keepline.settings import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES
 from keepline.sources import storage
@@ -22,15 +21,17 @@ _MODEL_CLASSES = {
 }
 _CLASSIFIER = "classifier"
 _METADATA = "metadata.json"
+_THRESHOLDS = "thresholds"
 
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A classifier as loaded from one saved version."""
+    """A classifier as loaded from one saved version, with the threshold that was tuned for it, if any."""
 
     name: str
     classifier: Model
     folder: str
+    threshold: float | None = None
 
     @property
     def classifier_path(self) -> str:
@@ -39,8 +40,8 @@ class SavedModel:
 
     def score(self, raw: DataFrame) -> DataFrame:
         """Clean, prepare and score raw customers, in a batch or a stream. Nothing is fitted on them."""
-        preparation = Preparation.load(raw.sparkSession, self.folder)
-        return with_scores(self.classifier, preparation.with_vectors(scoring_features(raw, preparation.rules)))
+        prepared = Preparation.load(raw.sparkSession, self.folder).prepare(raw)
+        return with_scores(self.classifier, prepared, self.threshold)
 
 
 class ModelStore:
@@ -48,10 +49,12 @@ class ModelStore:
 
     A save replaces the earlier model only once all its parts are written. So a scoring job never
     meets a new classifier with an old preparation, and a failed save leaves the earlier model in use.
+    Without `use_thresholds`, models decide at 0.5 even where a threshold has been saved with them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, use_thresholds: bool = True) -> None:
         self._spark = spark
+        self._use_thresholds = use_thresholds
         self.folder = str(folder)
 
     def save(
@@ -64,6 +67,13 @@ class ModelStore:
                 preparation.save(path)
             storage.write_json(self._spark, storage.join(path, _METADATA), {"model_name": name, **metadata})
 
+    def save_threshold(self, model: SavedModel, threshold: float) -> None:
+        """Make this version of a model flag scores from the threshold up. A later version starts without one."""
+        if not 0 <= threshold <= 1:
+            raise ValueError(f"A threshold must lie between 0 and 1, not at {threshold}")
+        with Versions(self._spark, storage.join(model.folder, _THRESHOLDS)).publish() as path:
+            storage.write_json(self._spark, path, threshold)
+
     def has(self, name: str) -> bool:
         """Whether a model of this name has been saved."""
         return self._versions(name).latest() is not None
@@ -71,7 +81,9 @@ class ModelStore:
     def load(self, name: str) -> SavedModel:
         """The current model of this name."""
         folder = self._current(name)
-        return SavedModel(name, _MODEL_CLASSES[name].load(storage.join(folder, _CLASSIFIER)), folder)
+        tuned = Versions(self._spark, storage.join(folder, _THRESHOLDS)).latest() if self._use_thresholds else None
+        threshold = storage.read_json(self._spark, tuned.path) if tuned else None
+        return SavedModel(name, _MODEL_CLASSES[name].load(storage.join(folder, _CLASSIFIER)), folder, threshold)
 
     def metadata(self, name: str) -> dict[str, Any]:
         """What training recorded about the current model of this name."""

@@ -1,35 +1,30 @@
-"""Grid search by cross-validation.
+"""Grid search by cross-validation. Folds that lack a class are left out rather than counted as 0.
 
-Spark's CrossValidator fits every grid point in every fold. But the first 50 trees of an ensemble of
-150 are themselves the ensemble of 50, so here only the largest size is fitted and the smaller ones
-are cut from it: a third of the fits. Folds that lack a class are left out rather than counted as 0.
+All folds and grid points share their passes over the rows. A tree's draws depend on its number, not on how many
+trees there are, so the first trees of an ensemble are exactly the smaller ensemble. Likewise the top levels
+of a forest are the shallower forest. Only the largest are therefore grown, and the others are cut from them.
 """
 
 import itertools
 import statistics
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.ml import Model
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.models.classifiers import TrainingSet, fit_classifier
+from keepline.models import logistic_grid
+from keepline.models.classifiers import fit_classifier
+from keepline.models.training_set import TrainingSet
+from keepline.models.trees.growth import MAX_BINS, Ensemble, grow, held_out_scores, recipe_for
+from keepline.models.trees.levels import Recipe, cut_back
 from keepline.operators.balancing import ClassCounts
-from keepline.session import in_parallel
-from keepline.settings import BOOSTED, FOREST, LOGISTIC, TUNING_GRIDS
+from keepline.operators.curves import exact_areas
+from keepline.settings import LOGISTIC, MODEL_PARAMS, TUNING_GRIDS
 
 Grid = Mapping[str, Sequence]
 
-_SIZE_PARAM = {FOREST: "numTrees", BOOSTED: "maxIter"}
-_FITS_AT_ONCE = {LOGISTIC: 8, FOREST: 5, BOOSTED: 12}
-
-# A trial needs only the order of the scores, which settles in under half the passes that the coefficients take.
-_TRIAL_PARAMS = {LOGISTIC: {"tol": 1e-4}}
-
 
 class Trial(NamedTuple):
     """One grid point and its area under the ROC curve, averaged over the folds."""
@@ -41,33 +36,14 @@ class Trial(NamedTuple):
 def cross_validate(name: str, training: TrainingSet, grid: Grid | None = None, **fixed: Any) -> list[Trial]:
     """Try every point of the grid, by default the classifier's usual one, and return them in its order."""
     grid = grid or TUNING_GRIDS[name]
-    spark = training.rows.sparkSession
     points = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
-    size_param = _SIZE_PARAM.get(name)
-    largest = {size_param: max(grid[size_param])} if size_param in grid else {}
-    served_by = defaultdict(list)
-    for index, point in enumerate(points):
-        served_by[points.index({**point, **largest})].append(index)
-    folds = _training_folds(training.shared_by(_FITS_AT_ONCE[name]))
-
-    def fit_and_measure(task: tuple[int, int]) -> dict[int, float]:
-        fitted, fold = task
-        params = _TRIAL_PARAMS.get(name, {}) | fixed | points[fitted]
-        model = fit_classifier(name, folds[fold], **params)
-        held_out = training.rows.where(F.col("fold") == fold).coalesce(training.tasks_for(LOGISTIC))
-        evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
-        areas = {}
-        for index in served_by[fitted]:
-            sized = model if index == fitted else first_trees(spark, name, model, points[index][size_param])
-            areas[index] = evaluator.evaluate(sized.transform(held_out))
-        return areas
-
-    # Later grid points are the deeper, slower ones, and starting them first keeps all threads busy to the end.
-    measured = in_parallel(spark, fit_and_measure, itertools.product(reversed(served_by), folds), _FITS_AT_ONCE[name])
-    return [
-        Trial(point, statistics.fmean(areas[index] for areas in measured if index in areas) if folds else None)
-        for index, point in enumerate(points)
-    ]
+    folds = _measurable_folds(training)
+    if not folds:
+        return [Trial(point, None) for point in points]
+    fits = [(MODEL_PARAMS[name] | fixed | point, fold) for point in points for fold in folds]
+    areas = _logistic_areas(training, fits) if name == LOGISTIC else _tree_areas(name, training, fits)
+    in_order = (area for _, area in sorted(areas.items()))
+    return [Trial(point, statistics.fmean(itertools.islice(in_order, len(folds)))) for point in points]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
@@ -83,21 +59,43 @@ def tune(name: str, training: TrainingSet, grid: Grid | None = None, **fixed: An
     return fit_classifier(name, training, **(fixed | (best.params if best else {}))), trials
 
 
-def _training_folds(training: TrainingSet) -> dict[int, TrainingSet]:
-    """For each fold that can be measured, the rows of all the other folds."""
-    folds = {}
-    for fold, stayers, leavers in sorted(training.rows.groupBy("fold").agg(*ClassCounts.aggregates()).collect()):
-        others = ClassCounts(training.counts.stayers - stayers, training.counts.leavers - leavers)
-        if stayers and leavers and others.total:
-            folds[fold] = replace(training, rows=training.rows.where(F.col("fold") != fold), counts=others)
-    return folds
-
-
-def first_trees(spark: SparkSession, name: str, model: Model, count: int) -> Model:
-    """The ensemble of a model's first trees. Only Spark ML's Java classes have a constructor for this."""
-    java, whole = spark._jvm, model._java_obj
-    parts = [whole.trees()[:count]]
-    if name == BOOSTED:
-        parts.append(whole.treeWeights()[:count])
-    constructor = getattr(java.org.apache.spark.ml.classification, type(model).__name__)
-    return type(model)(constructor(model.uid, *parts, model.numFeatures, model.numClasses))
+def grow_nested(training: TrainingSet, recipes: Sequence[Recipe], max_bins: int = MAX_BINS) -> list[Ensemble]:
+    """The same as `grow`, but ensembles that lie within a larger one are cut from it."""
+
+    def family(recipe: Recipe) -> Recipe:
+        return recipe._replace(trees=0, depth=recipe.depth if recipe.step else 0)
+
+    largest = {}
+    for recipe in recipes:
+        known = largest.get(family(recipe), recipe)
+        trees, depth = max(known.trees, recipe.trees), max(known.depth, recipe.depth)
+        largest[family(recipe)] = known._replace(trees=trees, depth=depth)
+    grown = dict(zip(largest, grow(training, list(largest.values()), max_bins)))
+    depths = {(family(recipe), recipe.depth) for recipe in recipes}
+    cut = {(kind, depth): [cut_back(tree, depth) for tree in grown[kind]] for kind, depth in depths}
+    return [cut[family(recipe), recipe.depth][: recipe.trees] for recipe in recipes]
+
+
+def _measurable_folds(training: TrainingSet) -> list[int]:
+    """The folds that hold both classes, and not all the rows."""
+    sizes = sorted(training.rows.groupBy("fold").agg(*ClassCounts.aggregates()).collect())
+    return [fold for fold, *classes in sizes if min(classes) and sum(classes) < training.counts.total]
+
+
+def _logistic_areas(training: TrainingSet, fits: list[tuple[dict, int]]) -> dict[int, float]:
+    models = logistic_grid.fit_all(training, fits)
+    return _areas(logistic_grid.held_out_scores(training, [fold for _, fold in fits], models))
+
+
+def _tree_areas(name: str, training: TrainingSet, fits: list[tuple[dict, int]]) -> dict[int, float]:
+    areas = {}
+    for max_bins in {params.get("maxBins", MAX_BINS) for params, _ in fits}:
+        alike = [at for at, (params, _) in enumerate(fits) if params.get("maxBins", MAX_BINS) == max_bins]
+        recipes = [recipe_for(name, fits[at][0], training.width, fits[at][1]) for at in alike]
+        scored = held_out_scores(training, recipes, grow_nested(training, recipes, max_bins))
+        areas |= {alike[number]: area for number, area in _areas(scored).items()}
+    return areas
+
+
+def _areas(scored: DataFrame) -> dict[int, float]:
+    return dict(exact_areas(scored.withColumn("prediction", F.lit(0.0)), ["fit"]).select("fit", "auc_roc").collect())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.hashing import seeded_uniform
 from keepline.functions.scores import is_binary
+from keepline.functions.vectors import stored_values
 from keepline.operators.joins import attach
 from keepline.operators.layout import repeat_rows
 from keepline.operators.neighbours import nearest_neighbours
@@ -56,7 +57,7 @@ class ClassCounts(NamedTuple):
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """The rows with a 0/1 label and no null or NaN slot."""
     # array_contains gives null, not false, for an array that holds a null, so this excludes both.
-    return vectors.where(is_binary("label") & ~F.array_contains("features", math.nan))
+    return vectors.where(is_binary("label") & ~F.array_contains(stored_values(vectors), math.nan))
 
 
 def with_class_weights(rows: DataFrame, counts: ClassCounts) -> DataFrame:
@@ -97,7 +98,7 @@ def synthetic_rows(rows: DataFrame, counts: ClassCounts, neighbours: int = 5, se
         return small_table(rows.sparkSession, [], SYNTHETIC_SCHEMA)
     rare = rows.where(F.col("label") == counts.rarer_label).select("row_id", "label", "features")
     bases = with_copies(rare, counts, seed).withColumn("copies", F.col("copies") - 1)
-    nearest = materialize(nearest_neighbours(rare, min(counts), neighbours))
+    nearest = materialize(nearest_neighbours(rare, min(counts), neighbours, seed=seed).neighbours)
     draws = expand_copies(bases.join(nearest, "row_id"), counts)
 
     draw_key = (F.col("row_id"), F.col("copy_no"))

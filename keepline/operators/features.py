@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from keepline.operators.cleaning import ORIGIN_COLUMNS, clean_records, with_subscriber_columns
 from keepline.schema import CLEAN_TYPES, ID, TARGET
-from keepline.settings import DEFAULT_FEATURE_RULES, FeatureRules
+from keepline.settings import DEFAULT_FEATURE_RULES, FeatureRules, RunSettings
 
 # The columns that each stand for one service, and the values that mean the customer has it.
 SERVICE_COLUMNS = (
@@ -85,3 +85,26 @@ def feature_columns(rows: DataFrame, exclude: Sequence[str] = NOT_FEATURES) -> F
         else:
             found.unusable.append(field.name)
     return found
+
+
+def chosen_columns(rows: DataFrame, settings: RunSettings) -> FeatureColumns:
+    """The features that a run's settings ask for, in the order of the columns."""
+    lists = settings.feature_columns, settings.numeric_columns, settings.categorical_columns
+    named = {column for listed in lists for column in listed or ()}
+    if unknown := {*named, *settings.ignored_columns} - set(rows.columns):
+        raise ValueError(f"The settings name columns that do not exist: {', '.join(sorted(unknown))}")
+    if forbidden := named & set(NOT_FEATURES):
+        raise ValueError(f"Keys and the target cannot be features: {', '.join(sorted(forbidden))}")
+    allowed = set(rows.columns if settings.feature_columns is None else settings.feature_columns)
+    allowed -= {*NOT_FEATURES, *settings.ignored_columns}
+    given_a_kind = {*(settings.numeric_columns or ()), *(settings.categorical_columns or ())}
+    by_type = feature_columns(rows, [column for column in rows.columns if column not in allowed - given_a_kind])
+
+    def of_kind(listed: Sequence[str] | None, detected: Sequence[str]) -> Sequence[str]:
+        return detected if listed is None else [column for column in rows.columns if column in allowed & set(listed)]
+
+    numeric = of_kind(settings.numeric_columns, by_type.numeric)
+    categorical = of_kind(settings.categorical_columns, by_type.categorical)
+    if not numeric and not categorical:
+        raise ValueError("The settings leave no column as a feature")
+    return FeatureColumns(numeric, categorical, by_type.unusable)

@@ -5,14 +5,20 @@ These steps take rows of file_name, line_no and line_text, and join each line to
 so a file of any size is parsed by many tasks.
 """
 
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from keepline.functions.parsing import ASCII_WHITE_SPACE, csv_fields, parse_decimal, parse_integer, quotes_are_closed
-from keepline.operators.cleaning import clean_records
+from keepline.operators.cleaning import ORIGIN_COLUMNS, clean_records
 from keepline.operators.joins import attach
 from keepline.operators.layout import computed_once, fenced, spread
 from keepline.schema import BATCH_TYPES, ID, RAW_TYPES, SUBSCRIBER_COLUMNS, TARGET
+from keepline.sources.scratch import materialize
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -25,14 +31,56 @@ def _header_key(name: Column) -> Column:
 
 
 def conform(rows: DataFrame) -> DataFrame:
-    """The subscriber columns and row keys of a table from elsewhere, under their own names and types.
+    """A table from elsewhere, with the subscriber columns and row keys under their own names and types.
 
     Names match as in CSV headers, ignoring case and underscores. A value that does not fit its type becomes null.
+    Further columns of plain types follow, named in snake case.
     """
     given = {column.replace("_", "").lower(): column for column in rows.columns}
     sources = {column: given.get(column.replace("_", "")) for column in BATCH_TYPES}
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     return rows.select(
-        *(F.col(source).try_cast(BATCH_TYPES[column]).alias(column) for column, source in sources.items() if source)
+        *(F.col(source).try_cast(BATCH_TYPES[column]).alias(column) for column, source in sources.items() if source),
+        *(F.col(f"`{names[0]}`").alias(column) for column, names in _further_names(plain).items()),
+    )
+
+
+def _further_names(names: Iterable[str]) -> dict[str, list[str]]:
+    """The spellings of each column that is neither a subscriber column, a row key nor unnamed."""
+    known = {column.replace("_", "") for column in (*SUBSCRIBER_COLUMNS, *ORIGIN_COLUMNS, "")}
+    spellings = defaultdict(list)
+    for name in names:
+        column = re.sub(r"\W+|(?<=[a-z0-9])(?=[A-Z])", "_", name).strip("_").lower()
+        if column.replace("_", "") not in known:
+            spellings[column].append(name)
+    return spellings
+
+
+def with_further_columns(records: DataFrame, lines: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """Add to accepted records the other columns of their files, or the wanted ones, each in its narrowest type."""
+    headers = file_headers(lines).select("file_name", "names")
+    spellings = _further_names(sorted(name for (name,) in headers.select(F.explode("names")).distinct().collect()))
+    texts = []
+    for column, names in spellings.items():
+        if wanted is None or column in wanted:
+            position = F.array_max(F.array(*(F.array_position("names", name) for name in names))).cast("int")
+            texts.append(F.nullif(F.trim(F.get("fields", position - 1)), F.lit("")).alias(column))
+    if not texts:
+        return records
+    further = attach(_split_lines(lines), headers, ["file_name"]).select(*LINE_KEY, *texts)
+    joined, columns = materialize(records.join(further, list(LINE_KEY))), further.columns[len(LINE_KEY) :]
+    widest = joined.agg(*(F.max(_narrowest_type(F.col(column))) for column in columns)).first()
+    types = (INFERRED_TYPES[-1 if rank is None else rank] for rank in widest)
+    return joined.withColumns({column: F.col(column).try_cast(kind) for column, kind in zip(columns, types)})
+
+
+def _narrowest_type(value: Column) -> Column:
+    """The position in `INFERRED_TYPES` of the first type that fits the text; null if that is null."""
+    return (
+        F.when(parse_integer(value, "int").isNotNull(), 0)
+        .when(parse_integer(value, "bigint").isNotNull(), 1)
+        .when(parse_decimal(F.btrim(value, F.lit(ASCII_WHITE_SPACE))).isNotNull(), 2)
+        .when(value.isNotNull(), 3)
     )
 
 
@@ -123,19 +171,13 @@ def clean_own_columns(parsed: DataFrame) -> DataFrame:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header column: the narrowest type that fits all its values, and its role in a model."""
     value = F.col("value")
-    narrowest = (
-        F.when(parse_integer(value, "int").isNotNull(), 0)
-        .when(parse_integer(value, "bigint").isNotNull(), 1)
-        .when(parse_decimal(F.btrim(value, F.lit(ASCII_WHITE_SPACE))).isNotNull(), 2)
-        .otherwise(3)
-    )
     observed = (
         _split_lines(lines)
         .where(F.col("reason").isNull())
         .select("file_name", F.posexplode("fields").alias("index", "value"))
         .where(value != "")
         .groupBy("file_name", "index")
-        .agg(F.count("*").alias("filled_values"), F.max(narrowest).alias("widest"))
+        .agg(F.count("*").alias("filled_values"), F.max(_narrowest_type(value)).alias("widest"))
     )
     key = _header_key(F.col("column_name"))
     inferred = F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "widest"), F.lit("string"))

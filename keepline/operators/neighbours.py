@@ -1,180 +1,179 @@
-"""An exact k-nearest-neighbour self-join that does not compare every row with every other.
+"""A k-nearest-neighbour self-join whose work per row hardly grows with the number of rows.
 
-1. Rows are sorted along a Z-order curve and cut into blocks of bounded size, so near rows mostly
-   share a block and no block is large, even where a third of the rows are the same point.
-2. Each row finds its k nearest within its own block. The farthest of them sets its `reach`.
-3. A row then visits just those other blocks whose bounding box lies within its reach. Boxes are
-   nested, so a row is tested against few of them, and they are joined, never broadcast.
+1. Random-projection trees cut the rows into leaves of bounded size, even where a third of the rows are the
+   same point, and each row is compared with the others in its leaves.
+2. A neighbour's neighbour is likely a neighbour, so each row introduces those around it to one another
+   (Dong, Charikar and Li, 2011).
 
-One-hot slots make the boxes tight: rows that differ in a category are far apart.
+The two steps alternate until a sample of rows, whose true neighbours are found by a scan, shows that
+enough of them have been found. Rows that fit one leaf are simply all compared.
 """
 
+import itertools
+import logging
 import sys
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from keepline.operators.joins import attach
-from keepline.operators.layout import shuffle_partitions
+from keepline.operators.layout import shuffle_partitions, spread
 from keepline.operators.ordering import with_rank
+from keepline.settings import SEED
 from keepline.sources.scratch import materialize
 
-BLOCK_ROWS = 1024
-BOXES_PER_PARENT = 128
-VISITORS_PER_TASK = 4096
+log = logging.getLogger(__name__)
 
-_CURVE_BITS = 8
+TARGET_RECALL = 0.95
+LEAF_ROWS = 512
+PROBES = 500
+
+_TREES_PER_STEP = 4
+_INTRODUCTIONS_PER_FOREST = 3
+_TREE_DEPTH = 96
+# More neighbours are kept than are asked for, since the search spreads through them.
+_SPARE_NEIGHBOURS = 20
+_HOSTS_PER_TASK = 1024
 _PAIR_SCHEMA = "row_id bigint, neighbour bigint, distance double"
-_BOX_SCHEMA = "box bigint, low array<double>, high array<double>"
 
 # The functions below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def nearest_neighbours(
-    points: DataFrame, size: int, k: int, block_rows: int = BLOCK_ROWS, fan_out: int = BOXES_PER_PARENT
-) -> DataFrame:
-    """Per `row_id` of `size` points: the array `neighbours` of its k nearest other rows, nearest first."""
-    points = points.select("row_id", "features")
-    blocks = max(1, size // max(block_rows, k + 1))
-    placed = materialize(_cut_into_blocks(points, size, blocks, k + 1))
-    pairs = _grouped(placed, "block").applyInPandas(lambda block: _closest(k, block, block), _PAIR_SCHEMA)
-    if blocks > 1:
-        pairs = materialize(pairs)
-        reach = pairs.groupBy("row_id").agg(F.max("distance").alias("reach")).where(F.col("reach") > 0)
-        searchers = materialize(placed.join(reach, "row_id"))
-        visits = searchers.select("row_id", F.lit(0).cast("bigint").alias("box"))
-        for boxes in _box_levels(placed, blocks, fan_out):
-            children = boxes.withColumns({"child": F.col("box"), "box": _parent(fan_out)})
-            visits = materialize(_visit(searchers, visits, children, _boxes_in_reach, "row_id bigint, box bigint"))
-        hosts = placed.withColumnRenamed("block", "box")
-        pairs = pairs.unionByName(_visit(searchers, visits, hosts, partial(_closest_elsewhere, k), _PAIR_SCHEMA))
-
-    place = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour"))
-    nearest = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))["neighbour"]
-    closest = pairs.withColumn("place", place).where(F.col("place") <= k)
-    return closest.groupBy("row_id").agg(nearest.alias("neighbours"))
-
-
-def _cut_into_blocks(points: DataFrame, size: int, blocks: int, least_rows: int) -> DataFrame:
-    """Divide the curve into equal stretches, and end a block at the widest jump in each but the last.
-
-    A block that spanned such a jump would have a loose box, and several times the visitors.
-    """
-    if blocks == 1:
-        return points.withColumn("block", F.lit(0).cast("bigint"))
-    length, stretch, place = size // blocks, F.col("stretch"), F.col("place")
-    own_stretch = Window.partitionBy("stretch")
-    jump = F.zip_with("curve", "previous", lambda word, previous: word.bitwiseXOR(previous))
-    may_cut = (place > stretch * length + least_rows) & (stretch < blocks - 1)
-    cut = F.max(F.when(may_cut, F.struct(jump, place))).over(own_stretch)["place"]
-    return (
-        with_rank(points.withColumn("curve", _curve_position(points)), "place", ["curve", "row_id"])
-        .withColumn("stretch", F.least(F.expr(f"(place - 1) div {length}"), F.lit(blocks - 1)))
-        .withColumn("previous", F.lag("curve").over(own_stretch.orderBy(place)))
-        .select("row_id", "features", F.when(place >= cut, stretch + 1).otherwise(stretch).alias("block"))
-    )
+class Search(NamedTuple):
+    """Per `row_id` its `neighbours`, nearest first; the share of them that are right; and comparisons per row."""
 
+    neighbours: DataFrame
+    recall: float
+    comparisons: int
 
-def _curve_position(points: DataFrame) -> Column:
-    """A sort key of 32-bit words that interleaves the bits of all slots, the most evenly split slots first."""
-    summary = Summarizer.metrics("mean", "std", "min", "max").summary(array_to_vector("features"))
-    mean, std, low, high = (vector.toArray() for vector in points.select(summary).first()[0])
-    order = np.argsort(-np.round(std / np.where(high > low, high - low, 1.0), 6), kind="stable")
-    scale = np.where(std > 0, std, 1.0)
 
-    @F.pandas_udf("array<bigint>")
-    def position(features: pd.Series) -> pd.Series:
-        share = (1 + np.tanh((np.stack(features) - mean) / scale)[:, order]) / 2
-        level = np.minimum(share * 2**_CURVE_BITS, 2**_CURVE_BITS - 1).astype(np.uint8)
-        bits = np.unpackbits(level[:, None, :], axis=1).reshape(len(level), -1)
-        words = np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % 32)])).view(">u4")
-        return pd.Series(list(words.astype(np.int64).reshape(len(bits), -1)))
+def nearest_neighbours(
+    points: DataFrame, size: int, k: int, recall: float = TARGET_RECALL, leaf_rows: int = LEAF_ROWS, seed: int = SEED
+) -> Search:
+    """Search the k nearest other rows of each of `size` points, until the measured share `recall` of them is found."""
+    points = materialize(spread(points.select("row_id", "features")))
+    kept, n_leaves = k + _SPARE_NEIGHBOURS, max(1, size // max(leaf_rows, k + 1))
+    if n_leaves == 1:
+        return Search(_listed(_within_leaves(points.withColumn("leaf", F.lit(0)), k)), 1.0, size - 1)
+
+    probes = points.orderBy(F.xxhash64("row_id", F.lit(seed))).limit(PROBES).toArrow().to_pandas()
+    truth = materialize(_true_reach(points, probes, k))
+    graph, comparisons = None, 0
+    for step in itertools.count():
+        if step % (_INTRODUCTIONS_PER_FOREST + 1):
+            found, comparisons = _introductions(points, graph, size, kept), comparisons + (2 * kept) ** 2
+        else:
+            leaves = _into_leaves(points, size, n_leaves, np.stack(probes["features"]), (seed, step))
+            found, comparisons = _within_leaves(leaves, kept), comparisons + _TREES_PER_STEP * size // n_leaves
+        graph = materialize(_nearest((found if graph is None else graph.union(found)).distinct(), "row_id", kept))
+        right = attach(graph, truth, ["row_id"], "inner").where("distance <= reach").groupBy("row_id").count()
+        measured = (right.agg(F.sum(F.least("count", F.lit(k)))).first()[0] or 0) / (k * len(probes))
+        log.info("Found %.1f %% of the neighbours with %d comparisons per row", 100 * measured, comparisons)
+        if measured >= recall:
+            return Search(_listed(_nearest(graph, "row_id", k)), measured, comparisons)
+
+
+def _nearest(pairs: DataFrame, per: str, count: int) -> DataFrame:
+    """Spark applies such a limit on the map side too, so a row that is near to very many others does no harm."""
+    place = F.row_number().over(Window.partitionBy(per).orderBy("distance", F.xxhash64("row_id", "neighbour")))
+    return pairs.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _listed(pairs: DataFrame) -> DataFrame:
+    nearest_first = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))["neighbour"]
+    return pairs.groupBy("row_id").agg(nearest_first.alias("neighbours"))
+
+
+def _grouped(rows: DataFrame, key: str) -> GroupedData:
+    """Group over all shuffle partitions. The work is in the arithmetic, so small ones must not be merged."""
+    return rows.repartition(shuffle_partitions(rows), key).groupBy(key)
+
 
-    return position("features")
+def _true_reach(points: DataFrame, probes: pd.DataFrame, k: int) -> DataFrame:
+    """The distance of each probe from its k-th nearest row."""
 
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_closest(k, probes, batch) for batch in batches)
 
-def _parent(fan_out: int) -> Column:
-    return F.expr(f"box div {fan_out}")
+    nearest = _nearest(points.mapInPandas(scan, _PAIR_SCHEMA), "row_id", k)
+    return nearest.groupBy("row_id").agg((F.max("distance") * (1 + 1e-9)).alias("reach"))
 
 
-def _box_levels(placed: DataFrame, blocks: int, fan_out: int) -> list[DataFrame]:
-    """Bounding boxes around runs of blocks, from the coarsest level down to one box per block."""
-    corners = placed.selectExpr("block AS box", "features AS low", "features AS high")
-    levels = []
-    while True:
-        levels.insert(0, materialize(corners.groupBy("box").applyInPandas(_enclose, _BOX_SCHEMA)))
-        if blocks <= fan_out ** len(levels):
-            return levels
-        corners = levels[0].withColumn("box", _parent(fan_out))
+def _into_leaves(points: DataFrame, size: int, n_leaves: int, sample: np.ndarray, seed: tuple) -> DataFrame:
+    """A copy of each row per tree, with its `leaf`. A level splits at the plane midway between two sampled rows."""
+    draw = np.random.default_rng(seed)
+    one, other = sample[draw.integers(len(sample), size=(2, _TREES_PER_STEP * _TREE_DEPTH))]
+    normals, lines = one - other, draw.normal(size=(sample.shape[1], _TREES_PER_STEP))
+    # A small random shift keeps rows off the planes, where rounding would decide their side.
+    offsets = np.einsum("ij,ij->i", normals, other + normals * draw.uniform(0.49, 0.51, (len(one), 1)))
 
+    @F.pandas_udf("path array<binary>, position array<double>")
+    def places(features: pd.Series) -> pd.DataFrame:
+        vectors = np.stack(features)
+        paths = np.packbits((vectors @ normals.T > offsets).reshape(len(vectors), _TREES_PER_STEP, -1), axis=2)
+        positions = np.einsum("ij,jk->ik", vectors, lines)
+        return pd.DataFrame({"path": [[*map(bytes, own)] for own in paths], "position": list(positions)})
 
-def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group over all shuffle partitions. The work is in the arithmetic, so small ones must not be merged."""
-    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
-
-
-def _visit(searchers: DataFrame, visits: DataFrame, contents: DataFrame, meet: Callable, schema: str) -> DataFrame:
-    """Call `meet` on the contents of each box and its visitors, these taken in parties of bounded size."""
-    parties = materialize(visits.groupBy("box").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("parties")))
-    party = F.pmod(F.xxhash64("row_id"), "parties")
-    visitors = attach(visits, parties, ["box"], "inner").withColumn("party", party).join(searchers, "row_id")
-    hosts = contents.join(parties, "box").withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
-    # Both sides descend from the same rows, and a cogroup needs their columns to be distinct.
-    hosts = hosts.toDF(*hosts.columns)
-
-    def meet_if_visited(guests: pd.DataFrame, content: pd.DataFrame) -> pd.DataFrame:
-        return meet(guests, content) if len(guests) else pd.DataFrame()
-
-    meetings = _grouped(visitors, "box", "party").cogroup(_grouped(hosts, "box", "party"))
-    return meetings.applyInPandas(meet_if_visited, schema)
-
-
-def _enclose(boxes: pd.DataFrame) -> pd.DataFrame:
-    low, high = np.stack(boxes["low"]).min(axis=0), np.stack(boxes["high"]).max(axis=0)
-    return pd.DataFrame({"box": boxes["box"].iloc[:1].to_numpy(), "low": [low], "high": [high]})
-
-
-def _boxes_in_reach(visitors: pd.DataFrame, boxes: pd.DataFrame) -> pd.DataFrame:
-    points, reach = np.stack(visitors["features"]), visitors["reach"].to_numpy()
-    near = [_squared_length(points - points.clip(low, high)) < reach for low, high in zip(boxes["low"], boxes["high"])]
-    box, visitor = np.nonzero(near)
-    return pd.DataFrame({"row_id": visitors["row_id"].to_numpy()[visitor], "box": boxes["child"].to_numpy()[box]})
-
-
-def _closest(k: int, visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-    """Each visitor's k nearest rows of a block, other than itself, with squared distances."""
-    visitor_ids, block_ids = visitors["row_id"].to_numpy(), block["row_id"].to_numpy()
-    by_id = np.argsort(block_ids)
-    block_ids, others = block_ids[by_id], np.stack(block["features"])[by_id]
-    centre = others.mean(axis=0)
-    points, others = np.stack(visitors["features"]) - centre, others - centre
-    farness = _squared_length(others) / 2 - points @ others.T
-    if visitors is block:
-        farness[by_id, np.arange(len(by_id))] = np.inf
-    k = min(k, len(block) - 1)
-    nearest = np.argpartition(farness, k - 1, axis=1)[:, :k]
-    distance = _squared_length(others[nearest] - points[:, None, :])
-    return pd.DataFrame(
-        {"row_id": visitor_ids.repeat(k), "neighbour": block_ids[nearest].ravel(), "distance": distance.ravel()}
+    in_trees = points.select("*", places("features").alias("at")).select(
+        "row_id", "features", F.posexplode(F.arrays_zip("at.path", "at.position")).alias("tree", "order")
     )
+    ranked = with_rank(in_trees, "rank", ["order", F.xxhash64("row_id", "tree")], ["tree"])
+    return ranked.selectExpr("row_id", "features", f"tree * {n_leaves}L + (rank - 1) * {n_leaves} div {size} AS leaf")
+
 
+def _within_leaves(leaves: DataFrame, k: int) -> DataFrame:
+    return _grouped(leaves, "leaf").applyInPandas(lambda leaf: _closest(k, leaf, leaf), _PAIR_SCHEMA)
 
-def _closest_elsewhere(k: int, visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-    """The rows of a block that are nearer to a visitor from another block than what it has found so far."""
-    visitors = visitors[visitors["block"] != visitors["box"]]
-    if visitors.empty:
-        return pd.DataFrame()
-    pairs = _closest(k, visitors, block)
-    return pairs[pairs["distance"].to_numpy() < visitors["reach"].to_numpy().repeat(k)]
+
+def _introductions(points: DataFrame, graph: DataFrame, size: int, kept: int) -> DataFrame:
+    """The pairs, among each host's neighbours and its nearest admirers, that improve on what a row has found."""
+    guests = graph.selectExpr("row_id AS host", "neighbour AS row_id").union(
+        _nearest(graph, "neighbour", kept).select("neighbour", "row_id")
+    )
+    known = points.join(graph.groupBy("row_id").agg(F.max("distance").alias("reach")), "row_id")
+    task = F.pmod(F.xxhash64("host"), F.lit(size // _HOSTS_PER_TASK + 1))
+
+    def introduce(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, reach, vectors = rows["row_id"].to_numpy(), rows["reach"].to_numpy(), np.stack(rows["features"])
+        pairs = []
+        for party in rows.groupby("host").indices.values():
+            is_near = _distances(vectors[party], vectors[party]) < reach[party, None] * (1 + 1e-6)
+            pairs.append(party[np.argwhere(is_near & (ids[party, None] != ids[party]))])
+        left, right = np.concatenate(pairs).T
+        found = pd.DataFrame({"row_id": ids[left], "neighbour": ids[right]}).drop_duplicates()
+        left, right = left[found.index], right[found.index]
+        parts = np.array_split(np.arange(len(left)), len(left) // 2**14 + 1)
+        found["distance"] = np.concatenate([_squared_length(vectors[left[part]] - vectors[right[part]]) for part in parts])
+        return found[found["distance"] < reach[left]]
+
+    parties = attach(guests, known, ["row_id"], "inner").withColumn("task", task)
+    return _grouped(parties, "task").applyInPandas(introduce, _PAIR_SCHEMA)
+
+
+def _closest(k: int, seekers: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    """Each seeker's k nearest of the rows, other than itself, with squared distances."""
+    seekers, rows = seekers.sort_values("row_id"), rows.sort_values("row_id")
+    seeker_ids, row_ids = seekers["row_id"].to_numpy(), rows["row_id"].to_numpy()
+    points, others = np.stack(seekers["features"]), np.stack(rows["features"])
+    distances = np.where(seeker_ids[:, None] == row_ids, np.inf, _distances(points, others))
+    k = min(k, len(rows))
+    nearest = np.argpartition(distances, k - 1, axis=1)[:, :k]
+    exact = _squared_length((points[:, None, :] - others[nearest]).reshape(nearest.size, -1))
+    pairs = pd.DataFrame({"row_id": seeker_ids.repeat(k), "neighbour": row_ids[nearest].ravel(), "distance": exact})
+    return pairs[pairs["row_id"] != pairs["neighbour"]]
+
+
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """All squared distances, up to rounding."""
+    points, others = points - others.mean(axis=0), others - others.mean(axis=0)
+    return _squared_length(points)[:, None] + _squared_length(others) - 2 * points @ others.T
 
 
 def _squared_length(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("...i,...i->...", vectors, vectors)
+    return (vectors * vectors).sum(axis=1)

@@ -8,15 +8,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.constants import constant_array, look_up
 from keepline.functions.metrics import ratio
-from keepline.operators.features import FeatureColumns, feature_columns
-from keepline.operators.layout import fenced
+from keepline.functions.vectors import sparse_vector
+from keepline.operators.features import FeatureColumns, feature_columns, scoring_features
+from keepline.operators.layout import computed_once, fenced
 from keepline.operators.ordering import running_totals
 from keepline.operators.slots import INLINE_SLOTS, SlotTable
+from keepline.schema import RAW_TYPES
 from keepline.settings import DEFAULT_FEATURE_RULES, FeatureRules
 from keepline.sources import storage
 from keepline.sources.scratch import materialize
@@ -96,7 +98,7 @@ def _column_name(columns: Sequence[str]) -> Column:
 
 
 def _number(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("double"), F.lit(0.0))
+    return F.coalesce(F.col(column).try_cast("double"), F.lit(0.0))
 
 
 def spread_of(column: str) -> Column:
@@ -125,7 +127,7 @@ class Preparation:
     def __init__(self, slots: DataFrame, rules: FeatureRules = DEFAULT_FEATURE_RULES, inline: int = INLINE_SLOTS):
         self.slots = slots
         self.rules = rules
-        entry = F.struct(F.col("category_index").alias("index"), ratio(F.lit(1.0), F.col("divisor")).alias("value"))
+        entry = _entry(F.col("slot"), ratio(F.lit(1.0), F.col("divisor")))
         self._table = SlotTable(slots.withColumn("entry", entry), inline)
 
     @classmethod
@@ -170,28 +172,23 @@ class Preparation:
         return matched.select(*rows.columns, *indexes)
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the scaled vector as the array `features`. An unseen category sets no slot."""
-        matched, entries = self._table.match(fenced(rows), "entry", self._table.long_columns)
-        numeric = self._table.numeric.items()
-        numbers = F.array(*(_number(column) / slot.divisor if slot.divisor else F.lit(0.0) for column, slot in numeric))
-        pieces = [
-            _built_piece(entries[column], width) if column in entries else _ready_piece(self._table.commonest[column])
-            for column, width in self._table.category_counts.items()
-        ]
-        return matched.select(*rows.columns, F.concat(numbers.cast("array<double>"), *pieces).alias("features"))
-
-
-def _zeros(count: Column | int) -> Column:
-    return F.array_repeat(F.lit(0.0), count)
-
+        """Add the scaled, sparse vector `features`. An unseen category sets no slot."""
+        matched, found = self._table.match(fenced(rows), "entry", self._table.category_counts)
+        numbers = (
+            _entry(F.lit(slot.slot), _number(column) / slot.divisor if slot.divisor else F.lit(0.0))
+            for column, slot in self._table.numeric.items()
+        )
+        entries = F.array_compact("_entries")
+        vector = sparse_vector(self.width, entries["slot"], entries["value"])
+        with_entries = computed_once(matched, "_entries", F.array(*numbers, *found.values()))
+        return with_entries.select(*(column for column in rows.columns if column != "features"), vector.alias("features"))
 
-def _ready_piece(slots: Sequence[Row]) -> Column:
-    """The part of the vector for a column with few categories, looked up whole."""
-    pieces = {slot.category: [slot.entry.value if other is slot else 0.0 for other in slots] for slot in slots}
-    return F.coalesce(look_up(F.col(slots[0].source_column), pieces, "array<double>"), _zeros(len(slots)))
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        """Clean raw customers, derive their features and add their vectors. An absent column counts as missing."""
+        further = [column for column in self.source_columns if column not in (*RAW_TYPES, *raw.columns)]
+        absent = {column: F.lit(None).cast("double" if column in self._table.numeric else "string") for column in further}
+        return self.with_vectors(scoring_features(raw.withColumns(absent), self.rules))
 
 
-def _built_piece(entry: Column, width: int) -> Column:
-    """The part of the vector for a column with many categories, built around its one entry."""
-    around = F.concat(_zeros(entry["index"]), F.array(entry["value"]), _zeros(width - 1 - entry["index"]))
-    return F.coalesce(around, _zeros(width))
+def _entry(slot: Column, value: Column) -> Column:
+    return F.struct(slot.alias("slot"), value.alias("value"))

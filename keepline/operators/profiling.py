@@ -19,6 +19,12 @@ VALIDATED_COLUMNS = (TARGET, "monthly_charges", "tenure")
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """Null or NaN values and blank text, for every column that has any."""
+    columns = rows.agg(missing_by_column(rows).alias("columns")).select(F.inline("columns"))
+    return columns.where((F.col("missing_count") > 0) | (F.col("blank_count") > 0))
+
+
+def missing_by_column(rows: DataFrame) -> Column:
+    """Aggregate: an array with the counts of `missing_values` for all columns."""
 
     def findings(field: StructField) -> Column:
         blank = is_blank(F.col(field.name)) if isinstance(field.dataType, StringType) else F.lit(False)
@@ -29,11 +35,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
             F.try_divide(100.0 * F.count_if(is_missing(field)), F.count("*")).alias("missing_pct"),
         )
 
-    return (
-        rows.agg(F.array(*map(findings, rows.schema)).alias("columns"))
-        .select(F.inline("columns"))
-        .where((F.col("missing_count") > 0) | (F.col("blank_count") > 0))
-    )
+    return F.array(*map(findings, rows.schema))
 
 
 def value_distribution(rows: DataFrame, column: str = TARGET) -> DataFrame:

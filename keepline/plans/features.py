@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepline.functions.vectors import with_dense_features
 from keepline.jobs import balance, features, preprocess
-from keepline.operators import balancing
+from keepline.operators import balancing, history
 from keepline.operators.balancing import ClassCounts, usable_vectors
 from keepline.operators.cleaning import clean_records
 from keepline.operators.drift import unseen_values
@@ -34,12 +35,22 @@ def derive_features_missing_columns(spark: SparkSession, data_dir: str) -> DataF
     return with_derived_features(records).drop(*SUBSCRIBER_COLUMNS)
 
 
+def customer_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each customer's charges, services and attributes changed from one of their deliveries to the next."""
+    return history.trends(batch_features(spark, data_dir))
+
+
+def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of each customer's orders, each scored from 1 to 5."""
+    return history.rfm(read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders"))
+
+
 def build_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled, encoded and scaled train and test sets that stage 2 builds from stage 1's saved rows."""
     folder = new_folder(spark, "features")
     preprocess.save_cleaned(subscriber_export(spark, data_dir), folder)
     features.run(spark, folder)
-    return features.read_sets(spark, folder)
+    return with_dense_features(features.read_sets(spark, folder))
 
 
 def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +71,7 @@ def prepare_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "preparation")
     Preparation.fit(train_subscribers(spark, data_dir)).save(folder)
     vectors = Preparation.load(spark, folder).with_vectors(batch_features(spark, data_dir))
-    return vectors.select("row_id", ID, "features")
+    return with_dense_features(vectors.select("row_id", ID, "features"))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

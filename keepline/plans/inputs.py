@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepline.jobs import end_to_end
 from keepline.jobs.features import split_features
@@ -11,18 +12,34 @@ from keepline.models.store import ModelStore
 from keepline.operators.cleaning import clean_export, clean_export_columns
 from keepline.operators.evaluation import judgeable
 from keepline.operators.features import scoring_features, with_derived_features
+from keepline.operators.joins import attach
 from keepline.operators.splitting import TRAIN, side
+from keepline.schema import ID
 from keepline.settings import RunSettings
 from keepline.sources import storage
 from keepline.sources.scratch import application_folder, new_folder
 from keepline.sources.tables import read_stored_columns, read_table, table_path
 
+MODELS_SETTING = "spark.keepline.modelsDir"
+
 
 def subscriber_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export, with only the columns that it really has."""
     return read_stored_columns(spark, table_path(data_dir, "subscribers"), "subscribers")
 
 
+def export_with_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with each customer's number of retention contacts, and the action and time of the latest."""
+    contacts = read_table(spark, data_dir, "retention_contacts").where(~F.col("is_control")).dropna(subset=ID)
+    latest = F.max(F.struct("contacted_at", "contact_id", "action"))
+    history = contacts.distinct().groupBy(ID).agg(
+        F.count("*").alias("contact_count"),
+        latest["action"].alias("last_action"),
+        latest["contacted_at"].alias("last_contacted_at"),
+    )
+    return attach(subscriber_export(spark, data_dir), history, [ID]).fillna({"contact_count": 0})
+
+
 def cleaned_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export filled, deduplicated and trimmed."""
     return clean_export(read_table(spark, data_dir, "subscribers"))
@@ -49,10 +66,18 @@ def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, data_dir: str, trained_on: str) -> ModelStore:
-    """Where this Spark application keeps the models trained on one table, as that table is now."""
+    """Where the models trained on one table are kept. They decide at 0.5, so that queries do not affect each other.
+
+    By default that is a folder of this Spark application for the table as it is now. Models in the folder that
+    `MODELS_SETTING` names are used as they are, whichever application trained them.
+    """
+    if folder := spark.conf.get(MODELS_SETTING, None):
+        own = folder if trained_on == "subscribers" else storage.join(folder, trained_on)
+        return ModelStore(spark, own, use_thresholds=False)
     path = storage.require(spark, table_path(data_dir, trained_on), f"the {trained_on} table")
     source = hashlib.sha256(f"{path}@{storage.modified_at(spark, path)}".encode()).hexdigest()[:16]
-    return ModelStore(spark, storage.join(application_folder(spark), f"models-{trained_on}-{source}"))
+    folder = storage.join(application_folder(spark), f"models-{trained_on}-{source}")
+    return ModelStore(spark, folder, use_thresholds=False)
 
 
 def subscriber_models(spark: SparkSession, data_dir: str, names: Sequence[str]) -> ModelStore:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keepline.jobs import monitor, retrain, upsert
 from keepline.models.store import ModelStore
-from keepline.operators import drift, monitoring, registry
+from keepline.operators import campaigns, drift, monitoring, registry
 from keepline.operators.evaluation import campaign_returns
 from keepline.operators.features import with_derived_features
 from keepline.plans.inputs import batch_features, cleaned_subscribers
@@ -35,6 +35,11 @@ def monthly_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_returns(monitoring.contacted_cases(*_log_and_reports(spark, data_dir)), ["score_month"])
 
 
+def retention_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many leavers each retention action really kept, measured against the customers it was withheld from."""
+    return campaigns.uplift(read_table(spark, data_dir, "retention_contacts"), read_table(spark, data_dir, "outcomes"))
+
+
 def outcome_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scored customers have a reported outcome each month, and so can be judged at all."""
     return monitoring.coverage(*_log_and_reports(spark, data_dir))

@@ -2,26 +2,43 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.jobs import end_to_end, evaluate, train
+from keepline.jobs import end_to_end, evaluate, features, preprocess, train
 from keepline.models import importance
-from keepline.models.classifiers import TrainingSet, fit_classifier, with_scores
+from keepline.models.classifiers import fit_classifier, with_scores
 from keepline.models.clustering import SEGMENT_COLUMNS, with_segments
 from keepline.models.stacking import stack
 from keepline.models.store import ModelStore
+from keepline.models.training_set import TrainingSet
 from keepline.operators.balancing import usable_vectors
 from keepline.operators.evaluation import MONEY_METRICS, QUALITY_METRICS
 from keepline.operators.preparation import Preparation
-from keepline.plans.inputs import cleaned_columns, holdout, model_store, subscriber_export, train_subscribers
+from keepline.operators.splitting import TRAIN
+from keepline.plans.inputs import (
+    cleaned_columns,
+    export_with_contacts,
+    holdout,
+    model_store,
+    subscriber_export,
+    train_subscribers,
+)
 from keepline.schema import ID
 from keepline.session import in_parallel
-from keepline.settings import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, TREE_MODELS, RunSettings
+from keepline.settings import BOOSTED, FOREST, LOGISTIC, METRICS, MODEL_NAMES, TREE_MODELS, RunSettings
 from keepline.sources import storage
 from keepline.sources.scratch import application_folder, new_folder
 from keepline.sources.tables import read_table, small_table, table_path, write_table
 
+KEY_DRIVERS = RunSettings(
+    feature_columns=("contract", "tenure", "monthly_charges", "internet_service", "payment_method"),
+    numeric_columns=("monthly_charges",),
+    categorical_columns=("contract", "internet_service", "payment_method", "tenure"),
+    metrics=("precision", "f1", "mcc", "auc_roc"),
+)
+
 _CELLS = "tn bigint, fp bigint, fn bigint, tp bigint"
 
 
@@ -38,6 +55,35 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_with_settings(spark: SparkSession, data_dir: str, settings: RunSettings = KEY_DRIVERS) -> DataFrame:
+    """All four stages with chosen features and metrics, by default the five key drivers: a row per model and metric."""
+    folder = new_folder(spark, "run")
+    store = ModelStore(spark, storage.join(folder, "models"))
+    summary = end_to_end.run(subscriber_export(spark, data_dir), folder, store, settings)
+    counts = end_to_end.stage_result(summary, "features")
+    records = (
+        counts | result | {"metric_name": name, "metric_value": result[METRICS[name]]}
+        for result in end_to_end.stage_result(summary, "evaluate")
+        for name in settings.metrics
+    )
+    sizes = "num_slots int, train_records bigint, test_records bigint"
+    return small_table(spark, records, f"model_name string, metric_name string, metric_value double, {sizes}, {_CELLS}")
+
+
+def train_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots and coefficients of a logistic model that also learns from the customers' retention contacts."""
+    folder, schema = new_folder(spark, "extra"), "slot int, source_column string, category string, divisor double"
+    preprocess.save_cleaned(export_with_contacts(spark, data_dir), folder)
+    features.run(spark, folder)
+    training = TrainingSet.of(features.read_vectors(spark, storage.join(folder, TRAIN), "the training set"))
+    if not training.counts.has_both:
+        return small_table(spark, [], f"{schema}, coefficient double")
+    preparation, store = Preparation.load(spark, folder), ModelStore(spark, storage.join(folder, "models"))
+    model = train.train_and_save(LOGISTIC, training, store, preparation=preparation).classifier
+    intercept = small_table(spark, [{"slot": -1, "source_column": "intercept", "divisor": 1.0}], schema)
+    return intercept.union(preparation.slots.select(intercept.columns)).join(_coefficients(spark, model), "slot")
+
+
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 3 on the prepared vectors: each saved classifier's row counts, fit time, accuracy and AUC."""
     return small_table(
@@ -67,12 +113,10 @@ def baseline_logistic_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the class-weighted, L2-penalised logistic regression; slot -1 is the intercept."""
-    training, coefficients = _training_set(spark, data_dir), []
-    if training.counts.has_both:
-        model = train.train_and_save(LOGISTIC, training, _own_store(spark)).classifier
-        coefficients = [model.intercept, *model.coefficients.toArray()]
-    records = ({"slot": slot, "coefficient": value} for slot, value in enumerate(coefficients, start=-1))
-    return small_table(spark, records, "slot int, coefficient double")
+    training = _training_set(spark, data_dir)
+    if not training.counts.has_both:
+        return _coefficients(spark, None)
+    return _coefficients(spark, train.train_and_save(LOGISTIC, training, _own_store(spark)).classifier)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +150,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 slots that matter most to each tree model, by name."""
     slots = read_table(spark, data_dir, "model_slots")
-    training = _training_set(spark, data_dir).shared_by(len(TREE_MODELS))
+    training = _training_set(spark, data_dir)
     models = dict(zip(TREE_MODELS, in_parallel(spark, lambda name: fit_classifier(name, training), TREE_MODELS)))
     return importance.top_slots(importance.slot_importances(spark, models, slots), evaluate.TOP_SLOTS)
 
@@ -130,6 +174,12 @@ def segment_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_segments(cleaned_columns(spark, data_dir, ID, *SEGMENT_COLUMNS))
 
 
+def _coefficients(spark: SparkSession, model: Model | None) -> DataFrame:
+    values = [] if model is None else [model.intercept, *model.coefficients.toArray()]
+    records = ({"slot": slot, "coefficient": value} for slot, value in enumerate(values, start=-1))
+    return small_table(spark, records, "slot int, coefficient double")
+
+
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.of(read_table(spark, data_dir, "train_vectors"))
 

@@ -62,4 +62,9 @@ TABLE_SCHEMAS = {
         "accuracy double, auc double"
     ),
     "model_slots": "slot bigint, source_column string, category string, divisor double, weight double",
+    "retention_contacts": (
+        "contact_id bigint, customer_id string, contacted_at timestamp_ntz, action string, is_control boolean"
+    ),
+    "customer": "c_custkey bigint",
+    "orders": "o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
 }

@@ -1,11 +1,12 @@
 """The Spark session of the command line, and running independent Spark jobs side by side."""
 
 import os
+import pickle
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -49,3 +50,18 @@ def in_parallel(
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at the same time, and return their results in order."""
     return in_parallel(spark, lambda step: step(), steps, len(steps))
+
+
+class _ByValue:
+    """Unpickles as the wrapped object, along with its code. A plain broadcast would only name the code."""
+
+    def __init__(self, value: Any) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Send a model or function of bounded size to each executor once."""
+    return spark.sparkContext.broadcast(_ByValue(value))

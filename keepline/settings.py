@@ -16,6 +16,21 @@ HIGH_RISK = 0.7
 # What the retention team does for a customer on the call list.
 RETENTION_ACTIONS = ("offer_discount_or_upgrade", "assign_success_manager", "resolve_support_tickets")
 
+# A campaign leaves alone those picked so many days before it, and withholds its action from this share.
+REST_DAYS = 30
+CONTROL_PERCENT = 20
+
+# The metrics that a run can list, and their names in its results.
+METRICS = {
+    "accuracy": "accuracy",
+    "precision": "weighted_precision",
+    "recall": "weighted_recall",
+    "f1": "weighted_f1",
+    "auc_roc": "auc_roc",
+    "auc_pr": "auc_pr",
+    "mcc": "mcc",
+}
+
 # Limits for deployed models: age, live accuracy, and the fall from one month to the next.
 MAX_MODEL_AGE_DAYS = 30
 TARGET_ACCURACY = 0.80
@@ -71,11 +86,17 @@ class RunSettings:
 
     `trim_first` also merges rows that differ only in padding. `stratify` splits exactly within each class
     instead of by customer. `model_params` overrides Spark ML parameters of `MODEL_PARAMS`, by model name.
+
+    `feature_columns` limits the features to those listed. `numeric_columns` and `categorical_columns` each name
+    all features of their kind, whatever their types. A list that is not set is found from the column types.
     """
 
     trim_first: bool = False
     rules: FeatureRules = DEFAULT_FEATURE_RULES
     ignored_columns: Sequence[str] = ()
+    feature_columns: Sequence[str] | None = None
+    numeric_columns: Sequence[str] | None = None
+    categorical_columns: Sequence[str] | None = None
     train_percent: int = TRAIN_PERCENT
     split_seed: int = SEED
     stratify: bool = False
@@ -84,9 +105,14 @@ class RunSettings:
     tune: bool = False
     folds: int = FOLDS
     tuning_grids: Mapping[str, Mapping[str, Sequence]] = field(default_factory=dict)
+    metrics: Sequence[str] = tuple(METRICS)
     economics: Economics = DEFAULT_ECONOMICS
 
     def __post_init__(self) -> None:
+        if unknown := set(self.metrics) - set(METRICS):
+            raise ValueError(f"Unknown metric {', '.join(sorted(unknown))}; choose from {', '.join(METRICS)}")
+        if both := set(self.numeric_columns or ()) & set(self.categorical_columns or ()):
+            raise ValueError(f"A column cannot be both numeric and categorical: {', '.join(sorted(both))}")
         if unknown := {*self.models, *self.model_params, *self.tuning_grids} - set(MODEL_NAMES):
             raise ValueError(f"Unknown model {', '.join(sorted(unknown))}; choose from {', '.join(MODEL_NAMES)}")
         if not 0 < self.train_percent < 100:

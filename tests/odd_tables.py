@@ -53,6 +53,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "test_vectors": _vectors(draw, 90),
         "model_runs": [_run(draw, number) for number in range(1, 13)],
         "model_slots": _slots(),
+        "retention_contacts": _with_copies(draw, [_contact(draw, number) for number in range(150)]),
     }
 
 
@@ -66,6 +67,12 @@ def _instant(draw: random.Random) -> datetime:
     return datetime(2025, draw.choice([1, 2, 3, 6, 12]), 1) + timedelta(microseconds=draw.choice([-1, 0, 9 * 10**11]))
 
 
+def _contact(draw: random.Random, number: int) -> dict:
+    values = map(draw.choice, (CUSTOMERS, ["call", "call ", "Call", "all", None], [False, False, True, None]))
+    chosen = dict(zip(("customer_id", "action", "is_control"), values))
+    return {"contact_id": number, "contacted_at": _instant(draw), **chosen}
+
+
 def _subscriber(draw: random.Random) -> dict:
     return {column: draw.choice(_VALUES.get(column, _USUAL_TEXT)) for column in SUBSCRIBER_COLUMNS}
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from keepline.jobs import balance
@@ -63,15 +64,29 @@ def test_nothing_is_added_if_a_class_is_absent_or_both_are_even(spark, tmp_path,
     assert balance.by_smote(vectors, tmp_path).isEmpty()
 
 
-def test_the_neighbour_search_is_exact_across_blocks_and_among_equal_points(spark):
+def searched(spark, points, **options):
+    """The search, and the share of its neighbours that are as near as the fifth nearest, over every seventh row."""
+    rows = spark.createDataFrame(pa.table({"row_id": np.arange(len(points)), "features": list(points)}))
+    search = nearest_neighbours(rows, len(points), 5, **options)
+    chosen = np.array([row.neighbours for row in sorted(search.neighbours.collect())])
+    assert all(len({row, *neighbours}) == 6 for row, neighbours in enumerate(chosen)) and len(chosen) == len(points)
+    apart = ((row, np.linalg.norm(points - points[row], axis=1)) for row in range(0, len(points), 7))
+    return search, np.mean([own[chosen[row]] <= np.partition(own, 5)[5] for row, own in apart])
+
+
+def test_neighbours_are_found_across_leaves_and_among_equal_points(spark, as_if_large):
     draw = np.random.default_rng(1)
-    points = np.hstack([draw.normal(size=(450, 3)), draw.integers(0, 2, size=(450, 3)) * 2.0])
+    points = np.hstack([draw.normal(size=(1500, 12)), draw.integers(0, 2, size=(1500, 3)) * 2.0])
     points[::3] = points[0]
-    rows = spark.createDataFrame(list(enumerate(points.tolist())), "row_id bigint, features array<double>")
-    found = sorted(nearest_neighbours(rows, len(points), 5, block_rows=20, fan_out=5).collect())
-    chosen = np.array([row.neighbours for row in found])
-    assert all(len(set(neighbours)) == 5 for neighbours in chosen)
-    np.testing.assert_allclose(np.take_along_axis(distances(points), chosen, 1), np.sort(distances(points))[:, :5])
+    search, recall = searched(spark, points, leaf_rows=30)
+    assert recall >= 0.93 and search.recall == pytest.approx(recall, abs=0.03)
+
+
+@pytest.mark.slow
+def test_comparisons_per_row_grow_far_more_slowly_than_the_rows(spark):
+    points = np.random.default_rng(2).normal(size=(32_768, 58))
+    (few, few_recall), (many, many_recall) = searched(spark, points[:4_096]), searched(spark, points)
+    assert min(few_recall, many_recall) >= 0.9 and many.comparisons <= 3 * few.comparisons
 
 
 def test_two_rare_rows_are_each_others_neighbour_and_one_has_none(spark, tmp_path):

@@ -6,9 +6,12 @@ import pandas as pd
 import pytest
 
 from keepline import cli
+from keepline.jobs import end_to_end
+from keepline.plans.inputs import MODELS_SETTING
 from keepline.schema import SOURCE_NAMES, TABLE_SCHEMAS
 from keepline.settings import LOGISTIC
 from keepline.sources.tables import table_path
+from tests.support import session_settings
 
 HISTORY = "--predictions {prediction_log} --outcomes {outcomes} --runs {model_runs}"
 
@@ -42,6 +45,14 @@ def test_a_named_query_runs_from_the_command_line(spark, tiny_dir, tmp_path):
     assert pd.read_parquet(tmp_path / "class_distribution").row_share.sum() == pytest.approx(1)
 
 
+def test_a_query_scores_with_the_models_of_an_earlier_run(spark, odd_dir, quick_store, tmp_path, monkeypatch):
+    monkeypatch.delattr(end_to_end, "run")
+    options = ["--name", "batch_predict_best_model", "--data", odd_dir, "--models", quick_store.folder]
+    with session_settings(spark, {MODELS_SETTING: ""}):
+        assert cli.main(["query", *options, "--output", str(tmp_path)]) == 0
+    assert set(pd.read_parquet(tmp_path / "batch_predict_best_model").model_name) == {quick_store.best_name()}
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [
@@ -50,6 +61,10 @@ def test_a_named_query_runs_from_the_command_line(spark, tiny_dir, tmp_path):
         ("predict --input {scoring_batches} --models {run}/models", "predictions/*.csv"),
         ("predict-stored --input {scoring_batches} --slots {model_slots}", "predictions_by_batch/*/*.parquet"),
         ("explain --input {scoring_batches} --models {run}/models", "explanations/*.parquet"),
+        (
+            "campaign --at 2026-01-05 --predictions {prediction_log} --outcomes {outcomes} --contacts {retention_contacts}",
+            "campaign_log/*/_SUCCESS",
+        ),
         (f"monitor {HISTORY}", "metrics_log/*.parquet"),
         (f"retrain --at 2026-01-05 --input {{subscribers}} --add {{scoring_batches}} {HISTORY}", "registry/*/_SUCCESS"),
         ("merge-scores --predictions {prediction_log}", "current_scores/_published/*"),

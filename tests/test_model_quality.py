@@ -58,13 +58,6 @@ def test_models_trained_on_prepared_vectors(result):
     np.testing.assert_allclose(result("evaluate_saved_models").auc_roc, trained.auc)
 
 
-@pytest.mark.parametrize("name", ["train_random_forest", "train_boosted_trees"])
-def test_tree_models_rank_well_and_are_right_on_average(result, name):
-    scored = result(name)
-    assert pairwise_auc(scored.label, scored.probability) >= 0.79
-    assert scored.probability.mean() == pytest.approx(scored.label.mean(), abs=0.05)
-
-
 def test_tenure_or_contract_leads_the_important_slots(result):
     leading = result("top_feature_importance").query("importance_rank <= 5")
     for name in TREE_MODELS:

@@ -5,14 +5,18 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from keepline.models import tuning
-from keepline.models.classifiers import TrainingSet, fit_classifier, with_scores
+from keepline.models import logistic_grid
+from keepline.models.classifiers import fit_classifier, with_scores
 from keepline.models.clustering import SEGMENT_COLUMNS, with_segments
+from keepline.models.stacking import stack
 from keepline.models.store import ModelStore
+from keepline.models.training_set import TrainingSet
 from keepline.operators.balancing import usable_vectors
 from keepline.plans import training as queries
-from keepline.settings import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, TREE_MODELS, TUNING_GRIDS
+from keepline.plans.inputs import holdout
+from keepline.settings import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, MODEL_PARAMS, TREE_MODELS, TUNING_GRIDS
 from keepline.sources.tables import read_table
 from tests.odd_tables import odd_tables
 from tests.support import complete_vectors, pairwise_auc, write_tables
@@ -84,6 +88,34 @@ def test_tuning_the_logistic_model_finds_the_areas_of_the_exact_minimisers(spark
     assert trials.index[trials.is_best].tolist() == [trials.mean_auc.idxmax()]
 
 
+def test_every_point_of_the_logistic_grid_is_as_low_as_coordinate_descent_gets(spark, tiny_dir):
+    rows = complete_vectors(tiny_dir, "train_vectors")
+    loss = PenalisedLoss(rows[rows.index.map(lambda row_id: bucket(row_id, 5) != 0)], 0.5 / rows.label.mean(), 1.0)
+    design, spread = loss.design, np.sqrt(loss.ridge) * (np.ptp(loss.design, axis=0) > 0)
+
+    def objective(found, lasso, ridge):
+        return loss.at(found) + (ridge - 1) * loss.ridge @ found**2 / 2 + lasso * spread @ np.abs(found)
+
+    def by_coordinates(lasso, ridge):
+        means = loss.weights @ design * (spread > 0)
+        found, centred = np.zeros(design.shape[1]), design - means
+        for slot in [0, *np.flatnonzero(spread)] * 600:
+            column, chances = centred[:, slot], 1 / (1 + np.exp(-centred @ found))
+            curvature = loss.weights @ column**2 / 4
+            pull = curvature * found[slot] - loss.weights * column @ (chances - loss.labels)
+            found[slot] = np.sign(pull) * max(abs(pull) - lasso * spread[slot], 0)
+            found[slot] /= curvature + ridge * spread[slot] ** 2
+        found[0] -= means @ found
+        return found
+
+    points = [(penalty, share) for penalty in (0.001, 0.01, 0.1) for share in (0, 0.5, 1)]
+    fits = [(MODEL_PARAMS[LOGISTIC] | {"regParam": penalty, "elasticNetParam": share}, 0) for penalty, share in points]
+    fitted = logistic_grid.fit_all(TrainingSet.of(read_table(spark, tiny_dir, "train_vectors")), fits)
+    for (penalty, share), found in zip(points, fitted):
+        parts = penalty * share, penalty * (1 - share)
+        assert objective(np.roll(found, 1), *parts) == pytest.approx(objective(by_coordinates(*parts), *parts), abs=1e-4)
+
+
 @pytest.mark.parametrize(
     ("query", "name", "grid"),
     [
@@ -99,11 +131,6 @@ def test_tuning_prefers_trees_that_split_to_trees_that_do_not(spark, odd_dir, mo
     assert trials.index[trials.is_best].tolist() == [trials.mean_auc.idxmax()]
 
 
-def test_the_first_trees_of_a_boosted_model_are_the_smaller_model(spark, training, scores_of):
-    cut = tuning.first_trees(spark, BOOSTED, fit_classifier(BOOSTED, training, maxIter=4), 2)
-    assert scores_of(cut) == scores_of(fit_classifier(BOOSTED, training, maxIter=2))
-
-
 def test_a_seeded_fit_over_several_tasks_is_repeatable(spark, small_dir):
     first, second = (sorted(queries.train_random_forest(spark, small_dir).collect()) for _ in range(2))
     assert first == second
@@ -182,8 +209,10 @@ def test_the_blend_scores_each_held_out_customer_once(spark, odd_dir):
     assert found.stacked_score.between(0, 1).all()
 
 
-def test_the_blend_ranks_as_well_as_its_best_input(spark, small_dir):
-    found = queries.stack_models(spark, small_dir).toPandas().join(held_out_inputs(small_dir), on="customer_id")
+@pytest.mark.parametrize("scale", [1, 0.004, 1e-9])
+def test_the_blend_ranks_as_well_as_its_best_input_at_any_scale(spark, small_dir, scale):
+    blended = stack(holdout(spark, small_dir).withColumn("score", F.col("score") * scale))
+    found = blended.toPandas().join(held_out_inputs(small_dir), on="customer_id")
     best_input = max(pairwise_auc(found.label, found[name]) for name in MODEL_NAMES)
     assert pairwise_auc(found.label, found.stacked_score) >= best_input - 0.015
 

@@ -3,8 +3,10 @@
 import json
 from dataclasses import replace
 
+import pandas as pd
 import pytest
 from pyspark.ml.util import JavaMLWriter
+from pyspark.sql import functions as F
 
 from keepline.jobs import end_to_end, evaluate, features, preprocess, train
 from keepline.models.store import ModelStore
@@ -25,7 +27,7 @@ def test_a_run_leaves_a_summary_whose_counts_add_up(quick_run):
     summary = json.loads((quick_run / end_to_end.SUMMARY).read_text())
     assert (summary["status"], tuple(summary["stages"])) == ("succeeded", end_to_end.STAGES)
     cleaning, sets, models, results = (stage["result"] for stage in summary["stages"].values())
-    assert cleaning["raw_records"] == sum(count["rows"] for count in cleaning["class_counts"])
+    assert cleaning["raw_records"] == sum(cleaning["class_counts"]["rows"].values())
     assert cleaning["cleaned_records"] == sets["train_records"] + sets["test_records"] + sets["unlabelled_records"]
     assert (len(cleaning["schema"]), len(cleaning["sample_rows"]), sets["num_features"]) == (21, 5, 27)
     assert [len(model.get("top_slots", [])) for model in models] == [0, 10, 10]
@@ -81,7 +83,33 @@ def test_each_stage_says_what_it_lacks(spark, odd_dir, tmp_path):
             stage()
 
 
-@pytest.mark.parametrize("given", [{"models": ["svm"]}, {"train_percent": 100}, {"fold": 3}, {"rules": {"bins": []}}])
+def test_every_churn_value_is_reported_however_many_there_are(spark, tmp_path):
+    report = preprocess.run(spark.range(1000).selectExpr("string(id % 150) AS churn", "int(id % 300) AS tenure"), tmp_path)
+    for name, rows in ((preprocess.CLASS_COUNTS, 1000), (preprocess.CHURN_VALUES, 300)):
+        counts = pd.read_parquet(report[name]["table"])
+        assert (len(counts), counts.rows.sum()) == (report[name]["values"], report[name]["rows"]["other"]) == (150, rows)
+
+
+def test_a_run_is_not_resumed_on_other_rows(spark, tiny_dir, tmp_path):
+    def cleaning(export):
+        summary = end_to_end.run(export, tmp_path, ModelStore(spark, tmp_path), resume=True, stages=["preprocess"])
+        return end_to_end.stage_result(summary, "preprocess")
+
+    export = read_table(spark, tiny_dir, "subscribers")
+    assert cleaning(export)["max_tenure"] + 1 == cleaning(export.withColumn("tenure", F.col("tenure") + 1))["max_tenure"]
+
+
+@pytest.mark.parametrize(
+    "given",
+    [
+        {"models": ["svm"]},
+        {"train_percent": 100},
+        {"fold": 3},
+        {"rules": {"bins": []}},
+        {"metrics": ["lift"]},
+        {"numeric_columns": ["tenure"], "categorical_columns": ["tenure"]},
+    ],
+)
 def test_mistaken_settings_are_refused(given):
     with pytest.raises(ValueError):
         RunSettings.from_mapping(given)

@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
+from keepline.functions.vectors import with_dense_features
 from keepline.models.stored_logistic import StoredLogistic
 from keepline.operators.cleaning import clean_export
 from keepline.operators.features import feature_columns, with_derived_features
@@ -29,7 +30,7 @@ def batch(spark, odd_dir):
 
 
 def vectors(preparation, rows):
-    return sorted(preparation.with_vectors(rows).select("row_id", "features").collect())
+    return sorted(with_dense_features(preparation.with_vectors(rows)).select("row_id", "features").collect())
 
 
 def test_vectors_equal_those_of_a_spark_ml_pipeline(train, batch):
