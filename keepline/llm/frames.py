@@ -1,12 +1,9 @@
 """DataFrame idioms that the operators share."""
 
-import pickle
 from collections.abc import Callable, Iterator
-from typing import Any
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,18 +76,3 @@ def map_column(
                 done += len(part)
 
     return spread(rows.select(*carried, F.col(column).alias("_input"))).mapInArrow(over_batches, result)
-
-
-class _ByValue:
-    """Unpickles as the wrapped object, along with its class. A plain broadcast would only name the class."""
-
-    def __init__(self, value: Any) -> None:
-        self._value = value
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
-
-
-def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Send a model of bounded size to each executor once."""
-    return spark.sparkContext.broadcast(_ByValue(model))

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from keepline.llm.arrays import bounds_of, ranges, run_starts, slices, whole
 from keepline.llm.block_max import BlockMaxIndex
-from keepline.llm.frames import SLICE_BYTES, keyed_texts, map_column, settle, share
+from keepline.llm.frames import SLICE_BYTES, keyed_texts, map_column, settle
 from keepline.llm.shingles import shingles
 from keepline.operators.joins import attach
 from keepline.operators.layout import spread
+from keepline.session import share
 
 NEIGHBOURS = 15
 MAX_EXAMPLES = 200_000
