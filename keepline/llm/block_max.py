@@ -16,7 +16,9 @@ class BlockMaxIndex:
     Example i has the positive `weights` for the `terms` between `bounds[i]` and `bounds[i + 1]`.
     """
 
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, block_size: int = BLOCK_SIZE) -> None:
+    def __init__(
+        self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, block_size: int = BLOCK_SIZE
+    ) -> None:
         examples = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
         order = np.argsort(terms, kind="stable")
         terms, self._examples, self._weights = terms[order], examples[order], weights[order]
@@ -26,7 +28,7 @@ class BlockMaxIndex:
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to k examples that share a term with the query, most similar first and then in order, and the similarities.
+        """Up to k examples that share a term with the query, and their falling similarities. Ties stay in order.
 
         A block's maxima bound the similarity of all its examples. Blocks are read from the highest bound
         down, in growing batches, until no unread block could displace the k-th best.

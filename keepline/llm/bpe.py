@@ -2,6 +2,9 @@
 
 The tokenizer is read from a JSON file of the `tokenizers` library and gives that library's ids, without added
 special tokens, truncation or padding. It is compiled once and broadcast; its size depends on the vocabulary alone.
+
+Normalisation and letter classes follow Python's Unicode tables. The library's are of other ages, so ids can
+differ around the newest letters, and where a recent combining mark stands next to another mark.
 """
 
 import json

@@ -10,6 +10,7 @@ All arcs with one label share their target, and a state has nearly every arc, so
 a state lacks. Tokens are numbered such that v and all tokens later made from it form one range.
 """
 
+from bisect import bisect
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,6 +19,8 @@ import pandas as pd
 from keepline.llm.arrays import bounds_of
 
 _NONE = -1
+# With no more words than this, a step costs less one by one than as arrays.
+_FEW_WORDS = 16
 
 
 class TokenAutomaton:
@@ -52,6 +55,10 @@ class TokenAutomaton:
         starts, left = bounds[:-1], sizes
         for step in range(sizes.max(initial=0)):
             starts, left = starts[left > step], left[left > step]
+            if len(starts) <= _FEW_WORDS:
+                for start, size in zip(starts.tolist(), left.tolist()):
+                    self._advance_alone(arcs[start : start + size], reached[start : start + size], step)
+                break
             places = undecided = starts + step
             while len(undecided):
                 tokens = arcs[undecided]
@@ -68,6 +75,18 @@ class TokenAutomaton:
             places = places - self._lengths[arcs[places]]
         return arcs[on_path], bounds_of(on_path)[bounds]
 
+    def _advance_alone(self, arcs: np.ndarray, reached: np.ndarray, first_step: int) -> None:
+        """The remaining steps of `encode` for a single word."""
+        tables = arcs, reached, self._lengths, self._numbers, self._shorter, self._targets, self._gaps
+        arcs, reached, lengths, numbers, shorter, targets, gaps = map(memoryview, tables)
+        for step in range(first_step, len(arcs)):
+            token = arcs[step]
+            while lengths[token] <= step:
+                if bisect(gaps, reached[step - lengths[token]] * (self._n_tokens + 1) + numbers[token]) % 2 == 0:
+                    break
+                token = shorter[token]
+            arcs[step], reached[step] = token, targets[token]
+
     def _has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._gaps, states * (self._n_tokens + 1) + self._numbers[tokens], "right") % 2 == 0
 

@@ -8,7 +8,6 @@ Page furniture that names itself (menus, footers, adverts, comments) earns nothi
 
 import re
 from collections import Counter
-from functools import partial
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -31,6 +30,8 @@ _ARTICLE_TAGS = frozenset(("article", "main"))
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that tell what an element has or is about, rather than what it is.
+_DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _COMMAS = ",，、،"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
@@ -55,8 +56,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
 
     def extract(pages_html: pa.Array) -> list[pa.Array]:
-        decode = partial(bytes.decode, errors="replace")
-        return [pa.array(map(main_text, map(decode, pages_html.fill_null("").cast(pa.binary()).to_pylist())), pa.string())]
+        encoded = pages_html.fill_null("").cast(pa.binary()).to_pylist()
+        return [pa.array((main_text(page.decode(errors="replace")) for page in encoded), pa.string())]
 
     return map_column(pages, ["page_id", "url"], "html", extract, "text string")
 
@@ -96,7 +97,9 @@ def main_text(html: str) -> str:
 
 
 def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(element.names)} if element.names else set()
+    if not element.names:
+        return set()
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", element.names))}
 
 
 def _is_named_article(element: Element) -> bool:
@@ -107,7 +110,7 @@ def _furniture(elements: list[Element], runs: list[Run]) -> set[Element]:
     """The elements that are marked as furniture, and all within them.
 
     Two kinds are let off: the header of an article, which holds its title, and wrappers such as a form around
-    the whole page or a layout 'with-sidebar', which hold the title or main part and most of the prose.
+    the whole page or a 'sidebar-layout', which hold the title or main part and most of the prose.
     """
     prose, holds_article = Counter(), set()
     for run in runs:

@@ -87,7 +87,8 @@ class _Builder(HTMLParser):
         elif tag == "a":
             self.handle_endtag("a")
         given = dict(attrs)
-        is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style") or "")
+        style = given.get("style") or ""
+        is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         is_unseen = self._current.is_unseen or tag in _UNSEEN or bool(is_hidden)
         self._current = Element(tag, names, self._current, box_of(self._current), is_unseen)

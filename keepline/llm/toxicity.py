@@ -119,8 +119,8 @@ def fit(
     vectors = _within(settle(map_column(examples, ["doc_id", "toxic"], "text", vectorize, schema)), max_postings)
     # Examples with the same leading term lie together, which keeps the bounds of the other blocks low.
     leading = F.get("terms", F.array_position("weights", F.array_max("weights")).cast("int") - 1).alias("leading")
-    indexed = vectors.where("size(terms) > 0").select("*", leading, F.xxhash64("terms", "weights").alias("tie")).toArrow()
-    indexed = indexed.sort_by([(name, "ascending") for name in ("leading", "doc_id", "tie")])
+    indexed = vectors.where("size(terms) > 0").select("*", leading, F.xxhash64("terms", "weights").alias("tie"))
+    indexed = indexed.toArrow().sort_by([(name, "ascending") for name in ("leading", "doc_id", "tie")])
     terms, weights = whole(indexed["terms"]), whole(indexed["weights"])
     bounds = bounds_of(terms.value_lengths().to_numpy())
     index = BlockMaxIndex(terms.flatten().to_numpy(), weights.flatten().to_numpy(), bounds)

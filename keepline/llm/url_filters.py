@@ -30,19 +30,19 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     category wins. Entries without a host, a date or a known action are ignored.
     """
     action = F.lower(F.trim("action"))
+    rank = F.array_position(F.lit(list(ACTIONS)), action)
     dated = entries.select(
         F.concat(_host("pattern"), _path(_segments("pattern"))).alias("pattern"),
         F.col("effective_on").try_cast("date").alias("valid_from"),
-        F.struct(F.array_position(F.lit(list(ACTIONS)), action).alias("rank"), action.alias("action"), "category").alias(
-            "state"
-        ),
+        F.struct(rank.alias("rank"), action.alias("action"), "category").alias("state"),
     ).where("valid_from IS NOT NULL AND state.rank > 0 AND pattern RLIKE '^[^/]'")
     # After this aggregation a pattern has at most one row per day, which bounds its window.
     daily = dated.groupBy("pattern", "valid_from").agg(F.max("state").alias("state"))
     history = Window.partitionBy("pattern").orderBy("valid_from")
     changes = daily.withColumn("before", F.lag("state").over(history)).where("NOT (state <=> before)")
     valid_to = F.lead("valid_from").over(history).alias("valid_to")
-    return changes.select("pattern", "state.action", "state.category", "valid_from", valid_to).where("action != 'remove'")
+    intervals = changes.select("pattern", "state.action", "state.category", "valid_from", valid_to)
+    return intervals.where("action != 'remove'")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     blocked = F.col("rule.action").eqNullSafe("block").alias("blocked")
     others = [name for name in captures.columns if name.lower() not in ("host", "blocked", "rule")]
-    return attach(keyed, verdicts, key).select(*(F.col("row")[name].alias(name) for name in others), "host", blocked, "rule")
+    unboxed = (F.col("row")[name].alias(name) for name in others)
+    return attach(keyed, verdicts, key).select(*unboxed, "host", blocked, "rule")
 
 
 def _host(address: str) -> Column:
@@ -97,7 +98,8 @@ def _with_patterns(visits: DataFrame) -> DataFrame:
     """A row for each `pattern` that would match the visit, with its `specificity`. An IP address has no parents."""
     labels = F.when(F.col("domain").rlike(_IP_ADDRESS), F.array("domain")).otherwise(F.split("domain", r"\."))
     n_labels, n_segments = F.col("n_labels"), F.col("n_segments")
-    pattern = F.concat(F.concat_ws(".", F.slice(labels, -n_labels, n_labels)), _path(F.slice("segments", 1, n_segments)))
+    domain = F.concat_ws(".", F.slice(labels, -n_labels, n_labels))
+    pattern = F.concat(domain, _path(F.slice("segments", 1, n_segments)))
     return (
         visits.withColumn("n_labels", F.explode(F.sequence(F.lit(1), F.size(labels))))
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.size("segments"))))

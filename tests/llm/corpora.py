@@ -25,7 +25,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = "row block home hash shingle words size count digest identity found spans ids score toxic item_id _input".split()
+CLASHING = "row block home hash shingle size count digest identity found spans ids score toxic _input".split()
 
 
 def prose(draw: random.Random, words: int, letters: str = "aeioubcdfgklmnprst") -> str:

@@ -17,7 +17,8 @@ from keepline.llm.arrays import bounds_of
 from keepline.llm.bpe_automaton import TokenAutomaton
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts
 
-WORD_LEVEL, BYTE_LEVEL = (Path(os.environ["TOKENIZER_DIR"], name) for name in (queries.TOKENIZER_FILE, "byte_bpe_50k.json"))
+WORD_LEVEL = Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+BYTE_LEVEL = WORD_LEVEL.with_name("byte_bpe_50k.json")
 
 
 @pytest.fixture(scope="module", params=[WORD_LEVEL, BYTE_LEVEL], ids=lambda path: path.stem)
@@ -47,6 +48,7 @@ def test_random_merges_give_the_same_tokens_and_only_these_are_accepted(seed):
 
     automaton = TokenAutomaton(len(spellings), [0, 1], merges)
     words = [word for length in range(10) for word in itertools.product((0, 1), repeat=length)]
+    words += [tuple(draw.choices((0, 1), k=300)) for _ in range(3)]
     tokens, bounds = automaton.encode(np.array(sum(words, ())), bounds_of([*map(len, words)]))
     assert [tokens[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [*map(merged, words)]
     for path in itertools.product(range(len(spellings)), repeat=3):
@@ -66,7 +68,7 @@ def test_awkward_mixtures_encode_and_decode_as_the_library_does(both):
 
 def test_odd_rows_through_spark_in_one_pass_and_in_two(spark, both):
     ours, library = both
-    texts = [*ODD_TEXTS, prose(random.Random(16), 30_000), "z" * 5_000]
+    texts = [*ODD_TEXTS, prose(random.Random(16), 30_000), "z" * 200_000]
     docs = documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")])
     found = sorted(bpe.round_trip(docs, ours).collect(), key=str)
     expected = [(row.doc_id, *by_library(library, row.text)) for row in docs.collect()]

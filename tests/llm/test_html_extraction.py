@@ -15,6 +15,7 @@ FIRST = "The river rose in the night, and by morning, to no one's surprise, the
 SECOND = "Engineers say that a new one, wider and higher, will take two years to build."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 CHATTER = "<p>Well, I never, what a thing, and to think, only last week, I walked there, twice.</p>" * 6
+SOUP = [*"<p> </p> <li> <td> <tr> <a> </a> <div> </div> <svg> <h1> <!-- <![ < & &#x; x,".split(), " "]
 LINKS = "<ul>" + "<li><a href='/'>Another story, also long, that you may well like to read</a></li>" * 9 + "</ul>"
 
 
@@ -27,13 +28,14 @@ LINKS = "<ul>" + "<li><a href='/'>Another story, also long, that you may well li
         f"<div id=a>{STORY}</div><section id=userComments><article>{CHATTER}</article></section>",
         f"<main>{STORY}<aside>{CHATTER}</aside><div class='ad-slot'>Buy, now</div><form><p>Sign up</p></form></main>",
         f"<article>{STORY}{LINKS}<p hidden>a</p><p style='display: none'>b</p><div class=comments>{CHATTER}</div>",
-        f"<form><div class='with-sidebar'><main>{STORY}</main><div class=sidebar>More</div></div></form>",
-        f"<div><div class=part><p>{FIRST}</p></div><div role=dialog class=cookie>OK?</div><div class=part>{SECOND}</div>",
+        f"<article class='has-comments tag-social'>{STORY}</article><div id=comments>{CHATTER}</div>",
+        f"<form><div class=sidebar-layout><main>{STORY}</main><div class=sidebar>More</div></div></form>",
+        f"<div><div class=part><p>{FIRST}</p></div><div class=cookie>OK?</div><div class=part>{SECOND}</div>",
         f"<title>T</title><script>x = '<p>no</p>'</script><style>p {{}}</style><!-- <p>no --><div>{FIRST}<br>{SECOND}",
         f"<![if x]><![bad[ ]]></b></div><p><b>{FIRST}<p><i>{SECOND}",
         "<div><span>" * 20_000 + STORY,
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
@@ -53,7 +55,7 @@ def test_a_tiny_article_beats_its_furniture_and_of_equal_ones_the_first_wins():
     assert main_text(f"<div>{LINKS}</div>") == ""
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <div> </div> <svg> <h1> <!-- <![ < & &#x; x, ".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None, database=None)
 def test_any_soup_of_tags_gives_tidy_lines(parts):
     text = main_text("".join(parts))

@@ -21,7 +21,8 @@ def texts():
     """Copies, a crowd of near copies, filled-in templates above and below the threshold, and a drifting chain."""
     draw = random.Random(3)
     base, template, long, river = prose(draw, 120), prose(draw, 50), prose(draw, 20_000), prose(draw, 200).split()
-    made = [*ODD_TEXTS, *ODD_TEXTS, "TWO\n words", "É b", "é b", long, edited(draw, long, 100), *[base] * 40, template]
+    made = [*ODD_TEXTS, *ODD_TEXTS, "TWO\n words", "É b", "é b", long, edited(draw, long, 100), template]
+    made += [base] * 40
     made += [edited(draw, base, draw.randint(1, 4)) for _ in range(120)]
     made += [f"{template} {prose(draw, filled)}" for filled in (1, 7, 12) for _ in range(12)]
     made += [" ".join(river[start : start + 60]) for start in range(0, 140, 4)]

@@ -13,7 +13,12 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 DRAW = random.Random(8)
-TRAINING = {"aa": [prose(DRAW, 150, "abcé"), "a", "ab", ""], "bb": [prose(DRAW, 150, "abxy")] * 2, "cc": ["q"], "dd": ["q"]}
+TRAINING = {
+    "aa": [prose(DRAW, 150, "abcé"), "a", "ab", ""],
+    "bb": [prose(DRAW, 150, "abxy")] * 2,
+    "cc": ["q"],
+    "dd": ["q"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +64,7 @@ def test_without_labelled_rows_every_language_is_undetermined(spark, labelled):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, small_dir):
-    found = queries.document_languages(spark, small_dir).toPandas().merge(pd.read_parquet(f"{small_dir}/documents.parquet"))
+    docs = pd.read_parquet(f"{small_dir}/documents.parquet")
+    found = queries.document_languages(spark, small_dir).toPandas().merge(docs)
     assert found.held_out.tolist() == [zlib.crc32(str(number).encode()) % 5 == 0 for number in found.doc_id]
     assert len(found) == 1000 and (found.lang == found.lang_pred)[found.held_out].mean() >= 0.98

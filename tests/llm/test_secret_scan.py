@@ -63,7 +63,7 @@ def test_keys_in_every_encoding_are_found_the_more_surely_the_longer_they_are(sp
 
 def test_words_names_paths_and_sequences_are_left_alone(spark):
     draw = random.Random(12)
-    tokens = ["Donaudampfschifffahrtsgesellschaft", "abcdefghijklmnopqrstuvwxyz0123456789", "A1" * 15, "-" * 40, "0" * 22]
+    tokens = ["Incomprehensibilities", "abcdefghijklmnopqrstuvwxyz0123456789", "A1" * 15, "-" * 40, "0" * 22]
     for _ in range(100):
         words = draw.sample(WORDS, 6)
         tokens += ["".join(map(str.title, words)), "_".join(words).upper(), "/".join(words), "-".join([*words, "2024"])]

@@ -63,8 +63,7 @@ def test_null_and_repeated_keys_with_another_width(spark):
 
 def test_the_query_on_the_sample_corpus(spark, tiny_dir):
     texts = stored_texts(tiny_dir)
-    expected = [
-        (number, len(texts[number].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for number, (spans, kept) in brute_force.without_repeats(texts).items()
-    ]
-    assert sorted(queries.repeated_passages(spark, tiny_dir).collect()) == expected
+    found = sorted(queries.repeated_passages(spark, tiny_dir).collect())
+    for row, (number, (spans, kept)) in zip(found, brute_force.without_repeats(texts).items(), strict=True):
+        size = len(texts[number].encode())
+        assert row == (number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())

@@ -28,7 +28,8 @@ def texts():
 
 @pytest.fixture(scope="module")
 def tables(spark, texts):
-    labels = [(number, int(number % 4 == 0)) for number in range(600)] + [(None, 1), (1, None), (2, 7), (0, 0), (9999, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(600)]
+    labels += [(None, 1), (1, None), (2, 7), (0, 0), (9999, 1)]
     return documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS)
 
 

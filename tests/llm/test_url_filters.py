@@ -60,7 +60,7 @@ def test_what_a_pattern_covers_and_when(spark):
 def test_a_flapping_list_and_a_hot_host_against_replaying_the_log(spark, as_if_large):
     draw = random.Random(7)
     hosts, paths = ["test", *["a.test"] * 4, "b.a.test", "c.b.a.test", "d.test"], ["", "", "/x", "/x/y", "/z"]
-    entries = [(draw.choice(hosts), draw.choice(paths), draw.choice(ACTIONS), draw.randrange(0, 800, 20)) for _ in range(300)]
+    entries = [tuple(map(draw.choice, (hosts, paths, ACTIONS, range(0, 800, 20)))) for _ in range(300)]
     visits = [(draw.choice(hosts), draw.choice(paths), draw.randrange(-20, 1200, 10)) for _ in range(500)]
 
     def deciding_pattern(host, path, when):
@@ -74,7 +74,8 @@ def test_a_flapping_list_and_a_hot_host_against_replaying_the_log(spark, as_if_l
     log = [(domain + prefix, action, None, day(since)) for domain, prefix, action, since in entries]
     rows = [(number, f"http://{host}{path}", noon(when)) for number, (host, path, when) in enumerate(visits)]
     judged = judge_captures(spark.createDataFrame(rows, CAPTURES), spark.createDataFrame(log, ENTRIES)).orderBy("day")
-    assert [row.rule and (row.rule.pattern, row.blocked) for row in judged.collect()] == [deciding_pattern(*v) for v in visits]
+    found = [row.rule and (row.rule.pattern, row.blocked) for row in judged.collect()]
+    assert found == [deciding_pattern(*visit) for visit in visits]
 
 
 def test_an_empty_list_blocks_nothing_and_no_captures_give_no_rows(spark):
