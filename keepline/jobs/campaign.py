@@ -27,7 +27,8 @@ def run(
     if rest_days < 0 or not 0 <= control_percent <= 100:
         raise ValueError("The days of rest cannot be negative, and the control share must be from 0 to 100 percent")
     campaign = f"campaign={start:%Y%m%dT%H%M%S}"
-    plan = write_table(decisions(log, reports, contacts, start, rest_days, control_percent), folder, f"{PLANS}/{campaign}")
+    decided = decisions(log, reports, contacts, start, rest_days, control_percent)
+    plan = write_table(decided, folder, f"{PLANS}/{campaign}")
     picked = plan.where(F.col("decision").isin(CONTACT, CONTROL))
     entries = picked.withColumns({"contacted_at": moment(start), "is_control": F.col("decision") == CONTROL})
     write_table(entries.drop("decision"), folder, f"{LOG}/{campaign}")

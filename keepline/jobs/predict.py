@@ -66,7 +66,7 @@ def tune_threshold(batch: DataFrame, store: ModelStore) -> float:
     scored = materialize(labelled(model.score(known)).select("label", "score", "prediction"))
     best = best_f1_points(score_points(scored, ()), ()).first()
     threshold = best.threshold if best.tp else DECISION_THRESHOLD
-    log.info("Threshold %s gives %s an F1 of %s, against %s by default", threshold, model.name, best.f1, best.default_f1)
+    log.info("Threshold %s gives %s an F1 of %s, up from %s", threshold, model.name, best.f1, best.default_f1)
     store.save_threshold(model, threshold)
     return threshold
 

@@ -72,7 +72,7 @@ def uplift(contacts: DataFrame, reports: DataFrame, economics: Economics = DEFAU
     }
     by_action = cases.groupBy("first.action").agg(*(F.count_if(which).alias(name) for name, which in counted.items()))
     # A row of zeros gives a total even where there are no cases.
-    zeros = contacts.sparkSession.range(1, numPartitions=1).select(F.lit(True), F.lit("all"), *[F.lit(0)] * len(counted))
+    zeros = contacts.sparkSession.range(1, numPartitions=1).selectExpr("true", "'all'", *["0"] * len(counted))
     groups = (
         by_action.selectExpr("stack(2, false, action, true, 'all') AS (is_total, action)", *counted)
         .union(zeros)

@@ -149,7 +149,8 @@ def _introductions(points: DataFrame, graph: DataFrame, size: int, kept: int) ->
         found = pd.DataFrame({"row_id": ids[left], "neighbour": ids[right]}).drop_duplicates()
         left, right = left[found.index], right[found.index]
         parts = np.array_split(np.arange(len(left)), len(left) // 2**14 + 1)
-        found["distance"] = np.concatenate([_squared_length(vectors[left[part]] - vectors[right[part]]) for part in parts])
+        exact = [_squared_length(vectors[left[part]] - vectors[right[part]]) for part in parts]
+        found["distance"] = np.concatenate(exact)
         return found[found["distance"] < reach[left]]
 
     parties = attach(guests, known, ["row_id"], "inner").withColumn("task", task)

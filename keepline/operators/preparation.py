@@ -181,12 +181,12 @@ class Preparation:
         entries = F.array_compact("_entries")
         vector = sparse_vector(self.width, entries["slot"], entries["value"])
         with_entries = computed_once(matched, "_entries", F.array(*numbers, *found.values()))
-        return with_entries.select(*(column for column in rows.columns if column != "features"), vector.alias("features"))
+        return with_entries.select(*rows.drop("features").columns, vector.alias("features"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         """Clean raw customers, derive their features and add their vectors. An absent column counts as missing."""
         further = [column for column in self.source_columns if column not in (*RAW_TYPES, *raw.columns)]
-        absent = {column: F.lit(None).cast("double" if column in self._table.numeric else "string") for column in further}
+        absent = {name: F.lit(None).cast("double" if name in self._table.numeric else "string") for name in further}
         return self.with_vectors(scoring_features(raw.withColumns(absent), self.rules))
 
 

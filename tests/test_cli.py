@@ -13,7 +13,8 @@ from keepline.settings import LOGISTIC
 from keepline.sources.tables import table_path
 from tests.support import session_settings
 
-HISTORY = "--predictions {prediction_log} --outcomes {outcomes} --runs {model_runs}"
+RESULTS = "--predictions {prediction_log} --outcomes {outcomes}"
+HISTORY = RESULTS + " --runs {model_runs}"
 
 
 def test_the_stages_run_alone_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
@@ -61,10 +62,7 @@ def test_a_query_scores_with_the_models_of_an_earlier_run(spark, odd_dir, quick_
         ("predict --input {scoring_batches} --models {run}/models", "predictions/*.csv"),
         ("predict-stored --input {scoring_batches} --slots {model_slots}", "predictions_by_batch/*/*.parquet"),
         ("explain --input {scoring_batches} --models {run}/models", "explanations/*.parquet"),
-        (
-            "campaign --at 2026-01-05 --predictions {prediction_log} --outcomes {outcomes} --contacts {retention_contacts}",
-            "campaign_log/*/_SUCCESS",
-        ),
+        (f"campaign --at 2026-01-05 {RESULTS} --contacts {{retention_contacts}}", "campaign_log/*/_SUCCESS"),
         (f"monitor {HISTORY}", "metrics_log/*.parquet"),
         (f"retrain --at 2026-01-05 --input {{subscribers}} --add {{scoring_batches}} {HISTORY}", "registry/*/_SUCCESS"),
         ("merge-scores --predictions {prediction_log}", "current_scores/_published/*"),

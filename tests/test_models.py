@@ -113,7 +113,8 @@ def test_every_point_of_the_logistic_grid_is_as_low_as_coordinate_descent_gets(s
     fitted = logistic_grid.fit_all(TrainingSet.of(read_table(spark, tiny_dir, "train_vectors")), fits)
     for (penalty, share), found in zip(points, fitted):
         parts = penalty * share, penalty * (1 - share)
-        assert objective(np.roll(found, 1), *parts) == pytest.approx(objective(by_coordinates(*parts), *parts), abs=1e-4)
+        lowest = objective(by_coordinates(*parts), *parts)
+        assert objective(np.roll(found, 1), *parts) == pytest.approx(lowest, abs=1e-4)
 
 
 @pytest.mark.parametrize(

@@ -84,10 +84,12 @@ def test_each_stage_says_what_it_lacks(spark, odd_dir, tmp_path):
 
 
 def test_every_churn_value_is_reported_however_many_there_are(spark, tmp_path):
-    report = preprocess.run(spark.range(1000).selectExpr("string(id % 150) AS churn", "int(id % 300) AS tenure"), tmp_path)
+    export = spark.range(1000).selectExpr("string(id % 150) AS churn", "int(id % 300) AS tenure")
+    report = preprocess.run(export, tmp_path)
     for name, rows in ((preprocess.CLASS_COUNTS, 1000), (preprocess.CHURN_VALUES, 300)):
         counts = pd.read_parquet(report[name]["table"])
-        assert (len(counts), counts.rows.sum()) == (report[name]["values"], report[name]["rows"]["other"]) == (150, rows)
+        assert len(counts) == report[name]["values"] == 150
+        assert counts.rows.sum() == report[name]["rows"]["other"] == rows
 
 
 def test_a_run_is_not_resumed_on_other_rows(spark, tiny_dir, tmp_path):
@@ -96,7 +98,8 @@ def test_a_run_is_not_resumed_on_other_rows(spark, tiny_dir, tmp_path):
         return end_to_end.stage_result(summary, "preprocess")
 
     export = read_table(spark, tiny_dir, "subscribers")
-    assert cleaning(export)["max_tenure"] + 1 == cleaning(export.withColumn("tenure", F.col("tenure") + 1))["max_tenure"]
+    a_month_later = export.withColumn("tenure", F.col("tenure") + 1)
+    assert cleaning(export)["max_tenure"] + 1 == cleaning(a_month_later)["max_tenure"]
 
 
 @pytest.mark.parametrize(

@@ -15,6 +15,7 @@ from keepline.operators.features import chosen_columns
 from keepline.operators.preparation import Preparation
 from keepline.plans.catalog import QUERIES
 from keepline.plans.inputs import MODELS_SETTING
+from keepline.plans.training import KEY_DRIVERS
 from keepline.settings import LOGISTIC, MODEL_NAMES, RunSettings
 from keepline.sources.csv_files import read_lines
 from tests.support import QUICK, SQL, run_sql, session_settings
@@ -24,10 +25,11 @@ from tests.support import QUICK, SQL, run_sql, session_settings
 def test_further_columns_become_features_and_may_be_absent_when_scoring(spark, tmp_path, suffix):
     calls = np.arange(300) % 7
     rows = pd.DataFrame({"customerID": [f"C{number}" for number in range(300)], "Support Calls": calls})
-    rows = rows.assign(**{"sales.Region": np.resize(["north", "south"], 300), "Churn": np.where(calls > 4, "Yes", "No")})
+    rows["sales.Region"], rows["Churn"] = np.resize(["north", "south"], 300), np.where(calls > 4, "Yes", "No")
     rows.to_csv(tmp_path / "export.csv", index=False)
     rows.to_parquet(tmp_path / "export.parquet")
-    export, store = read_customers(spark, tmp_path / f"export.{suffix}", tmp_path), ModelStore(spark, tmp_path / "models")
+    export = read_customers(spark, tmp_path / f"export.{suffix}", tmp_path)
+    store = ModelStore(spark, tmp_path / "models")
     summary = end_to_end.run(export, tmp_path, store, RunSettings(models=[LOGISTIC]), stages=end_to_end.STAGES[:3])
 
     sets = end_to_end.stage_result(summary, "features")
@@ -73,10 +75,12 @@ def test_lists_that_are_not_set_follow_the_column_types(spark, given, numeric, c
 def test_a_run_on_the_key_drivers_has_their_slots_and_the_listed_metrics(spark, odd_dir, small_ensembles):
     found = QUERIES["run_with_settings"](spark, odd_dir).toPandas()
     trains = "churn IN ('Yes', 'No') AND ('0x' || md5('42:' || customer_id)[:8])::BIGINT % 100 < 80"
-    counts = " + ".join(f"count(DISTINCT {name})" for name in ("contract", "internet_service", "payment_method", "tenure"))
-    assert [tuple(set(found.num_slots))] == run_sql(odd_dir, f"SELECT 1 + {counts} FROM ({SQL['derive_features']}) WHERE {trains}")
+    counts = " + ".join(f"count(DISTINCT {name})" for name in KEY_DRIVERS.categorical_columns)
+    (slots,) = run_sql(odd_dir, f"SELECT 1 + {counts} FROM ({SQL['derive_features']}) WHERE {trains}")
+    assert set(found.num_slots) == set(slots)
     assert found.metric_name.tolist() == ["precision", "f1", "mcc", "auc_roc"] * 3
-    f1 = found.eval("((tp + fn) * 2 * tp / (2 * tp + fp + fn) + (tn + fp) * 2 * tn / (2 * tn + fp + fn)) / test_records")
+    by_support = found.eval("(tp + fn) * 2 * tp / (2 * tp + fp + fn) + (tn + fp) * 2 * tn / (2 * tn + fp + fn)")
+    f1 = by_support / found.test_records
     np.testing.assert_allclose(found.metric_value[1::4], f1[1::4])
 
 

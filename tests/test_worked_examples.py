@@ -50,7 +50,8 @@ def test_the_highest_of_equally_profitable_thresholds_is_best(result):
 def test_the_error_of_an_area_comes_from_the_placements_of_both_classes(result):
     # Leavers beat 1 and 1/2 of the stayers, a variance of 1/8; stayers lose to 1/2, 3/4 and 1, a variance of 1/16.
     error = math.sqrt(1 / 8 / 2 + 1 / 16 / 3)
-    assert_same_rows(result("auc_intervals", holdout_scores=SCORES), [("m", 0.75, error, 0.75 - 1.959963985 * error, 1.0)])
+    expected = [("m", 0.75, error, 0.75 - 1.959963985 * error, 1.0)]
+    assert_same_rows(result("auc_intervals", holdout_scores=SCORES), expected)
 
 
 def test_calibration_errors(result):
@@ -73,7 +74,7 @@ def test_customers_who_stay_leave_the_retention_curve_without_lowering_it(result
 
 def test_revenue_at_risk_follows_the_latest_scores(result):
     log = [(1, "A", 1, at(1), 0.1), (2, "A", 1, at(2), 0.8), (3, "B", 1, at(1), 0.7), (4, "C", 1, at(1), 0.2)]
-    bills = [{"customer_id": name, "monthly_charges": charge} for name, charge in (("A", 50.0), ("A ", 9.0), ("C", 20.0))]
+    bills = [{"customer_id": name, "monthly_charges": bill} for name, bill in (("A", 50.0), ("A ", 9.0), ("C", 20.0))]
     found = result("revenue_at_risk", prediction_log=log, subscribers=bills)
     assert_same_rows(found, [("High", 2, 1, 50.0, 40.0), ("Low", 1, 1, 20.0, 4.0)])
 
@@ -109,7 +110,8 @@ def test_every_line_of_an_export_is_accounted_for(result):
     lines = ["customerID,tenure", "A,1", "", "B,two", "C", "customerID,tenure", "D,4"]
     found = result("ingest_line_audit", export_lines=[("f", number, line) for number, line in enumerate(lines, 1)])
     expected = {"header": (1, 1), None: (2, 2), "empty_line": (1, 3), "unreadable_tenure": (1, 4)}
-    assert {row.reason: row[-2:] for row in found} == expected | {"wrong_field_count": (1, 5), "repeated_header": (1, 6)}
+    expected |= {"wrong_field_count": (1, 5), "repeated_header": (1, 6)}
+    assert {row.reason: row[-2:] for row in found} == expected
 
 
 def test_refused_requests_count_once_toward_their_day(result):
@@ -135,7 +137,8 @@ def test_a_campaign_skips_leavers_and_recent_picks_and_can_be_run_again(spark, r
         return int(hashlib.md5(f"2026-01-05:{name}".encode()).hexdigest()[:8], 16) % 100 < 20
 
     names = [f"N{number:02d}" for number in range(40)]
-    control, (gone, back, recent, rested, calm, *_) = next(filter(is_control, names)), (n for n in names if not is_control(n))
+    control = next(filter(is_control, names))
+    gone, back, recent, rested, calm, *_ = (name for name in names if not is_control(name))
     risks = {control: 0.9, gone: 0.9, back: 0.5, recent: 0.9, rested: 0.6, calm: 0.49}
     edge = CAMPAIGN_START - timedelta(30)
     tables = {
@@ -154,7 +157,7 @@ def test_a_campaign_skips_leavers_and_recent_picks_and_can_be_run_again(spark, r
 
 
 def test_trends_between_a_customers_snapshots(result):
-    given = [(0, " A", 99.0, "No"), (0, "A", 10.0, "No"), (10, "A", 30.0, "Yes"), (40, "A", 30.0, "Yes"), (0, None, 1.0, "")]
+    given = [(0, " A", 99.0, "No"), (0, "A", 10.0, "No"), (10, "A", 30.0, "Yes"), (40, "A", 30.0, "Yes"), (0, None)]
     names = ("customer_id", "monthly_charges", "streaming_tv")
     rows = [
         {"row_id": row, "batch_date": JAN + timedelta(days), "total_charges": "5", **dict(zip(names, values))}
@@ -172,5 +175,6 @@ def test_equal_buyers_share_their_scores_and_others_have_none(result):
     orders += [(4, math.nan, at(5)), (4, 1.0, None), (9, 1.0, at(6)), (None, 1.0, at(6))]
     customers = [(key,) for key in (1, 2, 3, 4)]
     buyers = [(1, 7, 2, 0.88, 1, 4, 1), (2, 0, 1, 0.88, 2, 1, 1), (3, 0, 1, 7.0, 2, 1, 4)]
-    assert_same_rows(result("rfm_features", customer=customers, orders=orders), [*buyers, (4, None, 0, 0.0, *[None] * 3)])
+    found = result("rfm_features", customer=customers, orders=orders)
+    assert_same_rows(found, [*buyers, (4, None, 0, 0.0, *[None] * 3)])
     assert result("rfm_features", customer=customers[:1], orders=[]) == [(1, None, 0, 0.0, *[None] * 3)]
