@@ -25,7 +25,8 @@ class DigestIndex:
 
     That is the largest doc_id in the first delivery that held the text; a null doc_id stays only if there
     is no other. Adding a delivery again changes nothing, and completes it if it was cut short. Any later
-    session can open the folder. It expects one writer at a time.
+    session can open the folder. It expects one writer at a time. Leaving a `with` block takes the index
+    out of the session's catalog; its files stay.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
@@ -46,6 +47,12 @@ class DigestIndex:
         )
         spark.catalog.refreshTable(self._table)
 
+    def __enter__(self) -> "DigestIndex":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         """The rows of the index."""
         return self._spark.table(self._table)

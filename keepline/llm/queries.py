@@ -57,10 +57,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = settle(digests_of(read(spark, data_dir, "documents")))
     middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
     is_newer = (F.col("doc_id") > middle).eqNullSafe(True)
-    index = DigestIndex(spark, new_folder(spark, "digest-index"))
-    index.add(digests.where(is_newer))
-    index.add(digests.where(~is_newer))
-    return index.verdicts(digests).withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    with DigestIndex(spark, new_folder(spark, "digest-index")) as index:
+        index.add(digests.where(is_newer))
+        index.add(digests.where(~is_newer))
+        return index.verdicts(digests).withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

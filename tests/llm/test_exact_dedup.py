@@ -19,10 +19,9 @@ def staying(index, docs):
 def test_a_later_session_drops_what_an_earlier_one_saw_and_a_replay_changes_nothing(spark, tmp_path):
     first = documents(spark, [(1, "a"), (2, "a"), (3, None), (4, "a "), (5, "A")])
     second = documents(spark, [(6, "a"), (7, ""), (8, "b"), (9, "b")])
-    assert staying(DigestIndex(spark, tmp_path, buckets=3), first) == [2, 3, 4, 5]
+    with DigestIndex(spark, tmp_path, buckets=3) as index:
+        assert staying(index, first) == [2, 3, 4, 5]
 
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
     index = DigestIndex(spark, tmp_path)
     assert index.buckets == 3
     assert staying(index, second) == staying(index, second) == [9]
