@@ -23,7 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of rows with the same text, keep one with the largest doc_id."""
-    return DigestIndex(spark, new_folder(spark, "digest-index")).deduplicate(docs)
+    with DigestIndex(spark, new_folder(spark, "digest-index")) as index:
+        return index.deduplicate(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
