@@ -10,7 +10,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.llm.frames import text_or_empty
+from keepline.llm.frames import settle, text_or_empty
 from keepline.operators.joins import attach
 from keepline.sources import storage
 
@@ -60,7 +60,8 @@ class DigestIndex:
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that adding these rows of `digests_of` would append."""
         newest = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return self._merge_join(newest, "left_anti")
+        # Unless the groups are stored, Catalyst may move the anti-join before them, where a text's copies would meet.
+        return self._merge_join(settle(newest), "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append the unseen digests of a delivery, as one sorted file per bucket."""
@@ -81,8 +82,8 @@ class DigestIndex:
         # The id is part of the join key, so the copies of a text do not meet in one task.
         boxed = docs.select(_identity(_digest(), F.col("doc_id")), F.struct("*").alias("row"))
         staying = self.entries().select(_identity(F.col("digest"), F.col("keep_id")))
-        once = boxed.join(staying, "identity", "left_semi").groupBy("identity").agg(F.first("row").alias("row"))
-        return once.select("row.*")
+        once = boxed.groupBy("identity").agg(F.first("row").alias("row"))
+        return once.join(staying, "identity", "left_semi").select("row.*")
 
     def copy_to(self, folder: str, buckets: int | None = None) -> "DigestIndex":
         """A copy with a single file per bucket, for an index that has grown or had many deliveries."""
