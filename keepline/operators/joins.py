@@ -15,6 +15,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 MIN_KEY_BUCKETS = 1024
 STREAM_SALTS = 32
 
+# A generous allowance for how much larger than its compressed files a table of mostly distinct keys is in memory.
+_MOST_EXPANSION = 2048
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key; `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -22,18 +25,38 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     The lookup is measured and broadcast only if it is small. Otherwise both sides are shuffled,
     with the hot keys of `rows` salted. A stream cannot be counted beforehand, so all its keys are salted.
     """
-    lookup = materialize(lookup)
+    return attach_all(rows, [(lookup, keys)], how)
+
+
+def attach_all(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
+    """`attach` several lookups, each by its own keys. The keys of all large ones are counted in a single pass."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _measured_bytes(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts_needed(rows, keys)
+    sized = [(*_sized(lookup, limit), tuple(keys)) for lookup, keys in lookups]
+    salts = _salts_needed(rows, [keys for _, is_small, keys in sized if not is_small])
+    for lookup, is_small, keys in sized:
+        rows = rows.join(F.broadcast(lookup), list(keys), how) if is_small else _salted(rows, lookup, keys, salts, how)
+    return rows
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, keys: tuple, salts: dict[tuple, Column], how: str) -> DataFrame:
     # The partition number tells copies of a row apart and, unlike a random draw, survives a retry.
     hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), salts).cast("int")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), salts[keys]).cast("int")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts[keys] - 1)))
     return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _sized(lookup: DataFrame, limit: int) -> tuple[DataFrame, bool]:
+    """The lookup and whether it is within the limit. Unless it only scans tiny files, it is stored and measured."""
+    plan = lookup._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation" and plan.relation().sizeInBytes() * _MOST_EXPANSION <= limit:
+        return lookup, True
+    stored = materialize(lookup)
+    return stored, _measured_bytes(stored) <= limit
+
+
 def _measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(sum(8 + _payload_bytes(field) for field in table.schema))).first()[0] or 0
 
@@ -51,15 +74,22 @@ def _payload_bytes(field: StructField) -> Column:
     return F.coalesce(size, F.lit(0)).cast("bigint")
 
 
-def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Count rows per hash bucket of the key, and cut each overfull bucket into as many salts as it needs.
+def _salts_needed(rows: DataFrame, key_sets: Sequence[tuple]) -> dict[tuple, Column]:
+    """Count rows per hash bucket of each key, and cut each overfull bucket into as many salts as it needs.
 
     There is one count per shuffle partition however many keys there are, and no salt gets more than
     twice a partition's fair share. A lookup row is copied once per salt of its bucket, which adds at
     most half to a lookup whose keys are spread evenly.
     """
-    buckets = max(MIN_KEY_BUCKETS, shuffle_partitions(rows))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    rows_per_salt = 2 * sum(sizes.values()) // buckets + 2
-    return constant_array([sizes.get(number, 0) // rows_per_salt + 1 for number in range(buckets)], "int")[bucket]
+    if rows.isStreaming or not key_sets:
+        return dict.fromkeys(key_sets, F.lit(STREAM_SALTS))
+    n_buckets = max(MIN_KEY_BUCKETS, shuffle_partitions(rows))
+    buckets = [F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int") for keys in key_sets]
+    sizes = [[0] * n_buckets for _ in key_sets]
+    for at, bucket, size in rows.select(F.posexplode(F.array(buckets))).groupBy("pos", "col").count().collect():
+        sizes[at][bucket] = size
+    rows_per_salt = 2 * sum(sizes[0]) // n_buckets + 2
+    return {
+        keys: constant_array([size // rows_per_salt + 1 for size in own], "int")[bucket]
+        for keys, own, bucket in zip(key_sets, sizes, buckets)
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.constants import look_up
-from keepline.operators.joins import attach
+from keepline.operators.joins import attach_all
 
 INLINE_SLOTS = 64
 
@@ -41,14 +41,14 @@ class SlotTable:
 
     def match(self, rows: DataFrame, value: str, columns: Collection[str]) -> tuple[DataFrame, dict[str, Column]]:
         """The rows, and for each of these category columns the matching slot's `value`, null if none matches."""
-        found = {}
+        found, lookups = {}, []
         for column in columns:
             if column in self.long_columns:
-                joined = f"_{column}_{value}"
-                slots = self.rows.where(F.col("source_column") == column).select("category", value).toDF("_key", joined)
-                rows = attach(rows.withColumn("_key", F.col(column).cast("string")), slots, ["_key"]).drop("_key")
-                found[column] = F.col(joined)
+                key, joined = f"_{column}_key", f"_{column}_{value}"
+                slots = self.rows.where(F.col("source_column") == column).select("category", value).toDF(key, joined)
+                rows, found[column] = rows.withColumn(key, F.col(column).cast("string")), F.col(joined)
+                lookups.append((slots, [key]))
             else:
                 known = {slot.category: slot.asDict(recursive=True)[value] for slot in self.commonest[column]}
                 found[column] = look_up(F.col(column), known, dict(self.rows.dtypes)[value])
-        return rows, found
+        return attach_all(rows, lookups).drop(*(key for _, (key,) in lookups)), found

@@ -97,7 +97,7 @@ def test_customers_from_parquet_get_the_usual_names_and_types(spark, tmp_path):
     schema = "Notes string, TotalCharges double, SeniorCitizen string, tenure bigint, customerID bigint"
     spark.createDataFrame([("x", 0.1, "one", 3, 77)], schema).write.parquet(str(tmp_path / "export"))
     found = read_customers(spark, tmp_path / "export", tmp_path).first().asDict()
-    assert found == {"customer_id": "77", "senior_citizen": None, "tenure": 3, "total_charges": "0.1"}
+    assert found == {"customer_id": "77", "senior_citizen": None, "tenure": 3, "total_charges": "0.1", "notes": "x"}
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):

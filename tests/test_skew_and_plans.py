@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keepline.operators.joins import attach
+from keepline.operators.joins import attach, attach_all
 from keepline.operators.ordering import running_totals, with_rank
 from keepline.plans.catalog import QUERIES
 from keepline.sources.scratch import materialize, new_folder, shared_folder
@@ -43,6 +43,12 @@ def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_key(skewed, lookup,
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 4
 
 
+def test_several_lookups_are_salted_each_by_its_own_key(skewed, lookup, as_if_large):
+    other = lookup.toDF("id", "other_name")
+    joined = attach_all(skewed, [(lookup, ["key"]), (other, ["id"])])
+    assert Counter(joined.collect()) == Counter(skewed.join(lookup, "key", "left").join(other, "id", "left").collect())
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, skewed, lookup, plan_of):
     assert "BroadcastHashJoin" in plan_of(attach(skewed, lookup, ["key"]))
     with session_settings(spark, {"spark.keepline.maxBroadcastBytes": "50000"}):
