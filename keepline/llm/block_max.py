@@ -19,6 +19,7 @@ class BlockMaxIndex:
     def __init__(
         self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, block_size: int = BLOCK_SIZE
     ) -> None:
+        self._block_size = block_size
         examples = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
         order = np.argsort(terms, kind="stable")
         terms, self._examples, self._weights = terms[order], examples[order], weights[order]
@@ -40,18 +41,27 @@ class BlockMaxIndex:
         limits = np.bincount(blocks, factors * self._maxima[cuts]).round(_DIGITS)
         unread = np.argsort(-limits, kind="stable")[: np.count_nonzero(limits)]
 
-        best, similarities, batch = np.empty(0, np.int32), np.empty(0), 4
+        best, similarities, batch = np.empty(0, np.int64), np.empty(0), 4
         while len(unread):
-            is_read = np.zeros(len(limits), bool)
-            is_read[unread[:batch]] = True
-            read = is_read[blocks]
-            postings = ranges(self._starts[cuts[read]], self._lengths[cuts[read]])
-            products = self._weights[postings] * np.repeat(factors[read], self._lengths[cuts[read]])
-            found, places = np.unique(self._examples[postings], return_inverse=True)
-            best = np.append(best, found)
-            similarities = np.append(similarities, np.bincount(places, products).round(_DIGITS))
+            reading, unread, batch = unread[:batch], unread[batch:], 4 * batch
+            places = np.full(len(limits), -1)
+            places[reading] = np.arange(len(reading))
+            read = places[blocks] >= 0
+            sums = self._similarities(cuts[read], factors[read], places[blocks[read]])
+            least = similarities[-1] if len(best) == k else 0
+            found = np.flatnonzero((sums > 0) & (sums >= least))
+            best = np.append(best, reading[found // self._block_size] * self._block_size + found % self._block_size)
+            similarities = np.append(similarities, sums[found])
             top = np.lexsort((best, -similarities))[:k]
-            best, similarities, unread, batch = best[top], similarities[top], unread[batch:], 4 * batch
+            best, similarities = best[top], similarities[top]
             if len(best) == k:
-                unread = unread[limits[unread] >= similarities[-1]]
+                could_tie = (limits[unread] == similarities[-1]) & (unread * self._block_size < best[-1])
+                unread = unread[(limits[unread] > similarities[-1]) | could_tie]
         return best, similarities
+
+    def _similarities(self, cuts: np.ndarray, factors: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The sums over some cuts of posting lists, with the examples of each cut's block at that place."""
+        lengths = self._lengths[cuts]
+        postings = ranges(self._starts[cuts], lengths)
+        examples = self._examples[postings] + np.repeat((places - self._blocks[cuts]) * self._block_size, lengths)
+        return np.bincount(examples, self._weights[postings] * np.repeat(factors, lengths)).round(_DIGITS)

@@ -34,6 +34,8 @@ MAX_TERMS = 20_000
 _NOT_A_WORD = r"[^\pL\pM\pN]+"
 # Added to every distance, so that an identical example does not silence all others.
 _NEAREST_DISTANCE = 0.01
+# Among many examples, even a common word that is slightly more frequent in toxic ones is significantly so.
+_LEAST_LIFT = 4
 _FAMILY_SHINGLE_WORDS = 4
 _VOTE_BINS = 100
 _EVIDENCE = "array<struct<example_id: bigint, toxic: int, similarity: double>>"
@@ -177,7 +179,7 @@ def _document_counts(rows: DataFrame, known: pa.Array | None = None) -> DataFram
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that are more frequent in toxic examples, by a G-test that one of all terms would pass by chance.
+    """The terms that are far commoner in toxic examples, by a G-test that one of all terms would pass by chance.
 
     Near copies mostly share their smallest shingle hash, and then count once. Otherwise every rare word of
     a much copied toxic text would seem telling.
@@ -198,7 +200,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
     statistic = row(holders, toxic) + row(size - holders, n_toxic - toxic)
     by_chance = NormalDist().inv_cdf(1 / (counts.count() + 2)) ** 2
-    telling = counts.where((toxic > holders * rate) & (statistic > by_chance))
+    is_strong = toxic / n_toxic >= _LEAST_LIFT * (holders - toxic) / (size - n_toxic)
+    telling = counts.where(is_strong & (statistic > by_chance))
     chosen = telling.orderBy(statistic.desc(), "term").limit(max_terms).select("term").toArrow()
     return whole(chosen["term"]).sort()
 

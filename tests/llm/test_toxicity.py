@@ -96,3 +96,8 @@ def test_the_query_on_the_sample_corpus(spark, small_dir):
     assert len(found) == 1000 and (found.predicted == (found.score >= 0.3)).all()
     held_out = found[found.held_out].merge(pd.read_parquet(f"{small_dir}/labels.parquet"))
     assert pairwise_auc(held_out.toxic, held_out.score) > 0.8 and held_out.toxic[held_out.predicted == 1].mean() > 0.9
+
+
+def test_a_common_word_that_is_only_a_little_commoner_in_toxic_texts_is_no_dimension(spark, tables, texts):
+    rows = [(number, f"{text} often" if number % 4 < 3 else text) for number, text in enumerate(texts)]
+    assert "often" not in toxicity.fit(documents(spark, rows), tables[1]).vocabulary.terms.to_pylist()
