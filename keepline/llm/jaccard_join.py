@@ -11,11 +11,11 @@ No list of pairs is ever built:
 2. Twins, documents of equal size that agree in all those shingles, relate alike to every other document.
    One stands for all, which takes care of floods of copies and of filled-in templates.
 3. A prefix token's home is the smallest document that has it in its prefix. Documents meet at the homes of
-   their tokens. A crowded home is cut into chunks, and each pair of chunks is a tile of bounded size.
+   their tokens. A crowded home is cut into chunks, and two chunks that must meet are a tile of bounded size.
 4. A tile filters, verifies, and reports only each document's number of links and a spanning forest.
 
 A shingle is represented by a 64-bit hash, so two sets of a million shingles are miscounted by one with a
-chance of 1 in 10**7.
+chance below 1 in 10**7.
 """
 
 import hashlib
@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -43,6 +43,10 @@ CHUNK_TOKENS = 2**18
 
 # A document takes at least this much room in a chunk, which bounds the pairs of a tile as well as its tokens.
 _LEAST_ROOM = 512
+# The bits of a guest's kind at a home. Two guests need not meet if they have either bit in common.
+_ONLY_PROBES, _WITH_HOST, _KINDS = 1, 2, 4
+_HOST_CHUNK = -1
+_FOREST = "home bigint, id bigint, root bigint, n_links bigint"
 _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -51,6 +55,7 @@ _PROFILE = pa.schema(
         "tokens": pa.binary(),
         "in_prefix": pa.binary(),
         "prefix": pa.list_(pa.int64()),
+        "n_indexed": pa.int64(),
     }
 )
 
@@ -62,11 +67,14 @@ def similar_groups(
     orders: int = ORDERS,
     chunk_tokens: int = CHUNK_TOKENS,
     block_bytes: int = BLOCK_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     Returns per document `doc_id`, `n_shingles`, `component_id` (the smallest doc_id that links lead to,
     its own included) and `n_links`. Words are parted by ASCII white space, with A to Z in lower case.
+    Without `count_links` the last column is left out, and documents that link with the first of a crowd are
+    not compared with one another. A crowd of close copies then takes linear instead of quadratic time.
 
     A text with fewer words than a shingle has its whole sequence as one. A null, empty or blank text has
     none and links with nothing. A similarity of exactly `threshold` links. Rows without a doc_id are left
@@ -79,19 +87,27 @@ def similar_groups(
     mark, profile = partial(_shingle_sets, words), partial(_profiles, share, orders)
     profiles = settle(with_census(docs, mark, _add_counts, profile, from_arrow_schema(_PROFILE).toDDL(), block_bytes))
 
-    payload = (F.any_value(name, True).alias(name) for name in ("n_shingles", "tokens", "in_prefix", "prefix"))
+    payload = (F.any_value(name, True).alias(name) for name in profiles.drop("doc_id", "twin_key").columns)
     paired = profiles.where(F.col("twin_key").isNotNull())
     twins = settle(paired.groupBy("twin_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *payload))
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(share, orders, tile)
-
-    tiles = grouped_for_work(_into_tiles(twins, chunk_tokens), "home", "low_chunk", "high_chunk")
-    forest = settle(tiles.applyInArrow(search, "id bigint, root bigint, n_links bigint"))
+    def searched(members: DataFrame) -> DataFrame:
+        corners = {"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}
+        tiles = grouped_for_work(members.withColumns(corners), "home", *corners)
+        return settle(tiles.applyInArrow(lambda tile: _search_tile(share, orders, tile), _FOREST))
+
+    guests = _guests(twins)
+    if count_links:
+        forest = searched(_tiles(guests, chunk_tokens))
+    else:
+        stars = searched(_tiles_with_hosts(guests, chunk_tokens))
+        guests = attach(guests, stars.select("home", "id", F.lit(_WITH_HOST).alias("flag")).distinct(), ["home", "id"])
+        guests = guests.withColumn("kind", F.expr("kind + coalesce(flag, 0)"))
+        forest = stars.union(searched(_tiles(guests, chunk_tokens)))
     roots = connected_components(forest.selectExpr("id AS left", "root AS right")).withColumnRenamed("node", "id")
     outer_links = forest.groupBy("id").agg(F.sum("n_links").alias("outer_links"))
 
-    common = (F.octet_length("in_prefix")).cast("bigint")
+    common = F.octet_length("in_prefix").cast("bigint")
     inner_links = F.when(_is_similar(share, common, 2 * F.col("n_shingles")), F.col("copies") - 1).otherwise(0)
     linked = (
         twins.select("twin_key", "id", inner_links.alias("inner_links"))
@@ -100,14 +116,15 @@ def similar_groups(
         .selectExpr("twin_key", "coalesce(root, id) AS root", "inner_links + coalesce(outer_links, 0) AS n_links")
         .where("n_links > 0")
     )
-    return attach(profiles.select("doc_id", "n_shingles", "twin_key"), linked, ["twin_key"]).selectExpr(
+    groups = attach(profiles.select("doc_id", "n_shingles", "twin_key"), linked, ["twin_key"]).selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """Keep the rows with the smallest doc_id of each group of `similar_groups`, and those without a doc_id."""
-    return without_ids(docs, similar_groups(docs, words, threshold).where("component_id < doc_id"))
+    return without_ids(docs, similar_groups(docs, words, threshold, count_links=False).where("component_id < doc_id"))
 
 
 def _is_similar(share: Fraction, common, both_sizes):
@@ -148,13 +165,16 @@ def _profiles(share: Fraction, orders: int, block: Block, marks: Marks, counts:
     """Every document's size and, if it can have a link, its twin key. The first twin of a block carries the tokens.
 
     `tokens` are its shingles that occur elsewhere. Bit k of `in_prefix` says which lie in its prefix under
-    order k, and `prefix` lists those of the first order.
+    order k, and `prefix` lists those of the first order. The smaller document of a link has a common token
+    even among the first `n_indexed` of them (Xiao and others, 2008).
     """
     (bounds,) = marks.context
     sizes = np.diff(bounds)
-    needed = -(-sizes * share.numerator // share.denominator)
     # Every order puts the shingles that occur once first, so this many of the others are in each prefix.
-    prefix_sizes = np.diff(bounds_of(counts > 1)[bounds]) - needed + 1
+    prefix_sizes, indexed_sizes = (
+        np.diff(bounds_of(counts > 1)[bounds]) + (-sizes * needed.numerator // needed.denominator) + 1
+        for needed in (share, 2 * share / (1 + share))
+    )
     rows = [{"doc_id": doc_id, "n_shingles": size} for doc_id, size in zip(block.doc_ids.tolist(), sizes.tolist())]
     seen = set()
     for doc in np.flatnonzero((prefix_sizes > 0) & (sizes > 0)):
@@ -164,11 +184,12 @@ def _profiles(share: Fraction, orders: int, block: Block, marks: Marks, counts:
         twin_key = rows[doc]["twin_key"] = hashlib.sha256(sizes[doc].tobytes() + tokens.tobytes()).digest()
         if twin_key not in seen:
             seen.add(twin_key)
+            prefixes = [_sorted_by(order, tokens, frequencies)[: prefix_sizes[doc]] for order in range(orders)]
             in_prefix = np.zeros(len(tokens), np.uint8)
-            for order in range(orders):
-                in_prefix[_sorted_by(order, tokens, frequencies)[: prefix_sizes[doc]]] |= 1 << order
-            prefix = tokens[in_prefix % 2 == 1].view(np.int64)
-            rows[doc] |= {"tokens": tokens.tobytes(), "in_prefix": in_prefix.tobytes(), "prefix": prefix}
+            for order, prefix in enumerate(prefixes):
+                in_prefix[prefix] |= 1 << order
+            rows[doc] |= {"tokens": tokens.tobytes(), "in_prefix": in_prefix.tobytes()}
+            rows[doc] |= {"prefix": tokens[prefixes[0]].view(np.int64), "n_indexed": indexed_sizes[doc]}
     return pa.Table.from_pylist(rows, _PROFILE)
 
 
@@ -177,24 +198,49 @@ def _sorted_by(order: int, tokens: np.ndarray, frequencies: np.ndarray) -> np.nd
     return np.argsort(frequencies if order == 0 else scrambled(tokens + np.uint64(order)), kind="stable")
 
 
-def _into_tiles(twins: DataFrame, chunk_tokens: int) -> DataFrame:
-    """A copy of each document for every tile that it takes part in, with the `homes` of its prefix tokens."""
-    postings = twins.select("id", F.posexplode("prefix").alias("place", "token"))
-    holders = postings.groupBy("token").agg(F.min("id").alias("home"), F.count("*").alias("holders"))
-    visits = attach(postings, holders.where("holders > 1").drop("holders"), ["token"], "inner")
-    homes = visits.groupBy("id").agg(F.collect_list(F.struct("place", "home")).alias("homes"))
-    travellers = settle(twins.drop("twin_key", "prefix").join(homes, "id"))
-
+def _guests(twins: DataFrame) -> DataFrame:
+    """A copy of each document for every `home` of its prefix tokens, with all their `homes` and its `kind` there."""
+    postings = twins.select("id", F.posexplode("prefix").alias("place", "token"), "n_indexed")
+    postings = postings.withColumn("indexed", F.col("place") < F.col("n_indexed"))
+    is_useful = ((F.count("*") > 1) & F.bool_or("indexed")).alias("is_useful")
+    holders = postings.groupBy("token").agg(F.min("id").alias("home"), is_useful)
+    visits = attach(postings, holders.where("is_useful").select("token", "home"), ["token"], "inner")
+    homes = visits.groupBy("id").agg(F.collect_list(F.struct("token", "home", "indexed")).alias("homes"))
+    travellers = settle(twins.drop("twin_key", "prefix", "n_indexed").join(homes, "id"))
+    is_indexed = F.exists("homes", lambda visit: visit["indexed"] & (visit["home"] == F.col("home")))
     guests = travellers.withColumn("home", F.explode(F.array_distinct("homes.home")))
-    room = F.sum(F.greatest(F.octet_length("in_prefix"), F.lit(_LEAST_ROOM)))
-    crowded = guests.groupBy("home").agg(F.ceil(room / chunk_tokens).alias("chunks")).where("chunks > 1")
-    chunks = F.coalesce("chunks", F.lit(1))
-    return (
-        attach(guests, crowded, ["home"])
-        .withColumn("chunk", F.pmod(F.xxhash64("id"), chunks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .withColumns({"low_chunk": F.least("chunk", "other"), "high_chunk": F.greatest("chunk", "other")})
-    )
+    return guests.withColumn("kind", F.when(is_indexed, 0).otherwise(_ONLY_PROBES))
+
+
+def _crowded_homes(guests: DataFrame, chunk_tokens: int) -> DataFrame:
+    """The homes that need more than one chunk: how many `parts` in all, and how many `chunks` for each kind."""
+    share = F.greatest(F.octet_length("in_prefix"), F.lit(_LEAST_ROOM)) / chunk_tokens
+    by_kind = (F.ceil(F.sum(F.when(F.col("kind") == kind, share).otherwise(0))) for kind in range(_KINDS))
+    sizes = guests.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts"), F.array(*by_kind).alias("chunks"))
+    return sizes.where("parts > 1")
+
+
+def _tiles_with_hosts(guests: DataFrame, chunk_tokens: int) -> DataFrame:
+    """Each part of a crowded home as a tile with just the document that the home is named after."""
+    is_host = F.col("id") == F.col("home")
+    chunk = F.when(is_host, _HOST_CHUNK).otherwise(F.pmod(F.xxhash64("id"), "parts"))
+    others = F.when(is_host, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.lit([_HOST_CHUNK]))
+    crowd = attach(guests, _crowded_homes(guests, chunk_tokens), ["home"], "inner")
+    return crowd.withColumn("chunk", chunk).withColumn("other", F.explode(others))
+
+
+def _tiles(guests: DataFrame, chunk_tokens: int) -> DataFrame:
+    """A copy of each guest, with its own `chunk`, for every `other` chunk of its home that it has to meet."""
+    kind, chunks = F.col("kind"), F.col("chunks")
+
+    def of_kind(other: int) -> Column:
+        numbers = F.sequence(F.lit(other), _KINDS * chunks[other] - 1, F.lit(_KINDS))
+        return F.when((kind.bitwiseAND(other) == 0) & (chunks[other] > 0), numbers).otherwise(F.array())
+
+    chunk = F.when(chunks.isNull(), 0).otherwise(kind + _KINDS * F.pmod(F.xxhash64("id"), chunks[kind]))
+    others = F.when(chunks.isNull(), F.lit([0])).otherwise(F.concat(*map(of_kind, range(_KINDS))))
+    placed = attach(guests, _crowded_homes(guests, chunk_tokens), ["home"])
+    return placed.withColumn("chunk", chunk).withColumn("other", F.explode(others))
 
 
 def _search_tile(share: Fraction, orders: int, tile: pa.Table) -> pa.Table:
@@ -203,29 +249,32 @@ def _search_tile(share: Fraction, orders: int, tile: pa.Table) -> pa.Table:
     ids, sizes, copies, chunk = (tile[name].to_numpy() for name in ("id", "n_shingles", "copies", "chunk"))
     (tokens, bounds), (in_prefix, _) = unpacked(tile["tokens"], np.uint64), unpacked(tile["in_prefix"], np.uint8)
     owners = np.repeat(np.arange(len(ids)), np.diff(bounds))
-
-    listed = whole(tile["homes"])
-    places, homes = (field.to_numpy() for field in listed.flatten().flatten())
-    first_prefix = np.flatnonzero(in_prefix % 2)
-    homed = first_prefix[np.searchsorted(first_prefix, bounds)[listed.value_parent_indices().to_numpy()] + places]
-    here = tile["home"][0].as_py()
+    visits = whole(tile["homes"])
+    visitors, here = visits.value_parent_indices().to_numpy(), tile["home"][0].as_py()
+    first_tokens, homes, indexed = (field.to_numpy(zero_copy_only=False) for field in visits.flatten().flatten())
 
     sizes_fit = share.denominator * np.minimum.outer(sizes, sizes) >= share.numerator * np.maximum.outer(sizes, sizes)
     pairs = np.argwhere(np.triu(sizes_fit & (chunk[:, None] == tile["other"].to_numpy()), 1))
 
-    def common(chosen: np.ndarray | slice) -> np.ndarray:
-        return _count_common(owners[chosen], tokens[chosen], len(ids), pairs)
+    def meet_at(chosen: np.ndarray) -> np.ndarray:
+        shared, only_probed = (
+            _count_common(visitors[part], first_tokens[part], len(ids), pairs) for part in (chosen, chosen & ~indexed)
+        )
+        return shared > only_probed
 
-    # A pair may meet at several homes. It belongs to the smallest, so that each link is counted once.
-    pairs = pairs[common(homed[homes == here]) > 0]
-    pairs = pairs[common(homed[homes < here]) == 0]
+    if _HOST_CHUNK not in chunk:
+        # A pair may meet at several homes. It belongs to the smallest, so that each link is counted once.
+        pairs = pairs[meet_at(homes == here)]
+        pairs = pairs[~meet_at(homes < here)]
     for order in range(1, orders):
-        pairs = pairs[common(in_prefix & (1 << order) > 0) > 0]
-    pairs = pairs[_is_similar(share, common(slice(None)), sizes[pairs].sum(axis=1))]
+        prefix = in_prefix & (1 << order) > 0
+        pairs = pairs[_count_common(owners[prefix], tokens[prefix], len(ids), pairs) > 0]
+    pairs = pairs[_is_similar(share, _count_common(owners, tokens, len(ids), pairs), sizes[pairs].sum(axis=1))]
 
     n_links = np.zeros(len(ids), np.int64)
     np.add.at(n_links, pairs.ravel(), copies[pairs[:, ::-1]].ravel())
-    return pa.table({"id": ids, "root": ids[_roots(pairs, len(ids))], "n_links": n_links}).filter(n_links > 0)
+    forest = pa.table({"home": tile["home"], "id": ids, "root": ids[_roots(pairs, len(ids))], "n_links": n_links})
+    return forest.filter(n_links > 0)
 
 
 def _count_common(owners: np.ndarray, tokens: np.ndarray, n_docs: int, pairs: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from keepline.llm import queries, queries_sql
+from keepline.llm import jaccard_join, queries, queries_sql
 from keepline.llm.components import connected_components
 from keepline.llm.jaccard_join import drop_near_copies, similar_groups
 from tests.llm import brute_force
@@ -35,6 +35,20 @@ def test_sizes_components_and_link_counts_over_many_tiles(spark, texts, as_if_la
     assert results(found) == brute_force.similar_groups(texts, words, threshold)
 
 
+def test_without_link_counts_the_components_are_the_same(spark, texts):
+    found = similar_groups(documents(spark, texts.items()), chunk_tokens=2**12, count_links=False)
+    assert results(found) == {number: row[:2] for number, row in brute_force.similar_groups(texts, 5, "0.8").items()}
+
+
+def test_a_crowd_of_close_copies_is_grouped_without_comparing_its_members(spark, monkeypatch):
+    draw, tiles, placed = random.Random(21), jaccard_join._tiles, []
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *given: placed.append(tiles(*given)) or placed[0])
+    words = prose(draw, 300).split()
+    crowd = [(number, " ".join([*words[:number], f"x{number}", *words[number:]])) for number in range(300)]
+    found = similar_groups(documents(spark, crowd), chunk_tokens=2**14, count_links=False)
+    assert {row.component_id for row in found.collect()} == {0} and placed[0].isEmpty()
+
+
 def test_a_similarity_at_the_threshold_links_and_keys_may_be_null_or_repeated(spark):
     def numbers(first, last):
         return " ".join(map(str, range(first, last)))
