@@ -12,7 +12,7 @@ from keepline.operators.joins import attach
 from keepline.operators.layout import shuffle_partitions, spread
 from keepline.sources.scratch import materialize
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -57,12 +57,7 @@ def grouped_for_work(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def map_column(
-    rows: DataFrame,
-    carried: list[str],
-    column: str,
-    compute: Callable[[pa.Array], list[pa.Array]],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, carried: list[str], column: str, compute: Callable[[pa.Array], list[pa.Array]], schema: str
 ) -> DataFrame:
     """Per row: the `carried` columns, and those of `schema`, computed from bounded slices of one column."""
     result = StructType([*rows.select(*carried).schema, *StructType.fromDDL(schema)])
@@ -71,8 +66,10 @@ def map_column(
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             done = 0
-            for part in slices(batch.columns[-1], slice_bytes):
+            for part in slices(batch.columns[-1], SLICE_BYTES):
                 yield pa.record_batch([*batch.slice(done, len(part)).columns[:-1], *compute(part)], names=names)
                 done += len(part)
+                # Workers live on between jobs, and Arrow would keep what the hungriest of these has freed.
+                pa.default_memory_pool().release_unused()
 
     return spread(rows.select(*carried, F.col(column).alias("_input"))).mapInArrow(over_batches, result)

@@ -28,7 +28,7 @@ MIN_SCORE = 0.5
 
 # UTF-8 never has this byte, so it stands for what lies before the start of a text.
 _BEFORE_START = 0xFF
-_PART_BYTES = 2**22
+_PART_BYTES = 2**21
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
