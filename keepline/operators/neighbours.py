@@ -1,4 +1,4 @@
-"""A k-nearest-neighbour self-join whose work per row hardly grows with the number of rows.
+"""A k-nearest-neighbour self-join that compares each row with only a small part of the others.
 
 1. Random-projection trees cut the rows into leaves of bounded size, even where a third of the rows are the
    same point, and each row is compared with the others in its leaves.
@@ -34,11 +34,13 @@ LEAF_ROWS = 512
 PROBES = 500
 
 _TREES_PER_STEP = 4
-_INTRODUCTIONS_PER_FOREST = 3
 _TREE_DEPTH = 96
-# More neighbours are kept than are asked for, since the search spreads through them.
-_SPARE_NEIGHBOURS = 20
-_HOSTS_PER_TASK = 1024
+# More neighbours are kept than are asked for, since the search spreads through them. Whenever a step finds less
+# than a share of those still missing, as many more are kept again and new trees are drawn.
+_SPARE_NEIGHBOURS = 35
+_LEAST_PROGRESS = 0.25
+_PARTY_ROWS = 256
+_ROWS_PER_TASK = 2**16
 _PAIR_SCHEMA = "row_id bigint, neighbour bigint, distance double"
 
 # The functions below travel with the tasks, so executors need not have this package installed.
@@ -46,7 +48,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Search(NamedTuple):
-    """Per `row_id` its `neighbours`, nearest first; the share of them that are right; and comparisons per row."""
+    """Per `row_id` its `neighbours`, nearest first; the share that are right; a bound on comparisons per row."""
 
     neighbours: DataFrame
     recall: float
@@ -58,25 +60,27 @@ def nearest_neighbours(
 ) -> Search:
     """Search the k nearest other rows of each of `size` points, until the measured share `recall` of them is found."""
     points = materialize(spread(points.select("row_id", "features")))
-    kept, n_leaves = k + _SPARE_NEIGHBOURS, max(1, size // max(leaf_rows, k + 1))
+    kept, n_leaves = k, max(1, size // max(leaf_rows, k + 1))
     if n_leaves == 1:
         return Search(_listed(_within_leaves(points.withColumn("leaf", F.lit(0)), k)), 1.0, size - 1)
 
     probes = points.orderBy(F.xxhash64("row_id", F.lit(seed))).limit(PROBES).toArrow().to_pandas()
     truth = materialize(_true_reach(points, probes, k))
-    graph, comparisons = None, 0
+    graph, comparisons, missed, is_stalled = None, 0, 1.0, True
     for step in itertools.count():
-        if step % (_INTRODUCTIONS_PER_FOREST + 1):
-            found, comparisons = _introductions(points, graph, size, kept), comparisons + (2 * kept) ** 2
-        else:
+        if is_stalled:
+            kept += _SPARE_NEIGHBOURS
             leaves = _into_leaves(points, size, n_leaves, np.stack(probes["features"]), (seed, step))
             found, comparisons = _within_leaves(leaves, kept), comparisons + _TREES_PER_STEP * size // n_leaves
+        else:
+            found, comparisons = _introductions(points, graph, size, kept), comparisons + 2 * kept**2
         graph = materialize(_nearest((found if graph is None else graph.union(found)).distinct(), "row_id", kept))
         right = attach(graph, truth, ["row_id"], "inner").where("distance <= reach").groupBy("row_id").count()
         measured = (right.agg(F.sum(F.least("count", F.lit(k)))).first()[0] or 0) / (k * len(probes))
         log.info("Found %.1f %% of the neighbours with %d comparisons per row", 100 * measured, comparisons)
         if measured >= recall:
             return Search(_listed(_nearest(graph, "row_id", k)), measured, comparisons)
+        is_stalled, missed = not is_stalled and 1 - measured > (1 - _LEAST_PROGRESS) * missed, 1 - measured
 
 
 def _nearest(pairs: DataFrame, per: str, count: int) -> DataFrame:
@@ -132,29 +136,37 @@ def _within_leaves(leaves: DataFrame, k: int) -> DataFrame:
 
 
 def _introductions(points: DataFrame, graph: DataFrame, size: int, kept: int) -> DataFrame:
-    """The pairs, among each host's neighbours and its nearest admirers, that improve on what a row has found."""
-    guests = graph.selectExpr("row_id AS host", "neighbour AS row_id").union(
-        _nearest(graph, "neighbour", kept).select("neighbour", "row_id")
-    )
-    known = points.join(graph.groupBy("row_id").agg(F.max("distance").alias("reach")), "row_id")
-    task = F.pmod(F.xxhash64("host"), F.lit(size // _HOSTS_PER_TASK + 1))
+    """Each row visits the circles of its neighbours. Returns the pairs that improve on what it has found.
+
+    A host's circle is its neighbours and the nearest of those whose neighbour it is. A popular host receives
+    its visitors in parties of bounded size.
+    """
+    visitors = graph.selectExpr("neighbour AS host", "row_id")
+    circles = _nearest(graph, "neighbour", kept).selectExpr("neighbour AS host", "row_id").union(graph.drop("distance"))
+    parties = materialize(visitors.groupBy("host").agg(F.ceil(F.count("*") / _PARTY_ROWS).alias("parties")))
+    own_party, each_party = F.pmod(F.xxhash64("row_id"), "parties"), F.explode(F.expr("sequence(0, parties - 1)"))
+    members = attach(visitors, parties, ["host"]).withColumns({"party": own_party, "visits": F.lit(True)})
+    members = members.union(circles.join(parties, "host").select("*", each_party, F.lit(False)))
 
     def introduce(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, reach, vectors = rows["row_id"].to_numpy(), rows["reach"].to_numpy(), np.stack(rows["features"])
-        pairs = []
-        for party in rows.groupby("host").indices.values():
-            is_near = _distances(vectors[party], vectors[party]) < reach[party, None] * (1 + 1e-6)
-            pairs.append(party[np.argwhere(is_near & (ids[party, None] != ids[party]))])
-        left, right = np.concatenate(pairs).T
-        found = pd.DataFrame({"row_id": ids[left], "neighbour": ids[right]}).drop_duplicates()
+        ids, reach, visits = (rows[name].to_numpy() for name in ("row_id", "reach", "visits"))
+        vectors, pairs = np.stack(rows["features"]), []
+        for party in rows.groupby(["host", "party"]).indices.values():
+            guests, circle = party[visits[party]], party[~visits[party]]
+            guest, met = np.nonzero(_distances(vectors[guests], vectors[circle]) < reach[guests, None])
+            pairs.append([guests[guest], circle[met]])
+        left, right = np.hstack(pairs)
+        found = pd.DataFrame({"row_id": ids[left], "neighbour": ids[right]})[ids[left] != ids[right]].drop_duplicates()
         left, right = left[found.index], right[found.index]
         parts = np.array_split(np.arange(len(left)), len(left) // 2**14 + 1)
         exact = [_squared_length(vectors[left[part]] - vectors[right[part]]) for part in parts]
         found["distance"] = np.concatenate(exact)
         return found[found["distance"] < reach[left]]
 
-    parties = attach(guests, known, ["row_id"], "inner").withColumn("task", task)
-    return _grouped(parties, "task").applyInPandas(introduce, _PAIR_SCHEMA)
+    known = points.join(graph.groupBy("row_id").agg(F.max("distance").alias("reach")), "row_id")
+    task = F.pmod(F.xxhash64("host", "party"), F.lit(3 * kept * size // _ROWS_PER_TASK + 1))
+    meetings = _grouped(attach(members, known, ["row_id"], "inner").withColumn("task", task), "task")
+    return meetings.applyInPandas(introduce, _PAIR_SCHEMA)
 
 
 def _closest(k: int, seekers: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
