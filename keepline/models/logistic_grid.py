@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.models.training_set import TrainingSet
+from keepline.models.workers import spare_loaded_modules
 
 _DEFAULTS = {"regParam": 0.0, "elasticNetParam": 0.0, "maxIter": 100, "tol": 1e-6, "weightCol": None}
 _REMEMBERED_STEPS = 10
 _STALLED_ITERATIONS = 20
 _PARTS_PER_MERGE = 64
+_DENSE_FROM_SHARE = 1 / 16
 
 # The functions below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,7 +47,7 @@ def fit_all(training: TrainingSet, fits: Sequence[tuple[Mapping[str, Any], int]]
     searches = [_search(_DEFAULTS | dict(params), *moments[view]) for (params, _), view in zip(fits, views)]
     asked, found = {at: next(search) for at, search in enumerate(searches)}, {}
 
-    blocks = training.blocks(_arrays).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = training.blocks(_arrays, len(fits)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _PARTS_PER_MERGE))
     try:
         while asked:
@@ -68,7 +70,9 @@ def held_out_scores(training: TrainingSet, folds: Sequence[int], models: Sequenc
         for block in map(_arrays, batches):
             labels, _, own_folds, *_ = block
             for number, (fold, coefficients) in enumerate(zip(folds, models)):
-                scored = {"fit": np.full(len(labels), number), "label": labels, "score": _margins(block, coefficients)}
+                # A matrix product may round equal rows differently, and they must tie.
+                scores = _margins(block, coefficients).round(10)
+                scored = {"fit": np.full(len(labels), number), "label": labels, "score": scores}
                 yield pa.record_batch(scored).filter(own_folds == fold)
 
     return training.entries().mapInArrow(score, "fit bigint, label double, score double")
@@ -89,28 +93,35 @@ def _moments(training: TrainingSet, views: list[tuple[int, bool]]) -> dict[tuple
 
 
 def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Per row its label, weight and fold, and per non-zero entry its row, slot and value."""
+    """Labels, weights and folds; the slots that many rows set, and their dense matrix; and the other entries."""
     entries = batch["values"].value_parent_indices(), batch["slots"].flatten(), batch["values"].flatten()
     rows, slots, values = (column.to_numpy() for column in entries)
+    is_common = np.bincount(slots, values != 0) > _DENSE_FROM_SHARE * len(batch)
+    in_dense, rare = is_common[slots], ~is_common[slots] & (values != 0)
+    dense = np.zeros((is_common.sum(), len(batch)))
+    dense[np.cumsum(is_common)[slots[in_dense]] - 1, rows[in_dense]] = values[in_dense]
     by_row = (batch[name].to_numpy() for name in ("label", "class_weight", "fold"))
-    return *by_row, rows[values != 0], slots[values != 0].astype(np.intp), values[values != 0]
+    return *by_row, np.flatnonzero(is_common), dense, rows[rare], slots[rare], values[rare]
 
 
 def _margins(block: tuple, coefficients: np.ndarray) -> np.ndarray:
-    labels, _, _, rows, slots, values = block
-    return np.bincount(rows, values * coefficients[slots], len(labels)) + coefficients[-1]
+    labels, _, _, common, dense, rows, slots, values = block
+    rare = np.bincount(rows, values * coefficients[slots], len(labels))
+    return coefficients[common] @ dense + rare + coefficients[-1]
 
 
 def _losses(block: tuple, probes: Sequence[_Probe]) -> np.ndarray:
     """Per probe, summed over the rows: the gradient of the log loss, and after it the loss."""
-    labels, class_weights, folds, rows, slots, values = block
-    sums = []
-    for held_out, is_weighted, coefficients in probes:
+    spare_loaded_modules()
+    labels, class_weights, folds, common, dense, rows, slots, values = block
+    sums = np.zeros((len(probes), len(probes[0].coefficients) + 1))
+    for own, (held_out, is_weighted, coefficients) in zip(sums, probes):
         weights, margins = (folds != held_out) * (class_weights if is_weighted else 1.0), _margins(block, coefficients)
         errors = weights * ((1 + np.tanh(margins / 2)) / 2 - labels)
-        loss = (weights * (np.logaddexp(0, margins) - labels * margins)).sum()
-        sums.append(np.append(np.bincount(slots, values * errors[rows], len(coefficients) - 1), [errors.sum(), loss]))
-    return np.array(sums)
+        own[:] = np.bincount(slots, values * errors[rows], len(own))
+        own[common] = dense @ errors
+        own[-2:] = errors.sum(), weights @ (np.logaddexp(0, margins) - labels * margins)
+    return sums
 
 
 def _search(params: Mapping[str, Any], total: float, mean: np.ndarray, scale: np.ndarray) -> Generator:

@@ -59,8 +59,8 @@ class TrainingSet:
         arrays = stored_slots(self.rows).alias("slots"), stored_values(self.rows).alias("values")
         return self.rows.select("draw_key", "label", "class_weight", "fold", *arrays)
 
-    def blocks(self, read: Callable[[pa.RecordBatch], tuple]) -> RDD:
-        """The arrays that `read` makes of each batch of `entries`, for a fit to cache and pass over.
+    def blocks(self, read: Callable[[pa.RecordBatch], tuple], fits: int = 1) -> RDD:
+        """The arrays that `read` makes of each batch of `entries`, for so many fits to cache and pass over.
 
         Such passes are RDD jobs because there are hundreds, and planning a query would take longer than running it.
         """
@@ -68,7 +68,10 @@ class TrainingSet:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch({"block": [pickle.dumps(read(batch))]}) for batch in batches)
 
-        return self.entries().mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        rows, cores = self.entries(), self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, math.ceil(math.sqrt(self.counts.total * math.sqrt(fits) / _ROWS_PER_START)))
+        rows = rows.repartition(tasks) if tasks > self.rows.rdd.getNumPartitions() else rows
+        return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
     @cached_property
     def rows_without_constants(self) -> DataFrame:

@@ -48,7 +48,7 @@ _DEFAULTS = {
 }
 _REQUIRED = {FOREST: {"numTrees", "maxDepth", "seed"}, BOOSTED: {"maxIter", "maxDepth", "stepSize", "seed"}}
 
-_ROUNDS_PER_CHECKPOINT = 25
+_ROUNDS_PER_CHECKPOINT = 20
 _PARTS_PER_MERGE = 256
 # Histograms of at most so many cells over all tasks are summed on the driver, which saves a stage per pass.
 _MAX_COLLECTED_CELLS = 2**21
@@ -114,7 +114,8 @@ class _Grower:
         self._context = training.rows.sparkSession.sparkContext
         read, n_boosted = _block_reader(self._bins), len(recipes) if recipes[0].step else 0
         self._cached: list[RDD] = []
-        self._advance_to(training.blocks(lambda batch: (tuple(read(batch)), np.zeros((n_boosted, len(batch))))))
+        at_once = n_boosted or sum(recipe.trees for recipe in recipes)
+        self._advance_to(training.blocks(lambda rows: (tuple(read(rows)), np.zeros((n_boosted, len(rows)))), at_once))
         # Pickling these functions anew would be a good part of each pass.
         self._histograms = share(training.rows.sparkSession, partial(task_histograms, self._recipes, self._width))
         self._tasks = self._cached[0].getNumPartitions()
@@ -139,7 +140,8 @@ class _Grower:
             going = [at for at, recipe in enumerate(self._recipes) if number < recipe.trees]
             if number:
                 self._add_to_margins([(at, weights[at][number - 1], ensembles[at][-1]) for at in going])
-                if number % _ROUNDS_PER_CHECKPOINT == 0:
+                # The first checkpoint comes early, since until then every task carries the plan that made the blocks.
+                if number % _ROUNDS_PER_CHECKPOINT == 5:
                     self._cached[-1].checkpoint()
             for (at, _), tree in self._grow_trees([(at, number) for at in going]).items():
                 ensembles[at].append(tree)

@@ -7,11 +7,14 @@ multiples of a power of two, so their sums are the same in any order.
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
 
+from keepline.models.workers import spare_loaded_modules
+
 ALL_ROWS = -1
 
 _GRAIN = 2.0**-16
@@ -61,6 +64,12 @@ class Bins:
         """The number, over all slots, of the bin of each value."""
         return np.searchsorted(self.edges, slots + 1j * values) + slots
 
+    @cached_property
+    def landmarks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per slot, its first cell and the cell of zero."""
+        slots = np.arange(self.width)
+        return np.searchsorted(self.edges.real, slots) + slots, self.cells(slots, 0.0)
+
 
 # A tree is an array of nodes, level after level. A node's right child follows its `left`; a leaf has -1.
 NODE = np.dtype(
@@ -127,6 +136,7 @@ def task_histograms(
     recipes: Sequence[Recipe], width: int, growing: Sequence[Growing], pairs: Iterator[tuple]
 ) -> Iterator[Histogram]:
     """The histogram of each growing tree over pairs of block and margins, each boosted ensemble's output so far."""
+    spare_loaded_modules()
     by_block = [_histograms(Block(*block), margins, recipes, growing, width) for block, margins in pairs]
     return (add_histograms(*parts) for parts in zip(*by_block))
 
@@ -166,9 +176,9 @@ def next_level(tree: np.ndarray, histogram: Histogram, bins: Bins, recipe: Recip
     nodes, sums, cells = nodes[cells >= 0], sums[cells >= 0], cells[cells >= 0]
 
     # Zeros are not in the histogram. So a bin below that of zero ends a left side, and one above starts a right.
-    every = np.arange(bins.width)
-    slots = np.searchsorted(np.searchsorted(bins.edges.real, every) + every, cells, "right") - 1
-    side = np.sign(cells - bins.cells(every, 0.0)[slots])
+    first_cells, zero_cells = bins.landmarks
+    slots = np.searchsorted(first_cells, cells, "right") - 1
+    side = np.sign(cells - zero_cells[slots])
     groups = nodes * bins.width + slots
     running = np.concatenate([np.zeros((1, 2)), np.cumsum(sums, axis=0)])
     whole = np.column_stack([tree["weight"], tree["total"]])[nodes]
