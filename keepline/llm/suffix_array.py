@@ -5,9 +5,8 @@ Kärkkäinen, Manzini and Puglisi (2009). Both are arranged so that NumPy does w
 """
 
 import numpy as np
-import pyarrow.compute as pc
 
-from keepline.llm.arrays import bounds_of, eight_byte_words, packed, ranges, run_starts
+from keepline.llm.arrays import bounds_of, eight_byte_words, ranges, run_starts
 
 _UNFILLED = -1
 
@@ -39,10 +38,19 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of a text of two or more symbols that ends with its only zero."""
     is_smaller = _classify(text)
     leftmost = np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1
-    names = _name_substrings(text, is_smaller, leftmost)
+    by_substring = _induce_both(text, is_smaller, leftmost[text[leftmost].argsort(kind="stable")])
+    names = _name_substrings(text, leftmost, by_substring)
     all_differ = int(names.max()) + 1 == len(names)
-    leftmost = leftmost[np.argsort(names) if all_differ else _sort_suffixes(names)]
+    order = _places_of(names, len(names)) if all_differ else _sort_suffixes(names)
+    return _induce_both(text, is_smaller, leftmost[order])
 
+
+def _induce_both(text: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """All suffixes in the order induced from the leftmost-smaller ones: first the larger class, then the smaller.
+
+    If those are sorted, this is the suffix array. If they are only in the buckets of their first symbols,
+    every suffix is still sorted as far as the next leftmost-smaller position.
+    """
     top = text.max()
     larger = _induce(text, ~is_smaller, leftmost)
     seeds = larger[is_smaller[larger - 1]]
@@ -63,15 +71,27 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(symbols[:-1] < symbols[1:], True), np.diff(starts, append=len(text)))
 
 
-def _name_substrings(text: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """Rank the substrings that reach from one leftmost-smaller position to the next, by symbols and classes."""
-    typed = (2 * text.astype(np.uint32) + is_smaller).astype(">u2" if text.max() < 2**15 else ">u4")
-    copies = np.ones(len(text), np.int64)
-    copies[leftmost] = 2
-    apart = np.repeat(typed, copies)
-    substrings = packed(apart, np.append(leftmost + np.arange(1, len(leftmost) + 1), len(apart))).dictionary_encode()
-    ranks = pc.rank(substrings.dictionary).to_numpy() - 1
-    return ranks.astype(np.uint16 if len(ranks) <= 2**16 else np.uint32)[substrings.indices.to_numpy()]
+def _name_substrings(text: np.ndarray, leftmost: np.ndarray, by_substring: np.ndarray) -> np.ndarray:
+    """Rank the substrings that reach from one leftmost-smaller position to the next. Equal ones are neighbours."""
+    order = _places_of(leftmost, len(text))[by_substring]
+    order = order[order != _UNFILLED]
+    starts, lengths = leftmost[order], (np.diff(leftmost, append=leftmost[-1]) + 1)[order]
+    is_new = np.append(True, lengths[1:] != lengths[:-1])
+    alike = np.flatnonzero(~is_new)
+    ours = ranges(starts[alike], lengths[alike])
+    differs = text[ours] != text[ours + np.repeat(starts[alike - 1] - starts[alike], lengths[alike])]
+    is_new[alike] = np.diff(bounds_of(differs)[bounds_of(lengths[alike])]) > 0
+    ranks = np.cumsum(is_new) - 1
+    names = np.empty(len(order), np.uint16 if ranks[-1] < 2**16 else np.uint32)
+    names[order] = ranks
+    return names
+
+
+def _places_of(distinct: np.ndarray, limit: int) -> np.ndarray:
+    """For every number below the limit, its place among the distinct numbers, if it has one."""
+    places = np.full(limit, _UNFILLED)
+    places[distinct] = np.arange(len(distinct))
+    return places
 
 
 def _induce(text: np.ndarray, is_induced: np.ndarray, seeds: np.ndarray) -> np.ndarray:
