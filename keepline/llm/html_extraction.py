@@ -3,7 +3,8 @@
 Each paragraph earns points for its length and its commas, and passes them up: in full to its container, and
 in shrinking shares to the next ancestors. A container's score is its points, discounted by the share of its
 text that is links. The best container is kept, with those siblings that score well or read as prose.
-Page furniture that names itself (menus, footers, adverts, comments) earns nothing and is never kept.
+Page furniture (menus, footers, adverts, comments) that names itself, by tag, class or heading, earns nothing
+and is never kept.
 """
 
 import re
@@ -20,18 +21,29 @@ from keepline.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Ru
 
 # Tags, and words of class, id and role, that mark page furniture and that mark the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsense advert promo sponsor sponsored".split())
+_COMMENT_WORDS = frozenset("comment disqus replies reply".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    _COMMENT_WORDS,
+    "alert alertdialog banner breadcrumb complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup related "
+    "search share sharing side sidebar signup social subscribe toolbar topbar widget".split(),
 )
 _ARTICLE_TAGS = frozenset(("article", "main"))
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_TITLE_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _TITLE_WORDS | {"content", "main"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that are unmistakable even within a longer one, as in 'commentlist'.
+_WORD_IN_COMPOUND = re.compile(r"advert|breadcrumb|comment(?!ary)|footer|navbar|newsletter|sidebar")
 # Class names that tell what an element has or is about, rather than what it is.
-_DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\bcomments[-_](?:open|closed)\b")
+# Headings that introduce reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments|kommentare|commentaires|comentarios)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:comment|reply|replies|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _COMMAS = ",，、،"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
@@ -82,8 +94,10 @@ def main_text(html: str) -> str:
             chars[element.parent] += chars[element]
             link_chars[element.parent] += link_chars[element]
     density = {element: link_chars[element] / chars[element] for element in elements if element in chars}
+    titled = {block.box.box for block in blocks if block.box.tag == "h1"}
+    titled = {element for element in titled if 2 * chars[element] > chars[elements[0]] - link_chars[elements[0]]}
     scores = {
-        element: (points[element] + _ARTICLE_BONUS * _is_named_article(element)) * (1 - share)
+        element: (points[element] + _ARTICLE_BONUS * (element in titled or _is_named_article(element))) * (1 - share)
         for element, share in density.items()
         if element in points
     }
@@ -99,39 +113,78 @@ def main_text(html: str) -> str:
 def _name_words(element: Element) -> set[str]:
     if not element.names:
         return set()
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", element.names))}
+    names = _DESCRIBING_NAME.sub("", element.names)
+    return {*map(str.lower, _NAME_WORD.findall(names)), *_WORD_IN_COMPOUND.findall(names.lower())}
 
 
 def _is_named_article(element: Element) -> bool:
     return element.tag in _ARTICLE_TAGS or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
 
 
+def _marks(element: Element) -> set[str]:
+    """What marks an element as furniture. Within a paragraph only an advert counts; other names there are styling."""
+    is_inline = element.box.tag in PARAGRAPHS and box_of(element) is not element
+    words = _name_words(element) & (_ADVERT_WORDS if is_inline else _FURNITURE_WORDS)
+    return words | ({element.tag} & _FURNITURE_TAGS)
+
+
 def _furniture(elements: list[Element], runs: list[Run]) -> set[Element]:
-    """The elements that are marked as furniture, and all within them.
+    """The elements that are marked as furniture or headed as comments, and all within them.
 
-    Two kinds are let off: the header of an article, which holds its title, and wrappers such as a form around
-    the whole page or a 'sidebar-layout', which hold the title or main part and most of the prose.
+    Two kinds are let off: the header of an article, which holds its title, and wrappers around the article.
     """
-    prose, holds_article = Counter(), set()
-    for run in runs:
-        prose[run.element] += 0 if run.is_link or box_of(run.element).tag in HEADINGS else len(run.text.strip())
-    for element in reversed(elements[1:]):
-        prose[element.parent] += prose[element]
-        if element.tag in ("h1", "main") or element in holds_article:
-            holds_article.add(element.parent)
-
+    marks = {element: found for element in elements[1:] if (found := _marks(element))}
+    marks |= dict.fromkeys(_headed_as_comments(runs), {"comment"})
+    wrappers = _wrappers(elements, runs, marks)
     furniture, in_article = set(), set()
     for element in elements[1:]:
-        if element.tag == "article" or element.parent in in_article:
+        if element.tag in _ARTICLE_TAGS or element.parent in in_article:
             in_article.add(element)
-        marks = (_name_words(element) & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-        is_title = marks == {"header"} and element in in_article
-        is_wrapper = element in holds_article and 2 * prose[element] > prose[elements[0]]
-        if element.parent in furniture or marks and not (is_title or is_wrapper):
+        is_title = marks.get(element) == {"header"} and (element in in_article or _name_words(element) & _TITLE_WORDS)
+        if element.parent in furniture or element in marks and not (is_title or element in wrappers):
             furniture.add(element)
     return furniture
 
 
+def _headed_as_comments(runs: list[Run]) -> set[Element]:
+    """The elements whose first text is a lesser heading such as '3 comments'."""
+    headed, begun = set(), set()
+    for run in runs:
+        if text := run.text.strip():
+            tag, element = box_of(run.element).tag, run.element
+            is_heading = tag in HEADINGS and tag != "h1" and _COMMENTS_HEADING.fullmatch(text)
+            while element.parent is not None and element not in begun:
+                begun.add(element)
+                if is_heading and element.tag in CONTAINERS:
+                    headed.add(element)
+                element = element.parent
+    return headed
+
+
+def _wrappers(elements: list[Element], runs: list[Run], marks: dict[Element, set[str]]) -> set[Element]:
+    """The marked elements that lie around the article, such as a 'sidebar-layout' or a form around the whole page.
+
+    They hold the title or main part, and most of the prose outside comments. A page without either has a
+    wrapper only if that holds all such prose, and is a form or lies around an `article`.
+    """
+    prose, holds_title, holds_article = Counter(), set(), set()
+    for run in runs:
+        prose[run.element] += 0 if run.is_link or box_of(run.element).tag in HEADINGS else len(run.text.strip())
+    for element in reversed(elements[1:]):
+        if element not in holds_title and not _COMMENT_WORDS.isdisjoint(marks.get(element, ())):
+            prose[element] = 0
+        prose[element.parent] += prose[element]
+        if element.tag in ("h1", "main") or element in holds_title:
+            holds_title.add(element.parent)
+        if element.tag == "article" or element in holds_article:
+            holds_article.add(element.parent)
+    total = prose[elements[0]]
+    if holds_title:
+        return {element for element in marks if element in holds_title and 2 * prose[element] > total}
+    around = (element for element in marks if element.tag == "form" or element in holds_article)
+    return {element for element in around if prose[element] == total > 0}
+
+
 def _blocks(runs: list[Run]) -> list[_Block]:
     blocks = []
     for _, members in groupby(runs, attrgetter("block")):

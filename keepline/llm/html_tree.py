@@ -53,11 +53,15 @@ class Run:
 
 
 def parse(html: str) -> tuple[list[Element], list[Run]]:
-    """The elements of a page, parents first and a root before all, and its visible text in page order."""
+    """The elements of a page, parents first and a root before all, and its visible text in page order.
+
+    As in browsers, a tag or comment that is still open at the end of the page holds no text.
+    """
     builder = _Builder()
     # Only the parser's handling of marked sections can fail. As in browsers, they count as comments.
-    builder.feed(html.replace("<![", "<!_["))
-    builder.close()
+    builder.feed(html.replace("<![", "<!_[").replace("<!-->", "<!---->"))
+    # A line end flushes the last text. Closing would retry an unfinished tag at every "<", in quadratic time.
+    builder.feed("\n")
     return builder.elements, builder.runs
 
 

@@ -34,8 +34,19 @@ LINKS = "<ul>" + "<li><a href='/'>Another story, also long, that you may well li
         f"<title>T</title><script>x = '<p>no</p>'</script><style>p {{}}</style><!-- <p>no --><div>{FIRST}<br>{SECOND}",
         f"<![if x]><![bad[ ]]></b></div><p><b>{FIRST}<p><i>{SECOND}",
         "<div><span>" * 20_000 + STORY,
+        f"<article>{STORY}<section><h2>Comments (6)</h2><article>{CHATTER}</article></section></article>",
+        f"<div>{STORY}</div><div><div><h3><b>6 Kommentare</b></h3></div>{CHATTER}</div>",
+        f"<div>{STORY}</div><div id=commentlist>{CHATTER}</div><div class=rightsidebar>{CHATTER}</div>",
+        f"<div class=sidebar-layout><article>{STORY}</article><aside>{CHATTER}</aside></div>",
+        f"<div class=sidebar-right><main>{STORY}</main></div><div class=comments>{CHATTER}</div>",
+        f"<form><div>{STORY}</div></form>",
+        f"<article class='commentary comments-open'>{STORY}</article>",
+        f"<div role=main>{STORY}<div role=alert>We, too, use cookies</div><div role=search>Find</div></div>",
+        f"<!-->{STORY}<a href='cut off",
+        STORY + "<a " * 50_000,
+        STORY + "<!--" * 50_000,
     ],
-    ids=range(12),
+    ids=range(23),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
@@ -49,6 +60,24 @@ def test_all_blocks_of_the_article_are_kept_in_order_and_tidied():
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=main-header><h1>Site</h1></div><main><header><h1>Flood</h1></header>{STORY}</main>",
+        f"<div class=post><div class=entry-header><h1>Flood</h1></div><div class=entry-content>{STORY}</div></div>",
+        f"<div><h1>Flood</h1>{STORY}</div><div><section><div><article><p>Also today</p></article></div></section></div>",
+    ],
+    ids=range(3),
+)
+def test_the_title_stays_with_its_article(page):
+    assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
+def test_a_styled_part_of_a_paragraph_stays_unless_it_is_an_advert():
+    page = "<pre>x = 1 <span class=comment># one</span></pre><p>Fish <span class=ad>Buy!</span> &amp"
+    assert main_text(page) == "x = 1 # one\nFish &"
+
+
 def test_a_tiny_article_beats_its_furniture_and_of_equal_ones_the_first_wins():
     assert main_text(f"<div class=ad>{FIRST}</div><article><p>No.</p></article><article><p>So.</p></article>") == "No."
     assert main_text(f"<nav>{LINKS}</nav><div class=ad>{FIRST}</div><article></article>") == ""
