@@ -14,11 +14,12 @@ Result = TypeVar("Result")
 
 
 def create_session(app_name: str = "keepline") -> SparkSession:
-    """Get or create a session. Where memory and partitions are not configured, they suit a single machine."""
+    """Get or create a session without a web page. Unless configured, memory and partitions suit a single machine."""
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the call site of every column expression makes wide plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
