@@ -65,7 +65,7 @@ def test_all_blocks_of_the_article_are_kept_in_order_and_tidied():
     [
         f"<div class=main-header><h1>Site</h1></div><main><header><h1>Flood</h1></header>{STORY}</main>",
         f"<div class=post><div class=entry-header><h1>Flood</h1></div><div class=entry-content>{STORY}</div></div>",
-        f"<div><h1>Flood</h1>{STORY}</div><div><section><div><article><p>Also today</p></article></div></section></div>",
+        f"<div><h1>Flood</h1>{STORY}</div><div><section><div><article><p>See also</p></article></div></section></div>",
     ],
     ids=range(3),
 )
