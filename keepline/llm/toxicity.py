@@ -1,8 +1,10 @@
 """Scoring toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-Terms are a text's words in lower case. Only those that the labels tie to toxicity are dimensions: over all
-words, a text's neighbours share its topic or language, and a few insults do not move it. The inverse
-frequencies come from the whole corpus.
+Terms are a text's words in lower case and their stems, which let the rare forms of an insult pool their
+examples. Only the terms that the labels tie to toxicity are dimensions of their own: over all words, a text's
+neighbours share its topic or language, and a few insults do not move it. One more dimension stands for the rest
+of the text. Without it, a stray word would have the same direction as a tirade. The inverse frequencies come
+from the whole corpus.
 
 The nearest examples vote, each by the inverse of its distance. A logistic curve, fitted to the votes that
 the examples give one another, turns the share of toxic votes into a probability.
@@ -11,6 +13,7 @@ the examples give one another, turns the share of toxic votes into a probability
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,11 @@ NEIGHBOURS = 15
 MAX_EXAMPLES = 200_000
 MAX_POSTINGS = 2_000_000
 MAX_TERMS = 20_000
+# The rest of a text weighs like one rather rare word however long it is, so that length cannot drown an insult.
+REST_WEIGHT = 5
 
 _NOT_A_WORD = r"[^\pL\pM\pN]+"
+_STEM_LETTERS = (5, 7)
 # Added to every distance, so that an identical example does not silence all others.
 _NEAREST_DISTANCE = 0.01
 # Among many examples, even a common word that is slightly more frequent in toxic ones is significantly so.
@@ -41,20 +47,77 @@ _VOTE_BINS = 100
 _EVIDENCE = "array<struct<example_id: bigint, toxic: int, similarity: double>>"
 
 
+class _Entries(NamedTuple):
+    """How often each text has each term, sorted by row and then by term."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+
+class _Words:
+    """The words of some texts. Each distinct chunk between white space is looked at once."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        chunks = split.flatten().dictionary_encode()
+        parts = pc.split_pattern_regex(pc.utf8_lower(chunks.dictionary), _NOT_A_WORD)
+        is_word = pc.not_equal(parts.flatten(), "")
+        words = parts.flatten().filter(is_word)
+        self._forms = pa.concat_arrays([words, *(_stems(words, letters) for letters in _STEM_LETTERS)])
+        self._chunk_of_word, self._n_chunks = parts.value_parent_indices().filter(is_word).to_numpy(), len(parts)
+        self._chunks, self._rows = chunks.indices.to_numpy(), split.value_parent_indices().to_numpy()
+
+    def all_terms(self) -> tuple[pa.Array, _Entries]:
+        """Every word and stem that occurs, and the entries of the texts over that list."""
+        names = self._forms.drop_null().unique()
+        places = self._places_in(names)
+        return names, self._entries(np.nonzero(places < len(names))[0], places[places < len(names)])
+
+    def known_terms(self, names: pa.Array) -> _Entries:
+        """The entries of the texts over a list of terms. A word counts for the earliest of its forms there."""
+        places = self._places_in(names).min(axis=1)
+        return self._entries(np.flatnonzero(places < len(names)), places[places < len(names)])
+
+    def _places_in(self, names: pa.Array) -> np.ndarray:
+        """Per word and form, its place in the list, or else the place after the last."""
+        return pc.index_in(self._forms, names).fill_null(len(names)).to_numpy().reshape(1 + len(_STEM_LETTERS), -1).T
+
+    def _entries(self, words: np.ndarray, terms: np.ndarray) -> _Entries:
+        per_chunk = np.bincount(self._chunk_of_word[words], minlength=self._n_chunks)
+        counting = np.flatnonzero(per_chunk[self._chunks])
+        chunks, rows = self._chunks[counting], self._rows[counting].astype(np.int64)
+        sizes = per_chunk[chunks]
+        cells = np.sort(np.repeat(rows << 32, sizes) | terms[ranges(bounds_of(per_chunk)[chunks], sizes)])
+        starts = run_starts(cells)
+        return _Entries(cells[starts] >> 32, cells[starts] & (2**32 - 1), np.diff(starts, append=len(cells)))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The terms that are dimensions, and the inverse document frequency of each."""
+    """The terms that are dimensions, the most telling first, and the inverse document frequency of each."""
 
     terms: pa.Array
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit vectors of (1 + ln tf) idf, as terms, weights and the bounds of each text's entries."""
-        _, rows, terms, counts = _term_counts(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        """Unit vectors of (1 + ln tf) idf, as terms, weights and the bounds of each text's entries.
+
+        A text without any of the terms has no entries. The last entry of any other stands for its rest.
+        """
+        rows, terms, counts = _Words(texts).known_terms(self.terms)
+        holders = np.unique(rows)
+        ends = np.searchsorted(rows, holders, "right")
+        weights = np.insert((1 + np.log(counts)) * self.idf[terms], ends, REST_WEIGHT)
+        rows, terms = np.insert(rows, ends, holders), np.insert(terms, ends, len(self.terms))
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
         return terms, weights, bounds_of(np.bincount(rows, minlength=len(texts)))
 
+    def names(self, terms: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """The words and stems in each of the `vectors`."""
+        is_named = terms < len(self.terms)
+        return pa.ListArray.from_arrays(bounds_of(is_named)[bounds].astype(np.int32), self.terms.take(terms[is_named]))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -87,7 +150,7 @@ class ToxicityModel:
         )
         return [
             pa.array(scores),
-            pa.ListArray.from_arrays(bounds.astype(np.int32), self.vocabulary.terms.take(terms)),
+            self.vocabulary.names(terms, bounds),
             pa.ListArray.from_arrays(bounds_of([len(nearest) for nearest, _ in found]).astype(np.int32), evidence),
         ]
 
@@ -119,10 +182,10 @@ def fit(
 
     schema = "terms array<bigint>, weights array<double>"
     vectors = _within(settle(map_column(examples, ["doc_id", "toxic"], "text", vectorize, schema)), max_postings)
-    # Examples with the same leading term lie together, which keeps the bounds of the other blocks low.
-    leading = F.get("terms", F.array_position("weights", F.array_max("weights")).cast("int") - 1).alias("leading")
-    indexed = vectors.where("size(terms) > 0").select("*", leading, F.xxhash64("terms", "weights").alias("tie"))
-    indexed = indexed.toArrow().sort_by([(name, "ascending") for name in ("leading", "doc_id", "tie")])
+    # Examples with the same first term and a similar rest lie together, which keeps the blocks' bounds low.
+    place = {"first": F.get("terms", 0), "rest": F.element_at("weights", -1), "tie": F.xxhash64("terms", "weights")}
+    indexed = vectors.where("size(terms) > 0").withColumns(place).toArrow()
+    indexed = indexed.sort_by([(name, "ascending") for name in (*place, "doc_id")])
     terms, weights = whole(indexed["terms"]), whole(indexed["weights"])
     bounds = bounds_of(terms.value_lengths().to_numpy())
     index = BlockMaxIndex(terms.flatten().to_numpy(), weights.flatten().to_numpy(), bounds)
@@ -133,42 +196,30 @@ def fit(
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id`, `score` (the probability of being toxic), and as evidence its `terms` and `neighbours`.
 
-    The score depends on the whole text and on nothing else. A null or empty text, like any without a
-    telling term, has no neighbours and gets the score of no toxic vote. Equally near examples are taken
-    in the model's own order. Repeated rows are each scored, and other columns are ignored.
+    The score depends on the whole text and on nothing else. A stem is written with a star. A null or empty
+    text, like any without a telling term, has no neighbours and gets the score of no toxic vote. Equally near
+    examples are taken in the model's own order. Repeated rows are each scored, and other columns are ignored.
     """
     shared = share(docs.sparkSession, model)
     schema = f"score double, terms array<string>, neighbours {_EVIDENCE}"
     return map_column(docs, ["doc_id"], "text", lambda texts: shared.value.judge(texts), schema)
 
 
-def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """A list of terms, `known` or else all that occur, and the sorted entries (row, term, count) of the texts."""
-    split = pc.ascii_split_whitespace(texts.fill_null(""))
-    chunks = split.flatten().dictionary_encode()
-    parts = pc.split_pattern_regex(pc.utf8_lower(chunks.dictionary), _NOT_A_WORD)
-    words = parts.flatten()
-    known = words.filter(pc.not_equal(words, "")).unique() if known is None else known
-    terms = pc.index_in(words, known).fill_null(-1).to_numpy()
-    per_chunk = np.bincount(parts.value_parent_indices().to_numpy()[terms >= 0], minlength=len(parts))
-    terms = terms[terms >= 0]
-    codes = chunks.indices.to_numpy()
-    counting = np.flatnonzero(per_chunk[codes])
-    codes, rows = codes[counting], split.value_parent_indices().to_numpy()[counting].astype(np.int64)
-    cells = np.repeat(rows << 32, per_chunk[codes]) | terms[ranges(bounds_of(per_chunk)[codes], per_chunk[codes])]
-    cells.sort()
-    starts = run_starts(cells)
-    return known, cells[starts] >> 32, cells[starts] & (2**32 - 1), np.diff(starts, append=len(cells))
+def _stems(words: pa.Array, letters: int) -> pa.Array:
+    """The first letters of each word and a star; null for a shorter word."""
+    stems = pc.utf8_replace_slice(pc.utf8_slice_codeunits(words, 0, letters), letters, letters, "*")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), letters), stems, None)
 
 
 def _document_counts(rows: DataFrame, known: pa.Array | None = None) -> DataFrame:
-    """Per `term`: in how many `texts` it occurs, and the sum of their `toxic`."""
+    """Per `term`, of the `known` or else of all: in how many `texts` it occurs, and the sum of their `toxic`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, done = batch["toxic"].to_numpy(), 0
             for texts in slices(batch["text"], SLICE_BYTES):
-                names, places, terms, _ = _term_counts(texts, known)
+                words = _Words(texts)
+                names, (places, terms, _) = words.all_terms() if known is None else (known, words.known_terms(known))
                 holders = np.bincount(terms, minlength=len(names))
                 toxic = np.bincount(terms[labels[done + places] == 1], minlength=len(names))
                 yield pa.record_batch({"term": names, "texts": holders, "toxic": toxic}).filter(holders > 0)
@@ -181,8 +232,8 @@ def _document_counts(rows: DataFrame, known: pa.Array | None = None) -> DataFram
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms that are far commoner in toxic examples, by a G-test that one of all terms would pass by chance.
 
-    Near copies mostly share their smallest shingle hash, and then count once. Otherwise every rare word of
-    a much copied toxic text would seem telling.
+    The most telling come first. Near copies mostly share their smallest shingle hash, and then count once.
+    Otherwise every rare word of a much copied toxic text would seem telling.
     """
     family = F.array_min(shingles("text", _FAMILY_SHINGLE_WORDS, F.xxhash64)).alias("family")
     examples = settle(examples.groupBy(family, "toxic").agg(F.max("text").alias("text")))
@@ -203,7 +254,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     is_strong = toxic / n_toxic >= _LEAST_LIFT * (holders - toxic) / (size - n_toxic)
     telling = counts.where(is_strong & (statistic > by_chance))
     chosen = telling.orderBy(statistic.desc(), "term").limit(max_terms).select("term").toArrow()
-    return whole(chosen["term"]).sort()
+    return whole(chosen["term"])
 
 
 def _with_frequencies(docs: DataFrame, terms: pa.Array) -> Vocabulary:

@@ -57,6 +57,7 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(tables, texts, mo
     counts = [Counter(text.split()) for text in texts]
     idf = [1 + math.log(801 / (1 + sum(term in own for own in counts))) for term in terms]
     vectors = np.array([[own[term] and 1 + math.log(own[term]) for term in terms] for own in counts]) * idf
+    vectors = np.column_stack([vectors, vectors.any(axis=1) * toxicity.REST_WEIGHT])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
     for row in toxicity.score(tables[0], model).collect():
         cosines = vectors[:600] @ vectors[row.doc_id]
@@ -64,6 +65,7 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(tables, texts, mo
         assert [near.similarity for near in row.neighbours] == pytest.approx(best)
         assert [cosines[near.example_id] for near in row.neighbours] == pytest.approx(best)
         assert all(near.toxic == (near.example_id % 4 == 0) for near in row.neighbours)
+        assert row.terms == [term for term in terms if term in counts[row.doc_id]]
 
 
 def test_held_out_scores_separate_the_classes_and_are_right_on_average(tables, model):
@@ -101,3 +103,18 @@ def test_the_query_on_the_sample_corpus(spark, small_dir):
 def test_a_common_word_that_is_only_a_little_commoner_in_toxic_texts_is_no_dimension(spark, tables, texts):
     rows = [(number, f"{text} often" if number % 4 < 3 else text) for number, text in enumerate(texts)]
     assert "often" not in toxicity.fit(documents(spark, rows), tables[1]).vocabulary.terms.to_pylist()
+
+
+def test_unseen_forms_count_by_their_stem_and_a_stray_one_is_not_a_tirade(spark):
+    draw = random.Random(21)
+
+    def text(forms, endings="xyz"):
+        return " ".join([prose(draw, 60), *(f"zörblug{prose(draw, 1, endings)}" for _ in range(forms))])
+
+    examples = [(number, text(draw.randint(3, 5) if number % 4 == 0 else number % 16 == 1)) for number in range(480)]
+    labels = spark.createDataFrame([(number, int(number % 4 == 0)) for number, _ in examples], LABELS)
+    model = toxicity.fit(documents(spark, examples), labels)
+    unseen = documents(spark, [(forms, text(forms, "qw")) for forms in (0, 1, 4)])
+    clean, stray, tirade = toxicity.score(unseen, model).orderBy("doc_id").collect()
+    assert (clean.terms, stray.terms, tirade.terms) == ([], ["zörbl*"], ["zörbl*"])
+    assert max(clean.score, stray.score) < 0.1 and tirade.score > 0.9
