@@ -12,19 +12,24 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": False,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # Recording the call site of every column expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+# Over TCP a short Python task takes twice as long, and a fit has hundreds. A cluster has to choose this itself,
+# because the temporary folder of a container can be too deep for the path of a socket.
+SINGLE_MACHINE_SETTINGS = SESSION_SETTINGS | {"spark.python.unix.domain.socket.enabled": os.name == "posix"}
+
 
 def create_session(app_name: str = "keepline") -> SparkSession:
     """Get or create a session without a web page. Unless configured, memory and partitions suit a single machine."""
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Recording the call site of every column expression makes wide plans several times slower to build.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    settings = SESSION_SETTINGS if is_submitted else SINGLE_MACHINE_SETTINGS
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     context = spark.sparkContext
     context.setLogLevel("WARN")
     if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
