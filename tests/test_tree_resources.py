@@ -5,10 +5,12 @@ import pickle
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
+from keepline.models import tuning
 from keepline.models.training_set import TrainingSet
 from keepline.models.trees import growth
-from keepline.settings import FOREST, MODEL_PARAMS
+from keepline.settings import BOOSTED, FOREST, MODEL_PARAMS
 
 ROWS = 20_000
 
@@ -30,3 +32,18 @@ def recipe(name, training, held_out=-1, **params):
 def test_a_cached_row_takes_a_few_bytes(training):
     with growth._Grower(training, [recipe(FOREST, training)], growth.MAX_BINS) as grower:
         assert grower._cached[0].map(lambda state: len(pickle.dumps(state))).sum() < 32 * ROWS
+
+
+def test_trees_that_grid_points_share_are_scored_once(training, monkeypatch):
+    recipes = [recipe(BOOSTED, training, 0, maxIter=rounds, maxDepth=2) for rounds in (1, 2, 3)]
+    ensembles = tuning.grow_nested(training, recipes)
+    alone = sorted(growth.held_out_scores(training, recipes[1:2], ensembles[1:2]).drop("fit").collect())
+    visits, leaf_values = SparkContext.getOrCreate().accumulator(0), growth.leaf_values
+
+    def counted(rows, trees):
+        visits.add(len(rows) * len(trees))
+        return leaf_values(rows, trees)
+
+    monkeypatch.setattr(growth, "leaf_values", counted)
+    assert sorted(growth.held_out_scores(training, recipes, ensembles).where("fit = 1").drop("fit").collect()) == alone
+    assert visits.value == 3 * len(alone)
