@@ -1,6 +1,7 @@
 """What fitting trees holds in memory, and what it sends between machines. All rows are made up for the tests."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,10 @@ import pytest
 from pyspark import SparkContext
 
 from keepline.models import tuning
+from keepline.models.classifiers import with_scores
+from keepline.models.store import ModelStore
 from keepline.models.training_set import TrainingSet
-from keepline.models.trees import growth
+from keepline.models.trees import export, growth
 from keepline.settings import BOOSTED, FOREST, MODEL_PARAMS
 
 ROWS = 20_000
@@ -47,3 +50,33 @@ def test_trees_that_grid_points_share_are_scored_once(training, monkeypatch):
     monkeypatch.setattr(growth, "leaf_values", counted)
     assert sorted(growth.held_out_scores(training, recipes, ensembles).where("fit = 1").drop("fit").collect()) == alone
     assert visits.value == 3 * len(alone)
+
+
+def test_large_forests_are_tuned_one_fold_at_a_time_with_the_same_areas(training, monkeypatch):
+    two_folds = replace(training, rows=training.rows.where("fold < 2"))
+    grid, turns = {"numTrees": (2, 3), "maxDepth": (1, 3)}, []
+    together = tuning.cross_validate(FOREST, two_folds, grid)
+
+    def counted(rows, recipes, max_bins):
+        turns.append(len(recipes))
+        return growth.grow(rows, recipes, max_bins)
+
+    monkeypatch.setattr(tuning, "grow", counted)
+    monkeypatch.setattr(tuning, "_MAX_NODES_PER_TURN", 50)
+    monkeypatch.setattr(growth, "_MAX_OPEN_NODES", 6)
+    assert tuning.cross_validate(FOREST, two_folds, grid) == together and turns == [1, 1]
+
+
+@pytest.mark.parametrize(("name", "size"), [(FOREST, "numTrees"), (BOOSTED, "maxIter")])
+def test_a_large_ensemble_is_saved_and_ranked_without_being_loaded(spark, training, monkeypatch, tmp_path, name, size):
+    own, store = recipe(name, training, maxDepth=2, **{size: 3}), ModelStore(spark, tmp_path)
+    (trees,) = growth.grow(training, [own])
+    usual = export.to_spark_model(spark, own, trees, training.width)
+    monkeypatch.setattr(export, "_MAX_NODES_AT_ONCE", 10)
+    large = export.to_spark_model(spark, own, trees, training.width)
+    store.save(name, large, {})
+    np.testing.assert_allclose(large.featureImportances.toArray(), usual.featureImportances.toArray())
+    assert isinstance(large, export.LargeEnsemble) and "loaded" not in vars(large)
+    models = usual, large, store.load(name).classifier
+    scores = [with_scores(model, training.rows).select("score").take(200) for model in models]
+    assert scores[0] == scores[1] == scores[2]
