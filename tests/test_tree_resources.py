@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 
 from keepline.models import tuning
 from keepline.models.classifiers import with_scores
@@ -80,3 +80,23 @@ def test_a_large_ensemble_is_saved_and_ranked_without_being_loaded(spark, traini
     models = usual, large, store.load(name).classifier
     scores = [with_scores(model, training.rows).select("score").take(200) for model in models]
     assert scores[0] == scores[1] == scores[2]
+
+
+def collected_bytes(monkeypatch, training, recipes):
+    sizes, collect = [], RDD.collect
+
+    def measured(rows):
+        found = collect(rows)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(RDD, "collect", measured)
+        growth.grow(training, recipes)
+    return sizes
+
+
+def test_only_the_splits_of_a_wide_level_are_collected(training, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    scattered = replace(training, rows=training.rows.repartition(8))
+    assert collected_bytes(monkeypatch, scattered, [recipe(BOOSTED, training, maxIter=1, maxDepth=8)])[-1] < 5_000
