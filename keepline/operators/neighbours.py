@@ -7,8 +7,12 @@
 
 The two steps alternate until a sample of rows, whose true neighbours are found by a scan, shows that
 enough of them have been found. Rows that fit one leaf are simply all compared.
+
+Little is shuffled: leaves and circles are formed from ids, and vectors join them only where they are compared.
+What a row has found travels as two arrays, and not as a row per pair.
 """
 
+import functools
 import itertools
 import logging
 import sys
@@ -17,8 +21,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from keepline.operators.joins import attach
@@ -42,6 +47,7 @@ _LEAST_PROGRESS = 0.25
 _PARTY_ROWS = 256
 _ROWS_PER_TASK = 2**16
 _PAIR_SCHEMA = "row_id bigint, neighbour bigint, distance double"
+_LIST_SCHEMA = "row_id bigint, neighbours array<bigint>, distances array<double>"
 
 # The functions below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,24 +68,35 @@ def nearest_neighbours(
     points = materialize(spread(points.select("row_id", "features")))
     kept, n_leaves = k, max(1, size // max(leaf_rows, k + 1))
     if n_leaves == 1:
-        return Search(_listed(_within_leaves(points.withColumn("leaf", F.lit(0)), k)), 1.0, size - 1)
+        return Search(_listed(_within_leaves(points.withColumn("leaf", F.lit(0)), k), k), 1.0, size - 1)
 
     probes = points.orderBy(F.xxhash64("row_id", F.lit(seed))).limit(PROBES).toArrow().to_pandas()
-    truth = materialize(_true_reach(points, probes, k))
-    graph, comparisons, missed, is_stalled = None, 0, 1.0, True
+    truth, is_probe = materialize(_true_reach(points, probes, k)), F.col("row_id").isin(probes["row_id"].tolist())
+
+    def share_found(lists: DataFrame) -> float:
+        pairs = _pairs(lists.where(is_probe)).distinct().join(F.broadcast(truth), "row_id")
+        right = pairs.where("distance <= reach").groupBy("row_id").count()
+        return (right.agg(F.sum(F.least("count", F.lit(k)))).first()[0] or 0) / (k * len(probes))
+
+    earlier, comparisons, missed, is_stalled = [], 0, 1.0, True
     for step in itertools.count():
         if is_stalled:
             kept += _SPARE_NEIGHBOURS
             leaves = _into_leaves(points, size, n_leaves, np.stack(probes["features"]), (seed, step))
-            found, comparisons = _within_leaves(leaves, kept), comparisons + _TREES_PER_STEP * size // n_leaves
+            found = _within_leaves(_filled(leaves, points), kept)
+            comparisons += _TREES_PER_STEP * size // n_leaves
+            # The leaves of the probes tell beforehand whether this step is the last, which needs no spare neighbours.
+            if n_leaves > PROBES:
+                theirs = {leaf for row in leaves.where(is_probe).collect() for leaf in row.leaves}
+                if share_found(_merged([*earlier, _within_leaves(_filled(leaves, points, theirs), kept)], k)) >= recall:
+                    found, kept = _shortened(found, k), k
         else:
-            found, comparisons = _introductions(points, graph, size, kept), comparisons + 2 * kept**2
-        graph = materialize(_nearest((found if graph is None else graph.union(found)).distinct(), "row_id", kept))
-        right = attach(graph, truth, ["row_id"], "inner").where("distance <= reach").groupBy("row_id").count()
-        measured = (right.agg(F.sum(F.least("count", F.lit(k)))).first()[0] or 0) / (k * len(probes))
+            found, comparisons = _introductions(points, earlier[0], leaves, kept), comparisons + 2 * kept**2
+        graph = materialize(_merged([*earlier, found], kept))
+        earlier, measured = [graph], share_found(graph)
         log.info("Found %.1f %% of the neighbours with %d comparisons per row", 100 * measured, comparisons)
         if measured >= recall:
-            return Search(_listed(_nearest(graph, "row_id", k)), measured, comparisons)
+            return Search(_listed(graph, k), measured, comparisons)
         is_stalled, missed = not is_stalled and 1 - measured > (1 - _LEAST_PROGRESS) * missed, 1 - measured
 
 
@@ -89,9 +106,42 @@ def _nearest(pairs: DataFrame, per: str, count: int) -> DataFrame:
     return pairs.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def _listed(pairs: DataFrame) -> DataFrame:
-    nearest_first = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))["neighbour"]
-    return pairs.groupBy("row_id").agg(nearest_first.alias("neighbours"))
+def _pairs(lists: DataFrame) -> DataFrame:
+    return lists.select("row_id", F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance"))
+
+
+def _shortened(lists: DataFrame, count: int) -> DataFrame:
+    """The nearest distinct entries of each list, in the order of `_nearest`."""
+
+    def entry(distance: Column, neighbour: Column) -> Column:
+        return F.struct(distance.alias("distance"), F.xxhash64("row_id", neighbour), neighbour.alias("neighbour"))
+
+    ordered = lists.select("row_id", F.sort_array(F.zip_with("distances", "neighbours", entry)).alias("all"))
+    distinct = F.filter("all", lambda own, at: ~own["neighbour"].eqNullSafe(F.get("all", at - 1)["neighbour"]))
+    nearest = ordered.select("row_id", F.slice(distinct, 1, count).alias("nearest"))
+    return nearest.selectExpr("row_id", "nearest.neighbour AS neighbours", "nearest.distance AS distances")
+
+
+def _merged(lists: list[DataFrame], count: int) -> DataFrame:
+    """One list per row, with the nearest of all its lists. It has at most one from each leaf or circle it was in."""
+    both = F.collect_list(F.struct("neighbours", "distances")).alias("both")
+    gathered = _grouped(functools.reduce(DataFrame.union, lists), "row_id").agg(both)
+    joined = (F.flatten(F.col("both")[name]).alias(name) for name in ("neighbours", "distances"))
+    return _shortened(gathered.select("row_id", *joined), count)
+
+
+def _listed(lists: DataFrame, k: int) -> DataFrame:
+    nearest_first = F.sort_array(F.slice(F.arrays_zip("distances", "neighbours"), 1, k))["neighbours"]
+    return lists.select("row_id", nearest_first.alias("neighbours"))
+
+
+def _as_lists(pairs: pd.DataFrame) -> pa.Table:
+    """Pairs that are ordered by row_id, as one list per row."""
+    ids, starts = np.unique(pairs["row_id"].to_numpy(np.int64), return_index=True)
+    offsets = np.append(starts, len(pairs)).astype(np.int32)
+    values = pairs["neighbour"].to_numpy(np.int64), pairs["distance"].to_numpy(float)
+    lists = (pa.ListArray.from_arrays(offsets, own) for own in values)
+    return pa.table([ids, *lists], names=["row_id", "neighbours", "distances"])
 
 
 def _grouped(rows: DataFrame, key: str) -> GroupedData:
@@ -110,7 +160,7 @@ def _true_reach(points: DataFrame, probes: pd.DataFrame, k: int) -> DataFrame:
 
 
 def _into_leaves(points: DataFrame, size: int, n_leaves: int, sample: np.ndarray, seed: tuple) -> DataFrame:
-    """A copy of each row per tree, with its `leaf`. A level splits at the plane midway between two sampled rows."""
+    """Each row_id with its `leaves`, one per tree. A level splits at the plane midway between two sampled rows."""
     draw = np.random.default_rng(seed)
     one, other = sample[draw.integers(len(sample), size=(2, _TREES_PER_STEP * _TREE_DEPTH))]
     normals, lines = one - other, draw.normal(size=(sample.shape[1], _TREES_PER_STEP))
@@ -124,49 +174,76 @@ def _into_leaves(points: DataFrame, size: int, n_leaves: int, sample: np.ndarray
         positions = np.einsum("ij,jk->ik", vectors, lines)
         return pd.DataFrame({"path": [[*map(bytes, own)] for own in paths], "position": list(positions)})
 
-    in_trees = points.select("*", places("features").alias("at")).select(
-        "row_id", "features", F.posexplode(F.arrays_zip("at.path", "at.position")).alias("tree", "order")
+    in_trees = points.select("row_id", places("features").alias("at")).select(
+        "row_id", F.posexplode(F.arrays_zip("at.path", "at.position")).alias("tree", "order")
     )
     ranked = with_rank(in_trees, "rank", ["order", F.xxhash64("row_id", "tree")], ["tree"])
-    return ranked.selectExpr("row_id", "features", f"tree * {n_leaves}L + (rank - 1) * {n_leaves} div {size} AS leaf")
+    leaf = F.expr(f"tree * {n_leaves}L + (rank - 1) * {n_leaves} div {size}").alias("leaf")
+    by_row = _grouped(ranked.select("row_id", leaf), "row_id")
+    return materialize(by_row.agg(F.sort_array(F.collect_list("leaf")).alias("leaves")))
+
+
+def _filled(leaves: DataFrame, points: DataFrame, only: set[int] | None = None) -> DataFrame:
+    """A copy of each point per `leaf` that it is in, for all leaves or only the given ones."""
+    if only is not None:
+        wanted = F.filter("leaves", lambda leaf: leaf.isin(sorted(only)))
+        leaves = leaves.withColumn("leaves", wanted).where(F.size("leaves") > 0)
+    return points.join(leaves.hint("shuffle_hash"), "row_id").select(*points.columns, F.explode("leaves").alias("leaf"))
 
 
 def _within_leaves(leaves: DataFrame, k: int) -> DataFrame:
-    return _grouped(leaves, "leaf").applyInPandas(lambda leaf: _closest(k, leaf, leaf), _PAIR_SCHEMA)
+    def compare(leaf: pa.Table) -> pa.Table:
+        rows = leaf.to_pandas()
+        return _as_lists(_closest(k, rows, rows))
+
+    return _grouped(leaves, "leaf").applyInArrow(compare, _LIST_SCHEMA)
 
 
-def _introductions(points: DataFrame, graph: DataFrame, size: int, kept: int) -> DataFrame:
-    """Each row visits the circles of its neighbours. Returns the pairs that improve on what it has found.
+def _introductions(points: DataFrame, graph: DataFrame, leaves: DataFrame, kept: int) -> DataFrame:
+    """Each row visits the circles of its neighbours. Returns lists of the rows that improve on what it has found.
 
     A host's circle is its neighbours and the nearest of those whose neighbour it is. A popular host receives
-    its visitors in parties of bounded size.
+    its visitors in parties of bounded size. The hosts of one leaf know much the same rows, so their first parties
+    meet in one task, which gets each vector once; so do their second parties, and so on.
     """
-    visitors = graph.selectExpr("neighbour AS host", "row_id")
-    circles = _nearest(graph, "neighbour", kept).selectExpr("neighbour AS host", "row_id").union(graph.drop("distance"))
-    parties = materialize(visitors.groupBy("host").agg(F.ceil(F.count("*") / _PARTY_ROWS).alias("parties")))
-    own_party, each_party = F.pmod(F.xxhash64("row_id"), "parties"), F.explode(F.expr("sequence(0, parties - 1)"))
-    members = attach(visitors, parties, ["host"]).withColumns({"party": own_party, "visits": F.lit(True)})
-    members = members.union(circles.join(parties, "host").select("*", each_party, F.lit(False)))
-
-    def introduce(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, reach, visits = (rows[name].to_numpy() for name in ("row_id", "reach", "visits"))
-        vectors, pairs = np.stack(rows["features"]), []
-        for party in rows.groupby(["host", "party"]).indices.values():
-            guests, circle = party[visits[party]], party[~visits[party]]
+    visitors = _pairs(graph).selectExpr("neighbour AS host", "row_id")
+    sizes = materialize(visitors.groupBy("host").agg(F.ceil(F.count("*") / _PARTY_ROWS).alias("parties")))
+    party = F.pmod(F.xxhash64("row_id"), F.coalesce("parties", F.lit(1))).alias("party")
+    by_party = attach(visitors, sizes.where("parties > 1"), ["host"]).groupBy("host", party)
+    admirers = _nearest(_pairs(graph), "neighbour", kept).groupBy(F.col("neighbour").alias("host"))
+    hosts = graph.join(leaves, "row_id").selectExpr("row_id AS host", "neighbours", "leaves[0] AS leaf")
+    parties = (
+        by_party.agg(F.collect_list("row_id").alias("guests"))
+        .join(hosts.join(admirers.agg(F.collect_list("row_id").alias("admirers")), "host"), "host")
+        .selectExpr("xxhash64(leaf, party) AS task", "guests", "array_union(neighbours, admirers) AS circle")
+    )
+
+    def gather(own: pa.Table) -> pa.Table:
+        """A task's parties in one row, which names the members by their place among its distinct `ids`."""
+        lists = [own[name].combine_chunks() for name in ("guests", "circle")]
+        ids, members = np.unique(np.concatenate([each.flatten() for each in lists]), return_inverse=True)
+        lengths = np.concatenate([each.value_lengths() for each in lists])
+        return pa.table({"task": own["task"][:1], "ids": [ids], "members": [members.astype("i4")], "sizes": [lengths]})
+
+    def introduce(plan: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row_id").to_pandas()
+        ids, reach, vectors = rows["row_id"].to_numpy(), rows["reach"].to_numpy(), np.stack(rows["features"])
+        members, lengths = (plan[name][0].values.to_numpy().astype(np.int64) for name in ("members", "sizes"))
+        lists, pairs = np.split(members, np.cumsum(lengths)[:-1]), []
+        for guests, circle in zip(lists, lists[len(lists) // 2 :]):
             guest, met = np.nonzero(_distances(vectors[guests], vectors[circle]) < reach[guests, None])
-            pairs.append([guests[guest], circle[met]])
-        left, right = np.hstack(pairs)
-        found = pd.DataFrame({"row_id": ids[left], "neighbour": ids[right]})[ids[left] != ids[right]].drop_duplicates()
-        left, right = left[found.index], right[found.index]
+            pairs.append(guests[guest] * len(ids) + circle[met])
+        left, right = np.divmod(np.sort(pd.unique(np.concatenate(pairs))), len(ids))
         parts = np.array_split(np.arange(len(left)), len(left) // 2**14 + 1)
-        exact = [_squared_length(vectors[left[part]] - vectors[right[part]]) for part in parts]
-        found["distance"] = np.concatenate(exact)
-        return found[found["distance"] < reach[left]]
-
-    known = points.join(graph.groupBy("row_id").agg(F.max("distance").alias("reach")), "row_id")
-    task = F.pmod(F.xxhash64("host", "party"), F.lit(3 * kept * size // _ROWS_PER_TASK + 1))
-    meetings = _grouped(attach(members, known, ["row_id"], "inner").withColumn("task", task), "task")
-    return meetings.applyInPandas(introduce, _PAIR_SCHEMA)
+        exact = np.concatenate([_squared_length(vectors[left[part]] - vectors[right[part]]) for part in parts])
+        found = pd.DataFrame({"row_id": ids[left], "neighbour": ids[right], "distance": exact})
+        return _as_lists(found[(exact < reach[left]) & (left != right)])
+
+    plan_schema = "task bigint, ids array<bigint>, members array<int>, sizes array<int>"
+    plans = materialize(_grouped(parties, "task").applyInArrow(gather, plan_schema))
+    known = points.join(graph.select("row_id", F.array_max("distances").alias("reach")), "row_id")
+    needed = attach(plans.selectExpr("task AS meeting", "explode(ids) AS row_id"), known, ["row_id"], "inner")
+    return _grouped(plans, "task").cogroup(_grouped(needed, "meeting")).applyInArrow(introduce, _LIST_SCHEMA)
 
 
 def _closest(k: int, seekers: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:

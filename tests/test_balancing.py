@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from keepline.jobs import balance
+from keepline.operators import neighbours as neighbour_search
 from keepline.operators.layout import COPIES_PER_RUN, repeat_rows
 from keepline.operators.neighbours import nearest_neighbours
 from keepline.plans.features import oversample_minority, smote_minority
@@ -82,6 +83,21 @@ def test_neighbours_are_found_across_leaves_and_among_equal_points(spark, as_if_
     assert recall >= 0.93 and search.recall == pytest.approx(recall, abs=0.03)
 
 
+def test_the_last_step_of_a_search_stores_one_short_list_per_row(spark, monkeypatch):
+    points, stored = np.random.default_rng(3).normal(size=(1500, 2)), []
+    materialize = neighbour_search.materialize
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(neighbour_search, "materialize", recorded)
+    monkeypatch.setattr(neighbour_search, "PROBES", 20)
+    assert searched(spark, points, leaf_rows=60)[1] >= 0.95
+    assert max(rows.count() for rows in stored) == len(points)
+    assert {len(row.neighbours) for row in stored[-1].collect()} == {5}
+
+
 @pytest.mark.slow
 def test_comparisons_per_row_grow_far_more_slowly_than_the_rows(spark):
     points = np.random.default_rng(2).normal(size=(32_768, 58))
