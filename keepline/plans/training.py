@@ -157,9 +157,12 @@ def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer attributes ranked by how much a forest fitted on the raw export relies on them."""
-    rows = write_table(train_subscribers(spark, data_dir), new_folder(spark, "importance"), "train_rows")
+    folder = new_folder(spark, "importance")
+    rows = write_table(train_subscribers(spark, data_dir), folder, "train_rows")
     preparation = Preparation.fit(rows)
-    forest = fit_classifier(FOREST, TrainingSet.of(preparation.with_vectors(rows)))
+    # A training set tests, counts and copies its vectors. Stored, they are built once for all of that.
+    vectors = write_table(preparation.with_vectors(rows).select(ID, "features", "label"), folder, TRAIN)
+    forest = fit_classifier(FOREST, TrainingSet.of(vectors))
     importances = importance.slot_importances(spark, {FOREST: forest}, preparation.slots)
     return importance.column_importances(importances).drop("model_name")
 
