@@ -1,5 +1,10 @@
 """Vectors are built once, and reach trees in the form that these read fastest. All rows are made up for the tests."""
 
+import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.linalg import Vectors
+
+from keepline.models import classifiers
 from keepline.models.training_set import TrainingSet
 from keepline.plans.training import importance_by_column
 
@@ -18,3 +23,20 @@ def test_the_forest_that_ranks_columns_reads_stored_vectors(spark, odd_dir, smal
     monkeypatch.setattr(TrainingSet, "of", recorded)
     assert importance_by_column(spark, odd_dir).count() == 27
     assert len(plans) == 1 and "from_json" not in plans[0]
+
+
+@pytest.mark.parametrize("learner", [RandomForestClassifier, GBTClassifier])
+def test_trees_score_short_vectors_dense_with_the_same_result(spark, monkeypatch, learner):
+    records = [(Vectors.sparse(6, {row % 6: row + 1.0}), float(row % 3 == 0)) for row in range(30)]
+    rows = spark.createDataFrame(records, ["features", "label"]).coalesce(1).localCheckpoint()
+    model, seen = learner(maxDepth=2).fit(rows), []
+    transform = model.transform
+
+    def recorded(given, columns):
+        seen.append(type(given.first()["_vector"]).__name__)
+        return transform(given, columns)
+
+    monkeypatch.setattr(model, "transform", recorded)
+    dense = classifiers.with_scores(model, rows).collect()
+    monkeypatch.setattr(classifiers, "_MAX_DENSE_SLOTS", 5)
+    assert classifiers.with_scores(model, rows).collect() == dense and seen == ["DenseVector", "SparseVector"]
