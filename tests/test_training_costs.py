@@ -6,10 +6,13 @@ import pytest
 from pyspark.ml import classification
 from pyspark.ml.linalg import Vectors
 
+from keepline.jobs import features, preprocess
 from keepline.models.classifiers import fit_classifier, with_scores
 from keepline.models.store import ModelStore
 from keepline.models.training_set import TrainingSet
+from keepline.operators.preparation import Preparation
 from keepline.settings import FOREST
+from keepline.sources.tables import read_table, write_table
 
 ROWS = 4000
 
@@ -50,3 +53,23 @@ def test_a_forest_that_spark_ml_grew_can_be_stored_too(spark, training, tmp_path
     store, model = ModelStore(spark, tmp_path), classification.RandomForestClassifier(numTrees=2).fit(training.rows)
     store.save(FOREST, model, {})
     assert scores(store.load(FOREST).classifier, training.rows) == scores(model, training.rows)
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_sets_are_written_without_printing_their_vectors(spark, odd_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded(rows, *place):
+        plans.append(plan_of(rows))
+        return write_table(rows, *place)
+
+    monkeypatch.setattr(features, "write_table", recorded)
+    cleaned = preprocess.save_cleaned(read_table(spark, odd_dir, "subscribers"), tmp_path)
+    features.run(spark, tmp_path)
+    assert len(plans) == 2 and not any("from_json" in plan for plan in plans)
+    expected = Preparation.load(spark, tmp_path).with_vectors(features.split_features(cleaned))
+    found = features.read_sets(spark, tmp_path)
+    assert sorted(found.collect(), key=repr) == sorted(expected.select(found.columns).collect(), key=repr)
