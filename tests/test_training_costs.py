@@ -10,6 +10,7 @@ from keepline.jobs import features, preprocess
 from keepline.models.classifiers import fit_classifier, with_scores
 from keepline.models.store import ModelStore
 from keepline.models.training_set import TrainingSet
+from keepline.models.trees import blocks, growth
 from keepline.operators.preparation import Preparation
 from keepline.settings import FOREST
 from keepline.sources.tables import read_table, write_table
@@ -73,3 +74,16 @@ def test_the_sets_are_written_without_printing_their_vectors(spark, odd_dir, tmp
     expected = Preparation.load(spark, tmp_path).with_vectors(features.split_features(cleaned))
     found = features.read_sets(spark, tmp_path)
     assert sorted(found.collect(), key=repr) == sorted(expected.select(found.columns).collect(), key=repr)
+
+
+@pytest.fixture(scope="module")
+def binned(training):
+    """All rows as one block, and its bins."""
+    bins = growth._fit_bins(training, [-1], growth.MAX_BINS)
+    ((_, block),) = blocks.read_blocks(training.entries().toArrow().to_batches(), bins, 5)
+    return block, bins[-1]
+
+
+def test_a_slot_that_few_rows_set_takes_no_memory_for_the_others(binned):
+    block, _ = binned
+    assert block.common.tolist() == list(range(8)) and block.rare[1].tolist() == [8] * 10
