@@ -87,3 +87,11 @@ def binned(training):
 def test_a_slot_that_few_rows_set_takes_no_memory_for_the_others(binned):
     block, _ = binned
     assert block.common.tolist() == list(range(8)) and block.rare[1].tolist() == [8] * 10
+
+
+def test_a_forest_scores_customers_without_printing_their_vectors(spark, odd_dir, quick_store):
+    model, raw = quick_store.load(FOREST), read_table(spark, odd_dir, "scoring_batches")
+    assert "from_json" not in plan_of(model.score(raw).select("score"))
+    theirs = classification.RandomForestClassificationModel.load(model.classifier_path)
+    expected = with_scores(theirs, Preparation.load(spark, model.folder).prepare(raw))
+    assert model.score(raw).collect() == expected.collect()
