@@ -95,3 +95,10 @@ def test_a_forest_scores_customers_without_printing_their_vectors(spark, odd_dir
     theirs = classification.RandomForestClassificationModel.load(model.classifier_path)
     expected = with_scores(theirs, Preparation.load(spark, model.folder).prepare(raw))
     assert model.score(raw).collect() == expected.collect()
+
+
+def test_saving_trees_does_not_read_them_back(spark, training, tmp_path, monkeypatch):
+    monkeypatch.setattr(classification.RandomForestClassificationModel, "load", pytest.fail)
+    store, model = ModelStore(spark, tmp_path), fit_classifier(FOREST, training, numTrees=2, maxDepth=2)
+    store.save(FOREST, model, {})
+    assert store.load(FOREST).classifier.featureImportances == model.featureImportances
