@@ -1,5 +1,7 @@
 """Work that fitting and scoring do without, for the same results. All rows are made up for the tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +14,8 @@ from keepline.models.store import ModelStore
 from keepline.models.training_set import TrainingSet
 from keepline.models.trees import blocks, growth
 from keepline.operators.preparation import Preparation
-from keepline.settings import FOREST
+from keepline.session import in_parallel
+from keepline.settings import BOOSTED, FOREST, MODEL_PARAMS
 from keepline.sources.tables import read_table, write_table
 
 ROWS = 4000
@@ -102,3 +105,15 @@ def test_saving_trees_does_not_read_them_back(spark, training, tmp_path, monkeyp
     store, model = ModelStore(spark, tmp_path), fit_classifier(FOREST, training, numTrees=2, maxDepth=2)
     store.save(FOREST, model, {})
     assert store.load(FOREST).classifier.featureImportances == model.featureImportances
+
+
+def recipe(name, trees, depth):
+    return growth.recipe_for(name, MODEL_PARAMS[name], 9)._replace(trees=trees, depth=depth)
+
+
+def test_fits_side_by_side_share_their_bins(spark, training, monkeypatch):
+    own, calls, fit_bins = replace(training), [], growth._fit_bins
+    monkeypatch.setattr(growth, "_fit_bins", lambda *given: calls.append(given[-1]) or fit_bins(*given))
+    fits = (FOREST, 32), (BOOSTED, 32), (BOOSTED, 2)
+    in_parallel(spark, lambda fit: growth.grow(own, [recipe(fit[0], 1, 1)], fit[1]), fits)
+    assert sorted(calls) == [2, 32]
