@@ -117,3 +117,10 @@ def test_fits_side_by_side_share_their_bins(spark, training, monkeypatch):
     fits = (FOREST, 32), (BOOSTED, 32), (BOOSTED, 2)
     in_parallel(spark, lambda fit: growth.grow(own, [recipe(fit[0], 1, 1)], fit[1]), fits)
     assert sorted(calls) == [2, 32]
+
+
+def test_boosted_trees_rank_their_slots_without_being_saved_and_loaded(training):
+    model = fit_classifier(BOOSTED, training, maxIter=2, maxDepth=2)
+    found = model.featureImportances.toArray()
+    assert not {"loaded", "_java_obj"} & set(vars(model))
+    np.testing.assert_allclose(found, model.loaded.featureImportances.toArray(), rtol=1e-12)
