@@ -12,7 +12,7 @@ from keepline.jobs import features, preprocess
 from keepline.models.classifiers import fit_classifier, with_scores
 from keepline.models.store import ModelStore
 from keepline.models.training_set import TrainingSet
-from keepline.models.trees import blocks, growth
+from keepline.models.trees import blocks, growth, levels
 from keepline.operators.preparation import Preparation
 from keepline.session import in_parallel
 from keepline.settings import BOOSTED, FOREST, MODEL_PARAMS
@@ -124,3 +124,25 @@ def test_boosted_trees_rank_their_slots_without_being_saved_and_loaded(training)
     found = model.featureImportances.toArray()
     assert not {"loaded", "_java_obj"} & set(vars(model))
     np.testing.assert_allclose(found, model.loaded.featureImportances.toArray(), rtol=1e-12)
+
+
+def test_a_level_reads_each_candidate_slot_once_per_drawn_row(forest, binned, monkeypatch):
+    (block, bins), tree, own = binned, levels.cut_back(forest.nodes[0], 2), recipe(FOREST, 1, 3)
+    routes, reads = levels.Routes.of(tree, bins), []
+    rows = levels.BinnedRows(block, bins, [routes])
+    line_of = rows._line
+
+    class Counted(np.ndarray):
+        def take(self, places, **how):
+            reads.append(len(places))
+            return np.asarray(self).take(places, **how)
+
+    monkeypatch.setattr(rows, "_line", lambda slot: line_of(slot).view(Counted))
+    found = levels.add_histograms(*rows.histograms(routes, own, 0, None))
+    drawn, nodes, weights = rows._in_open_nodes(routes, own, 0)
+    assert 0 < sum(reads) <= own.slots_per_split * len(drawn)
+    cells = block.dense(np.arange(9), bins)[:, drawn] + bins.landmarks[0][:, None]
+    expected = np.zeros(routes.n_open * bins.stride, complex)
+    for line in (-1, *cells):
+        np.add.at(expected, nodes * bins.stride + line + 1, weights * (1 + 1j * block.labels[drawn]))
+    assert found.sums.tolist() == expected[found.keys].tolist()
