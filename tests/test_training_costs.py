@@ -146,3 +146,22 @@ def test_a_level_reads_each_candidate_slot_once_per_drawn_row(forest, binned, mo
     for line in (-1, *cells):
         np.add.at(expected, nodes * bins.stride + line + 1, weights * (1 + 1j * block.labels[drawn]))
     assert found.sums.tolist() == expected[found.keys].tolist()
+
+
+def grown(training, own):
+    return [tree.tolist() for tree in growth.grow(training, [own])[0]]
+
+
+def test_boosting_sends_the_histogram_of_only_one_child_of_each_split(spark, training, monkeypatch):
+    nodes, measure = spark.sparkContext.accumulator(0), growth.task_histograms
+
+    def counted(recipes, bins, growing, states):
+        for at, part in measure(recipes, bins, growing, states):
+            nodes.add(len(np.unique(np.cumsum(part[0]) // bins[-1].stride)))
+            yield at, part
+
+    monkeypatch.setattr(growth, "task_histograms", counted)
+    trees, halved = grown(training, recipe(BOOSTED, 2, 5)), nodes.value
+    monkeypatch.setattr(growth, "_MAX_KEPT_CELLS", 0)
+    assert grown(training, recipe(BOOSTED, 2, 5)) == trees
+    assert halved < 0.6 * (nodes.value - halved)
