@@ -165,3 +165,14 @@ def test_boosting_sends_the_histogram_of_only_one_child_of_each_split(spark, tra
     monkeypatch.setattr(growth, "_MAX_KEPT_CELLS", 0)
     assert grown(training, recipe(BOOSTED, 2, 5)) == trees
     assert halved < 0.6 * (nodes.value - halved)
+
+
+@pytest.mark.parametrize("name", [FOREST, BOOSTED])
+def test_rows_in_the_same_bins_pass_through_a_tree_as_one(training, name):
+    own = recipe(name, 2, 7)
+    with growth._Grower(training, [own], growth.MAX_BINS) as grower:
+        cached = [blocks.Block(*block) for _, block, _ in grower._cached[0].collect()]
+    assert sum(len(block.keys) for block in cached) == ROWS > 2 * sum(len(block.labels) for block in cached)
+    # Beside a weighted fit, rows are not merged.
+    unmerged, _ = growth.grow(training, [own, own._replace(is_weighted=True)])
+    assert grown(training, own) == [tree.tolist() for tree in unmerged]
